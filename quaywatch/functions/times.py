@@ -86,7 +86,9 @@ def hour_start(time: str) -> Column:
 
 def cycle_start(time: str, length: timedelta) -> Column:
     """The start of the cycle holding ``time``, for cycles of whole minutes counted from midnight."""
-    minutes = length // timedelta(minutes=1)
+    minutes, rest = divmod(length, timedelta(minutes=1))
+    if rest or minutes <= 0 or timedelta(days=1) % length:
+        raise ValueError(f"a cycle must be whole minutes that divide a day, not {length}")
     return F.expr(
         f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)"
         f" + INTERVAL {minutes} MINUTES * ((hour({time}) * 60 + minute({time})) DIV {minutes})"

@@ -22,8 +22,8 @@ from quaywatch.reports.visits import read_zone_pieces
 from quaywatch.rules import OVERSTAY, SILENCE
 from quaywatch.session import cached, checkpointed
 from quaywatch.sources.inputs import read_table
-from quaywatch.sources.schemas import CALLS
-from quaywatch.sources.tables import Table, TableSpec
+from quaywatch.sources.schemas import CALLS, TableSpec
+from quaywatch.sources.tables import Table
 from quaywatch.sources.warehouse import Warehouse
 
 # A saved model is a table of effects, which grows with the fleet, and the regression as its mark.
@@ -59,6 +59,11 @@ def wait_periods(pieces: DataFrame) -> DataFrame:
     )
 
 
+def starting_from(periods: DataFrame, moment: datetime) -> DataFrame:
+    """The periods that begin at or after ``moment``."""
+    return periods.where(F.col("start") >= instant(moment))
+
+
 def train_duration(model: Table, periods: DataFrame, until: datetime) -> None:
     """Learn the length of the periods that ended before ``until`` and publish the model."""
     _train(model, periods, until, lambda rows: fit_least_squares(rows, list(FACTORS), F.col("log_hours")))
@@ -85,7 +90,7 @@ def predict_stay_hours(spark: SparkSession, data_dir: str, split: datetime = CAL
     """Train on the calls completed before ``split`` and predict the stay of every later arrival."""
     calls, model = call_periods(read_table(spark, data_dir, CALLS)), Warehouse.scratch(spark).table(STAY_MODEL)
     train_duration(model, calls, split)
-    predicted = with_predicted_hours(model, _starting_from(calls, split))
+    predicted = with_predicted_hours(model, starting_from(calls, split))
     return predicted.select("call_id", hours_between("start", "end").alias("actual_hours"), "predicted_hours")
 
 
@@ -93,7 +98,7 @@ def predict_overstay_risk(spark: SparkSession, data_dir: str, split: datetime =
     """Train on the calls completed before ``split`` and give every later arrival its risk of overstaying."""
     calls, model = call_periods(read_table(spark, data_dir, CALLS)), Warehouse.scratch(spark).table(OVERSTAY_MODEL)
     train_exceedance(model, calls, split)
-    predicted = with_risk(model, _starting_from(calls, split))
+    predicted = with_risk(model, starting_from(calls, split))
     return predicted.select("call_id", longer_than("start", "end", OVERSTAY).alias("overstay"), "risk")
 
 
@@ -102,7 +107,7 @@ def predict_anchorage_wait(spark: SparkSession, data_dir: str, split: datetime =
     periods = checkpointed(wait_periods(read_zone_pieces(spark, data_dir)))
     model = Warehouse.scratch(spark).table(WAIT_MODEL)
     train_duration(model, periods, split)
-    return with_predicted_hours(model, _starting_from(periods, split)).select(
+    return with_predicted_hours(model, starting_from(periods, split)).select(
         "vessel_id",
         F.col("start").alias("wait_start"),
         "zone_code",
@@ -111,10 +116,6 @@ def predict_anchorage_wait(spark: SparkSession, data_dir: str, split: datetime =
     )
 
 
-def _starting_from(periods: DataFrame, moment: datetime) -> DataFrame:
-    return periods.where(F.col("start") >= instant(moment))
-
-
 def _train(model: Table, periods: DataFrame, until: datetime, fit: Callable[[DataFrame], LinearModel]) -> None:
     # Logarithms are summed as decimals, which gives the same effects under any partitioning.
     finished = periods.where(F.expr("end > start") & (F.col("end") < instant(until))).withColumn(

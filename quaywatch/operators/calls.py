@@ -38,9 +38,9 @@ def completed_calls(calls: DataFrame) -> DataFrame:
 
 
 def with_new_call_ids(new_calls: DataFrame, stored_calls: DataFrame) -> DataFrame:
-    """Number ``new_calls`` consecutively above the highest stored ``call_id``."""
-    highest = stored_calls.agg(F.max("call_id")).first()[0]
-    return with_serial_number(new_calls, "call_id", CALL_KEY, after=highest or 0)
+    """Give each of ``new_calls`` its own ``call_id`` above the highest stored one."""
+    highest = stored_calls.selectExpr("coalesce(max(call_id), 0)").scalar()
+    return with_serial_number(new_calls, "call_id", CALL_KEY, after=highest)
 
 
 def moves(calls: DataFrame) -> DataFrame:

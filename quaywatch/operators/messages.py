@@ -17,9 +17,6 @@ MESSAGE_SCHEMA = (
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-# Marks the staging rows that came from feed messages, whose ``ingest_seq`` is the message number.
-FEED_ORIGIN = "feed"
-
 
 def decode(messages: DataFrame, *fields: str) -> DataFrame:
     """Add typed fields read from ``payload``; no payload makes it fail.
@@ -51,7 +48,9 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     return parsed.select(*messages.columns, decoded)
 
 
-def screen(messages: DataFrame, coverage_boxes: DataFrame, service_vessels: DataFrame) -> DataFrame:
+def screen(
+    messages: DataFrame, coverage_boxes: DataFrame, service_vessels: DataFrame, zero_is_position: bool = False
+) -> DataFrame:
     """Decode messages and add ``reason``: the first ingestion rule that each breaks, null if none.
 
     Only refused messages keep their ``payload``, which makes the result cheap to cache.
@@ -62,7 +61,7 @@ def screen(messages: DataFrame, coverage_boxes: DataFrame, service_vessels: Data
         "malformed": F.col("well_formed"),
         "wrong_type": F.col("message_type") == POSITION_REPORT,
         "bad_id": is_vessel_id(F.col("vessel_id")),
-        "bad_position": F.expr("lat != 0 AND lon != 0"),
+        "bad_position": F.expr("lat IS NOT NULL AND lon IS NOT NULL" if zero_is_position else "lat != 0 AND lon != 0"),
         "outside_coverage": F.expr("size(coverage) > 0"),
         "service_vessel": F.isnull("listed"),
         "bad_time": F.isnotnull("event_time"),
@@ -86,7 +85,7 @@ def accepted_pings(screened: DataFrame, geofences: DataFrame) -> DataFrame:
         "CAST(lon AS DECIMAL(9,6)) AS lon",
         "event_time",
         "received_at AS landed_at",
-        f"'{FEED_ORIGIN}' AS origin",
+        "true AS from_feed",
     )
 
 

@@ -65,7 +65,8 @@ def with_track_neighbours(
     track_pings: DataFrame, previous: tuple[str, ...] = (), following: tuple[str, ...] = (), where: Column | None = None
 ) -> DataFrame:
     """Add the structs ``previous`` and ``following``, the vessel's adjacent pings in time."""
-    return with_neighbours(track_pings, "vessel_id", ["event_time"], F.to_date("event_time"), previous, following, where)
+    day = F.to_date("event_time")
+    return with_neighbours(track_pings, "vessel_id", ["event_time"], day, previous, following, where)
 
 
 def still_pings(track_pings: DataFrame, where: Column | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running totals, ranks and exact quantiles over groups too large for one task.
 
 Each operator accumulates inside slices of a group and adds what the earlier slices carry in.
-Only one summary row per slice is ever ordered for the whole group.
+Only the first row of each slice is ever ordered for the whole group, and the input is read once.
 """
 
 from __future__ import annotations
@@ -14,49 +14,49 @@ from pyspark.sql import functions as F
 from quaywatch.operators.joins import join_summary
 
 # Values are sliced on a logarithmic scale, which suits durations from seconds to decades.
-BANDS_PER_DOUBLING = 8
+BANDS_PER_DOUBLING = 32
 
-# Rows that get serial numbers are spread over this many slices.
-NUMBERING_SLICES = 4096
+# Rows that get serial numbers are dealt into this many piles.
+NUMBERING_PILES = 4096
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], slice_by: Column, amount: Column
-) -> DataFrame:
+
+def running_total(rows: DataFrame, keys: Sequence[str], order_by: str, slice_by: Column, amount: Column) -> DataFrame:
     """Add ``running``, the sum of ``amount`` up to and including the row, and the group's ``total``.
 
     ``slice_by`` must be non-null and never decrease along ``order_by``.
     """
-    rows = rows.withColumn("_slice", slice_by)
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(order_by)
+    rows = rows.withColumn("_slice", slice_by).withColumn("running", F.sum(amount).over(in_slice.rowsBetween(*_SO_FAR)))
     return (
-        rows.withColumn("running", F.sum(amount).over(so_far))
-        .join(_carried(rows, keys, amount, F.sum), [*keys, "_slice"], "left")
-        .withColumn("running", F.expr("running + coalesce(_carried, 0)"))
-        .drop("_slice", "_carried")
+        _with_carry(rows, keys, order_by, amount, F.sum)
+        .withColumns({"running": F.expr("running + coalesce(_carry.before, 0)"), "total": F.expr("_carry.total")})
+        .drop("_carry")
     )
 
 
 def greatest_before(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
     """Add ``name``, the greatest ``value`` among the group's rows with a strictly earlier time."""
-    rows = rows.withColumn("_slice", F.to_date(time))
     earlier_that_day = F.expr(
         f"max({value}) OVER (PARTITION BY {', '.join(keys)}, _slice ORDER BY {time}"
         " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"
     )
-    return (
-        rows.withColumn(name, earlier_that_day)
-        .join(_carried(rows, keys, F.col(value), F.max), [*keys, "_slice"], "left")
-        .withColumn(name, F.greatest(name, "_carried"))
-        .drop("_slice", "_carried", "total")
-    )
+    rows = rows.withColumn("_slice", F.to_date(time)).withColumn(name, earlier_that_day)
+    carried = _with_carry(rows, keys, time, F.col(value), F.max)
+    return carried.withColumn(name, F.greatest(name, "_carry.before")).drop("_carry")
 
 
-def with_serial_number(rows: DataFrame, name: str, key: Sequence[str], after: int) -> DataFrame:
-    """Number the rows from ``after + 1``. A row's number depends on the keys only, never on a retry."""
-    spread = F.pmod(F.xxhash64(*key), F.lit(NUMBERING_SLICES))
-    numbered = running_total(rows, [], key, spread, F.lit(1))
-    return numbered.withColumn(name, F.col("running") + after).drop("running", "total")
+def with_serial_number(rows: DataFrame, name: str, key: Sequence[str], after: Column) -> DataFrame:
+    """Give the rows distinct numbers above ``after``, with gaps. A retried task gives the same numbers."""
+    place = F.row_number().over(Window.partitionBy("_pile").orderBy(*key)).cast("bigint") - 1
+    return (
+        rows.withColumn("_pile", F.pmod(F.xxhash64(*key), F.lit(NUMBERING_PILES)))
+        .withColumn(name, after + place * NUMBERING_PILES + F.expr("_pile + 1"))
+        .drop("_pile")
+    )
 
 
 def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -65,18 +65,15 @@ def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     return join_summary(rows, ranks, value)
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str, **measures: Column) -> DataFrame:
-    """The exact cumulative distribution of a numeric column in each group.
+def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact cumulative distribution of a non-null numeric column in each group.
 
     Returns a row per distinct value with its ``occurrences``, the number of values up to it
-    (``running``), the number in the group (``total``) and the aggregates in ``measures``.
-    Nulls get a row of their own but count as no occurrence.
+    (``running``) and the number in the group (``total``).
     """
-    counts = rows.groupBy(*keys, value).agg(
-        F.count(value).alias("occurrences"), *(measure.alias(name) for name, measure in measures.items())
-    )
-    band = F.expr(f"coalesce(floor(signum({value}) * log2(1 + abs(double({value}))) * {BANDS_PER_DOUBLING}), 0)")
-    return running_total(counts, keys, [value], band, F.col("occurrences"))
+    counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS occurrences"))
+    band = F.expr(f"floor(signum({value}) * log2(1 + abs(double({value}))) * {BANDS_PER_DOUBLING})")
+    return running_total(counts, keys, value, band, F.col("occurrences"))
 
 
 def quantile(value: str, numerator: int, denominator: int) -> Column:
@@ -89,13 +86,26 @@ def median(value: str) -> Column:
     return (quantile(value, 1, 2) + F.expr(f"min({value}) FILTER (WHERE running * 2 > total)")) / 2
 
 
-def _carried(rows: DataFrame, keys: Sequence[str], value: Column, combine: Callable[..., Column]) -> DataFrame:
-    """Per slice: ``value`` combined over the group's earlier slices (``_carried``) and all of them (``total``)."""
-    group = Window.partitionBy(*keys).orderBy("_slice")
-    slices = rows.groupBy(*keys, "_slice").agg(combine(value).alias("own"))
-    return slices.select(
-        *keys,
-        "_slice",
-        combine("own").over(group.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
-        combine("own").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+def _with_carry(
+    rows: DataFrame, keys: Sequence[str], order_by: str, value: Column, combine: Callable[..., Column]
+) -> DataFrame:
+    """Add the struct ``_carry``: ``value`` combined over the slices ``before`` the row's own, and in ``total``.
+
+    The first row of each slice takes the slice's figure to a lane shared by the whole group and
+    brings the answer back. All other rows keep a lane per slice.
+    """
+    in_slice = Window.partitionBy(*keys, "_slice")
+    ordered = in_slice.orderBy(order_by)
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy("_slice")
+    figure = combine(F.expr("if(_lane IS NULL, _figure, NULL)"))
+    carry = F.struct(
+        figure.over(in_lane.rowsBetween(*_BEFORE)).alias("before"),
+        figure.over(in_lane.rowsBetween(*_ALL)).alias("total"),
+    )
+    return (
+        rows.withColumn("_figure", combine(value).over(ordered.rowsBetween(*_ALL)))
+        .withColumn("_lane", F.when(F.row_number().over(ordered) > 1, F.col("_slice")))
+        .withColumn("_carry", F.when(F.isnull("_lane"), carry))
+        .withColumn("_carry", F.first("_carry", ignorenulls=True).over(in_slice))
+        .drop("_slice", "_lane", "_figure")
     )

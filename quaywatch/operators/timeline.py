@@ -8,15 +8,17 @@ largest group is one slice, or two rows per slice of one key. Results equal the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quaywatch.functions.times import longer_than
 
-SEQUENCE_SLICES = 128
+SLICES_PER_PARTITION = 4
 
 
 def with_neighbours(
@@ -38,22 +40,40 @@ def with_neighbours(
     return linked.drop("_slice", "_lane")
 
 
-def even_slices(rows: DataFrame, column: str, slices: int = SEQUENCE_SLICES) -> Column:
-    """A ``slice_by`` for an integer order without a calendar: ranges that hold about equally many rows.
+def with_even_slices(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add a slice number for an order without a calendar: ranges of ``column`` with about equally many rows.
 
-    Runs one pass over the column to sketch its quantiles.
+    Runs one pass over the column to sketch its quantiles. There are several slices per shuffle partition.
     """
-    fractions = ", ".join(f"{step / slices}D" for step in range(1, slices))
-    sketch = rows.selectExpr(f"percentile_approx({column}, array({fractions}), {4 * slices})")
+    count = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = rows.approxQuantile(column, [step / count for step in range(1, count)], relativeError=0.25 / count)
+    splits = [-math.inf, *sorted(set(bounds) or {0.0}), math.inf]
+    return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
 
-    def search(bounds: Sequence[int], below: int) -> str:
-        if not bounds:
-            return str(below)
-        middle = len(bounds) // 2
-        lower, upper = search(bounds[:middle], below), search(bounds[middle + 1 :], below + middle + 1)
-        return f"if({column} < {bounds[middle]}L, {lower}, {upper})"
 
-    return F.expr(search(sorted(set(sketch.first()[0] or ())), 0))
+def counted_pieces(rows: DataFrame, key: str, label: str, time: str, count: str) -> DataFrame:
+    """:func:`daily_pieces` for rows that are instants, with their number as the only measure, called ``count``.
+
+    That number follows from the positions of a piece's ends, so the rows between them are dropped at once.
+    """
+    in_day = f"OVER (PARTITION BY {key}, day ORDER BY {time})"
+    return (
+        rows.selectExpr(key, f"to_date({time}) AS day", label, time)
+        .selectExpr(
+            "*",
+            f"row_number() {in_day} AS place",
+            f"lag({time}) {in_day} IS NULL OR lag({label}) {in_day} IS DISTINCT FROM {label} AS opens",
+            f"lead({time}) {in_day} IS NULL OR lead({label}) {in_day} IS DISTINCT FROM {label} AS closes",
+        )
+        .where("opens OR closes")
+        .selectExpr(
+            "*",
+            f"if(closes, {time}, lead({time}) {in_day}) AS last_time",
+            f"if(closes, 1L, lead(place) {in_day} - place + 1L) AS {count}",
+        )
+        .where("opens")
+        .selectExpr(key, "day", f"{time} AS first_time", label, "last_time", count)
+    )
 
 
 def daily_pieces(
@@ -132,7 +152,10 @@ def _link(
     if where is not None:
         rows = rows.where(at_edge | where)
     rows = rows.withColumn("_lane", F.when(~at_edge, F.col(slice_column))).withColumns(
-        {"previous": F.coalesce("previous", lag.over(in_lane)), "following": F.coalesce("following", lead.over(in_lane))}
+        {
+            "previous": F.coalesce("previous", lag.over(in_lane)),
+            "following": F.coalesce("following", lead.over(in_lane)),
+        }
     )
     return rows if where is None else rows.where(where)
 

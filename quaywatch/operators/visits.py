@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.zones import at_terminal, enters_terminal, in_open_sea
 from quaywatch.operators.joins import join_summary
-from quaywatch.operators.timeline import daily_pieces, stitch_runs, with_neighbours
+from quaywatch.operators.timeline import counted_pieces, daily_pieces, stitch_runs, with_neighbours
 
 
 def zone_pieces(track_pings: DataFrame) -> DataFrame:
     """Per vessel, ``day`` and stretch in one zone: ``first_time``, ``last_time`` and ``pings``."""
-    return daily_pieces(track_pings, "vessel_id", "zone_code", "event_time", "event_time", pings=F.count("*"))
+    return counted_pieces(track_pings, "vessel_id", "zone_code", "event_time", count="pings")
 
 
 def zone_runs(pieces: DataFrame, max_silence: timedelta | None = None, **measures: Column) -> DataFrame:

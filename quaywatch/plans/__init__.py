@@ -1 +1,47 @@
-"""Batch jobs that change stored tables. Each can be stopped and run again."""
+"""Batch jobs that change stored tables. Each can be stopped and run again.
+
+The jobs themselves take a :class:`~quaywatch.sources.warehouse.Warehouse`. The functions exported
+here try one out: they run it on a scratch warehouse made from a delivery and return the outcome.
+"""
+
+from quaywatch.plans.archive import month_partition_layout
+from quaywatch.plans.audit import warehouse_integrity_audit
+from quaywatch.plans.backfill import ingest_feed_backfill, message_quarantine
+from quaywatch.plans.bootstrap import warehouse_bootstrap
+from quaywatch.plans.calendar import calendar_daily_calls
+from quaywatch.plans.calls import close_open_calls
+from quaywatch.plans.corrections import late_ping_corrections
+from quaywatch.plans.dimensions import terminal_insert_missing, vessel_insert_first_seen, vessel_upsert
+from quaywatch.plans.imports import load_calls_checked
+from quaywatch.plans.publishing import dashboard_snapshot, kpi_snapshot_refresh
+from quaywatch.plans.purge import purge_service_vessels
+from quaywatch.plans.refresh import feed_to_terminal_kpis, warehouse_refresh, warehouse_refresh_cycles
+from quaywatch.plans.relabel import geofence_revision_impact
+from quaywatch.plans.staging import gps_bounce_removal, staging_cleanup, staging_period_extract
+from quaywatch.plans.vessel_sketches import approx_distinct_vessels
+
+__all__ = [
+    "approx_distinct_vessels",
+    "calendar_daily_calls",
+    "close_open_calls",
+    "dashboard_snapshot",
+    "feed_to_terminal_kpis",
+    "geofence_revision_impact",
+    "gps_bounce_removal",
+    "ingest_feed_backfill",
+    "kpi_snapshot_refresh",
+    "late_ping_corrections",
+    "load_calls_checked",
+    "message_quarantine",
+    "month_partition_layout",
+    "purge_service_vessels",
+    "staging_cleanup",
+    "staging_period_extract",
+    "terminal_insert_missing",
+    "vessel_insert_first_seen",
+    "vessel_upsert",
+    "warehouse_bootstrap",
+    "warehouse_integrity_audit",
+    "warehouse_refresh",
+    "warehouse_refresh_cycles",
+]

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from quaywatch.sources.inputs import PINGS_AS_OF, read_table
 from quaywatch.sources.merging import insert_missing
-from quaywatch.sources.schemas import PINGS
-from quaywatch.sources.tables import TableSpec
+from quaywatch.sources.schemas import PINGS, TableSpec
 from quaywatch.sources.warehouse import Warehouse
 
 FIRST_MONTH = date(2026, 1, 1)
 DEFAULT_PARTITION = "default"
 
 ARCHIVE_MONTHS = TableSpec("ping_archive_months", "partition_name STRING, range_start DATE, range_end DATE")
-ARCHIVE = TableSpec("ping_archive", PINGS.schema, {"partition_name": f"coalesce(partition_name, '{DEFAULT_PARTITION}')"})
+ARCHIVE = TableSpec("ping_archive", PINGS.schema, {"partition_name": "partition_name"})
 
 
 def provision_months(warehouse: Warehouse, first_month: date, as_of: datetime) -> None:
@@ -35,7 +34,7 @@ def archive_pings(warehouse: Warehouse, pings: DataFrame) -> None:
     """Publish ``pings`` as the archive. Those that fit no provisioned month go to the default partition."""
     months = warehouse.table(ARCHIVE_MONTHS).read()
     routed = pings.join(months, F.expr("trunc(to_date(event_time), 'month') = range_start"), "left")
-    warehouse.table(ARCHIVE).publish(routed)
+    warehouse.table(ARCHIVE).publish(routed.fillna({"partition_name": DEFAULT_PARTITION}))
 
 
 def describe_archive(warehouse: Warehouse) -> DataFrame:
@@ -44,7 +43,9 @@ def describe_archive(warehouse: Warehouse) -> DataFrame:
         warehouse.table(ARCHIVE)
         .read(with_partitions=True)
         .groupBy("partition_name")
-        .agg(F.count("*").alias("row_count"), F.min("event_time").alias("earliest"), F.max("event_time").alias("latest"))
+        .agg(
+            F.count("*").alias("row_count"), F.min("event_time").alias("earliest"), F.max("event_time").alias("latest")
+        )
     )
     return warehouse.table(ARCHIVE_MONTHS).read().join(filled, "partition_name", "left").fillna(0, ["row_count"])
 

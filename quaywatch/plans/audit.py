@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.zones import in_open_sea
-from quaywatch.operators.calls import CALL_KEY
 from quaywatch.operators.joins import join_summary
+from quaywatch.reports.keys import WAREHOUSE_KEYS, key_counts
 from quaywatch.session import in_parallel
-from quaywatch.sources.inputs import read_tables
-from quaywatch.sources.schemas import CALLS, TERMINALS, VESSELS
-from quaywatch.sources.tables import TableSpec
+from quaywatch.sources.inputs import read_table, read_tables
+from quaywatch.sources.schemas import CALLS, TERMINALS, VESSELS, TableSpec
 from quaywatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,15 +39,13 @@ def failing_calls(calls: DataFrame, vessels: DataFrame, terminals: DataFrame) ->
 
 def broken_keys(table_name: str, rows: DataFrame, key: list[str]) -> DataFrame:
     """The values of a key that are repeated or partly null, as JSON."""
-    has_null = " OR ".join(f"{column} IS NULL" for column in key)
     return (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("row_count"))
-        .where(f"row_count > 1 OR {has_null}")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            F.to_json(F.struct(key), {"ignoreNullFields": "false"}).alias("key"),
-            F.expr(f"if({has_null}, 'null', 'repeated') AS problem"),
+        key_counts(rows, key)
+        .where("row_count > 1 OR has_null")
+        .selectExpr(
+            f"'{table_name}' AS table_name",
+            f"to_json(struct({', '.join(key)}), map('ignoreNullFields', 'false')) AS key",
+            "if(has_null, 'null', 'repeated') AS problem",
             "row_count",
         )
     )
@@ -60,12 +57,7 @@ def audit(warehouse: Warehouse, data_dir: str) -> DataFrame:
     calls, vessels, terminals = read_tables(spark, data_dir, CALLS, VESSELS, TERMINALS)
     checks = failing_calls(calls, vessels, terminals)
     failing = [rows.select(F.lit(name).alias("check_name"), "call_id", "vessel_id") for name, rows in checks.items()]
-    broken = [
-        broken_keys(VESSELS.name, vessels, ["vessel_id"]),
-        broken_keys(TERMINALS.name, terminals, ["zone_code"]),
-        broken_keys(CALLS.name, calls, ["call_id"]),
-        broken_keys(CALLS.name, calls, CALL_KEY),
-    ]
+    broken = [broken_keys(spec.name, read_table(spark, data_dir, spec), key) for spec, key in WAREHOUSE_KEYS]
     call_findings, key_findings = warehouse.table(CALL_FINDINGS), warehouse.table(KEY_FINDINGS)
     in_parallel(
         spark,

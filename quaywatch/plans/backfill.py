@@ -7,35 +7,42 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.operators.messages import FEED_ORIGIN, accepted_pings, refused_messages, screen
-from quaywatch.plans.delivery import working_copy
+from quaywatch.operators.messages import accepted_pings, refused_messages, screen
+from quaywatch.plans.delivery import load_delivery
 from quaywatch.session import cached, in_parallel
-from quaywatch.sources.inputs import Site, read_site, read_table, read_tables
+from quaywatch.sources.inputs import read_table, read_tables
 from quaywatch.sources.merging import insert_missing
-from quaywatch.sources.schemas import COVERAGE_BOXES, MESSAGES, PINGS, SERVICE_VESSELS
-from quaywatch.sources.warehouse import Warehouse
+from quaywatch.sources.schemas import COVERAGE_BOXES, MESSAGES, SERVICE_VESSELS
+from quaywatch.sources.sites import Site, read_site
+from quaywatch.sources.warehouse import STAGING, Warehouse
 
 
 def backfill(warehouse: Warehouse, messages: DataFrame, site: Site) -> None:
     """Stage the accepted messages and quarantine the rest, leaving out those that are stored already."""
-    with cached(screen(messages, site.coverage_boxes, site.service_vessels)) as screened:
-        accepted = accepted_pings(screened, site.geofences)
+    with cached(screen(messages, site.coverage_boxes, site.service_vessels, site.zero_is_position)) as screened:
         in_parallel(
-            warehouse.spark,
-            partial(insert_missing, warehouse.staging, accepted, ["ingest_seq", "origin"]),
-            partial(_quarantine, warehouse, screened),
+            warehouse.spark, partial(_stage, warehouse, screened, site), partial(_quarantine, warehouse, screened)
         )
 
 
+def replay_quarantine(warehouse: Warehouse, site: Site) -> None:
+    """Judge the quarantined messages again after the site has changed, and move those that now pass to staging."""
+    refused = warehouse.quarantine.current()
+    messages = refused.read().drop("reason")
+    with cached(screen(messages, site.coverage_boxes, site.service_vessels, site.zero_is_position)) as screened:
+        _stage(warehouse, screened, site)
+        warehouse.quarantine.swap(refused, refused_messages(screened))
+
+
 def ingest_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the messages into a stored copy of the pings and reconcile the rows per month and zone."""
-    warehouse = working_copy(spark, data_dir, PINGS)
+    """Stage the delivered pings, backfill the messages and reconcile the rows per month and zone."""
+    warehouse = Warehouse.scratch(spark)
+    load_delivery(warehouse, data_dir, STAGING)
     backfill(warehouse, read_table(spark, data_dir, MESSAGES), read_site(spark, data_dir))
-    from_feed = F.col("origin") == FEED_ORIGIN
     return (
         warehouse.staging.read(with_partitions=True)
         .groupBy("event_month", "zone_code")
-        .agg(F.count_if(~from_feed).alias("rows_before"), F.count_if(from_feed).alias("rows_added"))
+        .agg(F.expr("count_if(from_feed IS NOT TRUE) AS rows_before"), F.expr("count_if(from_feed) AS rows_added"))
     )
 
 
@@ -46,5 +53,9 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.quarantine.read().select("msg_seq", "reason", "payload")
 
 
+def _stage(warehouse: Warehouse, screened: DataFrame, site: Site) -> None:
+    insert_missing(warehouse.staging, accepted_pings(screened, site.geofences), ["ingest_seq", "from_feed"])
+
+
 def _quarantine(warehouse: Warehouse, screened: DataFrame) -> None:
     insert_missing(warehouse.quarantine, refused_messages(screened), ["msg_seq"])

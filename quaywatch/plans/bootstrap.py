@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.plans.calendar import CALENDAR, fill_calendar
-from quaywatch.plans.delivery import create_missing_tables, working_copy
+from quaywatch.plans.delivery import create_missing_tables, load_delivery
 from quaywatch.plans.dimensions import placeholder_terminals
 from quaywatch.reports.anchorage import anchorage_from_calls
 from quaywatch.reports.presence import present_now
@@ -18,21 +19,35 @@ from quaywatch.reports.terminals import terminal_comparison
 from quaywatch.rules import LIVE_FENCES, OPEN_SEA
 from quaywatch.session import in_parallel
 from quaywatch.sources.inputs import CALLS_AS_OF, read_table
-from quaywatch.sources.merging import insert_missing
-from quaywatch.sources.schemas import CALLS, GEOFENCES, PINGS, TERMINALS, VESSELS
+from quaywatch.sources.merging import insert_missing, merge_into
+from quaywatch.sources.schemas import GEOFENCES, TERMINALS, TableSpec
+from quaywatch.sources.sites import SITE_TABLES
+from quaywatch.sources.tables import stored_tables
 from quaywatch.sources.warehouse import Warehouse
 
 
-def bootstrap(warehouse: Warehouse, geofences: DataFrame) -> None:
-    """Create the missing tables, seed a terminal for open sea and each live geofence, and fill the calendar.
+def bootstrap(warehouse: Warehouse, geofences: DataFrame, delivery: str | None = None) -> None:
+    """Create the missing tables, from ``delivery`` or empty, seed the terminals and fill the calendar.
 
-    Load any delivery first, because loading leaves existing tables alone.
+    Open sea and each live geofence get a terminal row unless they have one.
     """
-    spark = warehouse.spark
-    create_missing_tables(warehouse)
-    fenced = geofences.where(F.col("fence_set") == LIVE_FENCES).select("zone_code")
-    seeds = placeholder_terminals(fenced.union(spark.range(1).select(F.lit(OPEN_SEA))))
-    in_parallel(spark, partial(insert_missing, warehouse.terminals, seeds, ["zone_code"]), partial(fill_calendar, warehouse))
+
+    def create_and_seed() -> None:
+        if delivery is not None:
+            load_delivery(warehouse, delivery)
+        create_missing_tables(warehouse)
+        fenced = geofences.where(F.col("fence_set") == LIVE_FENCES).select("zone_code")
+        seeds = placeholder_terminals(fenced.union(warehouse.spark.range(1).select(F.lit(OPEN_SEA))))
+        insert_missing(warehouse.terminals, seeds, ["zone_code"])
+
+    in_parallel(warehouse.spark, create_and_seed, partial(fill_calendar, warehouse))
+
+
+def load_site(warehouse: Warehouse, read: Callable[[TableSpec], DataFrame]) -> None:
+    """Publish the site tables that ``read`` gives, for ingestion to use, and name the site's terminals."""
+    for spec in SITE_TABLES:
+        warehouse.table(spec).publish(read(spec))
+    merge_into(warehouse.terminals, read(TERMINALS), ["zone_code"])
 
 
 def register_views(spark: SparkSession, data_dir: str, as_of: datetime) -> None:
@@ -48,6 +63,12 @@ def register_views(spark: SparkSession, data_dir: str, as_of: datetime) -> None:
         view.createOrReplaceTempView(name)
 
 
+def register_tables(warehouse: Warehouse) -> None:
+    """Make the newest version of every stored table readable by name in this session."""
+    for name, table in stored_tables(warehouse.spark, warehouse.location).items():
+        table.read().createOrReplaceTempView(name)
+
+
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """The row count and time range of each of the five base tables."""
     timed_tables = {
@@ -71,7 +92,7 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str, as_of: datetime = CALLS_AS_OF) -> DataFrame:
     """Set up a scratch warehouse from a delivery, register its views and describe its tables."""
-    warehouse = working_copy(spark, data_dir, PINGS, VESSELS, TERMINALS, CALLS)
-    bootstrap(warehouse, read_table(spark, data_dir, GEOFENCES))
+    warehouse = Warehouse.scratch(spark)
+    bootstrap(warehouse, read_table(spark, data_dir, GEOFENCES), delivery=data_dir)
     register_views(spark, warehouse.location, as_of)
     return describe_tables(warehouse)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from quaywatch.operators.calls import terminal_calls
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.merging import insert_missing
-from quaywatch.sources.schemas import CALLS
-from quaywatch.sources.tables import TableSpec
+from quaywatch.sources.schemas import CALLS, TableSpec
 from quaywatch.sources.warehouse import Warehouse
 
 CALENDAR = TableSpec(

@@ -1,4 +1,4 @@
-"""Correcting stored visits when pings come in late."""
+"""The stored visits, which unlike calls are corrected when pings come in late."""
 
 from __future__ import annotations
 
@@ -6,48 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.times import longer_than
-from quaywatch.operators.joins import differences
-from quaywatch.operators.visits import visits
-from quaywatch.plans.incremental import apply_changes, changed_vessels, log_entries, log_pings, of_vessels, redo_vessels
+from quaywatch.operators.calls import CALL_KEY
+from quaywatch.operators.joins import broadcast_if_small, differences
+from quaywatch.operators.pings import complete, tracks
+from quaywatch.operators.visits import visits, zone_pieces
+from quaywatch.plans.incremental import apply_changes, redo_vessels
+from quaywatch.plans.staging import condense_staging
 from quaywatch.rules import LATENESS
 from quaywatch.sources.inputs import read_table
-from quaywatch.sources.schemas import PINGS
-from quaywatch.sources.tables import Batch, TableSpec, month_of
+from quaywatch.sources.partitions import month_of
+from quaywatch.sources.schemas import PINGS, TableSpec
+from quaywatch.sources.tables import Batch
 from quaywatch.sources.warehouse import Warehouse
 
-_KEY = ["vessel_id", "arrival"]
 _VALUES = "zone_code STRING, departure TIMESTAMP_NTZ"
 
-VISITS = TableSpec("visits", f"vessel_id STRING, arrival TIMESTAMP_NTZ, {_VALUES}", {"arrival_month": month_of("arrival")})
+VISITS = TableSpec(
+    "visits", f"vessel_id STRING, arrival TIMESTAMP_NTZ, {_VALUES}", {"arrival_month": month_of("arrival")}
+)
 VISIT_CHANGES = TableSpec(
     "visit_changes",
-    "load_no INT, vessel_id STRING, arrival TIMESTAMP_NTZ, change_type STRING,"
+    "correction_no INT, vessel_id STRING, arrival TIMESTAMP_NTZ, change_type STRING,"
     f" old STRUCT<{_VALUES}>, new STRUCT<{_VALUES}>",
 )
 
 
+def refresh_visits(warehouse: Warehouse) -> None:
+    """Bring the visits up to the warehouse's staging. The result is the same however often this runs."""
+    pieces = condense_staging(warehouse, warehouse.staging.current())
+    redo_vessels(warehouse.table(VISITS), CALL_KEY, pieces, visits)
+
+
 def store_visits(warehouse: Warehouse, pings: DataFrame) -> None:
-    """Store the visits of a first load of pings, which later loads correct."""
-    pieces = log_pings(warehouse.state_of(VISITS), log_entries(pings), Batch("load", 0))
-    redo_vessels(warehouse.table(VISITS), _KEY, pieces, visits)
+    """Publish the visits of pings that are kept elsewhere, for :func:`correct_visits` to maintain."""
+    warehouse.table(VISITS).publish(visits(zone_pieces(tracks(pings))))
 
 
-def correct_visits(warehouse: Warehouse, pings: DataFrame, load_no: int) -> DataFrame:
-    """Take in further pings, redo the visits of their vessels alone and return what changed.
+def correct_visits(warehouse: Warehouse, pings: DataFrame, late_pings: DataFrame, correction_no: int) -> DataFrame:
+    """Redo the visits of the vessels in ``late_pings`` from ``pings``, which include them, and return the changes.
 
-    Loads are numbered upward from 1. Repeating one changes nothing and returns the same changes.
+    The changes are logged before they are applied. Corrections are numbered upward; repeating
+    one changes nothing and returns the same changes.
     """
-    load = Batch("load", load_no)
+    correction = Batch("correction", correction_no)
     table, change_log = warehouse.table(VISITS), warehouse.table(VISIT_CHANGES)
-    pieces, stored = log_pings(warehouse.state_of(VISITS), log_entries(pings), load), table.current()
-    vessels = changed_vessels(pieces, stored)
-    found = differences(of_vessels(stored.read(), vessels), visits(of_vessels(pieces.read(), vessels)), _KEY)
-    change_log.append_once(found.withColumn("load_no", F.lit(load_no)), load)
-    changes = change_log.read().where(F.col("load_no") == load_no)
-    if not load.is_in(table):
-        apply_changes(table, changes, _KEY, {**pieces.mark, **load.mark})
+    if not correction.is_in(change_log):
+        affected = broadcast_if_small(complete(late_pings).select("vessel_id").distinct())
+        old = table.read().join(affected, "vessel_id", "left_semi")
+        new = visits(zone_pieces(tracks(pings.join(affected, "vessel_id", "left_semi"))))
+        found = differences(old, new, CALL_KEY)
+        change_log.append(found.withColumn("correction_no", F.lit(correction_no)), correction.mark)
+    changes = change_log.read().where(F.col("correction_no") == correction_no)
+    if not correction.is_in(table):
+        apply_changes(table, changes, CALL_KEY, correction.mark)
     return changes.selectExpr(
-        *_KEY,
+        *CALL_KEY,
         "change_type",
         "old.zone_code AS old_zone_code",
         "new.zone_code AS new_zone_code",
@@ -62,4 +75,4 @@ def late_ping_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     late = longer_than("event_time", "landed_at", LATENESS)
     warehouse = Warehouse.scratch(spark)
     store_visits(warehouse, pings.where(~late))
-    return correct_visits(warehouse, pings.where(late), load_no=1)
+    return correct_visits(warehouse, pings, pings.where(late), correction_no=1)

@@ -1,4 +1,4 @@
-"""Loading a delivery of Parquet tables into a warehouse."""
+"""Bringing a delivery of Parquet tables into a warehouse."""
 
 from __future__ import annotations
 
@@ -7,38 +7,34 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from quaywatch.session import in_parallel
-from quaywatch.sources.inputs import read_table
-from quaywatch.sources.schemas import CALLS, PINGS, TERMINALS, VESSELS
-from quaywatch.sources.tables import TableSpec
+from quaywatch.sources.inputs import delivered_path, read_table
+from quaywatch.sources.schemas import TERMINALS, TableSpec
 from quaywatch.sources.warehouse import CALL_FACTS, STAGING, VESSEL_DIMENSION, Warehouse
 
-# For each delivered table: the stored table, and the values of the columns that only it has.
-_STORED_AS = {
-    PINGS.name: (STAGING, ["'delivery' AS origin"]),
-    VESSELS.name: (VESSEL_DIMENSION, ["NULL AS named_at", "NULL AS named_seq"]),
-    TERMINALS.name: (TERMINALS, []),
-    CALLS.name: (CALL_FACTS, ["0 AS added_in_run", "NULL AS closed_in_run"]),
-}
+BASE_TABLES = (STAGING, VESSEL_DIMENSION, TERMINALS, CALL_FACTS)
 
 
-def load_delivery(warehouse: Warehouse, data_dir: str, *delivered: TableSpec) -> None:
-    """Create the stored form of each delivered table. A table that exists is left as it is."""
+def load_delivery(warehouse: Warehouse, data_dir: str, *tables: TableSpec) -> None:
+    """Copy the delivered rows into the named tables, or all base tables. A table that exists is left as it is."""
 
     def load(spec: TableSpec) -> None:
-        stored, extra_columns = _STORED_AS[spec.name]
-        warehouse.table(stored).create(read_table(warehouse.spark, data_dir, spec).selectExpr("*", *extra_columns))
+        warehouse.table(spec).create(read_table(warehouse.spark, data_dir, spec))
 
-    in_parallel(warehouse.spark, *(partial(load, spec) for spec in delivered))
+    in_parallel(warehouse.spark, *(partial(load, spec) for spec in tables or BASE_TABLES))
 
 
 def create_missing_tables(warehouse: Warehouse) -> None:
     """Create staging, both dimensions and the calls, empty, where they do not exist."""
-    for stored, _ in _STORED_AS.values():
-        warehouse.table(stored).create()
+    for spec in BASE_TABLES:
+        warehouse.table(spec).create()
 
 
-def working_copy(spark: SparkSession, data_dir: str, *delivered: TableSpec) -> Warehouse:
-    """A scratch warehouse holding the named tables, for running a job without touching the delivery."""
+def trial_warehouse(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
+    """A scratch warehouse whose tables start as the delivered ones, for running a job without changing those.
+
+    Nothing is copied until the job changes a table.
+    """
     warehouse = Warehouse.scratch(spark)
-    load_delivery(warehouse, data_dir, *delivered)
+    for spec in tables or BASE_TABLES:
+        warehouse.table(spec).attach(delivered_path(data_dir, spec))
     return warehouse

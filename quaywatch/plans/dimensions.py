@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from quaywatch.functions.times import instant
 from quaywatch.functions.zones import at_terminal
 from quaywatch.operators.pings import cleaned, first_per_group, located, newest_per_vessel
-from quaywatch.plans.delivery import working_copy
+from quaywatch.plans.delivery import trial_warehouse
 from quaywatch.rules import UNKNOWN_CITY
 from quaywatch.sources.inputs import PINGS_AS_OF, read_table
 from quaywatch.sources.merging import insert_missing
+from quaywatch.sources.partitions import TIMELESS
 from quaywatch.sources.schemas import PINGS, TERMINALS, VESSELS
-from quaywatch.sources.tables import Marks
-from quaywatch.sources.warehouse import Warehouse
+from quaywatch.sources.tables import Marks, Snapshot
+from quaywatch.sources.warehouse import VESSEL_DIMENSION, Warehouse
 
 
 def upsert_vessels(warehouse: Warehouse, pings: DataFrame, as_of: datetime, marks: Marks | None = None) -> None:
@@ -50,14 +51,31 @@ def placeholder_terminals(zones: DataFrame) -> DataFrame:
     return codes.withColumns({"description": F.col("zone_code"), "city": F.lit(UNKNOWN_CITY)})
 
 
-def register_new_terminals(warehouse: Warehouse, clean_pings: DataFrame, marks: Marks | None = None) -> None:
-    """Add the terminal codes that the dimension lacks, before any call refers to them."""
-    insert_missing(warehouse.terminals, placeholder_terminals(clean_pings.where(at_terminal())), ["zone_code"], marks)
+def register_new_terminals(warehouse: Warehouse, zones: DataFrame, marks: Marks | None = None) -> None:
+    """Add the terminal codes in ``zones`` that the dimension lacks, before any call refers to them."""
+    insert_missing(warehouse.terminals, placeholder_terminals(zones.where(at_terminal())), ["zone_code"], marks)
+
+
+def catch_up_vessels(warehouse: Warehouse, staged: Snapshot, as_of: datetime) -> None:
+    """Upsert the vessels from the staged pings that the dimension has not seen."""
+    fresh = staged.unseen_by(warehouse.vessels.current())
+    if fresh.writes:
+        upsert_vessels(warehouse, fresh.read(), as_of, staged.mark)
+
+
+def catch_up_terminals(warehouse: Warehouse, staged: Snapshot, pieces: Snapshot) -> None:
+    """Register the codes that survive cleaning: those of the zone pieces, and of pings without a time."""
+    stored = warehouse.terminals.current()
+    fresh = staged.unseen_by(stored)
+    if fresh.writes:
+        timeless = located(fresh.only({TIMELESS}).read()).where("event_time IS NULL")
+        zones = pieces.unseen_by(stored).read().select("zone_code").union(timeless.select("zone_code"))
+        register_new_terminals(warehouse, zones, {**staged.mark, **pieces.mark})
 
 
 def vessel_upsert(spark: SparkSession, data_dir: str, as_of: datetime = PINGS_AS_OF) -> DataFrame:
-    """Merge the pings into a stored copy of the vessels and say what became of each vessel."""
-    warehouse = working_copy(spark, data_dir, VESSELS)
+    """Merge the pings into the vessels of a trial warehouse and say what became of each vessel."""
+    warehouse = trial_warehouse(spark, data_dir, VESSEL_DIMENSION)
     before = warehouse.vessels.read().selectExpr("vessel_id", "struct(vessel_name) AS old")
     upsert_vessels(warehouse, read_table(spark, data_dir, PINGS), as_of)
     outcome = F.expr(
@@ -68,16 +86,16 @@ def vessel_upsert(spark: SparkSession, data_dir: str, as_of: datetime = PINGS_AS
 
 
 def vessel_insert_first_seen(spark: SparkSession, data_dir: str, as_of: datetime = PINGS_AS_OF) -> DataFrame:
-    """Add the unknown vessels to a stored copy of the vessels and return it with the additions marked."""
-    warehouse = working_copy(spark, data_dir, VESSELS)
+    """Add the unknown vessels to a trial warehouse and return its vessels with the additions marked."""
+    warehouse = trial_warehouse(spark, data_dir, VESSEL_DIMENSION)
     before = warehouse.vessels.read()
     register_new_vessels(warehouse, read_table(spark, data_dir, PINGS), as_of)
     return _mark_new(read_table(spark, warehouse.location, VESSELS), before, "vessel_id")
 
 
 def terminal_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the unknown terminal codes to a stored copy of the terminals and return it with the additions marked."""
-    warehouse = working_copy(spark, data_dir, TERMINALS)
+    """Add the unknown terminal codes to a trial warehouse and return its terminals with the additions marked."""
+    warehouse = trial_warehouse(spark, data_dir, TERMINALS)
     before = warehouse.terminals.read()
     register_new_terminals(warehouse, cleaned(read_table(spark, data_dir, PINGS)))
     return _mark_new(warehouse.terminals.read(), before, "zone_code")

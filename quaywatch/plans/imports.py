@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from quaywatch.operators.calls import CALL_KEY, with_new_call_ids
 from quaywatch.operators.joins import join_summary, with_match
-from quaywatch.plans.delivery import working_copy
+from quaywatch.plans.delivery import trial_warehouse
 from quaywatch.session import cached
 from quaywatch.sources.inputs import read_table
-from quaywatch.sources.schemas import CALL_IMPORTS, CALLS, TERMINALS, VESSELS
-from quaywatch.sources.tables import TableSpec
-from quaywatch.sources.warehouse import Warehouse
+from quaywatch.sources.schemas import CALL_IMPORTS, TERMINALS, TableSpec
+from quaywatch.sources.warehouse import CALL_FACTS, VESSEL_DIMENSION, Warehouse
 
 _COLUMNS = ["vessel_id", "zone_code", "arrival", "departure"]
 
@@ -55,7 +54,7 @@ def import_calls(warehouse: Warehouse, offered: DataFrame) -> None:
         nothing_new = F.expr("old.verdict IN (new.verdict, 'loaded')")
         ledger.append(judged.alias("new").join(ledger.read().alias("old"), [*same_row, nothing_new], "left_anti"))
         loaded = with_new_call_ids(judged.where("verdict = 'loaded'"), calls)
-        warehouse.calls.append(loaded.selectExpr("*", "0 AS added_in_run", "NULL AS closed_in_run"))
+        warehouse.calls.append(loaded.selectExpr("*", "NULL AS added_in_run", "NULL AS closed_in_run"))
 
 
 def quarantined_imports(warehouse: Warehouse) -> DataFrame:
@@ -64,7 +63,7 @@ def quarantined_imports(warehouse: Warehouse) -> DataFrame:
 
 
 def load_calls_checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the offered calls into a stored copy of the warehouse and say what became of each row."""
-    warehouse = working_copy(spark, data_dir, VESSELS, TERMINALS, CALLS)
+    """Import the offered calls into a trial warehouse and say what became of each row."""
+    warehouse = trial_warehouse(spark, data_dir, VESSEL_DIMENSION, TERMINALS, CALL_FACTS)
     import_calls(warehouse, read_table(spark, data_dir, CALL_IMPORTS))
     return warehouse.table(IMPORT_VERDICTS).read()

@@ -1,113 +1,125 @@
 """Following a growing ping table without rereading its history.
 
-New pings change only the zone pieces of their own vessel and day, and changed pieces change only
-the results of their own vessel. Each step notes the source version it has seen, so it picks up
-where it stopped and does nothing when repeated.
+New pings change only the zone pieces of their own vessel and day. Changed pieces change only the
+results of their own vessel, and only since it was last in open sea. Each step notes the source
+version that it has seen, so it picks up where it stopped and does nothing when repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.operators.joins import differences, join_summary
-from quaywatch.operators.pings import complete, last_copies
+from quaywatch.functions.zones import in_open_sea
+from quaywatch.operators.joins import broadcast_if_small, differences
 from quaywatch.operators.visits import zone_pieces
-from quaywatch.sources.merging import compact, merge_into
-from quaywatch.sources.tables import Batch, Marks, Snapshot, Table, TableSpec, month_of
-from quaywatch.sources.warehouse import Warehouse, by_month_and_day
+from quaywatch.sources.merging import merge_into
+from quaywatch.sources.partitions import months_of
+from quaywatch.sources.tables import Marks, Snapshot, Table
 
-# Every complete ping that a stream has delivered, re-sent copies included. It is only appended to.
-PING_LOG = TableSpec(
-    "ping_log",
-    "ingest_seq BIGINT, vessel_id STRING, event_time TIMESTAMP_NTZ, zone_code STRING",
-    by_month_and_day("event_time"),
-)
+Transform = Callable[[DataFrame], DataFrame]
 
-# ``revision`` is the version of this table in which the vessel's day was last computed.
-ZONE_PIECES = TableSpec(
-    "zone_pieces",
-    "vessel_id STRING, day DATE, zone_code STRING, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ,"
-    " pings BIGINT, revision INT",
-    {"event_month": month_of("day")},
-)
 
+def redo_groups(table: Table, source: Snapshot, key: Mapping[str, Column], derive: Transform) -> None:
+    """Recompute the rows of ``table`` for the groups that gained rows in ``source``.
 
-def log_entries(pings: DataFrame) -> DataFrame:
-    """The rows and columns of ``pings`` that the ping log keeps."""
-    return complete(pings).select("ingest_seq", "vessel_id", "event_time", "zone_code")
-
-
-def touched_groups(source: Snapshot, derived: Snapshot, **key: Column) -> DataFrame:
-    """All rows of the groups that gained rows since ``derived`` was updated. A group lies in one partition."""
-    fresh = source.unseen_by(derived)
-    history = source.only(fresh.partitions)
-    rows = history.read().withColumns(key)
-    if history.folders == fresh.folders:
-        return rows
-    return join_summary(rows, fresh.read().withColumns(key).select(*key).distinct(), list(key), "left_semi")
-
-
-def store_pieces(warehouse: Warehouse, track_pings: DataFrame, source: Snapshot) -> None:
-    """Replace the pieces of the vessel-days in ``track_pings``, which must hold those days whole."""
-    table = warehouse.table(ZONE_PIECES)
-    pieces = zone_pieces(track_pings).withColumn("revision", F.lit(table.current().version + 1))
-    merge_into(table, pieces, ["vessel_id", "day"], marks=source.mark)
-
-
-def log_pings(warehouse: Warehouse, entries: DataFrame, batch: Batch) -> Snapshot:
-    """Append a batch of :func:`log_entries`, bring the zone pieces up to date and return them."""
-    log, pieces = warehouse.table(PING_LOG), warehouse.table(ZONE_PIECES)
-    log.append_once(entries, batch)
-    compact(log)
-    logged, stored = log.current(), pieces.current()
-    if logged.unseen_by(stored).folders:
-        days = touched_groups(logged, stored, vessel_id=F.col("vessel_id"), day=F.to_date("event_time"))
-        store_pieces(warehouse, last_copies(days.drop("day")), logged)
-    return pieces.current()
+    A group lies within one day. ``source`` is partitioned by month and day, and ``table`` by the
+    same month. ``derive`` gets all source rows of those groups, with the ``key`` columns added.
+    """
+    stored = table.current()
+    fresh = source.unseen_by(stored)
+    if not fresh.writes:
+        return
+    days, old = source.only(fresh.partitions), stored.only(months_of(fresh.partitions))
+    rows = days.read().withColumns(key)
+    if not old.writes and days == fresh:
+        table.append(derive(rows), source.mark)
+        return
+    touched = broadcast_if_small(fresh.read().withColumns(key).select(*key).distinct())
+    redone = derive(rows.join(touched, list(key), "left_semi")).select(table.spec.columns)
+    table.swap(old, old.read().join(touched, list(key), "left_anti").unionByName(redone), source.mark)
 
 
-def changed_vessels(pieces: Snapshot, derived: Snapshot) -> DataFrame:
-    """The ids, with repeats, of the vessels whose pieces were recomputed since ``derived`` was updated."""
-    recomputed = F.col("revision") > pieces.version_seen_by(derived)
-    return pieces.unseen_by(derived).read().where(recomputed).select("vessel_id")
+def update_pieces(table: Table, pings: Snapshot, to_tracks: Transform) -> Snapshot:
+    """Bring a table of zone pieces up to ``pings`` and return its newest version."""
+    revision = F.lit(table.current().version + 1)
+    vessel_day = {"vessel_id": F.col("vessel_id"), "day": F.to_date("event_time")}
+    redo_groups(table, pings, vessel_day, lambda rows: zone_pieces(to_tracks(rows)).withColumn("revision", revision))
+    return table.current()
 
 
-def of_vessels(rows: DataFrame, vessels: DataFrame) -> DataFrame:
-    """The rows of the given vessels."""
-    return join_summary(rows, vessels.distinct(), "vessel_id", "left_semi")
+@dataclass(frozen=True)
+class Tails:
+    """The ends of vessels' histories that have to be looked at again.
 
+    ``starts`` has a row per affected vessel, with a null ``tail_start`` where its whole history is
+    affected. Without ``starts``, everything is.
+    """
 
-def apply_changes(table: Table, changes: DataFrame, key: Sequence[str], marks: Marks) -> None:
-    """Merge the inserts, updates and deletes of a :func:`~quaywatch.operators.joins.differences` result."""
-    rows = changes.select(*key, "new.*", "change_type")
-    merge_into(table, rows, key, deleted=F.col("change_type") == "removed", marks=marks)
+    starts: DataFrame | None = None
+
+    @classmethod
+    def changed_after(cls, pieces: Snapshot, revision: int, also: Column | None = None) -> Tails:
+        """The tails holding the pieces recomputed after ``revision``, and those for which ``also`` is true.
+
+        A tail starts at the vessel's last unchanged piece in open sea, because no visit reaches
+        across that. If a late ping changed a day before it, the whole history is redone.
+        """
+        if revision == 0:
+            return cls()
+        changed = F.col("revision") > revision
+        if also is not None:
+            changed |= also
+        starts = (
+            pieces.read()
+            .withColumns({"changed": changed, "at_sea": in_open_sea()})
+            .groupBy("vessel_id")
+            .agg(
+                F.expr("min(first_time) FILTER (WHERE changed) AS first_change"),
+                F.expr("max(first_time) FILTER (WHERE at_sea AND NOT changed) AS settled"),
+            )
+            .where("first_change IS NOT NULL")
+            .selectExpr("vessel_id", "CASE WHEN settled < first_change THEN settled END AS tail_start")
+        )
+        return cls(broadcast_if_small(starts))
+
+    def of(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows whose vessel and ``time`` lie in a tail."""
+        if self.starts is None:
+            return rows
+        affected = rows.join(self.starts, "vessel_id")
+        return affected.where(f"tail_start IS NULL OR {time} >= tail_start").drop("tail_start")
 
 
 def redo_vessels(
     table: Table,
     key: Sequence[str],
     pieces: Snapshot,
-    derive: Callable[[DataFrame], DataFrame],
-    also: DataFrame | None = None,
+    derive: Transform,
+    also: Column | None = None,
     marks: Marks | None = None,
 ) -> None:
-    """Bring a per-vessel result up to date; ``derive`` computes it from the pieces of whole vessels.
+    """Bring a per-vessel result up to date; ``derive`` computes it from zone pieces.
 
-    Redoes the vessels whose pieces changed, and those in ``also``. Rows that no longer hold are
-    withdrawn, and only partitions with a difference are rewritten.
+    ``key`` starts with the vessel and a time. Only the :class:`Tails` are redone, rows that no
+    longer hold are withdrawn, and only partitions with a difference are rewritten.
     """
     stored = table.current()
     marks = {**pieces.mark, **(marks or {})}
     if marks.items() <= stored.marks.items():
         return
-    if stored.version == 0:
-        table.append(derive(pieces.read()), marks)
-        return
-    vessels = changed_vessels(pieces, stored)
-    if also is not None:
-        vessels = vessels.union(also)
-    redone = derive(of_vessels(pieces.read(), vessels))
-    apply_changes(table, differences(of_vessels(stored.read(), vessels), redone, key), key, marks)
+    tails = Tails.changed_after(pieces, pieces.version_seen_by(stored), also)
+    redone = derive(tails.of(pieces.read(), "first_time"))
+    if stored.writes:
+        apply_changes(table, differences(tails.of(stored.read(), key[1]), redone, key), key, marks)
+    else:
+        table.append(redone, marks)
+
+
+def apply_changes(table: Table, changes: DataFrame, key: Sequence[str], marks: Marks) -> None:
+    """Merge the inserts, updates and deletes of a :func:`~quaywatch.operators.joins.differences` result."""
+    rows = changes.select(*key, "new.*", "change_type")
+    merge_into(table, rows, key, deleted=F.expr("change_type = 'removed'"), marks=marks)

@@ -12,7 +12,7 @@ from quaywatch.reports.stays import call_stays
 from quaywatch.reports.terminals import terminal_comparison, terminal_figures
 from quaywatch.session import in_parallel
 from quaywatch.sources.inputs import CALLS_AS_OF
-from quaywatch.sources.tables import TableSpec
+from quaywatch.sources.schemas import TableSpec
 from quaywatch.sources.warehouse import Warehouse
 
 CALL_STAYS = TableSpec(

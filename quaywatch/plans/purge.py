@@ -7,14 +7,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.plans.delivery import working_copy
-from quaywatch.plans.incremental import ZONE_PIECES
+from quaywatch.plans.corrections import VISITS
+from quaywatch.plans.delivery import trial_warehouse
 from quaywatch.session import in_parallel
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.merging import delete_matching
-from quaywatch.sources.schemas import CALLS, PINGS, SERVICE_VESSELS, VESSELS
+from quaywatch.sources.schemas import SERVICE_VESSELS
 from quaywatch.sources.tables import Snapshot
-from quaywatch.sources.warehouse import Warehouse
+from quaywatch.sources.warehouse import CALL_FACTS, STAGING, VESSEL_DIMENSION, Warehouse
 
 
 def purge_vessels(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
@@ -25,15 +25,15 @@ def purge_vessels(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
     """
     before = [table.current() for table in (warehouse.staging, warehouse.calls, warehouse.vessels)]
     purge = partial(delete_matching, keys=listed.select("vessel_id"))
-    in_parallel(warehouse.spark, partial(purge, warehouse.staging), partial(purge, warehouse.table(ZONE_PIECES)))
-    purge(warehouse.calls)
+    in_parallel(warehouse.spark, partial(purge, warehouse.staging), partial(purge, warehouse.zone_pieces))
+    in_parallel(warehouse.spark, partial(purge, warehouse.calls), partial(purge, warehouse.table(VISITS)))
     purge(warehouse.vessels)
     return reduce(DataFrame.union, (_count_removed(snapshot) for snapshot in before))
 
 
 def purge_service_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge the listed service craft from a stored copy of the delivery."""
-    warehouse = working_copy(spark, data_dir, PINGS, CALLS, VESSELS)
+    """Purge the listed service craft from a trial warehouse."""
+    warehouse = trial_warehouse(spark, data_dir, STAGING, CALL_FACTS, VESSEL_DIMENSION)
     return purge_vessels(warehouse, read_table(spark, data_dir, SERVICE_VESSELS))
 
 

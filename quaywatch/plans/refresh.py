@@ -1,14 +1,17 @@
-"""The scheduled run from staging to published indicators.
+"""The scheduled run from staging to published indicators::
 
-    clean staging -> vessels | terminals | zone pieces -> calls -> indicators
+    staging --+-- vessels -------------------+-- calls -- indicators
+              +-- zone pieces -- terminals --+
+              +-- cleanup
 
 Every step publishes its table atomically and works only on what it has not seen, so a run that
-stops anywhere is finished by the next one. Pings are read only for the days that gained rows.
+stops anywhere is finished by the next one. The steps ignore incomplete and superseded pings as
+they read, so fresh figures never wait for the cleanup that deletes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -16,88 +19,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.times import instant
-from quaywatch.operators.calls import CALL_KEY, open_calls, with_new_call_ids
-from quaywatch.operators.pings import complete
-from quaywatch.operators.visits import arrivals, with_scheduled_departure
 from quaywatch.plans.backfill import backfill
-from quaywatch.plans.delivery import create_missing_tables, working_copy
-from quaywatch.plans.dimensions import register_new_terminals, upsert_vessels
-from quaywatch.plans.incremental import ZONE_PIECES, changed_vessels, of_vessels, store_pieces
+from quaywatch.plans.calls import merge_calls
+from quaywatch.plans.delivery import create_missing_tables, trial_warehouse
+from quaywatch.plans.dimensions import catch_up_terminals, catch_up_vessels
 from quaywatch.plans.publishing import TERMINAL_FIGURES, publish_kpis, publish_terminal_figures
-from quaywatch.plans.staging import clean_staging, read_cleaned
-from quaywatch.reports.visits import read_zone_pieces
-from quaywatch.session import cached, in_parallel
-from quaywatch.sources.inputs import MESSAGES_AS_OF, PINGS_AS_OF, Site, read_site, read_table
-from quaywatch.sources.merging import merge_into
-from quaywatch.sources.schemas import CALLS, MESSAGES, PINGS, TERMINALS, VESSELS
-from quaywatch.sources.tables import Batch, Marks, Table
-from quaywatch.sources.warehouse import Warehouse
+from quaywatch.plans.staging import clean_staging, condense_staging
+from quaywatch.session import in_parallel
+from quaywatch.sources.inputs import MESSAGES_AS_OF, PINGS_AS_OF, read_table
+from quaywatch.sources.schemas import CALLS, MESSAGES, PINGS, TERMINALS
+from quaywatch.sources.sites import Site, read_site
+from quaywatch.sources.tables import Batch, Marks
+from quaywatch.sources.warehouse import CALL_FACTS, VESSEL_DIMENSION, Warehouse
 
 DEFAULT_CUTOFFS = (datetime(2026, 2, 15), datetime(2026, 3, 1), datetime(2026, 3, 15))
 
 
-def refresh(warehouse: Warehouse, as_of: datetime) -> None:
-    """Run the whole chain once. A scheduler calls this every five minutes."""
-    update_facts(warehouse, as_of)
-    publish_kpis(warehouse, warehouse.location, as_of)
+def refresh(warehouse: Warehouse, as_of: datetime, cleanup: bool = True) -> None:
+    """Run the whole chain once. A scheduler calls this every five minutes.
+
+    The cleanup rewrites each day that gained pings. Where that takes longer than a cycle, switch
+    it off here and schedule it less often; no other table depends on it.
+    """
+
+    def update_and_publish() -> None:
+        update_facts(warehouse, as_of)
+        publish_kpis(warehouse, warehouse.location, as_of)
+
+    if cleanup:
+        in_parallel(warehouse.spark, update_and_publish, partial(clean_staging, warehouse))
+    else:
+        update_and_publish()
 
 
 def update_facts(warehouse: Warehouse, as_of: datetime, marks: Marks | None = None) -> None:
-    """Clean staging and update the dimensions; once both have succeeded, merge into the calls."""
+    """Update the dimensions from staging; once both have succeeded, merge into the calls."""
     create_missing_tables(warehouse)
-    clean_staging(warehouse)
     staged = warehouse.staging.current()
-
-    def catch_up(table: Table, update: Callable[[DataFrame], None]) -> None:
-        days = staged.unseen_by(table.current()).partitions
-        if days:
-            update(read_cleaned(staged.only(days)))
-
     in_parallel(
         warehouse.spark,
-        partial(catch_up, warehouse.vessels, lambda pings: upsert_vessels(warehouse, pings, as_of, staged.mark)),
-        partial(catch_up, warehouse.terminals, lambda pings: register_new_terminals(warehouse, pings, staged.mark)),
-        partial(catch_up, warehouse.table(ZONE_PIECES), lambda pings: store_pieces(warehouse, complete(pings), staged)),
+        lambda: catch_up_vessels(warehouse, staged, as_of),
+        lambda: catch_up_terminals(warehouse, staged, condense_staging(warehouse, staged)),
     )
     merge_calls(warehouse, marks)
 
 
-def merge_calls(warehouse: Warehouse, marks: Marks | None = None) -> None:
-    """Add the arrivals that are not stored yet and close open calls. No call is removed or reopened."""
-    pieces, stored = warehouse.table(ZONE_PIECES).current(), warehouse.calls.current()
-    run = stored.marks.get("run", 0) + 1
-    calls = stored.read()
-    still_open = open_calls(calls)
-    history = of_vessels(pieces.read(), changed_vessels(pieces, stored).union(still_open.select("vessel_id")))
-    with cached(arrivals(history).select(*CALL_KEY, "zone_code").join(calls, CALL_KEY, "left_anti")) as unknown:
-        added = with_new_call_ids(unknown, calls).withColumn("added_in_run", F.lit(run))
-        changes = (
-            with_scheduled_departure(still_open.unionByName(added, allowMissingColumns=True), history)
-            .where(f"departure IS NOT NULL OR added_in_run = {run}")
-            .withColumn("closed_in_run", F.when(F.isnotnull("departure"), run))
-        )
-        merge_into(warehouse.calls, changes, ["call_id"], marks={**pieces.mark, "run": run, **(marks or {})})
-
-
-def close_calls(warehouse: Warehouse, pieces: DataFrame) -> None:
-    """Only close open calls, from the given zone pieces, outside the scheduled runs."""
-    departed = with_scheduled_departure(open_calls(warehouse.calls.read()), pieces).where("departure IS NOT NULL")
-    merge_into(warehouse.calls, departed, ["call_id"])
-
-
 def replay_cycles(warehouse: Warehouse, pings: DataFrame, cutoffs: Sequence[datetime], as_of: datetime) -> None:
     """Work through saved pings as the schedule would have: a run per landing cutoff, then one for the rest.
 
     The departure rule depends on how often it runs, so a backlog replayed in cycles gives truer
     stays than one run over all of it. After a stop, the replay resumes at the unfinished run.
     """
-    cycle_no = sum(((pings.landed_at >= instant(cutoff)).cast("int") for cutoff in cutoffs), F.lit(1))
+    cycle_no = sum(((F.col("landed_at") >= instant(cutoff)).cast("int") for cutoff in cutoffs), F.lit(1))
+    saved = pings.withColumn("from_feed", F.lit(False))
     for number, moment in enumerate([*sorted(cutoffs), as_of], start=1):
         cycle = Batch(f"replay until {as_of.isoformat()}", number)
         if not cycle.is_in(warehouse.calls):
-            warehouse.staging.append_once(pings.where(cycle_no == number).withColumn("origin", F.lit("replay")), cycle)
+            warehouse.staging.append_once(saved.where(cycle_no == number), cycle)
             update_facts(warehouse, moment, cycle.mark)
-    publish_kpis(warehouse, warehouse.location, as_of)
+    in_parallel(
+        warehouse.spark, partial(clean_staging, warehouse), partial(publish_kpis, warehouse, warehouse.location, as_of)
+    )
 
 
 def process_feed(warehouse: Warehouse, messages: DataFrame, site: Site, as_of: datetime) -> None:
@@ -108,27 +90,19 @@ def process_feed(warehouse: Warehouse, messages: DataFrame, site: Site, as_of: d
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: datetime = PINGS_AS_OF) -> DataFrame:
-    """Refresh a stored copy of the delivery once and return its calls, with the new ones marked."""
-    warehouse = working_copy(spark, data_dir, PINGS, VESSELS, TERMINALS, CALLS)
+    """Refresh a trial warehouse once and return its calls, with the new ones marked."""
+    warehouse = trial_warehouse(spark, data_dir)
     refresh(warehouse, as_of)
-    return warehouse.calls.read().withColumn("is_new", F.expr("added_in_run > 0")).drop("added_in_run", "closed_in_run")
+    return warehouse.calls.read().selectExpr(*CALLS.columns, "added_in_run IS NOT NULL AS is_new")
 
 
 def warehouse_refresh_cycles(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS, as_of: datetime = PINGS_AS_OF
 ) -> DataFrame:
     """Replay the delivered pings in cycles and return the calls with the runs that added and closed them."""
-    warehouse = working_copy(spark, data_dir, VESSELS, TERMINALS, CALLS)
+    warehouse = trial_warehouse(spark, data_dir, VESSEL_DIMENSION, TERMINALS, CALL_FACTS)
     replay_cycles(warehouse, read_table(spark, data_dir, PINGS), cutoffs, as_of)
-    return warehouse.calls.read().drop("call_id")
-
-
-def close_open_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close what can be closed in a stored copy of the calls, and return the calls that were open."""
-    warehouse = working_copy(spark, data_dir, CALLS)
-    were_open = warehouse.calls.read().where("departure IS NULL")
-    close_calls(warehouse, read_zone_pieces(spark, data_dir))
-    return read_table(spark, warehouse.location, CALLS).join(were_open, "call_id", "left_semi")
+    return warehouse.calls.read().drop("call_id").fillna({"added_in_run": 0})
 
 
 def feed_to_terminal_kpis(spark: SparkSession, data_dir: str, as_of: datetime = MESSAGES_AS_OF) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from quaywatch.functions.zones import enters_terminal
 from quaywatch.operators.boxes import with_zone
 from quaywatch.operators.pings import tracks
-from quaywatch.operators.timeline import daily_pieces, with_neighbours
-from quaywatch.plans.delivery import working_copy
+from quaywatch.operators.timeline import counted_pieces, with_neighbours
+from quaywatch.plans.delivery import trial_warehouse
 from quaywatch.rules import REVISED_FENCES
 from quaywatch.sources.inputs import read_table
-from quaywatch.sources.schemas import GEOFENCES, PINGS
-from quaywatch.sources.warehouse import Warehouse
+from quaywatch.sources.schemas import GEOFENCES
+from quaywatch.sources.warehouse import STAGING, Warehouse
 
 
 def relabel_staging(warehouse: Warehouse, geofences: DataFrame, fence_set: str = REVISED_FENCES) -> DataFrame:
@@ -34,7 +34,7 @@ def revision_impact(pings: DataFrame, geofences: DataFrame, fence_set: str = REV
         "vessel_id", "event_time", "struct(zone_code AS old, new) AS zones"
     )
     # Pieces in which neither label changes give both sets of arrivals from one pass over the pings.
-    pieces = daily_pieces(labelled, "vessel_id", "zones", "event_time", "event_time", pings=F.count("*"))
+    pieces = counted_pieces(labelled, "vessel_id", "zones", "event_time", count="pings")
     linked = with_neighbours(pieces.select("*", "zones.*"), "vessel_id", ["first_time"], F.col("day"), ("old", "new"))
     return (
         linked.withColumns({"old_entry": enters_terminal("old"), "new_entry": enters_terminal("new")})
@@ -55,5 +55,5 @@ def revision_impact(pings: DataFrame, geofences: DataFrame, fence_set: str = REV
 
 
 def geofence_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relabel a stored copy of the pings with the revised boxes and show what shifts."""
-    return relabel_staging(working_copy(spark, data_dir, PINGS), read_table(spark, data_dir, GEOFENCES))
+    """Relabel the staging of a trial warehouse with the revised boxes and show what shifts."""
+    return relabel_staging(trial_warehouse(spark, data_dir, STAGING), read_table(spark, data_dir, GEOFENCES))

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import instant
 from quaywatch.operators.pings import cleaned, false_positions, tracks
-from quaywatch.plans.delivery import working_copy
+from quaywatch.plans.delivery import load_delivery, trial_warehouse
+from quaywatch.plans.incremental import update_pieces
 from quaywatch.sources.inputs import read_pings_between, read_table
-from quaywatch.sources.schemas import PINGS
-from quaywatch.sources.tables import Snapshot, TableSpec, month_of
-from quaywatch.sources.warehouse import Warehouse
-
-CLEANUP_JOB = "cleanup"
+from quaywatch.sources.partitions import by_month, month_of
+from quaywatch.sources.schemas import PINGS, TableSpec
+from quaywatch.sources.tables import Snapshot
+from quaywatch.sources.warehouse import STAGING, Warehouse
 
 FALSE_POSITIONS = TableSpec(
     "false_positions",
     "ingest_seq BIGINT, vessel_id STRING, event_time TIMESTAMP_NTZ, lat DECIMAL(9,6), lon DECIMAL(9,6), reason STRING",
 )
-PLAUSIBLE_PINGS = TableSpec("plausible_pings", PINGS.schema, {"event_month": month_of("event_time")})
+PLAUSIBLE_PINGS = TableSpec("plausible_pings", PINGS.schema, by_month("event_time"))
 
 DEFAULT_PERIOD = (datetime(2026, 2, 25, 12), datetime(2026, 3, 4, 12))
 
@@ -33,28 +33,29 @@ def clean_staging(warehouse: Warehouse) -> None:
     last cleanup are rewritten. Ingestion may go on appending meanwhile.
     """
     staged = warehouse.staging.current()
-    dirty = staged.only(staged.not_written_by(CLEANUP_JOB).partitions)
-    if dirty.folders:
-        warehouse.staging.swap(dirty, cleaned(dirty.read()), job=CLEANUP_JOB)
+    if landed := staged.since(staged.marks.get("cleaned_version", 0)).partitions:
+        days = staged.only(landed)
+        warehouse.staging.tidy(days, cleaned(days.read()), {"cleaned_version": staged.version})
 
 
-def read_cleaned(staged: Snapshot) -> DataFrame:
-    """Whole days of staging as a cleanup leaves them, at no cost where one already has."""
-    return cleaned(staged.read()) if staged.not_written_by(CLEANUP_JOB).folders else staged.read()
+def condense_staging(warehouse: Warehouse, staged: Snapshot) -> Snapshot:
+    """Bring the warehouse's zone pieces up to a version of its staging, cleaned or not, and return them."""
+    return update_pieces(warehouse.zone_pieces, staged, tracks)
 
 
 def remove_false_positions(warehouse: Warehouse, pings: DataFrame) -> None:
     """Publish the tracks without invalid positions and bounces, and the removed pings with their reason."""
     removed = warehouse.table(FALSE_POSITIONS)
     removed.publish(false_positions(tracks(pings)))
-    warehouse.table(PLAUSIBLE_PINGS).publish(tracks(pings).join(removed.read(), ["event_time", "vessel_id"], "left_anti"))
+    remaining = pings.join(removed.read(), ["event_time", "vessel_id"], "left_anti")
+    warehouse.table(PLAUSIBLE_PINGS).publish(tracks(remaining))
 
 
 def staging_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean a stored copy of the delivered pings and return what stays."""
-    warehouse = working_copy(spark, data_dir, PINGS)
+    """Clean the staging of a trial warehouse and return what stays."""
+    warehouse = trial_warehouse(spark, data_dir, STAGING)
     clean_staging(warehouse)
-    return warehouse.staging.read().drop("origin")
+    return warehouse.staging.read().select(PINGS.columns)
 
 
 def staging_period_extract(
@@ -62,7 +63,8 @@ def staging_period_extract(
 ) -> DataFrame:
     """Stage the delivered pings and read back one period, end excluded, from its own partitions alone."""
     start, end = period
-    warehouse = working_copy(spark, data_dir, PINGS)
+    warehouse = Warehouse.scratch(spark)
+    load_delivery(warehouse, data_dir, STAGING)
     pings = read_pings_between(spark, warehouse.location, start, end).where(F.col("event_time") < instant(end))
     return pings.drop("landed_at").withColumn("event_month", F.expr(month_of("event_time")))
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.merging import merge_into
-from quaywatch.sources.schemas import PINGS
-from quaywatch.sources.tables import TableSpec
+from quaywatch.sources.schemas import PINGS, TableSpec
 from quaywatch.sources.warehouse import Warehouse
 
 VESSEL_SKETCHES = TableSpec("vessel_sketches", "zone_code STRING, day DATE, pings BIGINT, sketch BINARY")

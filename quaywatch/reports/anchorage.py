@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from quaywatch.functions.times import hours, hours_between, instant, rounded_hours_between, seconds_between
 from quaywatch.functions.zones import in_open_sea
 from quaywatch.operators.calls import stay_end
-from quaywatch.operators.joins import join_summary, with_vessel_name
+from quaywatch.operators.joins import broadcast_if_small, with_vessel_name
 from quaywatch.operators.pings import complete, newest_per_vessel, tracks
 from quaywatch.operators.running import distribution, median, with_descending_rank
 from quaywatch.operators.visits import waits, zone_pieces, zone_runs
 from quaywatch.reports.visits import read_zone_pieces
 from quaywatch.rules import LONG_WAIT, SILENCE
-from quaywatch.sources.inputs import CALLS_AS_OF, PINGS_AS_OF, read_table, read_tables
+from quaywatch.sources.inputs import CALLS_AS_OF, PINGS_AS_OF, read_pings_between, read_table, read_tables
 from quaywatch.sources.schemas import CALLS, PINGS, VESSELS
 
 
@@ -39,8 +39,9 @@ def anchorage_queue_now(spark: SparkSession, data_dir: str, as_of: datetime = PI
     pings, vessels = read_tables(spark, data_dir, PINGS, VESSELS)
     known = complete(pings).where(F.col("event_time") <= instant(as_of))
     # The last day tells who is waiting, so only their histories are shuffled.
-    waiting = newest_per_vessel(known.where(F.col("event_time") >= instant(as_of - SILENCE))).where(in_open_sea())
-    histories = tracks(join_summary(known, waiting.select("vessel_id"), "vessel_id", "left_semi"))
+    last_day = complete(read_pings_between(spark, data_dir, as_of - SILENCE, as_of))
+    waiting = newest_per_vessel(last_day).where(in_open_sea())
+    histories = tracks(known.join(broadcast_if_small(waiting.select("vessel_id")), "vessel_id", "left_semi"))
     return with_vessel_name(zone_runs(zone_pieces(histories)).where("following IS NULL"), vessels).select(
         "vessel_id",
         "vessel_name",

@@ -54,7 +54,7 @@ def hourly_terminal_occupancy(spark: SparkSession, data_dir: str, as_of: datetim
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a terminal held clearly more completed calls than on average."""
     calls = read_table(spark, data_dir, CALLS)
-    loads = running_total(load_changes(calls), ["zone_code"], ["moment"], F.to_date("moment"), F.col("change"))
+    loads = running_total(load_changes(calls), ["zone_code"], "moment", F.to_date("moment"), F.col("change"))
     judged = join_summary(loads, _load_limits(calls), "zone_code", "inner").selectExpr(
         "zone_code", "moment", "load_limit", "running AS peak_load", "running > load_limit AS congested"
     )

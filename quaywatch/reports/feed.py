@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import cycle_start, interval, longer_than, seconds_between
 from quaywatch.operators.boxes import with_boxes, with_zone
+from quaywatch.operators.joins import broadcast_if_small
 from quaywatch.operators.messages import decode
 from quaywatch.operators.timeline import with_neighbours
 from quaywatch.rules import LIVE_FENCES, POSITION_REPORT
@@ -62,9 +63,8 @@ def service_vessel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(heard, "vessel_id", "left")
         .join(staged, "vessel_id", "left")
         .fillna(0, ["messages", "staged_pings"])
-        .select(
-            "vessel_id", "kind", "messages", "first_received", "last_received", feed_pct.alias("feed_pct"), "staged_pings"
-        )
+        .withColumn("feed_pct", feed_pct)
+        .select("vessel_id", "kind", "messages", "first_received", "last_received", "feed_pct", "staged_pings")
     )
 
 
@@ -86,7 +86,7 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(F.array("slot", F.col("slot") + interval(BURST))).alias("slot"),
     )
     return (
-        receipts.join(gaps, "slot")
+        receipts.join(broadcast_if_small(gaps), "slot")
         .where(F.expr("received_at >= gap_end") & (F.expr("received_at - gap_end") < interval(BURST)))
         .withColumn("gap_minutes", seconds_between("gap_start", "gap_end").cast("double") / 60)
         .groupBy("gap_start", "gap_end", "gap_minutes")

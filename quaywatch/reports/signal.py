@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywatch.functions.times import hours, longer_than, seconds_between
 from quaywatch.functions.zones import at_terminal, code_spelling
-from quaywatch.operators.pings import complete, tracks, with_track_neighbours
-from quaywatch.operators.running import distribution, median
-from quaywatch.operators.timeline import daily_pieces, even_slices, stitch_runs, with_neighbours
+from quaywatch.operators.pings import complete, tracks
+from quaywatch.operators.running import median
+from quaywatch.operators.timeline import counted_pieces, stitch_runs, with_even_slices, with_neighbours
 from quaywatch.rules import CYCLE, LATENESS, SILENCE, UNKNOWN_VESSEL_NAME
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.schemas import PINGS, TERMINALS
@@ -51,10 +51,10 @@ def landing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("originals"))
     )
     overtaken = with_neighbours(
-        complete(pings),
+        complete(with_even_slices(pings, "ingest_seq", "stretch")),
         "vessel_id",
         ["ingest_seq"],
-        even_slices(pings, "ingest_seq"),
+        F.col("stretch"),
         previous=["event_time"],
         where=F.expr("event_time < previous.event_time"),
     )
@@ -69,23 +69,20 @@ def landing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vessel_signal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel, the exact median and the longest gap between pings, and its silences of over a day."""
-    silent = longer_than("previous.event_time", "event_time", SILENCE)
-    same_berth = at_terminal() & F.expr("zone_code = previous.zone_code")
-    steps = with_track_neighbours(tracks(read_table(spark, data_dir, PINGS)), previous=("zone_code",))
-    gaps = distribution(
-        steps.withColumn("gap", seconds_between("previous.event_time", "event_time")),
-        ["vessel_id"],
-        "gap",
-        pings=F.count("*"),
-        silences=F.count_if(silent),
-        berth_silences=F.count_if(silent & same_berth),
-    )
-    return gaps.groupBy("vessel_id").agg(
-        F.sum("pings").alias("pings"),
-        (median("gap").cast("double") / 60).alias("median_gap_minutes"),
-        hours(F.max("gap")).alias("longest_gap_hours"),
-        F.sum("silences").alias("silences"),
-        F.sum("berth_silences").alias("berth_silences"),
+    by_length = Window.partitionBy("vessel_id").orderBy("gap")
+    gaps = F.sum(F.expr("if(gap IS NULL, 0, pings)"))
+    silent = F.col("gap") > SILENCE.total_seconds()
+    return (
+        _gap_counts(tracks(read_table(spark, data_dir, PINGS)))
+        .withColumns({"running": gaps.over(by_length), "total": gaps.over(Window.partitionBy("vessel_id"))})
+        .groupBy("vessel_id")
+        .agg(
+            F.sum("pings").alias("pings"),
+            (median("gap").cast("double") / 60).alias("median_gap_minutes"),
+            hours(F.max("gap")).alias("longest_gap_hours"),
+            F.count_if(silent).alias("silences"),
+            F.count_if(silent & F.col("same_berth")).alias("berth_silences"),
+        )
     )
 
 
@@ -96,7 +93,7 @@ def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("vessel_name", F.trim("vessel_name"))
         .where(~F.col("vessel_name").isin("", UNKNOWN_VESSEL_NAME))
     )
-    pieces = daily_pieces(named, "vessel_id", "vessel_name", "event_time", "event_time", pings=F.count("*"))
+    pieces = counted_pieces(named, "vessel_id", "vessel_name", "event_time", count="pings")
     return stitch_runs(pieces, "vessel_id", "vessel_name", pings=F.sum("pings")).selectExpr(
         "vessel_id",
         "first_time AS valid_from",
@@ -105,3 +102,27 @@ def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "pings",
         "following IS NULL AS is_current",
     )
+
+
+def _gap_counts(track_pings: DataFrame) -> DataFrame:
+    """The ``pings`` of each vessel by the ``gap`` in seconds before them, null for its first.
+
+    Only the first and last ping of a day keep a row of their own, to be linked across days. The
+    others are counted per gap length. Since n different lengths take time in proportion to n
+    squared, a year of the busiest transmitter leaves some thousands of rows.
+    """
+    in_day = Window.partitionBy("vessel_id", "day").orderBy("event_time")
+    at_edge = F.expr("CASE WHEN earlier IS NULL OR later IS NULL THEN struct(event_time, zone_code) END")
+    return (
+        track_pings.withColumn("day", F.to_date("event_time"))
+        .withColumns({"earlier": F.lag("event_time").over(in_day), "later": F.lead("event_time").over(in_day)})
+        .groupBy("vessel_id", seconds_between("earlier", "event_time").alias("gap"), at_edge.alias("edge"))
+        .agg(F.count("*").alias("pings"))
+        .withColumn("previous", F.lag("edge").over(Window.partitionBy("vessel_id").orderBy("edge.event_time")))
+        .select(
+            "vessel_id",
+            "pings",
+            F.coalesce("gap", seconds_between("previous.event_time", "edge.event_time")).alias("gap"),
+            (at_terminal("edge.zone_code") & F.expr("edge.zone_code = previous.zone_code")).alias("same_berth"),
+        )
+    )

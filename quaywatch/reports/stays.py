@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import hours, hours_between, longer_than, rounded_hours_between
 from quaywatch.operators.calls import completed_calls, stay_end, terminal_calls
-from quaywatch.operators.joins import join_summary, with_terminal_name, with_vessel_name
+from quaywatch.operators.joins import broadcast_if_small, with_terminal_name, with_vessel_name
 from quaywatch.operators.running import distribution, greatest_before, quantile, with_descending_rank
 from quaywatch.rules import LONG_OVERSTAY, OVERSTAY, STATUS_DEPARTED, STATUS_IN_PORT
 from quaywatch.sources.inputs import CALLS_AS_OF, read_table, read_tables
@@ -45,14 +45,22 @@ def overstay_alerts(
     return alerts.drop("departure", "overstay", "status")
 
 
+def stay_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = CALLS_AS_OF, limit: timedelta = LONG_OVERSTAY
+) -> DataFrame:
+    """Every stored call, in any zone, with its stay so far as displayed and whether it lasted more than ``limit``."""
+    calls, vessels, terminals = read_tables(spark, data_dir, CALLS, VESSELS, TERMINALS)
+    return with_terminal_name(with_vessel_name(_with_displayed_stay(calls, as_of, limit), vessels), terminals).select(
+        "call_id", "vessel_id", "vessel_name", "terminal", "arrival", "departure", "stay_hours", "overstay"
+    )
+
+
 def overstay_history(
     spark: SparkSession, data_dir: str, as_of: datetime = CALLS_AS_OF, limit: timedelta = LONG_OVERSTAY
 ) -> DataFrame:
     """All calls, open or closed, that lasted more than ``limit``, ranked from the longest."""
     calls, vessels, terminals = read_tables(spark, data_dir, CALLS, VESSELS, TERMINALS)
-    overstays = calls.where(longer_than("arrival", stay_end(as_of), limit)).withColumn(
-        "stay_hours", rounded_hours_between("arrival", stay_end(as_of))
-    )
+    overstays = _with_displayed_stay(calls, as_of, limit).where("overstay")
     ranked = with_descending_rank(overstays, "stay_hours", "stay_rank")
     return with_terminal_name(with_vessel_name(ranked, vessels), terminals).select(
         "call_id", "vessel_name", "terminal", "arrival", "departure", "stay_hours", "stay_rank"
@@ -69,7 +77,7 @@ def stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("fence", F.expr(f"q3 + {OUTLIER_RANGES} * (q3 - q1)"))
     )
     return (
-        join_summary(stays, limits, "zone_code", "inner")
+        stays.join(broadcast_if_small(limits), "zone_code")
         .where("stay_seconds > fence")
         .select(
             "call_id",
@@ -107,3 +115,11 @@ def overlapping_calls(spark: SparkSession, data_dir: str, as_of: datetime = CALL
             F.greatest(overlap, F.lit(0.0)).alias("overlap_hours"),
         )
     )
+
+
+def _with_displayed_stay(calls: DataFrame, as_of: datetime, limit: timedelta) -> DataFrame:
+    """Add ``stay_hours`` with two decimals, and ``overstay``, which is judged on the unrounded stay."""
+    end = stay_end(as_of)
+    return calls.withColumns(
+        {"stay_hours": rounded_hours_between("arrival", end), "overstay": longer_than("arrival", end, limit)}
+    )

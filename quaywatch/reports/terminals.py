@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywatch.functions.times import (
-    hour_start,
+    cycle_start,
     longer_than,
     mean_hours,
     month_start,
@@ -18,7 +18,7 @@ from quaywatch.functions.times import (
 )
 from quaywatch.operators.calls import completed_calls, moves, stay_end, terminal_calls
 from quaywatch.operators.joins import with_city, with_terminal_name
-from quaywatch.rules import LONG_OVERSTAY, OVERSTAY
+from quaywatch.rules import CYCLE, LONG_OVERSTAY, OVERSTAY
 from quaywatch.sources.inputs import CALLS_AS_OF, read_table, read_tables
 from quaywatch.sources.schemas import CALLS, TERMINALS
 
@@ -77,15 +77,20 @@ def terminal_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def arrivals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrivals per terminal and clock hour."""
+def arrivals_per_cycle(spark: SparkSession, data_dir: str, cycle: timedelta = CYCLE) -> DataFrame:
+    """The arrivals per terminal in each ``cycle`` that had any: by default, what each refresh has to take in."""
     return (
         terminal_calls(read_table(spark, data_dir, CALLS))
-        .groupBy("zone_code", hour_start("arrival").alias("hour_start"))
+        .groupBy("zone_code", cycle_start("arrival", cycle).alias("cycle_start"))
         .agg(F.count("*").alias("arrivals"))
     )
 
 
+def arrivals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrivals per terminal and clock hour."""
+    return arrivals_per_cycle(spark, data_dir, timedelta(hours=1)).withColumnRenamed("cycle_start", "hour_start")
+
+
 def weekly_arrival_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals and mean stay of each terminal in all 168 hours of the week, with its peak hours marked."""
     slots = (

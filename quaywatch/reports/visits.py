@@ -22,15 +22,27 @@ from quaywatch.operators.visits import (
 )
 from quaywatch.rules import SILENCE
 from quaywatch.sources.inputs import read_table
+from quaywatch.sources.partitions import UNSPLIT, partition_name
 from quaywatch.sources.schemas import PINGS
+from quaywatch.sources.warehouse import STAGING, Warehouse
 
 # A vessel that is back at its terminal within this time never really left.
 BRIEF_ABSENCE = timedelta(hours=3)
 
 
 def read_zone_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone pieces of all staged tracks."""
-    return zone_pieces(tracks(read_table(spark, data_dir, PINGS)))
+    """The zone pieces of all staged tracks.
+
+    A warehouse stores them, so there only the days that gained pings since its last refresh are read from staging.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    stored = warehouse.zone_pieces.current()
+    if not stored.version or UNSPLIT in (staged := warehouse.staging.current()).partitions:
+        return zone_pieces(tracks(read_table(spark, data_dir, PINGS)))
+    outdated = staged.unseen_by(stored).partitions
+    redone = zone_pieces(tracks(staged.only(outdated).read()))
+    kept = stored.read().withColumn("event_time", F.col("first_time")).where(~partition_name(STAGING).isin(outdated))
+    return redone.union(kept.select(redone.columns))
 
 
 def detect_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +59,7 @@ def port_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit with its own departure, numbered per vessel. Unlike calls, visits ignore the refresh cadence."""
     found = visits(read_zone_pieces(spark, data_dir))
     return (
-        running_total(found, ["vessel_id"], ["arrival"], F.to_date("arrival"), F.lit(1))
+        running_total(found, ["vessel_id"], "arrival", F.to_date("arrival"), F.lit(1))
         .selectExpr("vessel_id", "arrival", "zone_code", "running AS visit_no", "last_seen", "departure", "pings")
         .withColumn("stay_hours", hours_between("arrival", "departure"))
     )
@@ -82,7 +94,8 @@ def turnaround_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     heard_again = F.when(longer_than("previous.last_time", "first_time", SILENCE), F.col("first_time"))
     runs = zone_runs(read_zone_pieces(spark, data_dir), heard_again=F.max(heard_again))
-    nearby_from = F.when(~longer_than("last_time", "following.first_time", SILENCE), F.coalesce("heard_again", "first_time"))
+    heard_until_arrival = ~longer_than("last_time", "following.first_time", SILENCE)
+    nearby_from = F.when(heard_until_arrival, F.coalesce("heard_again", "first_time"))
     # A wait and the visit after it meet in one group, that of the arrival.
     cycles = (
         runs.withColumn("arrival", F.when(in_open_sea(), F.col("following.first_time")).otherwise(F.col("first_time")))

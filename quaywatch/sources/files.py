@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import threading
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # A local rename replaces its target, so threads of one application take turns.
@@ -16,8 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._file_system = self._hadoop_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def path(self, name: str) -> str:
         """The full location of ``name``."""
@@ -56,5 +57,13 @@ class Folder:
             raise OSError(f"could not create {self.path(name)}")
         return False
 
-    def _resolve(self, name: str):
-        return self._hadoop_path(self.path(name))
+    @cached_property
+    def _path_class(self) -> JavaClass:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._path_class(self.location).getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    def _resolve(self, name: str) -> JavaObject:
+        return self._path_class(self.path(name))

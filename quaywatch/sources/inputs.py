@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quaywatch.functions.times import as_utc, instant
-from quaywatch.sources.files import Folder
-from quaywatch.sources.schemas import COVERAGE_BOXES, GEOFENCES, PINGS, SERVICE_VESSELS
-from quaywatch.sources.tables import Table, TableSpec
+from quaywatch.sources.partitions import days_between
+from quaywatch.sources.schemas import PINGS, TableSpec
+from quaywatch.sources.tables import Table
+from quaywatch.sources.warehouse import STAGING
 
 # The moments at which the standard delivery was taken. Queries over it default to them as "now".
 CALLS_AS_OF = datetime(2026, 2, 1)
@@ -18,7 +20,7 @@ PINGS_AS_OF = datetime(2026, 3, 27)
 MESSAGES_AS_OF = datetime(2026, 4, 5)
 
 # A stream works off a backlog in micro-batches of at most this much input.
-MAX_BATCH_BYTES = 64 * 1024**3
+MAX_BATCH_BYTES = 256 * 1024**3
 
 
 def delivered_path(data_dir: str, spec: TableSpec) -> str:
@@ -28,9 +30,8 @@ def delivered_path(data_dir: str, spec: TableSpec) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read an input table from a delivery, or the newest version of it from a warehouse."""
-    if _is_stored(spark, data_dir, spec):
-        return Table(spark, data_dir, spec).read()
-    return spark.read.schema(spec.schema).parquet(delivered_path(data_dir, spec))
+    stored = Table(spark, data_dir, spec)
+    return stored.read() if stored.exists() else spark.read.schema(spec.schema).parquet(delivered_path(data_dir, spec))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
@@ -40,43 +41,29 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
 
 def read_pings_between(spark: SparkSession, data_dir: str, first: datetime, last: datetime) -> DataFrame:
     """The pings sent from ``first`` to ``last`` inclusive. In a warehouse no other day is even listed."""
-    if _is_stored(spark, data_dir, PINGS):
-        first_day, last_day = (as_utc(moment).date().isoformat() for moment in (first, last))
-        months = Table(spark, data_dir, PINGS).current().between("event_month", first_day[:7], last_day[:7])
-        pings = months.between("event_day", first_day, last_day).read()
+    staged = Table(spark, data_dir, STAGING).current()
+    if staged.version:
+        days = days_between(staged.partitions, as_utc(first).date(), as_utc(last).date())
+        pings = staged.only(days).read().select(PINGS.columns)
     else:
         pings = read_table(spark, data_dir, PINGS)
-    return pings.where(pings.event_time.between(instant(first), instant(last)))
+    return pings.where(F.col("event_time").between(instant(first), instant(last)))
 
 
-def stream_files(
-    spark: SparkSession, source: str, spec: TableSpec, file_format: str = "parquet", max_files: int | None = None
-) -> DataFrame:
-    """Stream the rows of the files that appear in the folder ``source``, or of a single file."""
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of arriving files whose micro-batches are bounded in bytes, or by ``max_files``."""
+    if max_files:
+        return spark.readStream.option("maxFilesPerTrigger", max_files)
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
+
+def stream_parquet(spark: SparkSession, source: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
+    """Stream the rows of the Parquet files that appear in the folder ``source``, or of a single file."""
     parent, slash, name = source.rstrip("/").rpartition("/")
     # The file source takes a plain path for a folder; a pattern matches a single file as well.
-    return spark.readStream.format(file_format).schema(spec.schema).options(**limit).load(f"{parent}{slash}{{{name}}}")
+    return file_stream(spark, max_files).schema(spec.schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Replay a delivered table as a stream."""
-    return stream_files(spark, delivered_path(data_dir, spec), spec)
-
-
-@dataclass(frozen=True)
-class Site:
-    """The hand-kept tables that tell ingestion where to listen, whom to ignore and where terminals are."""
-
-    coverage_boxes: DataFrame
-    service_vessels: DataFrame
-    geofences: DataFrame
-
-
-def read_site(spark: SparkSession, data_dir: str) -> Site:
-    """Read the three site tables from a data folder."""
-    return Site(*read_tables(spark, data_dir, COVERAGE_BOXES, SERVICE_VESSELS, GEOFENCES))
-
-
-def _is_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
-    return Folder(spark, data_dir).exists(f"{spec.name}/versions")
+    return stream_parquet(spark, delivered_path(data_dir, spec), spec)

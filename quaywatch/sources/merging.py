@@ -5,24 +5,22 @@ The partition of a row must follow from its key, so that an update finds the row
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from quaywatch.session import cached
-from quaywatch.sources.tables import Batch, Marks, Snapshot, Table, partition_of
-
-MAX_FOLDERS_PER_PARTITION = 32
+from quaywatch.sources.partitions import UNSPLIT, partitions_of
+from quaywatch.sources.tables import Batch, Marks, Snapshot, Table
 
 
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str], marks: Marks | None = None) -> None:
-    """Append those of ``rows`` whose non-null key is not stored. Without any, and without marks, nothing is written."""
-    current = table.current()
-    if not current.folders:
+    """Append those of ``rows`` whose key is not stored. Keys must be non-null and distinct among ``rows``."""
+    stored = table.current()
+    if not stored.writes:
         table.append(rows, marks)
         return
-    with cached(rows.join(_part_holding(current, rows).read(), list(key), "left_anti")) as missing:
+    with cached(rows.join(_part_holding(stored, rows).read(), list(key), "left_anti")) as missing:
         if not missing.isEmpty():
             table.append(missing, marks)
         elif marks:
@@ -31,10 +29,10 @@ def insert_missing(table: Table, rows: DataFrame, key: Sequence[str], marks: Mar
 
 def delete_matching(table: Table, keys: DataFrame) -> None:
     """Delete the rows that equal a row of ``keys`` in all of its columns."""
-    current = table.current()
-    old = current.only(table.partitions_of(current.read().join(keys, keys.columns, "left_semi")))
-    if old.folders:
-        table.swap(old, old.read().join(keys, keys.columns, "left_anti"))
+    stored = table.current()
+    old = _part_holding(stored, stored.read().join(keys, keys.columns, "left_semi"))
+    if old.writes:
+        table.tidy(old, old.read().join(keys, keys.columns, "left_anti"))
 
 
 def merge_into(
@@ -44,34 +42,26 @@ def merge_into(
 
     Changes for which ``deleted`` holds only remove their key.
     """
-    current = table.current()
-    upserts = (changes if deleted is None else changes.where(~deleted)).select(table.columns)
-    if not current.folders:
-        table.append(upserts, marks)
+
+    def upserts(rows: DataFrame) -> DataFrame:
+        return (rows if deleted is None else rows.where(~deleted)).select(table.spec.columns)
+
+    stored = table.current()
+    if not stored.writes:
+        table.append(upserts(changes), marks)
         return
-    with cached(changes):
-        old = current.only(table.partitions_of(changes))
-        untouched = old.read().join(changes, list(key), "left_anti")
-        table.swap(old, untouched.unionByName(upserts), marks)
+    with cached(changes) as computed:
+        old = _part_holding(stored, computed)
+        table.swap(old, old.read().join(computed, list(key), "left_anti").unionByName(upserts(computed)), marks)
 
 
 def fold_into(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
     """Fold a batch once into a table of running aggregates; ``combine`` reduces rows to one per key."""
     if not batch.is_in(table):
         old = _part_holding(table.current(), rows)
-        table.swap(old, combine(old.read().unionByName(rows.select(table.columns))), batch.mark)
-
-
-def compact(table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
-    """Rewrite the partitions that frequent appends have scattered over more than ``max_folders`` folders."""
-    current = table.current()
-    folders = Counter(partition_of(folder) for folder in current.folders)
-    scattered = current.only({partition for partition, count in folders.items() if count > max_folders})
-    if scattered.folders:
-        table.swap(scattered, scattered.read())
+        table.swap(old, combine(old.read().unionByName(rows.select(table.spec.columns))), batch.mark)
 
 
 def _part_holding(stored: Snapshot, rows: DataFrame) -> Snapshot:
     """The stored partitions that ``rows`` fall into; ``rows`` are computed only if there is a choice."""
-    table = stored.table
-    return stored.only(table.partitions_of(rows)) if stored.folders and table.spec.partitions else stored
+    return stored.only(partitions_of(rows, stored.table.spec)) if stored.partitions - {UNSPLIT} else stored

@@ -1,6 +1,32 @@
 """The columns of the input tables. Schemas are always declared, never inferred."""
 
-from quaywatch.sources.tables import TableSpec
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
+
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's name, its columns as DDL, and the SQL expression behind each partition column."""
+
+    name: str
+    schema: str
+    partitions: Mapping[str, str] = field(default_factory=dict)
+
+    @cached_property
+    def types(self) -> dict[str, str]:
+        """The SQL type of each column, in table order."""
+        return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
+
+    @property
+    def columns(self) -> list[str]:
+        """The column names, without the partition columns."""
+        return list(self.types)
+
 
 _BOUNDS = "lat_min DECIMAL(9,6), lat_max DECIMAL(9,6), lon_min DECIMAL(9,6), lon_max DECIMAL(9,6)"
 

@@ -1,9 +1,9 @@
 """Parquet tables that are published in versions, so that no reader sees half a write.
 
-Overwriting a Parquet folder in place loses rows if the job stops midway. Here every write goes
-to a new folder, and a small numbered JSON file then names the folders that make up the table::
+Overwriting a Parquet folder in place loses rows if the job stops midway. Here Spark writes every
+change to a new folder, and a small numbered JSON file then names the folders that make up the table::
 
-    ais_pings/data/write=load-3f9c/event_month=2026-02/event_day=2026-02-07/part-*.parquet
+    ais_pings/data/write=3f9c/event_month=2026-02/event_day=2026-02-07/part-*.parquet
     ais_pings/versions/1.json
 
 The same file carries *marks*, notes such as the last stream batch or source version that the
@@ -15,65 +15,47 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.sources.files import Folder
+from quaywatch.sources.partitions import UNSPLIT
+from quaywatch.sources.schemas import TableSpec
 
 Marks = Mapping[str, Any]
 
-# Spark's folder name for a null partition value: the catch-all for rows without a time.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job rewrote the same partitions first. Running the job again resolves it."""
 
 
-def month_of(time: str) -> str:
-    """Partition expression: the ``yyyy-MM`` of a date or time column."""
-    return f"substring_index({day_of(time)}, '-', 2)"
-
-
-def day_of(time: str) -> str:
-    """Partition expression: the ``yyyy-MM-dd`` of a date or time column."""
-    return f"CAST(CAST({time} AS DATE) AS STRING)"
-
-
 @dataclass(frozen=True)
-class TableSpec:
-    """A table's name, its columns as DDL, and the SQL expression behind each partition column."""
-
-    name: str
-    schema: str
-    partitions: Mapping[str, str] = field(default_factory=dict)
+class Write:
+    """The output of one Spark write, or the ``partitions`` of it that are still in use.
 
-    def partition_name(self) -> Column:
-        """The name of the partition that a row falls into, such as ``arrival_month=2026-02``."""
-        parts = [f"'{name}=' || coalesce({value}, '{NULL_PARTITION}')" for name, value in self.partitions.items()]
-        return F.concat_ws("/", *map(F.expr, parts))
-
-
-@dataclass(frozen=True)
-class Batch:
-    """One of the consecutively numbered deliveries of a source, such as a micro-batch of a stream."""
+    ``version`` is the table version that brought the newest of its rows. An ``attached`` write
+    was made by someone else and lies outside the table.
+    """
 
-    source: str
-    number: int
+    folder: str
+    partitions: Sequence[str]
+    version: int = 0
+    whole: bool = True
+    attached: bool = False
 
     @property
-    def mark(self) -> Marks:
-        """The mark for a table that has taken in this batch."""
-        return {self.source: self.number}
+    def folders(self) -> list[str]:
+        """The fewest folders that hold these partitions and no others."""
+        return [self.folder] if self.whole else [f"{self.folder}/{name}" for name in self.partitions]
 
-    def is_in(self, table: Table) -> bool:
-        """Whether the table has taken in this batch already."""
-        return table.current().marks.get(self.source, -1) >= self.number
+    def without(self, partitions: Collection[str]) -> Write:
+        """What remains once ``partitions`` are left out."""
+        kept = [name for name in self.partitions if name not in partitions]
+        return replace(self, partitions=kept, whole=self.whole and len(kept) == len(self.partitions))
 
 
 @dataclass(frozen=True)
@@ -82,13 +64,13 @@ class Snapshot:
 
     table: Table
     version: int = 0
-    folders: frozenset[str] = frozenset()
+    writes: Sequence[Write] = ()
     marks: Marks = field(default_factory=dict)
 
     @property
     def partitions(self) -> set[str]:
         """The names of the partitions that hold rows."""
-        return {partition_of(folder) for folder in self.folders}
+        return {name for write in self.writes for name in write.partitions}
 
     @property
     def mark(self) -> Marks:
@@ -96,43 +78,67 @@ class Snapshot:
         return {self.table.spec.name: self.version}
 
     def only(self, partitions: Collection[str]) -> Snapshot:
-        """The part inside ``partitions``."""
-        return self._narrowed(folder for folder in self.folders if partition_of(folder) in partitions)
+        """The smallest part that holds all rows of ``partitions``."""
+        others = set() if UNSPLIT in partitions else self.partitions - {UNSPLIT, *partitions}
+        return self._holding(write.without(others) for write in self.writes)
 
-    def between(self, column: str, first: str, last: str) -> Snapshot:
-        """The part whose partition ``column`` is from ``first`` to ``last``, with its catch-all."""
-        values = {folder: dict(part.split("=") for part in folder.split("/"))[column] for folder in self.folders}
-        return self._narrowed(f for f, value in values.items() if first <= value <= last or value == NULL_PARTITION)
+    def since(self, version: int) -> Snapshot:
+        """The smallest part that holds all rows added or changed after ``version``."""
+        return self._holding(write for write in self.writes if write.version > version)
 
     def version_seen_by(self, derived: Snapshot) -> int:
         """The version of this table that ``derived`` was last brought up to."""
         return derived.marks.get(self.table.spec.name, 0)
 
     def unseen_by(self, derived: Snapshot) -> Snapshot:
-        """The part appended or rewritten since ``derived`` was last brought up to date."""
-        return self._narrowed(self.folders - self.table.at(self.version_seen_by(derived)).folders)
+        """The part that ``derived`` does not reflect yet."""
+        return self.since(self.version_seen_by(derived))
 
-    def changed_partitions(self, derived: Snapshot) -> set[str]:
-        """The partitions that gained or lost rows since ``derived`` was last brought up to date."""
-        return {partition_of(folder) for folder in self.folders ^ self.table.at(self.version_seen_by(derived)).folders}
-
-    def not_written_by(self, job: str) -> Snapshot:
-        """The part that any other job wrote."""
-        return self._narrowed(folder for folder in self.folders if not folder.startswith(f"write={job}-"))
+    def without(self, part: Snapshot) -> Snapshot:
+        """What remains once ``part``, taken from this version or an earlier one, is left out."""
+        dropped = {write.folder: set(write.partitions) for write in part.writes}
+        held = {write.folder: write.partitions for write in self.writes}
+        if not all(names.issubset(held.get(folder, ())) for folder, names in dropped.items()):
+            raise ConcurrentUpdateError(f"{self.table.spec.name} was rewritten after version {part.version}")
+        return self._holding(write.without(dropped.get(write.folder, ())) for write in self.writes)
 
     def read(self, with_partitions: bool = False) -> DataFrame:
         """The rows; ``with_partitions`` adds the partition columns, on which filters skip folders."""
-        table = self.table
-        schema = ", ".join([table.spec.schema, *(f"{name} STRING" for name in table.spec.partitions)])
-        if self.folders:
-            reader = table.spark.read.schema(schema).option("basePath", table.data.location)
-            rows = reader.parquet(*(table.data.path(folder) for folder in sorted(self.folders)))
-        else:
-            rows = table.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
-        return rows.selectExpr(*table.columns, *(table.spec.partitions if with_partitions else ()))
+        spark, spec, data = self.table.spark, self.table.spec, self.table.data
+        partitions = spec.partitions if with_partitions else {}
+        schema = ", ".join([spec.schema, *(f"{column} STRING" for column in partitions)])
+        computed = [f"{value} AS {column}" for column, value in partitions.items()]
+        frames = [
+            spark.read.schema(spec.schema).parquet(write.folder).selectExpr(*spec.columns, *computed)
+            for write in self.writes
+            if write.attached
+        ]
+        if own := [data.path(folder) for write in self.writes if not write.attached for folder in write.folders]:
+            reader = spark.read.schema(schema).option("basePath", data.location)
+            frames.append(reader.parquet(*own).selectExpr(*spec.columns, *partitions))
+        if not frames:
+            return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+        return reduce(DataFrame.union, frames)
+
+    def _holding(self, writes: Iterable[Write]) -> Snapshot:
+        return replace(self, writes=[write for write in writes if write.partitions])
+
 
-    def _narrowed(self, folders: Iterable[str]) -> Snapshot:
-        return replace(self, folders=frozenset(folders))
+@dataclass(frozen=True)
+class Batch:
+    """One of the consecutively numbered deliveries of a source, such as a micro-batch of a stream."""
+
+    source: str
+    number: int
+
+    @property
+    def mark(self) -> Marks:
+        """The mark for a table that has taken in this batch."""
+        return {self.source: self.number}
+
+    def is_in(self, table: Table) -> bool:
+        """Whether the table has taken in this batch already."""
+        return table.current().marks.get(self.source, -1) >= self.number
 
 
 class Table:
@@ -143,8 +149,6 @@ class Table:
         self.spec = spec
         self.data = Folder(spark, f"{location.rstrip('/')}/{spec.name}/data")
         self._versions = Folder(spark, f"{location.rstrip('/')}/{spec.name}/versions")
-        self._types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(spec.schema)}
-        self.columns = list(self._types)
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -165,24 +169,28 @@ class Table:
         if version == 0:
             return Snapshot(self)
         content = json.loads(self._versions.read_text(f"{version}.json"))
-        return Snapshot(self, version, frozenset(content["folders"]), content["marks"])
+        return Snapshot(self, version, [Write(**write) for write in content["writes"]], content["marks"])
 
     def read(self, with_partitions: bool = False) -> DataFrame:
         """The rows of the newest version."""
         return self.current().read(with_partitions)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall into: at most one name per calendar day."""
-        return {name for (name,) in rows.select(self.spec.partition_name()).distinct().collect()}
-
     def create(self, rows: DataFrame | None = None) -> None:
         """Publish a first version, empty or holding ``rows``, unless the table exists."""
         if not self.exists():
-            self._commit(Snapshot(self), set() if rows is None else self._write(rows, "load"), {})
+            self._commit(Snapshot(self), None if rows is None else self._write(rows))
+
+    def attach(self, parquet: str) -> None:
+        """Create the table from existing files without copying them. Columns that they lack are null.
+
+        The files are only ever read: the first job to change their rows writes the result into the table.
+        """
+        if not self.exists():
+            self._commit(Snapshot(self), Write(parquet, [UNSPLIT], attached=True))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Publish a version with ``rows`` added."""
-        self.swap(Snapshot(self), rows, marks, job="load")
+        self.swap(Snapshot(self), rows, marks)
 
     def append_once(self, rows: DataFrame, batch: Batch) -> None:
         """Append the rows of ``batch`` unless an earlier attempt has."""
@@ -193,43 +201,49 @@ class Table:
         """Publish a version that holds only ``rows``."""
         self.swap(self.current(), rows, marks)
 
-    def swap(self, old: Snapshot, rows: DataFrame, marks: Marks | None = None, job: str = "update") -> None:
+    def swap(self, old: Snapshot, rows: DataFrame, marks: Marks | None = None) -> None:
         """Publish a version with ``rows`` in place of ``old``, keeping whatever was appended meanwhile."""
-        self._commit(old, self._write(rows, job), marks or {})
+        self._commit(old, self._write(rows), marks)
+
+    def tidy(self, old: Snapshot, kept: DataFrame, marks: Marks | None = None) -> None:
+        """Like :meth:`swap` for rows that all come from ``old``, which derived tables need not read again."""
+        self._commit(old, replace(self._write(kept), version=max(write.version for write in old.writes)), marks)
 
     def set_marks(self, marks: Marks) -> None:
         """Publish a version with the same rows and updated marks."""
-        self._commit(Snapshot(self), set(), marks)
-
-    def retired_folders(self, keep_versions: int) -> list[str]:
-        """Folders that only versions before the newest ``keep_versions`` use, for a retention job."""
-        oldest_kept = self.current().version - max(keep_versions, 1) + 1
-        once_used = {folder for version in range(1, oldest_kept) for folder in self.at(version).folders}
-        return sorted(self.data.path(folder) for folder in once_used - self.at(max(oldest_kept, 0)).folders)
-
-    def _write(self, rows: DataFrame, job: str) -> set[str]:
-        """Write ``rows`` to a new folder and return its partition folders."""
-        name = f"write={job}-{uuid.uuid4().hex}"
-        partitions = self.spec.partitions
+        self._commit(Snapshot(self), None, marks)
+
+    def _write(self, rows: DataFrame) -> Write:
+        folder, partitions = f"write={uuid.uuid4().hex}", self.spec.partitions
         typed = rows.selectExpr(
-            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in self._types.items()),
+            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items()),
             *(f"{value} AS {column}" for column, value in partitions.items()),
         )
-        # Rebalancing merges small partitions into few files and spreads a huge one over many tasks.
-        typed.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(self.data.path(name))
-        return set(self.data.glob("/".join([name, *(f"{column}=*" for column in partitions)])))
-
-    def _commit(self, old: Snapshot, added: set[str], marks: Marks) -> None:
+        if partitions:
+            # Rebalancing merges small partitions into few files and spreads a huge one over many tasks.
+            typed = typed.hint("rebalance", *partitions)
+        typed.write.partitionBy(*partitions).parquet(self.data.path(folder))
+        written = self.data.glob("/".join([folder, *(f"{column}=*" for column in partitions)]))
+        return Write(folder, sorted(name.partition("/")[2] for name in written))
+
+    def _commit(self, old: Snapshot, new: Write | None, marks: Marks | None = None) -> None:
         """Write the next version file; if an append takes that number first, build on it."""
         while True:
             current = self.current()
-            if not old.folders <= current.folders:
-                raise ConcurrentUpdateError(f"{self.spec.name} was rewritten after version {old.version}")
-            content = {"folders": sorted((current.folders - old.folders) | added), "marks": {**current.marks, **marks}}
-            if self._versions.create_text(f"{current.version + 1}.json", json.dumps(content, indent=1)):
+            version, writes = current.version + 1, list(current.without(old).writes)
+            if new and new.partitions:
+                writes.append(replace(new, version=new.version or version))
+            content = {
+                "spec": asdict(self.spec),
+                "writes": [asdict(write) for write in writes],
+                "marks": {**current.marks, **(marks or {})},
+            }
+            if self._versions.create_text(f"{version}.json", json.dumps(content, indent=1)):
                 return
 
 
-def partition_of(folder: str) -> str:
-    """The partition that a folder of a table belongs to."""
-    return folder.partition("/")[2]
+def stored_tables(spark: SparkSession, location: str) -> dict[str, Table]:
+    """The tables under ``location`` by name, each as its first version describes it."""
+    folder = Folder(spark, location)
+    specs = (TableSpec(**json.loads(folder.read_text(name))["spec"]) for name in folder.glob("*/versions/1.json"))
+    return {spec.name: Table(spark, location, spec) for spec in specs}

@@ -5,36 +5,36 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from quaywatch.session import scratch_folder
-from quaywatch.sources.schemas import CALLS, MESSAGES, PINGS, TERMINALS, VESSELS
-from quaywatch.sources.tables import Table, TableSpec, day_of, month_of
+from quaywatch.sources.partitions import by_month, by_month_and_day, day_of, month_of
+from quaywatch.sources.schemas import CALLS, MESSAGES, PINGS, TERMINALS, VESSELS, TableSpec
+from quaywatch.sources.tables import Table
 
-# Times outside these years come from wrong clocks. They keep their month but share its
-# catch-all instead of opening a folder for every stray day. No result depends on this.
-DAILY_FOLDER_YEARS = (2010, 2040)
+# The columns that stored tables add to the delivered ones are null in delivered rows.
 
+# ``from_feed`` tells feed messages from delivered pings, whose sequence numbers may coincide.
+STAGING = TableSpec(PINGS.name, f"{PINGS.schema}, from_feed BOOLEAN", by_month_and_day("event_time"))
 
-def by_month_and_day(time: str) -> dict[str, str]:
-    """Monthly partitions split by day, so that a few new pings never rewrite a whole month."""
-    first_year, last_year = DAILY_FOLDER_YEARS
-    return {
-        "event_month": month_of(time),
-        "event_day": f"CASE WHEN year({time}) BETWEEN {first_year} AND {last_year} THEN {day_of(time)} END",
-    }
-
-
-# ``origin`` tells delivered rows from feed messages, whose sequence numbers may coincide.
-STAGING = TableSpec(PINGS.name, f"{PINGS.schema}, origin STRING", by_month_and_day("event_time"))
-
-QUARANTINE = TableSpec("message_quarantine", f"{MESSAGES.schema}, reason STRING", {"received_day": day_of("received_at")})
+QUARANTINE = TableSpec(
+    "message_quarantine", f"{MESSAGES.schema}, reason STRING", {"received_day": day_of("received_at")}
+)
 
 # ``named_at`` and ``named_seq`` identify the ping that gave the name, so an older one cannot replace it.
 VESSEL_DIMENSION = TableSpec(VESSELS.name, f"{VESSELS.schema}, named_at TIMESTAMP_NTZ, named_seq BIGINT")
 
-# Refresh runs count from 1; calls from a delivery or an import were added in run 0.
+# The refresh runs, counted from 1, that added and closed each call.
 CALL_FACTS = TableSpec(
     CALLS.name, f"{CALLS.schema}, added_in_run INT, closed_in_run INT", {"arrival_month": month_of("arrival")}
 )
 
+# Staging condensed as in :mod:`quaywatch.operators.visits`. ``revision`` is the version
+# of this table in which the vessel's day was last computed.
+ZONE_PIECES = TableSpec(
+    "zone_pieces",
+    "vessel_id STRING, day DATE, zone_code STRING, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ,"
+    " pings BIGINT, revision INT",
+    by_month("day"),
+)
+
 
 class Warehouse:
     """The tables under one location. The location also serves as a data folder for every report."""
@@ -42,6 +42,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.staging = self.table(STAGING)
+        self.quarantine = self.table(QUARANTINE)
+        self.zone_pieces = self.table(ZONE_PIECES)
+        self.vessels = self.table(VESSEL_DIMENSION)
+        self.terminals = self.table(TERMINALS)
+        self.calls = self.table(CALL_FACTS)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -59,28 +65,3 @@ class Warehouse:
     def checkpoint_of(self, result: TableSpec) -> str:
         """The default place for the restart state of the stream that maintains ``result``."""
         return f"{self.location}/{result.name}/checkpoint"
-
-    @property
-    def staging(self) -> Table:
-        """The pings as landed, cleaned by each refresh."""
-        return self.table(STAGING)
-
-    @property
-    def quarantine(self) -> Table:
-        """The messages that ingestion refused."""
-        return self.table(QUARANTINE)
-
-    @property
-    def vessels(self) -> Table:
-        """The vessel dimension."""
-        return self.table(VESSEL_DIMENSION)
-
-    @property
-    def terminals(self) -> Table:
-        """The terminal dimension."""
-        return self.table(TERMINALS)
-
-    @property
-    def calls(self) -> Table:
-        """The facts: one row per port call."""
-        return self.table(CALL_FACTS)

@@ -13,11 +13,14 @@ from quaywatch.functions.times import instant, interval, longer_than, utc_now
 from quaywatch.functions.zones import at_terminal
 from quaywatch.operators.timeline import with_neighbours
 from quaywatch.operators.visits import visits
-from quaywatch.plans.incremental import PING_LOG, ZONE_PIECES, log_entries, log_pings, redo_vessels
+from quaywatch.plans.incremental import redo_vessels
 from quaywatch.rules import OVERSTAY, SILENCE
 from quaywatch.sources.inputs import PINGS_AS_OF
-from quaywatch.sources.tables import Batch, TableSpec, month_of
-from quaywatch.sources.warehouse import Warehouse, by_month_and_day
+from quaywatch.sources.partitions import by_month, month_of
+from quaywatch.sources.schemas import TableSpec
+from quaywatch.sources.tables import Batch
+from quaywatch.sources.warehouse import Warehouse
+from quaywatch.streaming.ping_log import PING_LOG, log_entries, log_pings
 from quaywatch.streaming.runner import StreamJob
 
 VISIT_OVERSTAYS = TableSpec(
@@ -30,7 +33,7 @@ SIGNAL_LOSSES = TableSpec(
     "signal_losses",
     "vessel_id STRING, last_ping TIMESTAMP_NTZ, zone_code STRING, lost_at TIMESTAMP_NTZ, recovered_at TIMESTAMP_NTZ,"
     " in_port BOOLEAN",
-    {"event_month": month_of("last_ping")},
+    by_month("last_ping"),
 )
 
 
@@ -67,17 +70,10 @@ def report_signal_losses(warehouse: Warehouse, now: datetime) -> None:
     Spark runs no micro-batch while the whole feed is silent; call this between runs of the stream then.
     """
     table = warehouse.table(SIGNAL_LOSSES)
-    pieces = warehouse.state_of(SIGNAL_LOSSES).table(ZONE_PIECES).current()
+    pieces = warehouse.state_of(SIGNAL_LOSSES).zone_pieces.current()
     earlier, later = sorted([datetime.fromisoformat(table.current().marks.get("clock", now.isoformat())), now])
-    due = pieces.read().where((F.col("last_time") >= instant(earlier - SILENCE)) & (F.col("first_time") <= instant(later)))
-    redo_vessels(
-        table,
-        ["vessel_id", "last_ping"],
-        pieces,
-        partial(_losses, now=now),
-        also=due.select("vessel_id"),
-        marks={"clock": now.isoformat()},
-    )
+    due = (F.col("last_time") >= instant(earlier - SILENCE)) & (F.col("first_time") <= instant(later))
+    redo_vessels(table, ["vessel_id", "last_ping"], pieces, partial(_losses, now=now), due, {"clock": now.isoformat()})
 
 
 def stream_overstay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +131,7 @@ def _overstays(pieces: DataFrame, log: DataFrame, raised: DataFrame, raised_at_r
 
 def _first_ping_after(deadlines: DataFrame, log: DataFrame) -> DataFrame:
     """Each vessel's first ping after its ``deadline`` that day. Joining on the month lets Spark skip the others."""
-    month = by_month_and_day("deadline")["event_month"]
+    month = month_of("deadline")
     wanted = deadlines.selectExpr("vessel_id", "deadline", "to_date(deadline) AS day", f"{month} AS event_month")
     return (
         log.withColumn("day", F.to_date("event_time"))

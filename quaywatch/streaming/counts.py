@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 from quaywatch.functions.times import hour_start, interval, longer_than
 from quaywatch.operators.joins import with_city
 from quaywatch.operators.pings import complete
-from quaywatch.plans.incremental import touched_groups
+from quaywatch.plans.incremental import redo_groups
 from quaywatch.rules import LATENESS, RECENT
+from quaywatch.sources.housekeeping import compact
 from quaywatch.sources.inputs import read_table
-from quaywatch.sources.merging import compact, fold_into, merge_into
-from quaywatch.sources.schemas import TERMINALS
-from quaywatch.sources.tables import Batch, TableSpec, month_of
-from quaywatch.sources.warehouse import Warehouse, by_month_and_day
+from quaywatch.sources.merging import fold_into
+from quaywatch.sources.partitions import by_month, by_month_and_day
+from quaywatch.sources.schemas import TERMINALS, TableSpec
+from quaywatch.sources.tables import Batch
+from quaywatch.sources.warehouse import Warehouse
 from quaywatch.streaming.runner import StreamJob
 
 HOURLY_ZONE_COUNTS = TableSpec(
     "hourly_zone_counts",
     "zone_code STRING, hour_start TIMESTAMP_NTZ, city STRING, pings BIGINT, late_pings BIGINT, vessel_count BIGINT",
-    {"event_month": month_of("hour_start")},
+    by_month("hour_start"),
 )
 VESSEL_HOURS = TableSpec(
     "vessel_hours",
@@ -32,7 +34,7 @@ VESSEL_HOURS = TableSpec(
 ROLLING_PING_COUNTS = TableSpec(
     "rolling_ping_counts",
     "zone_code STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, pings BIGINT, last_ping TIMESTAMP_NTZ",
-    {"event_month": month_of("window_start")},
+    by_month("window_start"),
 )
 
 
@@ -49,26 +51,23 @@ def hourly_zone_counts(data_dir: str) -> StreamJob:
             "zone_code", hour_start("event_time").alias("hour_start"), "vessel_id", late.alias("late")
         )
 
+    def count_hours(vessel_hours: DataFrame) -> DataFrame:
+        counts = vessel_hours.groupBy("zone_code", "hour_start").agg(
+            F.sum("pings").alias("pings"),
+            F.sum("late_pings").alias("late_pings"),
+            F.count_distinct("vessel_id").alias("vessel_count"),
+        )
+        return with_city(counts, read_table(counts.sparkSession, data_dir, TERMINALS))
+
     def recount(warehouse: Warehouse, pings: DataFrame, batch: Batch) -> None:
-        table = warehouse.table(HOURLY_ZONE_COUNTS)
-        vessel_hours = warehouse.state_of(HOURLY_ZONE_COUNTS).table(VESSEL_HOURS)
+        log = warehouse.state_of(HOURLY_ZONE_COUNTS).table(VESSEL_HOURS)
         totals = pings.groupBy("zone_code", "hour_start", "vessel_id").agg(
             F.count("*").alias("pings"), F.count_if("late").alias("late_pings")
         )
-        vessel_hours.append_once(totals, batch)
-        compact(vessel_hours)
-        logged = vessel_hours.current()
-        counts = (
-            touched_groups(logged, table.current(), hour_start=F.col("hour_start"))
-            .groupBy("zone_code", "hour_start")
-            .agg(
-                F.sum("pings").alias("pings"),
-                F.sum("late_pings").alias("late_pings"),
-                F.count_distinct("vessel_id").alias("vessel_count"),
-            )
-        )
-        terminals = read_table(warehouse.spark, data_dir, TERMINALS)
-        merge_into(table, with_city(counts, terminals), ["hour_start"], marks=logged.mark)
+        log.append_once(totals, batch)
+        hour = {"hour_start": F.col("hour_start")}
+        redo_groups(warehouse.table(HOURLY_ZONE_COUNTS), log.current(), hour, count_hours)
+        compact(log)
 
     return StreamJob(HOURLY_ZONE_COUNTS, timed, recount)
 

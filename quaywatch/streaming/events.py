@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from quaywatch.functions.times import cycle_start, hours_between, month_start
 from quaywatch.operators.running import running_total
 from quaywatch.operators.visits import visits
-from quaywatch.plans.incremental import log_entries, log_pings, redo_vessels
+from quaywatch.plans.incremental import redo_vessels
 from quaywatch.rules import CYCLE
-from quaywatch.sources.tables import Batch, Snapshot, Table, TableSpec, month_of
+from quaywatch.sources.partitions import by_month, partition_name
+from quaywatch.sources.schemas import TableSpec
+from quaywatch.sources.tables import Batch, Snapshot, Table
 from quaywatch.sources.warehouse import Warehouse
+from quaywatch.streaming.ping_log import log_entries, log_pings
 from quaywatch.streaming.runner import StreamJob
 
 CALL_EVENTS = TableSpec(
     "call_events",
     "vessel_id STRING, event_time TIMESTAMP_NTZ, event_kind STRING, zone_code STRING, stay_hours DOUBLE",
-    {"event_month": month_of("event_time")},
+    by_month("event_time"),
 )
 TERMINAL_OCCUPANCY = TableSpec(
     "terminal_occupancy",
     "zone_code STRING, cycle_start TIMESTAMP_NTZ, arrivals BIGINT, departures BIGINT, in_port BIGINT",
-    {"event_month": month_of("cycle_start")},
+    by_month("cycle_start"),
 )
 _EVENT_KEY = ["vessel_id", "event_time", "event_kind"]
 
@@ -60,15 +63,15 @@ def stream_terminal_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _visit_events(pieces: DataFrame) -> DataFrame:
-    both_ends = "stack(2, arrival, 'ARRIVED', NULL, departure, 'DEPARTED', stay) AS (event_time, event_kind, stay_hours)"
+    ends = "stack(2, arrival, 'ARRIVED', NULL, departure, 'DEPARTED', stay) AS (event_time, event_kind, stay_hours)"
     timed = visits(pieces).withColumn("stay", hours_between("arrival", "departure"))
-    return timed.selectExpr("vessel_id", "zone_code", both_ends).where("event_time IS NOT NULL")
+    return timed.selectExpr("vessel_id", "zone_code", ends).where("event_time IS NOT NULL")
 
 
 def _recount_cycles(table: Table, events: Snapshot) -> None:
     """Count again the months whose events changed, and carry the new balance into the later months."""
     stored = table.current()
-    changed = events.changed_partitions(stored)
+    changed = events.unseen_by(stored).partitions | (stored.partitions - events.partitions)
     if not changed:
         return
     recounted = (
@@ -82,7 +85,7 @@ def _recount_cycles(table: Table, events: Snapshot) -> None:
     )
     cycles = stored.only(stored.partitions - changed).read().drop("in_port").unionByName(recounted)
     balances = running_total(
-        cycles, ["zone_code"], ["cycle_start"], month_start("cycle_start"), F.expr("arrivals - departures")
+        cycles, ["zone_code"], "cycle_start", month_start("cycle_start"), F.expr("arrivals - departures")
     ).withColumnRenamed("running", "in_port")
     outdated = stored.only({month for month in stored.partitions if month >= min(changed)})
-    table.swap(outdated, balances.where(table.spec.partition_name() >= min(changed)), events.mark)
+    table.swap(outdated, balances.where(partition_name(table.spec) >= min(changed)), events.mark)

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.operators.messages import accepted_pings, refused_messages, screen
 from quaywatch.session import cached, in_parallel
-from quaywatch.sources.inputs import read_site
-from quaywatch.sources.merging import compact
+from quaywatch.sources.housekeeping import compact
 from quaywatch.sources.schemas import MESSAGES
+from quaywatch.sources.sites import Site, read_site
 from quaywatch.sources.tables import Batch
 from quaywatch.sources.warehouse import STAGING, Warehouse
 from quaywatch.streaming.runner import StreamJob
 
 
-def feed_ingestion(site_dir: str) -> StreamJob:
+def feed_ingestion(site_dir: str, zero_is_position: bool = False) -> StreamJob:
     """The stream that stages accepted messages and quarantines the rest.
 
     The site tables are read anew for every micro-batch, so edits apply without a restart.
@@ -24,7 +24,7 @@ def feed_ingestion(site_dir: str) -> StreamJob:
 
     def land(warehouse: Warehouse, messages: DataFrame, batch: Batch) -> None:
         site = read_site(warehouse.spark, site_dir)
-        with cached(screen(messages, site.coverage_boxes, site.service_vessels)) as screened:
+        with cached(screen(messages, site.coverage_boxes, site.service_vessels, zero_is_position)) as screened:
             in_parallel(
                 warehouse.spark,
                 partial(warehouse.staging.append_once, accepted_pings(screened, site.geofences), batch),
@@ -35,7 +35,13 @@ def feed_ingestion(site_dir: str) -> StreamJob:
     return StreamJob(STAGING, lambda feed: feed.select("msg_seq", "received_at", "payload"), land, source=MESSAGES)
 
 
+def ping_stream(feed: DataFrame, site: Site) -> DataFrame:
+    """The pings that ingestion would stage, as a stream, so that the other jobs can follow the raw feed directly."""
+    screened = screen(feed, site.coverage_boxes, site.service_vessels, site.zero_is_position)
+    return accepted_pings(screened, site.geofences).drop("from_feed")
+
+
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered messages into an empty staging table and return it."""
     staged = feed_ingestion(data_dir).replay(spark, data_dir, with_partitions=True)
-    return staged.drop("landed_at", "origin", "event_day")
+    return staged.drop("landed_at", "from_feed", "event_day")

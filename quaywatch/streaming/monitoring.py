@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywatch.functions.times import utc_now
-from quaywatch.plans.delivery import working_copy
+from quaywatch.plans.delivery import trial_warehouse
 from quaywatch.plans.publishing import DASHBOARD, publish_dashboard
 from quaywatch.plans.refresh import refresh
 from quaywatch.rules import CYCLE
 from quaywatch.sources.inputs import MESSAGES_AS_OF, stream_table
-from quaywatch.sources.schemas import CALLS, MESSAGES, PINGS, TERMINALS, VESSELS
+from quaywatch.sources.schemas import MESSAGES
 from quaywatch.sources.warehouse import Warehouse
 from quaywatch.streaming.ingest import feed_ingestion
+from quaywatch.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +32,14 @@ class Monitor:
 
     warehouse: Warehouse
     feed: DataFrame
-    site_dir: str
+    ingestion: StreamJob
     clock: Callable[[], datetime] = utc_now
     cycle: timedelta = CYCLE
     ingest_every: timedelta = timedelta(seconds=30)
     retry_after: timedelta = timedelta(seconds=10)
     max_failures_in_a_row: int = 10
     _stopping: threading.Event = field(default_factory=threading.Event, init=False)
-    _ingestion: StreamingQuery | None = field(default=None, init=False)
+    _query: StreamingQuery | None = field(default=None, init=False)
 
     def run(self) -> None:
         """Ingest continuously and refresh once per cycle, until :meth:`stop`.
@@ -55,12 +56,12 @@ class Monitor:
                     self._retrying(self._refresh)
                 self._stopping.wait(min(self.retry_after.total_seconds(), max(next_refresh - time.monotonic(), 0)))
         finally:
-            if self._ingestion is not None:
-                self._ingestion.stop()
+            if self._query is not None:
+                self._query.stop()
 
     def catch_up(self) -> None:
         """Ingest what the feed holds now, refresh once and return."""
-        self._retrying(lambda: feed_ingestion(self.site_dir).start(self.feed, self.warehouse).awaitTermination())
+        self._retrying(lambda: self.ingestion.start(self.feed, self.warehouse).awaitTermination())
         self._retrying(self._refresh)
 
     def stop(self) -> None:
@@ -68,11 +69,11 @@ class Monitor:
         self._stopping.set()
 
     def _keep_ingesting(self) -> None:
-        if self._ingestion is not None:
-            if self._ingestion.isActive:
+        if self._query is not None:
+            if self._query.isActive:
                 return
-            log.error("ingestion stopped and is restarted: %s", self._ingestion.exception())
-        self._ingestion = feed_ingestion(self.site_dir).start(self.feed, self.warehouse, every=self.ingest_every)
+            log.error("ingestion stopped and is restarted: %s", self._query.exception())
+        self._query = self.ingestion.start(self.feed, self.warehouse, every=self.ingest_every)
 
     def _refresh(self) -> None:
         as_of, started = self.clock(), time.monotonic()
@@ -94,7 +95,8 @@ class Monitor:
 
 
 def live_monitoring_service(spark: SparkSession, data_dir: str, as_of: datetime = MESSAGES_AS_OF) -> DataFrame:
-    """Let the monitor catch a stored copy of the delivery up with the feed, and return the dashboard."""
-    warehouse = working_copy(spark, data_dir, PINGS, VESSELS, TERMINALS, CALLS)
-    Monitor(warehouse, stream_table(spark, data_dir, MESSAGES), data_dir, clock=lambda: as_of).catch_up()
+    """Let the monitor catch a trial warehouse up with the feed, and return the dashboard."""
+    warehouse = trial_warehouse(spark, data_dir)
+    feed = stream_table(spark, data_dir, MESSAGES)
+    Monitor(warehouse, feed, feed_ingestion(data_dir), clock=lambda: as_of).catch_up()
     return warehouse.table(DASHBOARD).read()

@@ -11,9 +11,10 @@ from quaywatch.operators.pings import complete
 from quaywatch.rules import LATENESS
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.merging import fold_into, merge_into
-from quaywatch.sources.schemas import TERMINALS
-from quaywatch.sources.tables import Batch, TableSpec
-from quaywatch.sources.warehouse import Warehouse, by_month_and_day
+from quaywatch.sources.partitions import by_month_and_day
+from quaywatch.sources.schemas import TERMINALS, TableSpec
+from quaywatch.sources.tables import Batch
+from quaywatch.sources.warehouse import Warehouse
 from quaywatch.streaming.runner import StreamJob
 
 UNIQUE_PINGS = TableSpec(

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywatch.sources.inputs import stream_table
-from quaywatch.sources.schemas import PINGS
-from quaywatch.sources.tables import Batch, TableSpec
+from quaywatch.sources.schemas import PINGS, TableSpec
+from quaywatch.sources.tables import Batch
 from quaywatch.sources.warehouse import Warehouse
 
 
