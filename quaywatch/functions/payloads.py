@@ -12,8 +12,8 @@ _VESSEL_ID = r"\A[1-9]\d{0,19}\z"
 
 
 def json_string(value: Column) -> Column:
-    """The variant's text if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The variant's text if it is a JSON string. Every JSON value casts to text, but only strings to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def json_number(value: Column) -> Column:

@@ -159,6 +159,25 @@ def awkward_messages(random: Random) -> list[tuple]:
     return messages
 
 
+def trickle(batches: int, seed: int = 2) -> list[list[Ping]]:
+    """A week of pings in consecutive batches. Some come batches late, and some again with another zone."""
+    random, hours, zones = Random(seed), 168, ["A", "A", "B", OPEN_SEA, OPEN_SEA, None]
+    sent = []
+    for vessel in map(str, range(150)):
+        zone, restlessness = random.choice(zones), random.choice([0.1, 0.5, 1])
+        for hour in sorted(random.sample(range(hours), random.choice([4, 12, 30]))):
+            zone = random.choice(zones) if random.random() < restlessness else zone
+            due = hour * batches // hours
+            sent.append((random.randrange(due, batches) if random.random() < 0.05 else due, hour, zone, vessel))
+            if random.random() < 0.05:
+                sent.append((random.randrange(due, batches), hour, random.choice(zones), vessel))
+    landed = [
+        (batch, ping(seq, hour, zone, vessel, vessel_name=f"SHIP {seq}", landed_at=at((batch + 1) * hours / batches)))
+        for seq, (batch, hour, zone, vessel) in zip(random.sample(range(10 * len(sent)), len(sent)), sent)
+    ]
+    return [[row for batch, row in landed if batch == number] for number in range(batches)]
+
+
 def _voyage(random: Random, vessel: str, count: int) -> Iterator[Ping]:
     """Pings whose zone, name and place tend to stay the same from one to the next."""
     places = [("10", "-0.001"), ("10.001", "0.001"), ("10.006", "0.006"), ("10.5", "-0.5"), ("-11.5", "20.5")]
