@@ -56,16 +56,28 @@ def moves(calls: DataFrame) -> DataFrame:
     )
 
 
-def load_changes(calls: DataFrame) -> DataFrame:
-    """Per terminal and ``moment``: the ``arrivals`` and the net ``change`` in calls present.
+def present_calls(calls: DataFrame) -> DataFrame:
+    """The terminal calls that depart after they arrive, and thus take up a berth for some time."""
+    return terminal_calls(calls).where("departure > arrival")
 
-    Only calls that depart after they arrive count. A stay becomes two rows however long it is.
-    """
-    ends = F.expr("stack(2, arrival, 1, departure, -1) AS (moment, change)")
+
+def weekly_parts(calls: DataFrame) -> DataFrame:
+    """Cut :func:`present_calls` at the start of each ``week``, so that every week can be swept on its own."""
+    monday = "CAST(to_date(arrival) - weekday(arrival) AS TIMESTAMP_NTZ)"
+    return (
+        calls.withColumn("week", F.expr(f"explode(sequence(0, datediff(departure, {monday}) DIV 7))"))
+        .withColumn("week", F.expr(f"{monday} + INTERVAL 7 DAYS * week"))
+        .where("week < departure")
+        .withColumns(
+            {"arrival": F.greatest("arrival", "week"), "departure": F.expr("least(departure, week + INTERVAL 7 DAYS)")}
+        )
+    )
+
+
+def load_changes(calls: DataFrame, *keys: str) -> DataFrame:
+    """Per terminal, ``keys`` and ``moment``: the ``arrivals`` and the net ``change`` in :func:`present_calls`."""
     return (
-        terminal_calls(calls)
-        .where("departure > arrival")
-        .select("zone_code", ends)
-        .groupBy("zone_code", "moment")
+        calls.selectExpr("zone_code", *keys, "stack(2, arrival, 1, departure, -1) AS (moment, change)")
+        .groupBy("zone_code", *keys, "moment")
         .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS arrivals"))
     )

@@ -71,9 +71,13 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Returns a row per distinct value with its ``occurrences``, the number of values up to it
     (``running``) and the number in the group (``total``).
     """
-    counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS occurrences"))
-    band = F.expr(f"floor(signum({value}) * log2(1 + abs(double({value}))) * {BANDS_PER_DOUBLING})")
-    return running_total(counts, keys, value, band, F.col("occurrences"))
+    return cumulated(rows.groupBy(*keys, value).agg(F.expr("count(*) AS occurrences")), keys, value)
+
+
+def cumulated(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The :func:`distribution` of values that already have their ``occurrences``. Nulls are kept but not counted."""
+    band = F.expr(f"coalesce(floor(signum({value}) * log2(1 + abs(double({value}))) * {BANDS_PER_DOUBLING}), 0)")
+    return running_total(counts, keys, value, band, F.expr(f"if({value} IS NULL, 0, occurrences)"))
 
 
 def quantile(value: str, numerator: int, denominator: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywatch.functions.times import SECONDS_PER_HOUR, hour_start, hours, hours_between, instant, seconds_between
-from quaywatch.operators.calls import completed_calls, load_changes
+from quaywatch.operators.calls import load_changes, present_calls, weekly_parts
 from quaywatch.operators.joins import join_summary
 from quaywatch.operators.running import running_total
 from quaywatch.operators.timeline import daily_pieces, stitch_runs
@@ -19,26 +19,20 @@ from quaywatch.sources.schemas import CALLS
 # A terminal is congested above this multiple of its mean load, rounded up to whole calls.
 CONGESTION_FACTOR = Fraction(5, 4)
 
-# A quiet stretch is expanded in blocks of this many hours, so that no array grows with its length.
-HOURS_PER_BLOCK = 1000
-
 
 def hourly_terminal_occupancy(spark: SparkSession, data_dir: str, as_of: datetime = CALLS_AS_OF) -> DataFrame:
     """Per terminal and clock hour: the calls present, their time in that hour and the most at once."""
     calls = read_table(spark, data_dir, CALLS).withColumn("departure", F.least("departure", instant(as_of)))
-    by_hour = Window.partitionBy("zone_code").orderBy("hour")
-    eventful = _changes_by_hour(calls).withColumns(
+    by_hour = Window.partitionBy("zone_code", "week").orderBy("hour")
+    eventful = _changes_by_hour(weekly_parts(present_calls(calls))).withColumns(
         {
             "load_after": F.sum("change").over(by_hour),
-            "quiet_hours": F.coalesce(hours_between("hour", F.lead("hour").over(by_hour)).cast("int") - 1, F.lit(0)),
+            "hours_to_next": hours_between("hour", F.lead("hour").over(by_hour)).cast("int"),
         }
     )
     # Offset 0 is the hour with the changes; the load that it leaves lasts through the quiet hours after it.
-    expanded = (
-        eventful.selectExpr("*", "load_after - change AS load_before", "if(load_after > 0, quiet_hours, 0) AS last")
-        .selectExpr("*", f"explode(sequence(0, last, {HOURS_PER_BLOCK})) AS block")
-        .selectExpr("*", f"explode(sequence(block, least(block + {HOURS_PER_BLOCK - 1}, last))) AS offset")
-    )
+    offsets = "explode(sequence(0, if(load_after > 0, hours_to_next - 1, 0))) AS offset"
+    expanded = eventful.selectExpr("*", "load_after - change AS load_before", offsets)
     occupied_seconds = F.expr(
         f"if(offset = 0, load_before * {SECONDS_PER_HOUR} + added_seconds, load_after * {SECONDS_PER_HOUR})"
     )
@@ -53,9 +47,9 @@ def hourly_terminal_occupancy(spark: SparkSession, data_dir: str, as_of: datetim
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a terminal held clearly more completed calls than on average."""
-    calls = read_table(spark, data_dir, CALLS)
-    loads = running_total(load_changes(calls), ["zone_code"], "moment", F.to_date("moment"), F.col("change"))
-    judged = join_summary(loads, _load_limits(calls), "zone_code", "inner").selectExpr(
+    changes = load_changes(present_calls(read_table(spark, data_dir, CALLS)))
+    loads = running_total(changes, ["zone_code"], "moment", F.to_date("moment"), F.col("change"))
+    judged = join_summary(loads, _load_limits(changes), "zone_code", "inner").selectExpr(
         "zone_code", "moment", "load_limit", "running AS peak_load", "running > load_limit AS congested"
     )
     levels = {"load_limit": F.max("load_limit"), "peak_load": F.max("peak_load")}
@@ -68,16 +62,17 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _changes_by_hour(calls: DataFrame) -> DataFrame:
+def _changes_by_hour(call_parts: DataFrame) -> DataFrame:
     """What the arrivals and departures of each hour add to the load that the hour began with."""
+    in_hour = Window.partitionBy("hour", "zone_code", "week").orderBy("moment")
     changes = (
-        load_changes(calls)
+        load_changes(call_parts, "week")
         .withColumn("hour", hour_start("moment"))
-        .withColumn("so_far", F.sum("change").over(Window.partitionBy("zone_code", "hour").orderBy("moment")))
+        .withColumn("so_far", F.sum("change").over(in_hour))
     )
     seconds_left = seconds_between("moment", F.expr("hour + INTERVAL 1 HOUR"))
     # A change on the hour takes effect before the load that was carried in ever applies.
-    return changes.groupBy("zone_code", "hour").agg(
+    return changes.groupBy("zone_code", "week", "hour").agg(
         F.sum("change").alias("change"),
         F.sum(F.col("change") * seconds_left).alias("added_seconds"),
         F.expr("sum(if(moment = hour, change, arrivals)) AS added_calls"),
@@ -85,15 +80,12 @@ def _changes_by_hour(calls: DataFrame) -> DataFrame:
     )
 
 
-def _load_limits(calls: DataFrame) -> DataFrame:
+def _load_limits(changes: DataFrame) -> DataFrame:
     """Each terminal's ``load_limit``, in whole-number arithmetic so that an exact multiple is not rounded up."""
-    totals = (
-        completed_calls(calls)
-        .where("departure > arrival")
-        .groupBy("zone_code")
-        .agg(
-            (F.sum("stay_seconds") * CONGESTION_FACTOR.numerator).alias("occupied"),
-            (seconds_between(F.min("arrival"), F.max("departure")) * CONGESTION_FACTOR.denominator).alias("span"),
-        )
+    # All stays add up to the sum of the departure times minus the sum of the arrival times.
+    occupied = F.sum(F.col("change") * seconds_between("moment", instant(datetime(1970, 1, 1))))
+    totals = changes.groupBy("zone_code").agg(
+        (occupied * CONGESTION_FACTOR.numerator).alias("occupied"),
+        (seconds_between(F.min("moment"), F.max("moment")) * CONGESTION_FACTOR.denominator).alias("span"),
     )
     return totals.selectExpr("zone_code", "occupied DIV span + if(occupied % span > 0, 1, 0) AS load_limit")

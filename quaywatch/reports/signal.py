@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.times import hours, longer_than, seconds_between
 from quaywatch.functions.zones import at_terminal, code_spelling
 from quaywatch.operators.pings import complete, tracks
-from quaywatch.operators.running import median
+from quaywatch.operators.running import cumulated, median
 from quaywatch.operators.timeline import counted_pieces, stitch_runs, with_even_slices, with_neighbours
 from quaywatch.rules import CYCLE, LATENESS, SILENCE, UNKNOWN_VESSEL_NAME
 from quaywatch.sources.inputs import read_table
@@ -69,15 +69,12 @@ def landing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vessel_signal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel, the exact median and the longest gap between pings, and its silences of over a day."""
-    by_length = Window.partitionBy("vessel_id").orderBy("gap")
-    gaps = F.sum(F.expr("if(gap IS NULL, 0, pings)"))
     silent = F.col("gap") > SILENCE.total_seconds()
     return (
-        _gap_counts(tracks(read_table(spark, data_dir, PINGS)))
-        .withColumns({"running": gaps.over(by_length), "total": gaps.over(Window.partitionBy("vessel_id"))})
+        cumulated(_gap_counts(tracks(read_table(spark, data_dir, PINGS))), ["vessel_id"], "gap")
         .groupBy("vessel_id")
         .agg(
-            F.sum("pings").alias("pings"),
+            F.sum("occurrences").alias("pings"),
             (median("gap").cast("double") / 60).alias("median_gap_minutes"),
             hours(F.max("gap")).alias("longest_gap_hours"),
             F.count_if(silent).alias("silences"),
@@ -105,23 +102,22 @@ def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gap_counts(track_pings: DataFrame) -> DataFrame:
-    """The ``pings`` of each vessel by the ``gap`` in seconds before them, null for its first.
+    """The ``occurrences`` of each ``gap``, the seconds before a ping, per vessel. A vessel's first gap is null.
 
-    Only the first and last ping of a day keep a row of their own, to be linked across days. The
-    others are counted per gap length. Since n different lengths take time in proportion to n
-    squared, a year of the busiest transmitter leaves some thousands of rows.
+    Only the first and last ping of a day keep a row of their own, and meet in one lane to be linked across days.
     """
     in_day = Window.partitionBy("vessel_id", "day").orderBy("event_time")
+    in_lane = Window.partitionBy("vessel_id", F.expr("CASE WHEN edge IS NULL THEN gap END")).orderBy("edge.event_time")
     at_edge = F.expr("CASE WHEN earlier IS NULL OR later IS NULL THEN struct(event_time, zone_code) END")
     return (
         track_pings.withColumn("day", F.to_date("event_time"))
         .withColumns({"earlier": F.lag("event_time").over(in_day), "later": F.lead("event_time").over(in_day)})
         .groupBy("vessel_id", seconds_between("earlier", "event_time").alias("gap"), at_edge.alias("edge"))
-        .agg(F.count("*").alias("pings"))
-        .withColumn("previous", F.lag("edge").over(Window.partitionBy("vessel_id").orderBy("edge.event_time")))
+        .agg(F.count("*").alias("occurrences"))
+        .withColumn("previous", F.lag("edge").over(in_lane))
         .select(
             "vessel_id",
-            "pings",
+            "occurrences",
             F.coalesce("gap", seconds_between("previous.event_time", "edge.event_time")).alias("gap"),
             (at_terminal("edge.zone_code") & F.expr("edge.zone_code = previous.zone_code")).alias("same_berth"),
         )

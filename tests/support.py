@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaywatch.definitions import sql_definitions
 from quaywatch.sources.files import Folder
 from quaywatch.sources.schemas import INPUT_TABLES
+from quaywatch.sources.warehouse import STAGING, Warehouse
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
@@ -54,6 +55,11 @@ def write_delivery(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def stage(warehouse: Warehouse, pings: Iterable[Sequence]) -> None:
+    """Append pings to staging, as ingestion would."""
+    warehouse.staging.append(frame(warehouse.spark, STAGING.schema, [(*row, False) for row in pings]))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for spec in INPUT_TABLES:
