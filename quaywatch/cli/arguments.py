@@ -91,6 +91,7 @@ def build_parser() -> ArgumentParser:
     relabel.add_argument("--dry-run", action="store_true", help="only show what would shift")
 
     add("audit", commands.run_audit, result)
+    add("count-vessels", commands.run_count_vessels, result)
     add("train", commands.run_train, as_of).add_argument("model", choices=commands.MODELS)
 
     predict = add("predict", commands.run_predict, result)

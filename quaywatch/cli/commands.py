@@ -14,6 +14,7 @@ from quaywatch.models import durations
 from quaywatch.plans import archive, audit, backfill, bootstrap, corrections, imports, publishing, refresh, staging
 from quaywatch.plans.purge import purge_vessels
 from quaywatch.plans.relabel import relabel_staging, revision_impact
+from quaywatch.plans.vessel_sketches import estimate_vessels, refresh_sketches
 from quaywatch.reports.visits import read_zone_pieces
 from quaywatch.sources.housekeeping import retired_folders
 from quaywatch.sources.inputs import read_table, stream_parquet
@@ -155,6 +156,12 @@ def run_audit(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return audit.audit(warehouse, warehouse.location)
 
 
+def run_count_vessels(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Summarise the days of staging that changed, and estimate distinct vessels per zone and period."""
+    refresh_sketches(warehouse)
+    return estimate_vessels(warehouse)
+
+
 def run_train(warehouse: Warehouse, args: Namespace) -> None:
     """Train a model on what had ended by the given moment, and store it."""
     spec, train, _ = MODELS[args.model]

@@ -25,7 +25,8 @@ PRIOR_ARRIVALS = 70
 
 def daily_arrivals(calls: DataFrame) -> DataFrame:
     """The ``arrivals`` per terminal and ``day``, for the days that had any."""
-    return terminal_calls(calls).groupBy("zone_code", F.to_date("arrival").alias("day")).agg(F.count("*").alias("arrivals"))
+    days = terminal_calls(calls).groupBy("zone_code", F.to_date("arrival").alias("day"))
+    return days.agg(F.count("*").alias("arrivals"))
 
 
 def fit_weekly_cycle(daily: DataFrame, start: date) -> DataFrame:

@@ -32,15 +32,14 @@ def berth_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned and measured at its exact position.
     """
     pings, terminals = read_tables(spark, data_dir, PINGS, TERMINALS)
-    positions = checkpointed(
-        tracks(pings).join(terminals.where(at_terminal()), "zone_code", "left_semi").groupBy("zone_code", "lat", "lon").count()
-    )
+    moored = tracks(pings).join(terminals.where(at_terminal()), "zone_code", "left_semi")
+    positions = checkpointed(moored.groupBy("zone_code", "lat", "lon").count())
     centres = _grid_summary(positions).groupBy("zone_code").applyInPandas(
         _learn_centres, "zone_code STRING, centres ARRAY<STRUCT<centre_lon: DOUBLE, centre_lat: DOUBLE>>"
     )
     nearest = F.expr(
-        "array_min(transform(centres, c -> named_struct('distance', pow(lon - c.centre_lon, 2) + pow(lat - c.centre_lat, 2),"
-        " 'centre_lon', c.centre_lon, 'centre_lat', c.centre_lat)))"
+        "array_min(transform(centres, c -> struct(pow(lon - c.centre_lon, 2) + pow(lat - c.centre_lat, 2) AS distance,"
+        " c.centre_lon AS centre_lon, c.centre_lat AS centre_lat)))"
     )
     return (
         join_summary(positions, centres, "zone_code", "inner")
@@ -68,7 +67,8 @@ def _grid_summary(positions: DataFrame) -> DataFrame:
     )
     return (
         join_summary(positions, extents, "zone_code", "inner")
-        .groupBy("zone_code", F.expr("floor((lat - south) / side) AS cell_y"), F.expr("floor((lon - west) / side) AS cell_x"))
+        .selectExpr("*", "floor((lat - south) / side) AS cell_y", "floor((lon - west) / side) AS cell_x")
+        .groupBy("zone_code", "cell_y", "cell_x")
         .agg(
             F.expr("double(sum(lon * count)) / sum(count) AS lon"),
             F.expr("double(sum(lat * count)) / sum(count) AS lat"),
@@ -95,7 +95,8 @@ def _k_means(points: np.ndarray, weights: np.ndarray, random: np.random.Generato
         chance = weights * _squared_distances(points, centres).min(axis=1)
     for _ in range(MAX_ITERATIONS):
         nearest = _squared_distances(points, centres).argmin(axis=1)
-        moved = np.array([np.average(points[nearest == k], axis=0, weights=weights[nearest == k]) for k in np.unique(nearest)])
+        clusters = (nearest == number for number in np.unique(nearest))
+        moved = np.array([np.average(points[members], axis=0, weights=weights[members]) for members in clusters])
         if np.array_equal(moved, centres):
             break
         centres = moved

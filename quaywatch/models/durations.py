@@ -152,5 +152,6 @@ def _with_effects(periods: DataFrame, effects: DataFrame, leave_own_out: bool) -
     effect = F.expr(f"coalesce((deviation - {own_deviation}) / (examples - {own_count} + {PRIOR_EXAMPLES}), 0)")
     for factor, level in FACTORS.items():
         known = effects.where(F.col("factor") == factor)
-        periods = periods.join(known, F.expr(f"string({level}) = level"), "left").select(*periods.columns, effect.alias(factor))
+        matched = periods.join(known, F.expr(f"string({level}) = level"), "left")
+        periods = matched.select(*periods.columns, effect.alias(factor))
     return periods

@@ -52,6 +52,7 @@ def propose_geofences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sum(pings) AS moored_pings"),
         F.expr("sum(if(distance > 0, pings, 0)) AS gained_pings"),
     )
+    old_area = "(lat_max - lat_min) * (lon_max - lon_min)"
     new_area = "double(new_lat_max - new_lat_min) * (new_lon_max - new_lon_min)"
     id_offset = geofences.agg(F.expr("max(fence_id) - min(fence_id) + 1")).scalar()
     return live.join(redrawn, "fence_id", "left").select(
@@ -62,7 +63,7 @@ def propose_geofences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("fence_id AS replaces_fence_id"),
         F.expr("coalesce(moored_pings, 0) AS moored_pings"),
         F.expr("coalesce(gained_pings, 0) AS gained_pings"),
-        F.expr(f"if(moored_pings IS NULL, 1, try_divide({new_area}, (lat_max - lat_min) * (lon_max - lon_min))) AS area_ratio"),
+        F.expr(f"if(moored_pings IS NULL, 1, try_divide({new_area}, {old_area})) AS area_ratio"),
     )
 
 
@@ -74,7 +75,9 @@ def _berth_cells(cargo_pings: DataFrame) -> DataFrame:
         .groupBy("cell_y", "cell_x")
         .agg(F.count("*").alias("pings"), F.count_distinct("vessel_id", F.to_date("event_time")).alias("vessel_days"))
         .where(F.col("vessel_days") >= MIN_VESSEL_DAYS)
-        .selectExpr(f"(cell_y + 0.5) / {CELLS_PER_DEGREE} AS lat", f"(cell_x + 0.5) / {CELLS_PER_DEGREE} AS lon", "pings")
+        .selectExpr(
+            f"(cell_y + 0.5) / {CELLS_PER_DEGREE} AS lat", f"(cell_x + 0.5) / {CELLS_PER_DEGREE} AS lon", "pings"
+        )
     )
 
 
@@ -88,8 +91,7 @@ def _nearest_fence(berths: DataFrame, fences: DataFrame) -> DataFrame:
         f"lon_max + {REACH} AS lon_max",
     )
     depth = "least(lat - box.lat_min, box.lat_max - lat, lon - box.lon_min, box.lon_max - lon)"
-    nearest = F.expr(
-        f"array_min(transform(near, box -> named_struct('distance', greatest({REACH} - {depth}, 0), 'fence_id', box.fence_id)))"
-    )
+    candidate = f"struct(greatest({REACH} - {depth}, 0) AS distance, box.fence_id AS fence_id)"
+    nearest = F.expr(f"array_min(transform(near, box -> {candidate}))")
     in_reach = with_boxes(berths, widened, "near").where("size(near) > 0")
     return in_reach.withColumn("nearest", nearest).select(*berths.columns, "nearest.*")

@@ -33,7 +33,8 @@ def known_labels(labels: DataFrame) -> DataFrame:
 
 def calling_habits(calls: DataFrame, terminals: DataFrame) -> DataFrame:
     """One row of :data:`HABITS` per vessel."""
-    log_stay = F.when(F.expr("departure > arrival"), F.log1p(hours_between("arrival", "departure")).cast("decimal(8,5)"))
+    stay = F.when(F.expr("departure > arrival"), hours_between("arrival", "departure"))
+    log_stay = F.log1p(stay).cast("decimal(8,5)")
     return (
         with_city(calls, terminals)
         .groupBy("vessel_id", "city")

@@ -105,7 +105,8 @@ def _with_least_neighbour(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node points to one root only, and no root points further."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    return ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def _solve_scores(links: pd.DataFrame) -> pd.DataFrame:

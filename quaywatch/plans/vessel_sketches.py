@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.merging import merge_into
 from quaywatch.sources.schemas import PINGS, TableSpec
+from quaywatch.sources.tables import Marks
 from quaywatch.sources.warehouse import Warehouse
 
 VESSEL_SKETCHES = TableSpec("vessel_sketches", "zone_code STRING, day DATE, pings BIGINT, sketch BINARY")
@@ -16,7 +17,7 @@ VESSEL_SKETCHES = TableSpec("vessel_sketches", "zone_code STRING, day DATE, ping
 SKETCH_LOG_SIZE = 14
 
 
-def store_daily_sketches(warehouse: Warehouse, pings: DataFrame) -> None:
+def store_daily_sketches(warehouse: Warehouse, pings: DataFrame, marks: Marks | None = None) -> None:
     """Summarise whole days of pings per zone, replacing what is stored for those days."""
     sketches = (
         pings.where("vessel_id IS NOT NULL AND zone_code IS NOT NULL AND event_time IS NOT NULL")
@@ -24,7 +25,14 @@ def store_daily_sketches(warehouse: Warehouse, pings: DataFrame) -> None:
         # Ids are hashed first because the sketch would skip an empty string.
         .agg(F.count("*").alias("pings"), F.hll_sketch_agg(F.xxhash64("vessel_id"), SKETCH_LOG_SIZE).alias("sketch"))
     )
-    merge_into(warehouse.table(VESSEL_SKETCHES), sketches, ["day"])
+    merge_into(warehouse.table(VESSEL_SKETCHES), sketches, ["day"], marks=marks)
+
+
+def refresh_sketches(warehouse: Warehouse) -> None:
+    """Summarise again the days of staging that gained pings since the last time."""
+    staged = warehouse.staging.current()
+    if days := staged.unseen_by(warehouse.table(VESSEL_SKETCHES).current()).partitions:
+        store_daily_sketches(warehouse, staged.only(days).read(), staged.mark)
 
 
 def estimate_vessels(warehouse: Warehouse) -> DataFrame:

@@ -23,7 +23,8 @@ MAX_MEDIAN_STAY = timedelta(hours=8)
 def service_vessel_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessels that are missing from the exclusion list although they make many short calls in one port."""
     calls, terminals, listed, vessels = read_tables(spark, data_dir, CALLS, TERMINALS, SERVICE_VESSELS, VESSELS)
-    stays = with_city(completed_calls(calls), terminals).where("city IS NOT NULL").join(listed, "vessel_id", "left_anti")
+    unlisted = completed_calls(calls).join(listed, "vessel_id", "left_anti")
+    stays = with_city(unlisted, terminals).where("city IS NOT NULL")
     homebound = (
         stays.groupBy("vessel_id", "city")
         .count()
@@ -41,6 +42,6 @@ def service_vessel_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(median("stay_seconds").alias("median_seconds"))
         .where(F.col("median_seconds") <= MAX_MEDIAN_STAY.total_seconds())
     )
-    return with_vessel_name(brief, vessels).select(
-        "vessel_id", "vessel_name", "home_city", "calls", "home_calls", hours("median_seconds").alias("median_stay_hours")
+    return with_vessel_name(brief.withColumn("median_stay_hours", hours("median_seconds")), vessels).select(
+        "vessel_id", "vessel_name", "home_city", "calls", "home_calls", "median_stay_hours"
     )

@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, frame
 
 
 def test_distances_follow_the_great_circle(spark):
-    steps = [(1, 0.0, 0.0, 1.0, 0.0), (2, 0.0, 179.5, 0.0, -179.5), (3, 45.0, 10.0, -45.0, -170.0), (4, 5.0, 5.0, 5.0, 5.0)]
+    steps = [(1, 0, 0, 1, 0), (2, 0, 179.5, 0, -179.5), (3, 45, 10, -45, -170), (4, 5, 5, 5, 5)]
     rows = frame(spark, "id INT, lat DOUBLE, lon DOUBLE, y DOUBLE, x DOUBLE", steps)
     distances = rows.selectExpr("*", "struct(y AS lat, x AS lon) AS other").select("id", km_to("other"))
     degree = math.radians(EARTH_RADIUS_KM)

@@ -27,8 +27,8 @@ def test_a_ping_without_a_time_counts_as_newest(spark):
 def test_a_bounce_jumps_away_and_back_even_across_midnight(spark):
     latitudes = {23.0: "20", 23.5: "10", 23.75: "0", 24.0: "12", 24.5: "10", 25.0: "91", 60.0: "12", 99.0: "10"}
     pings = [ping(seq, hours, lat=Decimal(lat)) for seq, (hours, lat) in enumerate(latitudes.items())]
-    removed = false_positions(frame(spark, PINGS.schema, pings))
-    assert_same_rows(removed.select("ingest_seq", "reason"), [(1, "bounce"), (2, "invalid"), (3, "bounce"), (5, "invalid")])
+    removed = false_positions(frame(spark, PINGS.schema, pings)).select("ingest_seq", "reason")
+    assert_same_rows(removed, [(1, "bounce"), (2, "invalid"), (3, "bounce"), (5, "invalid")])
 
 
 def test_a_vessel_lies_still_up_to_the_limits_inclusive(spark):

@@ -12,7 +12,16 @@ from quaywatch.sources.schemas import CALL_IMPORTS, GEOFENCES, MESSAGES
 from quaywatch.sources.sites import read_site
 from quaywatch.sources.tables import stored_tables
 from tests.made_up import START, TERMINALS, awkward_tables, payload, ping
-from tests.support import Outage, assert_same_rows, defined_result, failing_publication, frame, rows_of, stage
+from tests.support import (
+    Outage,
+    assert_same_rows,
+    defined_result,
+    failing_publication,
+    frame,
+    rows_of,
+    stage,
+    write_delivery,
+)
 
 
 @pytest.fixture

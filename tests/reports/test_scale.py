@@ -102,5 +102,5 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward):
 
 
 def test_a_filter_on_decoded_fields_does_not_parse_the_payload_again(spark, awkward):
-    filtered, plain = (planned(report(spark, awkward)) for report in (reports.subscription_filter, reports.parse_messages))
-    assert filtered.count("from_json") == plain.count("from_json")
+    filtered, plain = reports.subscription_filter(spark, awkward), reports.parse_messages(spark, awkward)
+    assert planned(filtered).count("from_json") == planned(plain).count("from_json")

@@ -84,6 +84,11 @@ def test_the_audit_finds_nothing_wrong_with_a_refreshed_warehouse(result_of):
     assert set(result_of("audit")["violations"].to_pylist()) == {0}
 
 
+def test_distinct_vessels_are_estimated_from_staging(result_of):
+    estimates = result_of("count-vessels").select(["zone_code", "pings", "approx_vessels"])
+    assert_same_rows(estimates, [("GENOVA_VOLTRI", 2, 1), ("OPEN_SEA", 2, 1)] * 3)
+
+
 def test_retired_folders_are_only_listed(location, capsys):
     main(["retired", location, "--keep-versions", "1"])
     folders = capsys.readouterr().out.split()
