@@ -25,8 +25,11 @@ def on_earth() -> Column:
 
 
 def grid_cell(cells_per_degree: int) -> dict[str, Column]:
-    """The columns ``cell_y`` and ``cell_x`` of the position, rounded toward minus infinity."""
+    """The columns ``cell_y`` and ``cell_x`` of the position, rounded toward minus infinity.
+
+    Whole microdegrees in a double are as exact as decimals, and several times faster.
+    """
     return {
-        "cell_y": F.expr(f"int(floor(lat * {cells_per_degree}))"),
-        "cell_x": F.expr(f"int(floor(lon * {cells_per_degree}))"),
+        cell: F.expr(f"int(floor(rint(double({degrees}) * 1e6) * {cells_per_degree} / 1e6))")
+        for cell, degrees in (("cell_y", "lat"), ("cell_x", "lon"))
     }

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from quaywatch.functions.times import hours_between, instant, longer_than
 from quaywatch.models.linear import LinearModel, fit_least_squares, fit_logistic
 from quaywatch.operators.calls import terminal_calls
+from quaywatch.operators.joins import broadcast_if_small
 from quaywatch.operators.visits import waits
 from quaywatch.reports.visits import read_zone_pieces
 from quaywatch.rules import OVERSTAY, SILENCE
-from quaywatch.session import cached, checkpointed
+from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.schemas import CALLS, TableSpec
 from quaywatch.sources.tables import Table
@@ -130,13 +131,13 @@ def _train(model: Table, periods: DataFrame, until: datetime, fit: Callable[[Dat
     ).withColumn("log_hours", F.col("own_deviation") + usual)
 
     levels = ", ".join(f"'{factor}', string({level})" for factor, level in FACTORS.items())
-    effects = (
+    effects = broadcast_if_small(
         examples.selectExpr("own_deviation", f"stack({len(FACTORS)}, {levels}) AS (factor, level)")
         .groupBy("factor", "level")
         .agg(F.count("*").alias("examples"), F.expr("double(sum(own_deviation)) AS deviation"))
     )
-    with cached(effects), cached(_with_effects(examples, effects, leave_own_out=True)) as rows:
-        model.publish(effects, {"regression": asdict(fit(rows)), "trained_until": until.isoformat()})
+    regression = fit(_with_effects(examples, effects, leave_own_out=True))
+    model.publish(effects, {"regression": asdict(regression), "trained_until": until.isoformat()})
 
 
 def _with_saved_effects(model: Table, periods: DataFrame) -> tuple[DataFrame, LinearModel]:

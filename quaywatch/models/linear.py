@@ -1,4 +1,8 @@
-"""Linear and logistic regressions, fitted by MLlib and applied as plain column expressions."""
+"""Linear and logistic regressions, fitted by MLlib and applied as plain column expressions.
+
+Rows whose features are nearly equal are first pooled into one weighted example. The data is thus
+read once, however many iterations the fit takes, and every row still counts.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaywatch.session import checkpointed
+
+# Features are logarithms or shares, for which this step is far below the noise.
+FEATURE_STEP = 0.02
+
 # A light ridge penalty keeps the fit finite for constant, collinear or separating features.
 RIDGE_PENALTY = 1e-3
 
@@ -35,28 +44,31 @@ class LinearModel:
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
-    """Fit features of a common scale in one pass. Without rows the model predicts 0."""
-    examples = _examples(rows, features, target)
-    if examples.isEmpty():
-        return LinearModel(0.0)
-    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False)
-    return _rounded(regression.fit(examples), features)
+    """Fit a decimal target. If it never varies the model is that value, and 0 without rows."""
+    examples = _pooled(rows, features, target)
+    least, greatest = examples.selectExpr("min(label)", "max(label)").first()
+    return LinearModel(least or 0.0) if least == greatest else _fit(examples, features, "gaussian")
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], outcome: Column) -> LinearModel:
-    """Fit the log-odds of a boolean outcome. Unless both outcomes occur, the model is their smoothed ratio."""
-    yes, no = rows.agg(F.count_if(outcome), F.count_if(~outcome)).first()
-    if not (yes and no):
-        return LinearModel(math.log((yes + 1) / (no + 1)))
-    regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-3)
-    return _rounded(regression.fit(_examples(rows, features, outcome)), features)
+    """Fit the log-odds of a boolean outcome. If its rate never varies, the model is the smoothed odds."""
+    examples = _pooled(rows, features, outcome.cast("int"))
+    varies, yes, no = examples.selectExpr(
+        "min(label) < max(label)", "round(sum(weight * label))", "round(sum(weight * (1 - label)))"
+    ).first()
+    return _fit(examples, features, "binomial") if varies else LinearModel(math.log1p(yes or 0) - math.log1p(no or 0))
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    return assembled.select("features", label.cast("double").alias("label"))
+def _pooled(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
+    """One example per combination of rounded features, with the rows' number as ``weight`` and their mean ``label``."""
+    steps = (F.expr(f"rint({feature} / {FEATURE_STEP}D) * {FEATURE_STEP}D AS {feature}") for feature in features)
+    pools = rows.groupBy(*steps).agg(F.count("*").alias("weight"), F.sum(label).cast("double").alias("total"))
+    vector = array_to_vector(F.array(*features)).alias("features")
+    return checkpointed(pools.select(vector, "weight", F.expr("total / weight AS label")))
 
 
-def _rounded(fitted, features: Sequence[str]) -> LinearModel:
+def _fit(examples: DataFrame, features: Sequence[str], family: str) -> LinearModel:
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3)
+    fitted = regression.fit(examples)
     weights = {name: round(float(weight), WEIGHT_DECIMALS) for name, weight in zip(features, fitted.coefficients)}
     return LinearModel(round(fitted.intercept, WEIGHT_DECIMALS), weights)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.operators.joins import join_summary
@@ -14,26 +14,20 @@ BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 def with_boxes(points: DataFrame, boxes: DataFrame, name: str) -> DataFrame:
     """Add the array ``name`` of the boxes that hold ``lat`` and ``lon``, bounds included.
 
-    The array is sorted by the first column of ``boxes``. Each box is filed under the whole-degree
-    cells that it touches, so a point is tested against the boxes of its own cell only and stays
-    a single row however many boxes overlap.
+    The array is sorted by the first column of ``boxes``, their unique id. A point is joined only
+    to the boxes that touch its whole-degree cell. Each box knows those it overlaps, so of several
+    matches the first can stand for all, and the points need no shuffle to become one row again.
     """
-    as_doubles = boxes.withColumns({bound: F.col(bound).cast("double") for bound in BOUNDS})
-    index = (
-        as_doubles.select(F.struct(*boxes.columns).alias("box"))
-        .withColumn("_row", F.explode(F.sequence(_cell("box.lat_min"), _cell("box.lat_max"))))
-        .withColumn("_column", F.explode(F.sequence(_cell("box.lon_min"), _cell("box.lon_max"))))
-        .groupBy("_row", "_column")
-        .agg(F.sort_array(F.collect_list("box")).alias("_nearby"))
-    )
-    holding = F.expr(
-        "filter(coalesce(_nearby, array()), box -> _lat >= box.lat_min AND _lat <= box.lat_max"
-        " AND _lon >= box.lon_min AND _lon <= box.lon_max)"
-    )
-    located = points.selectExpr("*", "double(lat) AS _lat", "double(lon) AS _lon").withColumns(
-        {"_row": _cell("_lat"), "_column": _cell("_lon")}
+    box_id = boxes.columns[0]
+    located = points.selectExpr("*", "double(lat) AS _lat", "double(lon) AS _lon")
+    matches = F.expr(f"{_cell('_lat')} = _row AND {_cell('_lon')} = _column AND {_holds('_box')}")
+    holding = f"if(size(_overlapping) > 1, filter(_overlapping, box -> {_holds('box')}), _overlapping)"
+    return (
+        join_summary(located, _by_cell(boxes), matches)
+        .selectExpr(*points.columns, "_box", f"coalesce({holding}, array()) AS {name}")
+        .where(f"_box IS NULL OR _box.{box_id} = get({name}, 0).{box_id}")
+        .drop("_box")
     )
-    return join_summary(located, index, ["_row", "_column"]).select(*points.columns, holding.alias(name))
 
 
 def with_zone(points: DataFrame, geofences: DataFrame, fence_set: str, name: str = "zone_code") -> DataFrame:
@@ -46,6 +40,27 @@ def with_zone(points: DataFrame, geofences: DataFrame, fence_set: str, name: str
     return with_boxes(points, fences, "fences").withColumn(name, F.coalesce(first_match, F.lit(OPEN_SEA)))
 
 
-def _cell(degrees: str) -> Column:
+def _by_cell(boxes: DataFrame) -> DataFrame:
+    """Each ``_box`` under every cell that it touches, with the boxes there that overlap it, itself included."""
+    overlaps = " AND ".join(
+        f"box.{axis}_min <= _box.{axis}_max AND box.{axis}_max >= _box.{axis}_min" for axis in ("lat", "lon")
+    )
+    fields = (f"double({column}) AS {column}" if column in BOUNDS else column for column in boxes.columns)
+    return (
+        boxes.selectExpr(f"struct({', '.join(fields)}) AS box")
+        .selectExpr("*", f"explode(sequence({_cell('box.lat_min')}, {_cell('box.lat_max')})) AS _row")
+        .selectExpr("*", f"explode(sequence({_cell('box.lon_min')}, {_cell('box.lon_max')})) AS _column")
+        .groupBy("_row", "_column")
+        .agg(F.expr("sort_array(collect_list(box)) AS nearby"))
+        .selectExpr("*", "explode(nearby) AS _box")
+        .selectExpr("_row", "_column", "_box", f"filter(nearby, box -> {overlaps}) AS _overlapping")
+    )
+
+
+def _holds(box: str) -> str:
+    return f"_lat >= {box}.lat_min AND _lat <= {box}.lat_max AND _lon >= {box}.lon_min AND _lon <= {box}.lon_max"
+
+
+def _cell(degrees: str) -> str:
     """The whole degree; impossible and missing coordinates share the outermost cells."""
-    return F.expr(f"int(floor(least(greatest({degrees}, -181), 181)))")
+    return f"int(floor(least(greatest({degrees}, -181), 181)))"

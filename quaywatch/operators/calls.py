@@ -46,7 +46,7 @@ def with_new_call_ids(new_calls: DataFrame, stored_calls: DataFrame) -> DataFram
 def moves(calls: DataFrame) -> DataFrame:
     """Each pair of consecutive terminal calls of a vessel, with the seconds from one to the other."""
     linked = with_neighbours(
-        terminal_calls(calls), "vessel_id", ["arrival", "call_id"], F.to_date("arrival"), ("zone_code", "departure")
+        terminal_calls(calls), ["vessel_id"], ["arrival", "call_id"], F.to_date("arrival"), ("zone_code", "departure")
     )
     return linked.where("previous IS NOT NULL").select(
         "vessel_id",

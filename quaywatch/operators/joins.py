@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.session import checkpointed
@@ -24,7 +24,7 @@ def broadcast_if_small(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(computed) if size <= max_bytes else computed
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join ``rows`` to an aggregate that was grouped by the join key.
 
     Spark broadcasts the summary if it turns out small. Otherwise adaptive execution splits the

@@ -26,7 +26,8 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     """
     # A message whose MetaData is no object fails the full schema but is still well formed.
     parsed = (
-        messages.withColumn("_message", _parse(MESSAGE_SCHEMA))
+        _spread(messages)
+        .withColumn("_message", _parse(MESSAGE_SCHEMA))
         .withColumn("_message", _sole_object("_message"))
         .withColumn("_header", F.when(F.isnull("_message"), _parse(HEADER_SCHEMA)))
         .withColumn("_header", _sole_object("_header"))
@@ -94,6 +95,13 @@ def refused_messages(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").select("msg_seq", "received_at", "payload", "reason")
 
 
+def _spread(messages: DataFrame) -> DataFrame:
+    """Parsing costs far more than reading, so messages from fewer files than there are cores are dealt out first."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    enough_files = not messages.isStreaming and len(messages.inputFiles()) >= cores
+    return messages if enough_files else messages.repartition(cores, "msg_seq")
+
+
 def _parse(schema: str) -> Column:
     """Parse ``payload`` inside an envelope.
 

@@ -20,6 +20,8 @@ JUMP_KM_PER_HOUR = 75
 STILL_WITHIN = timedelta(hours=3)
 STILL_DEGREES = Decimal("0.002")
 
+_POSITION = ("lat", "lon")
+
 
 def located(pings: DataFrame) -> DataFrame:
     """The pings that have a vessel and a position."""
@@ -61,20 +63,13 @@ def newest_per_vessel(pings: DataFrame) -> DataFrame:
     return first_per_group(pings, ["vessel_id"], F.desc_nulls_first("event_time"), F.desc("ingest_seq"))
 
 
-def with_track_neighbours(
-    track_pings: DataFrame, previous: tuple[str, ...] = (), following: tuple[str, ...] = (), where: Column | None = None
-) -> DataFrame:
-    """Add the structs ``previous`` and ``following``, the vessel's adjacent pings in time."""
-    day = F.to_date("event_time")
-    return with_neighbours(track_pings, "vessel_id", ["event_time"], day, previous, following, where)
-
-
 def still_pings(track_pings: DataFrame, where: Column | None = None) -> DataFrame:
     """The pings, among those passing ``where``, after which the vessel is soon heard at nearly the same spot."""
     still = ~longer_than("event_time", "following.event_time", STILL_WITHIN) & F.expr(
         f"abs(following.lat - lat) <= {STILL_DEGREES} AND abs(following.lon - lon) <= {STILL_DEGREES}"
     )
-    return with_track_neighbours(track_pings, following=("lat", "lon"), where=still if where is None else where & still)
+    wanted, day = still if where is None else where & still, F.to_date("event_time")
+    return with_neighbours(track_pings, ["vessel_id"], ["event_time"], day, following=_POSITION, where=wanted)
 
 
 def false_positions(track_pings: DataFrame) -> DataFrame:
@@ -83,15 +78,14 @@ def false_positions(track_pings: DataFrame) -> DataFrame:
     A position is 'invalid' if it is zero or off the globe. Among the others, a 'bounce' jumps away
     from the ping before it and jumps again to the ping after it.
     """
-    positions = track_pings.select("ingest_seq", "vessel_id", "event_time", "lat", "lon")
-    valid = on_earth() & F.expr("lat != 0 AND lon != 0")
-    bounces = with_track_neighbours(
-        positions.where(valid), ("lat", "lon"), ("lat", "lon"), where=_jumps("previous") & _jumps("following")
+    judged = track_pings.withColumn("valid", on_earth() & F.expr("lat != 0 AND lon != 0"))
+    false = ~F.col("valid") | (_jumps("previous") & _jumps("following"))
+    # Invalid positions get a timeline of their own, so that they are no neighbours of the others.
+    found = with_neighbours(
+        judged, ["vessel_id", "valid"], ["event_time"], F.to_date("event_time"), _POSITION, _POSITION, where=false
     )
-    return (
-        positions.where(~valid)
-        .withColumn("reason", F.lit("invalid"))
-        .unionByName(bounces.select(*positions.columns, F.lit("bounce").alias("reason")))
+    return found.selectExpr(
+        "ingest_seq", "vessel_id", "event_time", *_POSITION, "if(valid, 'bounce', 'invalid') AS reason"
     )
 
 

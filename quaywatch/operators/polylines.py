@@ -27,7 +27,7 @@ def simplify_tracks(track_pings: DataFrame, tolerance: float, max_part_points: i
         track_pings.selectExpr("*", "to_date(event_time) AS day")
         .repartition("vessel_id", "day")
         .sortWithinPartitions("vessel_id", "event_time")
-        .selectExpr("*", f"double(lon * {MICRODEGREES}) AS x", f"double(lat * {MICRODEGREES}) AS y")
+        .selectExpr("*", f"rint(double(lon) * {MICRODEGREES}) AS x", f"rint(double(lat) * {MICRODEGREES}) AS y")
     )
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

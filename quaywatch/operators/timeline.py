@@ -23,7 +23,7 @@ SLICES_PER_PARTITION = 4
 
 def with_neighbours(
     rows: DataFrame,
-    key: str,
+    keys: Sequence[str],
     order_by: Sequence[str],
     slice_by: Column,
     previous: Sequence[str] = (),
@@ -36,7 +36,7 @@ def with_neighbours(
     must be non-null and never decrease along ``order_by``. ``where`` filters the result and may
     use both structs; giving it here drops most rows before the second shuffle.
     """
-    linked = _link(rows.withColumn("_slice", slice_by), key, order_by, "_slice", previous, following, where)
+    linked = _link(rows.withColumn("_slice", slice_by), keys, order_by, "_slice", previous, following, where)
     return linked.drop("_slice", "_lane")
 
 
@@ -51,31 +51,6 @@ def with_even_slices(rows: DataFrame, column: str, name: str) -> DataFrame:
     return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
 
 
-def counted_pieces(rows: DataFrame, key: str, label: str, time: str, count: str) -> DataFrame:
-    """:func:`daily_pieces` for rows that are instants, with their number as the only measure, called ``count``.
-
-    That number follows from the positions of a piece's ends, so the rows between them are dropped at once.
-    """
-    in_day = f"OVER (PARTITION BY {key}, day ORDER BY {time})"
-    return (
-        rows.selectExpr(key, f"to_date({time}) AS day", label, time)
-        .selectExpr(
-            "*",
-            f"row_number() {in_day} AS place",
-            f"lag({time}) {in_day} IS NULL OR lag({label}) {in_day} IS DISTINCT FROM {label} AS opens",
-            f"lead({time}) {in_day} IS NULL OR lead({label}) {in_day} IS DISTINCT FROM {label} AS closes",
-        )
-        .where("opens OR closes")
-        .selectExpr(
-            "*",
-            f"if(closes, {time}, lead({time}) {in_day}) AS last_time",
-            f"if(closes, 1L, lead(place) {in_day} - place + 1L) AS {count}",
-        )
-        .where("opens")
-        .selectExpr(key, "day", f"{time} AS first_time", label, "last_time", count)
-    )
-
-
 def daily_pieces(
     rows: DataFrame,
     key: str,
@@ -87,15 +62,14 @@ def daily_pieces(
 ) -> DataFrame:
     """Collapse consecutive rows with the same label into one *piece*, within each key and day.
 
-    Rows last from ``start`` to ``end`` (one column for instants) and do not overlap; null is a
-    label like any other, and a pause over ``max_gap`` also ends a piece. Returns the key, ``day``,
-    the label, ``first_time``, ``last_time`` and the aggregates in ``measures``.
+    Rows last from ``start`` to ``end`` (one column for instants), do not overlap, and have the date
+    of their start as ``day``. Null is a label like any other, and a pause over ``max_gap`` also ends
+    a piece. Returns the key, ``day``, the label, ``first_time``, ``last_time`` and ``measures``.
     """
     in_day = Window.partitionBy(key, "day").orderBy(start)
     previous = F.lag(F.struct(label, F.col(end).alias("last_time"))).over(in_day)
     return (
-        rows.withColumn("day", F.to_date(start))
-        .withColumn("previous", previous)
+        rows.withColumn("previous", previous)
         .withColumn("run_start", _run_start(in_day, label, start, max_gap))
         .groupBy(key, "day", "run_start", label)
         .agg(F.max(end).alias("last_time"), *(value.alias(name) for name, value in measures.items()))
@@ -103,6 +77,35 @@ def daily_pieces(
     )
 
 
+def counted_pieces(rows: DataFrame, key: str, labels: Sequence[str], time: str, count: str) -> DataFrame:
+    """:func:`daily_pieces` for rows that are instants, with their number as the only measure, called ``count``.
+
+    That number follows from the places of a piece's ends, so the rows between them are dropped at once.
+    """
+    in_day = f"OVER (PARTITION BY {key}, day ORDER BY {time})"
+
+    def differs(neighbour: str) -> str:
+        return " OR ".join(f"{neighbour}({label}) {in_day} IS DISTINCT FROM {label}" for label in labels)
+
+    return (
+        rows.selectExpr(key, f"to_date({time}) AS day", *labels, time)
+        .selectExpr(
+            "*",
+            f"row_number() {in_day} AS place",
+            f"lag({time}) {in_day} IS NULL OR {differs('lag')} AS opens",
+            f"lead({time}) {in_day} IS NULL OR {differs('lead')} AS closes",
+        )
+        .where("opens OR closes")
+        .selectExpr(
+            "*",
+            f"if(closes, {time}, lead({time}) {in_day}) AS last_time",
+            f"if(closes, 1L, lead(place) {in_day} - place + 1L) AS {count}",
+        )
+        .where("opens")
+        .selectExpr(key, "day", f"{time} AS first_time", *labels, "last_time", count)
+    )
+
+
 def stitch_runs(
     pieces: DataFrame, key: str, label: str, max_gap: timedelta | None = None, **measures: Column
 ) -> DataFrame:
@@ -112,7 +115,7 @@ def stitch_runs(
     ``following`` with the label and nearest time of the adjacent runs, and ``measures``. Those
     aggregate a run's pieces and may use each piece's ``previous`` and its ``run_start``.
     """
-    linked = _link(pieces, key, ["first_time"], "day", [label, "last_time"], [label], where=None)
+    linked = _link(pieces, [key], ["first_time"], "day", [label, "last_time"], [label], where=None)
     in_lane = Window.partitionBy(key, "_lane").orderBy("first_time")
     return (
         linked.withColumn("run_start", _run_start(in_lane, label, "first_time", max_gap))
@@ -130,7 +133,7 @@ def stitch_runs(
 
 def _link(
     rows: DataFrame,
-    key: str,
+    keys: Sequence[str],
     order_by: Sequence[str],
     slice_column: str,
     previous: Sequence[str],
@@ -144,8 +147,8 @@ def _link(
     """
     lag = F.lag(F.struct(order_by[0], *previous))
     lead = F.lead(F.struct(order_by[0], *following))
-    in_slice = Window.partitionBy(key, slice_column).orderBy(*order_by)
-    in_lane = Window.partitionBy(key, "_lane").orderBy(*order_by)
+    in_slice = Window.partitionBy(*keys, slice_column).orderBy(*order_by)
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy(*order_by)
     at_edge = F.expr("previous IS NULL OR following IS NULL")
 
     rows = rows.withColumns({"previous": lag.over(in_slice), "following": lead.over(in_slice)})

@@ -19,7 +19,7 @@ from quaywatch.operators.timeline import counted_pieces, daily_pieces, stitch_ru
 
 def zone_pieces(track_pings: DataFrame) -> DataFrame:
     """Per vessel, ``day`` and stretch in one zone: ``first_time``, ``last_time`` and ``pings``."""
-    return counted_pieces(track_pings, "vessel_id", "zone_code", "event_time", count="pings")
+    return counted_pieces(track_pings, "vessel_id", ["zone_code"], "event_time", count="pings")
 
 
 def zone_runs(pieces: DataFrame, max_silence: timedelta | None = None, **measures: Column) -> DataFrame:
@@ -36,7 +36,7 @@ def zone_runs(pieces: DataFrame, max_silence: timedelta | None = None, **measure
 def arrivals(pieces: DataFrame) -> DataFrame:
     """Each moment at which a vessel is first heard at a terminal, with the ping before it."""
     entries = with_neighbours(
-        pieces, "vessel_id", ["first_time"], F.col("day"), ("zone_code", "last_time"), where=enters_terminal()
+        pieces, ["vessel_id"], ["first_time"], F.col("day"), ("zone_code", "last_time"), where=enters_terminal()
     )
     return entries.selectExpr(
         "vessel_id",
@@ -67,7 +67,9 @@ def visits(pieces: DataFrame, **measures: Column) -> DataFrame:
 def merged_visits(split_visits: DataFrame, max_absence: timedelta) -> DataFrame:
     """Join consecutive visits to one terminal that are at most ``max_absence`` apart."""
     totals = {"visits": F.sum("visits"), "pings": F.sum("pings"), "departed": F.bool_and("departed")}
-    counted = split_visits.selectExpr("*", "1 AS visits", "departure IS NOT NULL AS departed")
+    counted = split_visits.selectExpr(
+        "*", "to_date(arrival) AS day", "1 AS visits", "departure IS NOT NULL AS departed"
+    )
     pieces = daily_pieces(counted, "vessel_id", "zone_code", "arrival", "last_seen", max_absence, **totals)
     return stitch_runs(pieces, "vessel_id", "zone_code", max_absence, **totals).selectExpr(
         "vessel_id",

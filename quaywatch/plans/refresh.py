@@ -69,6 +69,7 @@ def replay_cycles(warehouse: Warehouse, pings: DataFrame, cutoffs: Sequence[date
 
     The departure rule depends on how often it runs, so a backlog replayed in cycles gives truer
     stays than one run over all of it. After a stop, the replay resumes at the unfinished run.
+    Cleaning staging is left to the next refresh, so that no day is rewritten several times.
     """
     cycle_no = sum(((F.col("landed_at") >= instant(cutoff)).cast("int") for cutoff in cutoffs), F.lit(1))
     saved = pings.withColumn("from_feed", F.lit(False))
@@ -77,9 +78,7 @@ def replay_cycles(warehouse: Warehouse, pings: DataFrame, cutoffs: Sequence[date
         if not cycle.is_in(warehouse.calls):
             warehouse.staging.append_once(saved.where(cycle_no == number), cycle)
             update_facts(warehouse, moment, cycle.mark)
-    in_parallel(
-        warehouse.spark, partial(clean_staging, warehouse), partial(publish_kpis, warehouse, warehouse.location, as_of)
-    )
+    publish_kpis(warehouse, warehouse.location, as_of)
 
 
 def process_feed(warehouse: Warehouse, messages: DataFrame, site: Site, as_of: datetime) -> None:

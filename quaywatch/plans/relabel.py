@@ -30,12 +30,10 @@ def relabel_staging(warehouse: Warehouse, geofences: DataFrame, fence_set: str =
 
 def revision_impact(pings: DataFrame, geofences: DataFrame, fence_set: str = REVISED_FENCES) -> DataFrame:
     """Per zone, the pings and arrivals under the stored labels and under ``fence_set``. Writes nothing."""
-    labelled = with_zone(tracks(pings), geofences, fence_set, "new").selectExpr(
-        "vessel_id", "event_time", "struct(zone_code AS old, new) AS zones"
-    )
+    labelled = with_zone(tracks(pings), geofences, fence_set, "new").withColumnRenamed("zone_code", "old")
     # Pieces in which neither label changes give both sets of arrivals from one pass over the pings.
-    pieces = counted_pieces(labelled, "vessel_id", "zones", "event_time", count="pings")
-    linked = with_neighbours(pieces.select("*", "zones.*"), "vessel_id", ["first_time"], F.col("day"), ("old", "new"))
+    pieces = counted_pieces(labelled, "vessel_id", ["old", "new"], "event_time", count="pings")
+    linked = with_neighbours(pieces, ["vessel_id"], ["first_time"], F.col("day"), ("old", "new"))
     return (
         linked.withColumns({"old_entry": enters_terminal("old"), "new_entry": enters_terminal("new")})
         .selectExpr(

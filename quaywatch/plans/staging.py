@@ -12,7 +12,7 @@ from quaywatch.operators.pings import cleaned, false_positions, tracks
 from quaywatch.plans.delivery import load_delivery, trial_warehouse
 from quaywatch.plans.incremental import update_pieces
 from quaywatch.sources.inputs import read_pings_between, read_table
-from quaywatch.sources.partitions import by_month, month_of
+from quaywatch.sources.partitions import by_month_and_day, month_of
 from quaywatch.sources.schemas import PINGS, TableSpec
 from quaywatch.sources.tables import Snapshot
 from quaywatch.sources.warehouse import STAGING, Warehouse
@@ -21,7 +21,7 @@ FALSE_POSITIONS = TableSpec(
     "false_positions",
     "ingest_seq BIGINT, vessel_id STRING, event_time TIMESTAMP_NTZ, lat DECIMAL(9,6), lon DECIMAL(9,6), reason STRING",
 )
-PLAUSIBLE_PINGS = TableSpec("plausible_pings", PINGS.schema, by_month("event_time"))
+PLAUSIBLE_PINGS = TableSpec("plausible_pings", PINGS.schema, by_month_and_day("event_time"))
 
 DEFAULT_PERIOD = (datetime(2026, 2, 25, 12), datetime(2026, 3, 4, 12))
 

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import SECONDS_PER_HOUR, hour_start, hours, hours_between, instant, seconds_between
 from quaywatch.operators.calls import load_changes, present_calls, weekly_parts
-from quaywatch.operators.joins import join_summary
-from quaywatch.operators.running import running_total
 from quaywatch.operators.timeline import daily_pieces, stitch_runs
 from quaywatch.sources.inputs import CALLS_AS_OF, read_table
 from quaywatch.sources.schemas import CALLS
@@ -47,10 +45,13 @@ def hourly_terminal_occupancy(spark: SparkSession, data_dir: str, as_of: datetim
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a terminal held clearly more completed calls than on average."""
-    changes = load_changes(present_calls(read_table(spark, data_dir, CALLS)))
-    loads = running_total(changes, ["zone_code"], "moment", F.to_date("moment"), F.col("change"))
-    judged = join_summary(loads, _load_limits(changes), "zone_code", "inner").selectExpr(
-        "zone_code", "moment", "load_limit", "running AS peak_load", "running > load_limit AS congested"
+    changes = load_changes(present_calls(read_table(spark, data_dir, CALLS))).withColumn("day", F.to_date("moment"))
+    that_day = F.sum("change").over(Window.partitionBy("zone_code", "day").orderBy("moment"))
+    # Both sides have every day. A full join is never broadcast, so the windows after it reuse its shuffle.
+    judged = (
+        changes.join(_daily_starts(changes), ["zone_code", "day"], "full")
+        .withColumn("peak_load", F.col("load_at_midnight") + that_day)
+        .withColumn("congested", F.expr("peak_load > load_limit"))
     )
     levels = {"load_limit": F.max("load_limit"), "peak_load": F.max("peak_load")}
     pieces = daily_pieces(judged, "zone_code", "congested", "moment", "moment", **levels)
@@ -80,12 +81,26 @@ def _changes_by_hour(call_parts: DataFrame) -> DataFrame:
     )
 
 
-def _load_limits(changes: DataFrame) -> DataFrame:
-    """Each terminal's ``load_limit``, in whole-number arithmetic so that an exact multiple is not rounded up."""
+def _daily_starts(changes: DataFrame) -> DataFrame:
+    """For each terminal and ``day``: the ``load_at_midnight``, and the terminal's ``load_limit``.
+
+    The limit is found in whole-number arithmetic, so that an exact multiple is not rounded up.
+    """
     # All stays add up to the sum of the departure times minus the sum of the arrival times.
-    occupied = F.sum(F.col("change") * seconds_between("moment", instant(datetime(1970, 1, 1))))
-    totals = changes.groupBy("zone_code").agg(
-        (occupied * CONGESTION_FACTOR.numerator).alias("occupied"),
-        (seconds_between(F.min("moment"), F.max("moment")) * CONGESTION_FACTOR.denominator).alias("span"),
+    days = changes.groupBy("zone_code", "day").agg(
+        F.sum("change").alias("net"),
+        F.sum(F.col("change") * seconds_between("moment", instant(datetime(1970, 1, 1)))).alias("seconds"),
+        F.min("moment").alias("first"),
+        F.max("moment").alias("last"),
+    )
+    terminal = Window.partitionBy("zone_code")
+    span = seconds_between(F.min("first").over(terminal), F.max("last").over(terminal))
+    return days.withColumns(
+        {
+            "load_at_midnight": F.sum("net").over(terminal.orderBy("day")) - F.col("net"),
+            "occupied": F.sum("seconds").over(terminal) * CONGESTION_FACTOR.numerator,
+            "span": span * CONGESTION_FACTOR.denominator,
+        }
+    ).selectExpr(
+        "zone_code", "day", "load_at_midnight", "occupied DIV span + if(occupied % span > 0, 1, 0) AS load_limit"
     )
-    return totals.selectExpr("zone_code", "occupied DIV span + if(occupied % span > 0, 1, 0) AS load_limit")

@@ -73,14 +73,8 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     # No outage fits inside a slot, and a burst reaches into two slots at most.
     receipts = read_table(spark, data_dir, MESSAGES).withColumn("slot", cycle_start("received_at", BURST))
     slots = receipts.groupBy("slot").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-    gaps = with_neighbours(
-        slots.withColumn("feed", F.lit(0)),
-        "feed",
-        ["slot"],
-        F.to_date("slot"),
-        previous=["last"],
-        where=longer_than("previous.last", "first", OUTAGE),
-    ).select(
+    after_outage = longer_than("previous.last", "first", OUTAGE)
+    gaps = with_neighbours(slots, [], ["slot"], F.to_date("slot"), previous=["last"], where=after_outage).select(
         F.expr("previous.last AS gap_start"),
         F.expr("first AS gap_end"),
         F.explode(F.array("slot", F.col("slot") + interval(BURST))).alias("slot"),

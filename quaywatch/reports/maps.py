@@ -27,7 +27,8 @@ def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("pings"))
     )
     traffic = (
-        sightings.groupBy(*cell, "vessel_id")
+        sightings.repartition(*cell, "vessel_id")
+        .groupBy(*cell, "vessel_id")
         .agg(F.sum("pings").alias("pings"), F.count_distinct("day").alias("days"))
         .groupBy(*cell)
         .agg(F.sum("pings").alias("pings"), F.count("*").alias("vessel_count"), F.sum("days").alias("vessel_days"))

@@ -52,7 +52,7 @@ def landing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     overtaken = with_neighbours(
         complete(with_even_slices(pings, "ingest_seq", "stretch")),
-        "vessel_id",
+        ["vessel_id"],
         ["ingest_seq"],
         F.col("stretch"),
         previous=["event_time"],
@@ -90,7 +90,7 @@ def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("vessel_name", F.trim("vessel_name"))
         .where(~F.col("vessel_name").isin("", UNKNOWN_VESSEL_NAME))
     )
-    pieces = counted_pieces(named, "vessel_id", "vessel_name", "event_time", count="pings")
+    pieces = counted_pieces(named, "vessel_id", ["vessel_name"], "event_time", count="pings")
     return stitch_runs(pieces, "vessel_id", "vessel_name", pings=F.sum("pings")).selectExpr(
         "vessel_id",
         "first_time AS valid_from",

@@ -21,6 +21,7 @@ from quaywatch.operators.visits import (
     zone_runs,
 )
 from quaywatch.rules import SILENCE
+from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.partitions import UNSPLIT, partition_name
 from quaywatch.sources.schemas import PINGS
@@ -72,7 +73,7 @@ def merge_split_visits(spark: SparkSession, data_dir: str, max_absence: timedelt
 
 def departure_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per terminal, how far one backfill run of the scheduled departure rule strays from the visits' own."""
-    pieces = read_zone_pieces(spark, data_dir)
+    pieces = checkpointed(read_zone_pieces(spark, data_dir))
     return (
         with_scheduled_departure(visits(pieces), pieces, "scheduled")
         .groupBy("zone_code")

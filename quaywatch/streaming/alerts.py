@@ -90,7 +90,7 @@ def _losses(pieces: DataFrame, now: datetime) -> DataFrame:
     """A piece lies within one day, so a longer silence can only begin at a piece's last ping."""
     silent = longer_than("last_time", F.coalesce("following.first_time", instant(now)), SILENCE)
     begun = pieces.where(F.col("first_time") <= instant(now))
-    return with_neighbours(begun, "vessel_id", ["first_time"], F.col("day"), where=silent).select(
+    return with_neighbours(begun, ["vessel_id"], ["first_time"], F.col("day"), where=silent).select(
         "vessel_id",
         F.expr("last_time AS last_ping"),
         "zone_code",

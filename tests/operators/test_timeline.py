@@ -25,7 +25,8 @@ def events():
 
 @pytest.fixture(scope="module")
 def rows(spark, events):
-    return frame(spark, "key INT, time TIMESTAMP_NTZ, label STRING", Random(4).sample(events, len(events)))
+    shuffled = frame(spark, "key INT, time TIMESTAMP_NTZ, label STRING", Random(4).sample(events, len(events)))
+    return shuffled.withColumn("day", F.to_date("time"))
 
 
 @pytest.mark.parametrize("condition", [None, "previous.label = following.label", "previous IS NULL"])
@@ -33,19 +34,19 @@ def test_neighbours_equal_those_of_a_window_over_the_whole_key(rows, condition):
     whole_key, row = Window.partitionBy("key").orderBy("time"), F.struct("time", "label")
     plain = rows.withColumns({"previous": F.lag(row).over(whole_key), "following": F.lead(row).over(whole_key)})
     where = F.expr(condition) if condition else None
-    sliced = with_neighbours(rows, "key", ["time"], F.to_date("time"), ["label"], ["label"], where)
+    sliced = with_neighbours(rows, ["key"], ["time"], F.to_date("time"), ["label"], ["label"], where)
     assert_same_rows(sliced, plain.where(condition or "true"))
 
 
 def test_counted_pieces_equal_the_general_ones(rows):
     general = daily_pieces(rows, "key", "label", "time", "time", size=F.count("*"))
-    counted = counted_pieces(rows, "key", "label", "time", count="size")
+    counted = counted_pieces(rows, "key", ["label"], "time", count="size")
     assert counted.dtypes == general.dtypes
     assert_same_rows(counted, general)
 
 
 def test_pieces_are_stitched_into_maximal_runs(rows, events):
-    runs = stitch_runs(counted_pieces(rows, "key", "label", "time", "size"), "key", "label", size=F.sum("size"))
+    runs = stitch_runs(counted_pieces(rows, "key", ["label"], "time", "size"), "key", "label", size=F.sum("size"))
     groups = [list(group) for _, group in groupby(events, lambda event: (event[0], event[2]))]
     expected = [(*group[0], group[-1][1], len(group)) for group in groups]
     assert_same_rows(runs.select("key", "first_time", "label", "last_time", "size"), expected)
