@@ -75,6 +75,7 @@ def build_parser() -> ArgumentParser:
     replay.add_argument("--as-of", type=moment, required=True, help="time of the last run; repeat it to resume")
 
     clean = add("clean", commands.run_clean)
+    clean.add_argument("--keep-anonymous", action="store_true", help="spare positions without a vessel id")
     clean.add_argument("--bounces", action="store_true", help="also publish the tracks without false positions")
 
     archive = add("archive", commands.run_archive, as_of, result)
@@ -83,6 +84,7 @@ def build_parser() -> ArgumentParser:
     add("dashboard", commands.run_dashboard, as_of, result)
     add("monitor", commands.run_monitor, feed)
     add("stream", commands.run_stream, stream).add_argument("job", choices=commands.PING_STREAMS)
+    add("report-losses", commands.run_report_losses, as_of, result)
     add("import-calls", commands.run_import_calls, result).add_argument("--source", required=True, help="Parquet calls")
     add("purge", commands.run_purge, site, result)
 

@@ -99,7 +99,7 @@ def run_replay_cycles(warehouse: Warehouse, args: Namespace) -> None:
 
 def run_clean(warehouse: Warehouse, args: Namespace) -> None:
     """Delete incomplete and superseded pings from staging."""
-    staging.clean_staging(warehouse)
+    staging.clean_staging(warehouse, args.keep_anonymous)
     if args.bounces:
         staging.remove_false_positions(warehouse, warehouse.staging.read())
 
@@ -132,6 +132,12 @@ def run_stream(warehouse: Warehouse, args: Namespace) -> None:
     job.start(stream, warehouse, args.checkpoint, args.every).awaitTermination()
 
 
+def run_report_losses(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Bring the signal losses up to now although no ping has come, and list the vessels still unheard."""
+    alerts.report_signal_losses(warehouse, args.as_of)
+    return warehouse.table(alerts.SIGNAL_LOSSES).read().where("recovered_at IS NULL")
+
+
 def run_import_calls(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load outside calls that pass the checks, and list the refused ones."""
     imports.import_calls(warehouse, _source_rows(warehouse, args, CALL_IMPORTS))

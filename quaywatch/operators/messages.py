@@ -96,10 +96,10 @@ def refused_messages(screened: DataFrame) -> DataFrame:
 
 
 def _spread(messages: DataFrame) -> DataFrame:
-    """Parsing costs far more than reading, so messages from fewer files than there are cores are dealt out first."""
+    """Parsing costs far more than reading, so messages that would leave cores idle are dealt out first."""
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    enough_files = not messages.isStreaming and len(messages.inputFiles()) >= cores
-    return messages if enough_files else messages.repartition(cores, "msg_seq")
+    spread_already = not messages.isStreaming and messages.rdd.getNumPartitions() >= cores
+    return messages if spread_already else messages.repartition(cores, "msg_seq")
 
 
 def _parse(schema: str) -> Column:

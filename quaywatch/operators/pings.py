@@ -52,10 +52,14 @@ def tracks(pings: DataFrame) -> DataFrame:
     return last_copies(complete(pings))
 
 
-def cleaned(pings: DataFrame) -> DataFrame:
-    """What staging keeps: the :func:`tracks`, and located pings without a time, which are nobody's copy."""
-    own_group = F.expr("CASE WHEN event_time IS NULL THEN ingest_seq END")
-    return first_per_group(located(pings), ["event_time", "vessel_id", own_group], F.desc("ingest_seq"))
+def cleaned(pings: DataFrame, keep_anonymous: bool = False) -> DataFrame:
+    """What staging keeps: the :func:`tracks`, and located pings without a time, which are nobody's copy.
+
+    ``keep_anonymous`` spares positions without a vessel as well.
+    """
+    kept = pings.where("lat IS NOT NULL AND lon IS NOT NULL") if keep_anonymous else located(pings)
+    own_group = F.expr("CASE WHEN event_time IS NULL OR vessel_id IS NULL THEN ingest_seq END")
+    return first_per_group(kept, ["event_time", "vessel_id", own_group], F.desc("ingest_seq"))
 
 
 def newest_per_vessel(pings: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def provision_months(warehouse: Warehouse, first_month: date, as_of: datetime) -
     )
     name = F.coalesce(F.date_format("range_start", "'y'yyyy'_m'MM"), F.lit(DEFAULT_PARTITION))
     months = starts.withColumns({"partition_name": name, "range_end": F.add_months("range_start", 1)})
-    insert_missing(warehouse.table(ARCHIVE_MONTHS), months, ["partition_name"])
+    insert_missing(warehouse.table(ARCHIVE_MONTHS).current(), months, ["partition_name"])
 
 
 def archive_pings(warehouse: Warehouse, pings: DataFrame) -> None:

@@ -54,8 +54,8 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage(warehouse: Warehouse, screened: DataFrame, site: Site) -> None:
-    insert_missing(warehouse.staging, accepted_pings(screened, site.geofences), ["ingest_seq", "from_feed"])
+    insert_missing(warehouse.staging.current(), accepted_pings(screened, site.geofences), ["ingest_seq", "from_feed"])
 
 
 def _quarantine(warehouse: Warehouse, screened: DataFrame) -> None:
-    insert_missing(warehouse.quarantine, refused_messages(screened), ["msg_seq"])
+    insert_missing(warehouse.quarantine.current(), refused_messages(screened), ["msg_seq"])

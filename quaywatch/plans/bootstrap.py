@@ -38,7 +38,7 @@ def bootstrap(warehouse: Warehouse, geofences: DataFrame, delivery: str | None =
         create_missing_tables(warehouse)
         fenced = geofences.where(F.col("fence_set") == LIVE_FENCES).select("zone_code")
         seeds = placeholder_terminals(fenced.union(warehouse.spark.range(1).select(F.lit(OPEN_SEA))))
-        insert_missing(warehouse.terminals, seeds, ["zone_code"])
+        insert_missing(warehouse.terminals.current(), seeds, ["zone_code"])
 
     in_parallel(warehouse.spark, create_and_seed, partial(fill_calendar, warehouse))
 
@@ -47,7 +47,7 @@ def load_site(warehouse: Warehouse, read: Callable[[TableSpec], DataFrame]) -> N
     """Publish the site tables that ``read`` gives, for ingestion to use, and name the site's terminals."""
     for spec in SITE_TABLES:
         warehouse.table(spec).publish(read(spec))
-    merge_into(warehouse.terminals, read(TERMINALS), ["zone_code"])
+    merge_into(warehouse.terminals.current(), read(TERMINALS), ["zone_code"])
 
 
 def register_views(spark: SparkSession, data_dir: str, as_of: datetime) -> None:

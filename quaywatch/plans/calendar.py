@@ -34,7 +34,7 @@ def fill_calendar(warehouse: Warehouse, first: date = FIRST_DATE, last: date = L
         f"rpad(date_format(date_id, 'EEEE'), {DAY_NAME_WIDTH}) AS day_name",
         "weekday(date_id) >= 5 AS is_weekend",
     )
-    insert_missing(warehouse.table(CALENDAR), days, ["date_id"])
+    insert_missing(warehouse.table(CALENDAR).current(), days, ["date_id"])
 
 
 def calendar_daily_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywatch.functions.times import instant
 from quaywatch.operators.calls import CALL_KEY, open_calls, with_new_call_ids
 from quaywatch.operators.visits import arrivals, with_scheduled_departure
 from quaywatch.plans.delivery import trial_warehouse
@@ -12,11 +15,16 @@ from quaywatch.plans.incremental import Tails
 from quaywatch.reports.visits import read_zone_pieces
 from quaywatch.sources.merging import merge_into
 from quaywatch.sources.schemas import CALLS
-from quaywatch.sources.tables import Marks
+from quaywatch.sources.tables import Marks, Snapshot
 from quaywatch.sources.warehouse import CALL_FACTS, Warehouse
 
 
-def merge_calls(warehouse: Warehouse, marks: Marks | None = None) -> None:
+def numbering_mark(calls: Snapshot) -> Marks:
+    """The mark of every job that hands out call ids, so that two at once cannot both succeed with the same ids."""
+    return {"numbered_after_version": calls.version}
+
+
+def merge_calls(warehouse: Warehouse, as_of: datetime, marks: Marks | None = None) -> None:
     """One run: add the arrivals that are not stored yet, then close the open calls, old and new."""
     pieces, stored = warehouse.zone_pieces.current(), warehouse.calls.current()
     run = stored.marks.get("run", 0) + 1
@@ -26,20 +34,21 @@ def merge_calls(warehouse: Warehouse, marks: Marks | None = None) -> None:
 
     calls = stored.read()
     unknown = arrivals(history).select(*CALL_KEY, "zone_code").join(calls, CALL_KEY, "left_anti")
-    added = with_new_call_ids(unknown, calls).withColumn("added_in_run", F.lit(run))
+    added = with_new_call_ids(unknown, calls).withColumns({"added_at": instant(as_of), "added_in_run": F.lit(run)})
     changes = (
         with_scheduled_departure(open_calls(calls).unionByName(added, allowMissingColumns=True), history)
         .where(f"departure IS NOT NULL OR added_in_run = {run}")
         .withColumn("closed_in_run", F.when(F.isnotnull("departure"), run))
     )
-    progress = {**pieces.mark, "run": run, "run_version": stored.version + 1}
-    merge_into(warehouse.calls, changes, ["call_id"], marks={**progress, **(marks or {})})
+    progress = {**pieces.mark, **numbering_mark(stored), "run": run, "run_version": stored.version + 1}
+    merge_into(stored, changes, ["call_id"], marks={**progress, **(marks or {})})
 
 
 def close_calls(warehouse: Warehouse, pieces: DataFrame) -> None:
     """Only close open calls, from the given zone pieces, outside the scheduled runs."""
-    departed = with_scheduled_departure(open_calls(warehouse.calls.read()), pieces).where("departure IS NOT NULL")
-    merge_into(warehouse.calls, departed, ["call_id"])
+    stored = warehouse.calls.current()
+    departed = with_scheduled_departure(open_calls(stored.read()), pieces).where("departure IS NOT NULL")
+    merge_into(stored, departed, ["call_id"])
 
 
 def close_open_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,16 +49,16 @@ def correct_visits(warehouse: Warehouse, pings: DataFrame, late_pings: DataFrame
     one changes nothing and returns the same changes.
     """
     correction = Batch("correction", correction_no)
-    table, change_log = warehouse.table(VISITS), warehouse.table(VISIT_CHANGES)
-    if not correction.is_in(change_log):
+    stored, change_log = warehouse.table(VISITS).current(), warehouse.table(VISIT_CHANGES)
+    if not correction.is_in(change_log.current()):
         affected = broadcast_if_small(complete(late_pings).select("vessel_id").distinct())
-        old = table.read().join(affected, "vessel_id", "left_semi")
+        old = stored.read().join(affected, "vessel_id", "left_semi")
         new = visits(zone_pieces(tracks(pings.join(affected, "vessel_id", "left_semi"))))
         found = differences(old, new, CALL_KEY)
-        change_log.append(found.withColumn("correction_no", F.lit(correction_no)), correction.mark)
+        change_log.append_once(found.withColumn("correction_no", F.lit(correction_no)), correction)
     changes = change_log.read().where(F.col("correction_no") == correction_no)
-    if not correction.is_in(table):
-        apply_changes(table, changes, CALL_KEY, correction.mark)
+    if not correction.is_in(stored):
+        apply_changes(stored, changes, CALL_KEY, correction.mark)
     return changes.selectExpr(
         *CALL_KEY,
         "change_type",

@@ -42,7 +42,7 @@ def register_new_vessels(warehouse: Warehouse, pings: DataFrame, as_of: datetime
     identified = pings.where("vessel_id IS NOT NULL")
     first = first_per_group(identified, ["vessel_id"], F.asc_nulls_last("event_time"), F.asc("ingest_seq"))
     vessels = first.selectExpr("vessel_id", "vessel_name", "NULL AS named_at", "NULL AS named_seq")
-    insert_missing(warehouse.vessels, vessels.withColumn("registered_at", instant(as_of)), ["vessel_id"])
+    insert_missing(warehouse.vessels.current(), vessels.withColumn("registered_at", instant(as_of)), ["vessel_id"])
 
 
 def placeholder_terminals(zones: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def placeholder_terminals(zones: DataFrame) -> DataFrame:
 
 def register_new_terminals(warehouse: Warehouse, zones: DataFrame, marks: Marks | None = None) -> None:
     """Add the terminal codes in ``zones`` that the dimension lacks, before any call refers to them."""
-    insert_missing(warehouse.terminals, placeholder_terminals(zones.where(at_terminal())), ["zone_code"], marks)
+    terminals = placeholder_terminals(zones.where(at_terminal()))
+    insert_missing(warehouse.terminals.current(), terminals, ["zone_code"], marks)
 
 
 def catch_up_vessels(warehouse: Warehouse, staged: Snapshot, as_of: datetime) -> None:

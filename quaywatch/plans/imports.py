@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.operators.calls import CALL_KEY, with_new_call_ids
 from quaywatch.operators.joins import join_summary, with_match
+from quaywatch.plans.calls import numbering_mark
 from quaywatch.plans.delivery import trial_warehouse
 from quaywatch.session import cached
 from quaywatch.sources.inputs import read_table
@@ -48,13 +49,15 @@ def judge_imports(offered: DataFrame, calls: DataFrame, vessels: DataFrame, term
 
 def import_calls(warehouse: Warehouse, offered: DataFrame) -> None:
     """Record a verdict for every offered row, then append the loadable ones under new call ids."""
-    calls, ledger = warehouse.calls.read(), warehouse.table(IMPORT_VERDICTS)
+    stored, ledger = warehouse.calls.current(), warehouse.table(IMPORT_VERDICTS)
+    calls = stored.read()
     with cached(judge_imports(offered, calls, warehouse.vessels.read(), warehouse.terminals.read())) as judged:
         same_row = [F.equal_null(f"new.{column}", f"old.{column}") for column in _COLUMNS]
         nothing_new = F.expr("old.verdict IN (new.verdict, 'loaded')")
         ledger.append(judged.alias("new").join(ledger.read().alias("old"), [*same_row, nothing_new], "left_anti"))
         loaded = with_new_call_ids(judged.where("verdict = 'loaded'"), calls)
-        warehouse.calls.append(loaded.selectExpr("*", "NULL AS added_in_run", "NULL AS closed_in_run"))
+        facts = loaded.selectExpr("*", "NULL AS added_at", "NULL AS added_in_run", "NULL AS closed_in_run")
+        warehouse.calls.append(facts, numbering_mark(stored), stored)
 
 
 def quarantined_imports(warehouse: Warehouse) -> DataFrame:

@@ -36,7 +36,7 @@ def redo_groups(table: Table, source: Snapshot, key: Mapping[str, Column], deriv
     days, old = source.only(fresh.partitions), stored.only(months_of(fresh.partitions))
     rows = days.read().withColumns(key)
     if not old.writes and days == fresh:
-        table.append(derive(rows), source.mark)
+        table.swap(old, derive(rows), source.mark)
         return
     touched = broadcast_if_small(fresh.read().withColumns(key).select(*key).distinct())
     redone = derive(rows.join(touched, list(key), "left_semi")).select(table.spec.columns)
@@ -114,12 +114,12 @@ def redo_vessels(
     tails = Tails.changed_after(pieces, pieces.version_seen_by(stored), also)
     redone = derive(tails.of(pieces.read(), "first_time"))
     if stored.writes:
-        apply_changes(table, differences(tails.of(stored.read(), key[1]), redone, key), key, marks)
+        apply_changes(stored, differences(tails.of(stored.read(), key[1]), redone, key), key, marks)
     else:
-        table.append(redone, marks)
+        table.swap(stored, redone, marks)
 
 
-def apply_changes(table: Table, changes: DataFrame, key: Sequence[str], marks: Marks) -> None:
+def apply_changes(stored: Snapshot, changes: DataFrame, key: Sequence[str], marks: Marks) -> None:
     """Merge the inserts, updates and deletes of a :func:`~quaywatch.operators.joins.differences` result."""
     rows = changes.select(*key, "new.*", "change_type")
-    merge_into(table, rows, key, deleted=F.expr("change_type = 'removed'"), marks=marks)
+    merge_into(stored, rows, key, deleted=F.expr("change_type = 'removed'"), marks=marks)

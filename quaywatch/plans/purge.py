@@ -13,7 +13,7 @@ from quaywatch.session import in_parallel
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.merging import delete_matching
 from quaywatch.sources.schemas import SERVICE_VESSELS
-from quaywatch.sources.tables import Snapshot
+from quaywatch.sources.tables import Snapshot, Table
 from quaywatch.sources.warehouse import CALL_FACTS, STAGING, VESSEL_DIMENSION, Warehouse
 
 
@@ -23,8 +23,11 @@ def purge_vessels(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
     Tracks go before calls and calls before vessels. A purge that stops halfway thus leaves no call
     without its vessel, and no track from which a refresh would bring the calls back.
     """
+
+    def purge(table: Table) -> None:
+        delete_matching(table.current(), listed.select("vessel_id"))
+
     before = [table.current() for table in (warehouse.staging, warehouse.calls, warehouse.vessels)]
-    purge = partial(delete_matching, keys=listed.select("vessel_id"))
     in_parallel(warehouse.spark, partial(purge, warehouse.staging), partial(purge, warehouse.zone_pieces))
     in_parallel(warehouse.spark, partial(purge, warehouse.calls), partial(purge, warehouse.table(VISITS)))
     purge(warehouse.vessels)

@@ -61,7 +61,7 @@ def update_facts(warehouse: Warehouse, as_of: datetime, marks: Marks | None = No
         lambda: catch_up_vessels(warehouse, staged, as_of),
         lambda: catch_up_terminals(warehouse, staged, condense_staging(warehouse, staged)),
     )
-    merge_calls(warehouse, marks)
+    merge_calls(warehouse, as_of, marks)
 
 
 def replay_cycles(warehouse: Warehouse, pings: DataFrame, cutoffs: Sequence[datetime], as_of: datetime) -> None:
@@ -75,7 +75,7 @@ def replay_cycles(warehouse: Warehouse, pings: DataFrame, cutoffs: Sequence[date
     saved = pings.withColumn("from_feed", F.lit(False))
     for number, moment in enumerate([*sorted(cutoffs), as_of], start=1):
         cycle = Batch(f"replay until {as_of.isoformat()}", number)
-        if not cycle.is_in(warehouse.calls):
+        if not cycle.is_in(warehouse.calls.current()):
             warehouse.staging.append_once(saved.where(cycle_no == number), cycle)
             update_facts(warehouse, moment, cycle.mark)
     publish_kpis(warehouse, warehouse.location, as_of)
@@ -101,7 +101,9 @@ def warehouse_refresh_cycles(
     """Replay the delivered pings in cycles and return the calls with the runs that added and closed them."""
     warehouse = trial_warehouse(spark, data_dir, VESSEL_DIMENSION, TERMINALS, CALL_FACTS)
     replay_cycles(warehouse, read_table(spark, data_dir, PINGS), cutoffs, as_of)
-    return warehouse.calls.read().drop("call_id").fillna({"added_in_run": 0})
+    return warehouse.calls.read().selectExpr(
+        "vessel_id", "zone_code", "arrival", "departure", "coalesce(added_in_run, 0) AS added_in_run", "closed_in_run"
+    )
 
 
 def feed_to_terminal_kpis(spark: SparkSession, data_dir: str, as_of: datetime = MESSAGES_AS_OF) -> DataFrame:

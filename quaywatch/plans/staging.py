@@ -26,8 +26,8 @@ PLAUSIBLE_PINGS = TableSpec("plausible_pings", PINGS.schema, by_month_and_day("e
 DEFAULT_PERIOD = (datetime(2026, 2, 25, 12), datetime(2026, 3, 4, 12))
 
 
-def clean_staging(warehouse: Warehouse) -> None:
-    """Delete incomplete pings and superseded copies.
+def clean_staging(warehouse: Warehouse, keep_anonymous: bool = False) -> None:
+    """Delete incomplete pings and superseded copies; ``keep_anonymous`` spares those that only lack a vessel.
 
     Copies share their event time and thus their day, so only the days that received rows since the
     last cleanup are rewritten. Ingestion may go on appending meanwhile.
@@ -35,7 +35,7 @@ def clean_staging(warehouse: Warehouse) -> None:
     staged = warehouse.staging.current()
     if landed := staged.since(staged.marks.get("cleaned_version", 0)).partitions:
         days = staged.only(landed)
-        warehouse.staging.tidy(days, cleaned(days.read()), {"cleaned_version": staged.version})
+        warehouse.staging.tidy(days, cleaned(days.read(), keep_anonymous), {"cleaned_version": staged.version})
 
 
 def condense_staging(warehouse: Warehouse, staged: Snapshot) -> Snapshot:

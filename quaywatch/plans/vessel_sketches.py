@@ -25,7 +25,7 @@ def store_daily_sketches(warehouse: Warehouse, pings: DataFrame, marks: Marks |
         # Ids are hashed first because the sketch would skip an empty string.
         .agg(F.count("*").alias("pings"), F.hll_sketch_agg(F.xxhash64("vessel_id"), SKETCH_LOG_SIZE).alias("sketch"))
     )
-    merge_into(warehouse.table(VESSEL_SKETCHES), sketches, ["day"], marks=marks)
+    merge_into(warehouse.table(VESSEL_SKETCHES).current(), sketches, ["day"], marks=marks)
 
 
 def refresh_sketches(warehouse: Warehouse) -> None:

@@ -25,12 +25,16 @@ from quaywatch.sources.schemas import CALLS, TERMINALS
 HOURS_PER_WEEK = 168
 
 
-def terminal_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per terminal, the distinct vessels and the mean stay of its completed calls."""
+def terminal_comparison(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
+    """Per terminal, the distinct vessels and the mean stay of its completed calls.
+
+    Unless ``exact``, the vessels are estimated, which saves shuffling their ids.
+    """
+    vessels = F.count_distinct("vessel_id") if exact else F.approx_count_distinct("vessel_id")
     return (
         completed_calls(read_table(spark, data_dir, CALLS))
         .groupBy("zone_code")
-        .agg(F.count_distinct("vessel_id").alias("vessel_count"), mean_hours("stay_seconds").alias("mean_stay_hours"))
+        .agg(vessels.alias("vessel_count"), mean_hours("stay_seconds").alias("mean_stay_hours"))
     )
 
 

@@ -1,6 +1,7 @@
 """Updates of stored tables that rewrite only the partitions they touch.
 
-The partition of a row must follow from its key, so that an update finds the row it replaces.
+Each takes the version that its caller has read, and publishes the next. The partition of a row
+must follow from its key, so that an update finds the row it replaces.
 """
 
 from __future__ import annotations
@@ -11,55 +12,50 @@ from pyspark.sql import Column, DataFrame
 
 from quaywatch.session import cached
 from quaywatch.sources.partitions import UNSPLIT, partitions_of
-from quaywatch.sources.tables import Batch, Marks, Snapshot, Table
+from quaywatch.sources.tables import Batch, Marks, Snapshot
 
 
-def insert_missing(table: Table, rows: DataFrame, key: Sequence[str], marks: Marks | None = None) -> None:
+def insert_missing(stored: Snapshot, rows: DataFrame, key: Sequence[str], marks: Marks | None = None) -> None:
     """Append those of ``rows`` whose key is not stored. Keys must be non-null and distinct among ``rows``."""
-    stored = table.current()
     if not stored.writes:
-        table.append(rows, marks)
+        stored.table.append(rows, marks, stored)
         return
     with cached(rows.join(_part_holding(stored, rows).read(), list(key), "left_anti")) as missing:
         if not missing.isEmpty():
-            table.append(missing, marks)
+            stored.table.append(missing, marks, stored)
         elif marks:
-            table.set_marks(marks)
+            stored.table.set_marks(stored, marks)
 
 
-def delete_matching(table: Table, keys: DataFrame) -> None:
+def delete_matching(stored: Snapshot, keys: DataFrame) -> None:
     """Delete the rows that equal a row of ``keys`` in all of its columns."""
-    stored = table.current()
     old = _part_holding(stored, stored.read().join(keys, keys.columns, "left_semi"))
     if old.writes:
-        table.tidy(old, old.read().join(keys, keys.columns, "left_anti"))
+        stored.table.tidy(old, old.read().join(keys, keys.columns, "left_anti"))
 
 
 def merge_into(
-    table: Table, changes: DataFrame, key: Sequence[str], deleted: Column | None = None, marks: Marks | None = None
+    stored: Snapshot, changes: DataFrame, key: Sequence[str], deleted: Column | None = None, marks: Marks | None = None
 ) -> None:
     """Put ``changes`` in place of the stored rows with the same non-null key.
 
     Changes for which ``deleted`` holds only remove their key.
     """
-
-    def upserts(rows: DataFrame) -> DataFrame:
-        return (rows if deleted is None else rows.where(~deleted)).select(table.spec.columns)
-
-    stored = table.current()
+    table = stored.table
+    upserts = (changes if deleted is None else changes.where(~deleted)).select(table.spec.columns)
     if not stored.writes:
-        table.append(upserts(changes), marks)
+        table.swap(stored, upserts, marks)
         return
-    with cached(changes) as computed:
-        old = _part_holding(stored, computed)
-        table.swap(old, old.read().join(computed, list(key), "left_anti").unionByName(upserts(computed)), marks)
+    with cached(changes):
+        old = _part_holding(stored, changes)
+        table.swap(old, old.read().join(changes, list(key), "left_anti").unionByName(upserts), marks)
 
 
-def fold_into(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
+def fold_into(stored: Snapshot, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
     """Fold a batch once into a table of running aggregates; ``combine`` reduces rows to one per key."""
-    if not batch.is_in(table):
-        old = _part_holding(table.current(), rows)
-        table.swap(old, combine(old.read().unionByName(rows.select(table.spec.columns))), batch.mark)
+    if not batch.is_in(stored):
+        old = _part_holding(stored, rows)
+        stored.table.swap(old, combine(old.read().unionByName(rows.select(stored.table.spec.columns))), batch.mark)
 
 
 def _part_holding(stored: Snapshot, rows: DataFrame) -> Snapshot:

@@ -3,12 +3,13 @@
 Overwriting a Parquet folder in place loses rows if the job stops midway. Here Spark writes every
 change to a new folder, and a small numbered JSON file then names the folders that make up the table::
 
-    ais_pings/data/write=3f9c/event_month=2026-02/event_day=2026-02-07/part-*.parquet
+    ais_pings/data/write=20260207T120500-3f9c/event_month=2026-02/event_day=2026-02-07/part-*.parquet
     ais_pings/versions/1.json
 
 The same file carries *marks*, notes such as the last stream batch or source version that the
 table reflects. Rows and marks appear together, which is what makes the jobs safe to repeat.
-Nothing is ever deleted. A table has one writer at a time, though appends may run beside it.
+Nothing is ever deleted. Of two jobs that replace the same rows or set the same mark at once, as
+overlapping runs of a schedule do, the second fails without effect. Appends may run beside any job.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaywatch.functions.times import utc_now
 from quaywatch.sources.files import Folder
 from quaywatch.sources.partitions import UNSPLIT
 from quaywatch.sources.schemas import TableSpec
@@ -30,7 +32,7 @@ Marks = Mapping[str, Any]
 
 
 class ConcurrentUpdateError(RuntimeError):
-    """Another job rewrote the same partitions first. Running the job again resolves it."""
+    """Another job changed the same partitions or marks first. Running the job again resolves it."""
 
 
 @dataclass(frozen=True)
@@ -95,11 +97,8 @@ class Snapshot:
         return self.since(self.version_seen_by(derived))
 
     def without(self, part: Snapshot) -> Snapshot:
-        """What remains once ``part``, taken from this version or an earlier one, is left out."""
+        """What remains once ``part``, taken from any version, is left out."""
         dropped = {write.folder: set(write.partitions) for write in part.writes}
-        held = {write.folder: write.partitions for write in self.writes}
-        if not all(names.issubset(held.get(folder, ())) for folder, names in dropped.items()):
-            raise ConcurrentUpdateError(f"{self.table.spec.name} was rewritten after version {part.version}")
         return self._holding(write.without(dropped.get(write.folder, ())) for write in self.writes)
 
     def read(self, with_partitions: bool = False) -> DataFrame:
@@ -136,9 +135,9 @@ class Batch:
         """The mark for a table that has taken in this batch."""
         return {self.source: self.number}
 
-    def is_in(self, table: Table) -> bool:
-        """Whether the table has taken in this batch already."""
-        return table.current().marks.get(self.source, -1) >= self.number
+    def is_in(self, stored: Snapshot) -> bool:
+        """Whether a table has taken in this batch already."""
+        return stored.marks.get(self.source, -1) >= self.number
 
 
 class Table:
@@ -188,14 +187,15 @@ class Table:
         if not self.exists():
             self._commit(Snapshot(self), Write(parquet, [UNSPLIT], attached=True))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Publish a version with ``rows`` added."""
-        self.swap(Snapshot(self), rows, marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None, seen: Snapshot | None = None) -> None:
+        """Publish a version with ``rows`` added. ``seen`` is the version by which the caller decided to."""
+        self.swap(replace(seen or self.current(), writes=()), rows, marks)
 
     def append_once(self, rows: DataFrame, batch: Batch) -> None:
         """Append the rows of ``batch`` unless an earlier attempt has."""
-        if not batch.is_in(self):
-            self.append(rows, batch.mark)
+        stored = self.current()
+        if not batch.is_in(stored):
+            self.append(rows, batch.mark, stored)
 
     def publish(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Publish a version that holds only ``rows``."""
@@ -209,12 +209,12 @@ class Table:
         """Like :meth:`swap` for rows that all come from ``old``, which derived tables need not read again."""
         self._commit(old, replace(self._write(kept), version=max(write.version for write in old.writes)), marks)
 
-    def set_marks(self, marks: Marks) -> None:
+    def set_marks(self, seen: Snapshot, marks: Marks) -> None:
         """Publish a version with the same rows and updated marks."""
-        self._commit(Snapshot(self), None, marks)
+        self._commit(replace(seen, writes=()), None, marks)
 
     def _write(self, rows: DataFrame) -> Write:
-        folder, partitions = f"write={uuid.uuid4().hex}", self.spec.partitions
+        folder, partitions = f"write={utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}", self.spec.partitions
         typed = rows.selectExpr(
             *(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items()),
             *(f"{value} AS {column}" for column, value in partitions.items()),
@@ -228,15 +228,18 @@ class Table:
 
     def _commit(self, old: Snapshot, new: Write | None, marks: Marks | None = None) -> None:
         """Write the next version file; if an append takes that number first, build on it."""
+        marks = marks or {}
         while True:
             current = self.current()
+            if old.without(current).writes or any(current.marks.get(key) != old.marks.get(key) for key in marks):
+                raise ConcurrentUpdateError(f"another job changed {self.spec.name} after version {old.version}")
             version, writes = current.version + 1, list(current.without(old).writes)
             if new and new.partitions:
                 writes.append(replace(new, version=new.version or version))
             content = {
                 "spec": asdict(self.spec),
                 "writes": [asdict(write) for write in writes],
-                "marks": {**current.marks, **(marks or {})},
+                "marks": {**current.marks, **marks},
             }
             if self._versions.create_text(f"{version}.json", json.dumps(content, indent=1)):
                 return

@@ -21,9 +21,11 @@ QUARANTINE = TableSpec(
 # ``named_at`` and ``named_seq`` identify the ping that gave the name, so an older one cannot replace it.
 VESSEL_DIMENSION = TableSpec(VESSELS.name, f"{VESSELS.schema}, named_at TIMESTAMP_NTZ, named_seq BIGINT")
 
-# The refresh runs, counted from 1, that added and closed each call.
+# When a refresh added each call, and the runs, counted from 1, that added and closed it.
 CALL_FACTS = TableSpec(
-    CALLS.name, f"{CALLS.schema}, added_in_run INT, closed_in_run INT", {"arrival_month": month_of("arrival")}
+    CALLS.name,
+    f"{CALLS.schema}, added_at TIMESTAMP_NTZ, added_in_run INT, closed_in_run INT",
+    {"arrival_month": month_of("arrival")},
 )
 
 # Staging condensed as in :mod:`quaywatch.operators.visits`. ``revision`` is the version

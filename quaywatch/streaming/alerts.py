@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import instant, interval, longer_than, utc_now
 from quaywatch.functions.zones import at_terminal
+from quaywatch.operators.joins import broadcast_if_small
 from quaywatch.operators.timeline import with_neighbours
 from quaywatch.operators.visits import visits
 from quaywatch.plans.incremental import redo_vessels
 from quaywatch.rules import OVERSTAY, SILENCE
 from quaywatch.sources.inputs import PINGS_AS_OF
-from quaywatch.sources.partitions import by_month, month_of
+from quaywatch.sources.partitions import by_month, month_of, partitions_of
 from quaywatch.sources.schemas import TableSpec
-from quaywatch.sources.tables import Batch
+from quaywatch.sources.tables import Batch, Snapshot
 from quaywatch.sources.warehouse import Warehouse
 from quaywatch.streaming.ping_log import PING_LOG, log_entries, log_pings
 from quaywatch.streaming.runner import StreamJob
@@ -43,12 +44,8 @@ def overstay_alerting() -> StreamJob:
     def update(warehouse: Warehouse, pings: DataFrame, batch: Batch) -> None:
         state, table = warehouse.state_of(VISIT_OVERSTAYS), warehouse.table(VISIT_OVERSTAYS)
         pieces, stored = log_pings(state, pings, batch), table.current()
-        derive = partial(
-            _overstays,
-            log=state.table(PING_LOG).read(with_partitions=True),
-            raised=stored.read(),
-            raised_at_revision=pieces.version_seen_by(stored),
-        )
+        log = state.table(PING_LOG).current()
+        derive = partial(_overstays, log=log, raised=stored.read(), raised_at_revision=pieces.version_seen_by(stored))
         redo_vessels(table, ["vessel_id", "arrival"], pieces, derive)
 
     return StreamJob(VISIT_OVERSTAYS, log_entries, update)
@@ -100,7 +97,7 @@ def _losses(pieces: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _overstays(pieces: DataFrame, log: DataFrame, raised: DataFrame, raised_at_revision: int) -> DataFrame:
+def _overstays(pieces: DataFrame, log: Snapshot, raised: DataFrame, raised_at_revision: int) -> DataFrame:
     """The alerts of whole vessels.
 
     The first ping past a visit's deadline opens a piece, or lies inside the piece that spans the
@@ -108,7 +105,7 @@ def _overstays(pieces: DataFrame, log: DataFrame, raised: DataFrame, raised_at_r
     """
     deadline = F.col("run_start") + interval(OVERSTAY)
     spans_deadline = (F.col("first_time") <= deadline) & (F.col("last_time") > deadline)
-    overdue = (
+    overdue = broadcast_if_small(
         visits(
             pieces,
             next_piece_time=F.min(F.when(F.col("first_time") > deadline, F.col("first_time"))),
@@ -129,13 +126,13 @@ def _overstays(pieces: DataFrame, log: DataFrame, raised: DataFrame, raised_at_r
     )
 
 
-def _first_ping_after(deadlines: DataFrame, log: DataFrame) -> DataFrame:
-    """Each vessel's first ping after its ``deadline`` that day. Joining on the month lets Spark skip the others."""
-    month = month_of("deadline")
-    wanted = deadlines.selectExpr("vessel_id", "deadline", "to_date(deadline) AS day", f"{month} AS event_month")
+def _first_ping_after(deadlines: DataFrame, log: Snapshot) -> DataFrame:
+    """Each vessel's first ping after its ``deadline`` that day. No other day of the log is read."""
+    days = log.only(partitions_of(deadlines.selectExpr("deadline AS event_time"), PING_LOG))
     return (
-        log.withColumn("day", F.to_date("event_time"))
-        .join(wanted, ["event_month", "day", "vessel_id"])
+        days.read()
+        .withColumn("day", F.to_date("event_time"))
+        .join(deadlines.selectExpr("vessel_id", "deadline", "to_date(deadline) AS day"), ["day", "vessel_id"])
         .where("event_time > deadline")
         .groupBy("vessel_id", "deadline")
         .agg(F.min("event_time").alias("next_ping_time"))

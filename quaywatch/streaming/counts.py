@@ -92,7 +92,7 @@ def rolling_ping_counts() -> StreamJob:
             .withColumn("window_end", F.col("window_start") + interval(RECENT))
             .drop("hour")
         )
-        fold_into(warehouse.table(ROLLING_PING_COUNTS), windows, add_up, batch)
+        fold_into(warehouse.table(ROLLING_PING_COUNTS).current(), windows, add_up, batch)
 
     return StreamJob(ROLLING_PING_COUNTS, lambda pings: complete(pings).select("zone_code", "event_time"), add_batch)
 

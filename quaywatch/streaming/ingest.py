@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaywatch.operators.messages import accepted_pings, refused_messages, screen
 from quaywatch.session import cached, in_parallel
 from quaywatch.sources.housekeeping import compact
-from quaywatch.sources.schemas import MESSAGES
+from quaywatch.sources.schemas import MESSAGES, PINGS
 from quaywatch.sources.sites import Site, read_site
 from quaywatch.sources.tables import Batch
 from quaywatch.sources.warehouse import STAGING, Warehouse
@@ -36,7 +36,10 @@ def feed_ingestion(site_dir: str, zero_is_position: bool = False) -> StreamJob:
 
 
 def ping_stream(feed: DataFrame, site: Site) -> DataFrame:
-    """The pings that ingestion would stage, as a stream, so that the other jobs can follow the raw feed directly."""
+    """The pings that ingestion would stage, as a stream, so that the other jobs can follow the raw feed directly.
+
+    Unlike ingestion, it sees a change of site only when it is restarted.
+    """
     screened = screen(feed, site.coverage_boxes, site.service_vessels, site.zero_is_position)
     return accepted_pings(screened, site.geofences).drop("from_feed")
 
@@ -44,4 +47,4 @@ def ping_stream(feed: DataFrame, site: Site) -> DataFrame:
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered messages into an empty staging table and return it."""
     staged = feed_ingestion(data_dir).replay(spark, data_dir, with_partitions=True)
-    return staged.drop("landed_at", "from_feed", "event_day")
+    return staged.select(*PINGS.columns, "event_month").drop("landed_at")

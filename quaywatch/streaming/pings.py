@@ -43,7 +43,7 @@ def ping_deduplication() -> StreamJob:
         return groups.select("vessel_id", "event_time", "kept.*", "copies")
 
     def upsert(warehouse: Warehouse, pings: DataFrame, batch: Batch) -> None:
-        fold_into(warehouse.table(UNIQUE_PINGS), pings.withColumn("copies", F.lit(1)), last_landed, batch)
+        fold_into(warehouse.table(UNIQUE_PINGS).current(), pings.withColumn("copies", F.lit(1)), last_landed, batch)
 
     return StreamJob(UNIQUE_PINGS, lambda pings: complete(pings).drop("landed_at"), upsert)
 
@@ -70,7 +70,7 @@ def live_fleet(data_dir: str) -> StreamJob:
 
     def upsert(warehouse: Warehouse, vessels: DataFrame, batch: Batch) -> None:
         named = with_terminal_name(vessels, read_table(warehouse.spark, data_dir, TERMINALS))
-        merge_into(warehouse.table(LIVE_FLEET), named, ["vessel_id"], marks=batch.mark)
+        merge_into(warehouse.table(LIVE_FLEET).current(), named, ["vessel_id"], marks=batch.mark)
 
     return StreamJob(LIVE_FLEET, newest_positions, upsert, output_mode="update")
 

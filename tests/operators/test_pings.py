@@ -20,6 +20,11 @@ def test_pings_without_a_time_stay_in_staging_but_are_on_no_track(spark):
     assert kept(spark, tracks, pings) == [4]
 
 
+def test_positions_without_a_vessel_can_be_kept_and_are_no_copies_of_each_other(spark):
+    pings = [ping(1, 0, vessel=None), ping(2, 0, vessel=None), ping(3, 0, vessel=None, lat=None)]
+    assert kept(spark, lambda rows: cleaned(rows, keep_anonymous=True), pings) == [1, 2]
+
+
 def test_a_ping_without_a_time_counts_as_newest(spark):
     assert kept(spark, newest_per_vessel, [ping(1, None), ping(2, None), ping(3, 99)]) == [2]
 

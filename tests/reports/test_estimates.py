@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from quaywatch.plans.vessel_sketches import VESSEL_SKETCHES, estimate_vessels, store_daily_sketches
-from quaywatch.reports import approx_stay_quantiles, approx_top_transmitters
+from quaywatch.reports import approx_stay_quantiles, approx_top_transmitters, terminal_comparison
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.schemas import PINGS
 from tests.made_up import Call, at, ping
@@ -76,3 +76,8 @@ def test_every_flooding_vessel_is_found_and_no_quiet_one(spark, pings, delivery)
         assert total == day_pings[day]
         assert sent[day, vessel] >= 0.01 * total
         assert estimate == pytest.approx(sent[day, vessel], abs=0.01 * total)
+
+
+def test_terminals_can_be_compared_on_estimated_vessel_counts(spark, medium):
+    exact, estimated = (rows_of(terminal_comparison(spark, medium, exact)) for exact in (True, False))
+    assert [row[1] for row in estimated] == pytest.approx([row[1] for row in exact], rel=0.15, abs=1)

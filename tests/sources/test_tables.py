@@ -73,11 +73,19 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(t
     assert_same_rows(table.read(), [FEBRUARY, UNDATED])
 
 
+def test_of_two_overlapping_runs_only_the_first_adds_its_rows(table, rows):
+    read_by_both = table.current()
+    merge_into(read_by_both, rows(JANUARY), ["id"], marks={"run": 1})
+    with pytest.raises(ConcurrentUpdateError):
+        merge_into(read_by_both, rows(JANUARY), ["id"], marks={"run": 1})
+    assert_same_rows(table.read(), [JANUARY])
+
+
 def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):
     table.append(rows(JANUARY, FEBRUARY, UNDATED))
     untouched = files_of(table, "2026-01")
     changed, added = (*FEBRUARY[:2], 21), (4, date(2026, 3, 1), 40)
-    merge_into(table, rows(changed, added, (3, None, -1)), ["id"], deleted=F.expr("amount < 0"))
+    merge_into(table.current(), rows(changed, added, (3, None, -1)), ["id"], deleted=F.expr("amount < 0"))
     assert_same_rows(table.read(), [JANUARY, changed, added])
     assert files_of(table, "2026-01") == untouched
 
@@ -85,14 +93,14 @@ def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):
 def test_inserting_stored_keys_changes_nothing(table, rows):
     table.append(rows(JANUARY))
     for _ in range(2):
-        insert_missing(table, rows((*JANUARY[:2], 99), FEBRUARY), ["id"])
+        insert_missing(table.current(), rows((*JANUARY[:2], 99), FEBRUARY), ["id"])
     assert_same_rows(table.read(), [JANUARY, FEBRUARY])
     assert table.current().version == 2
 
 
 def test_a_batch_is_folded_in_once(table, rows):
     for number in (0, 1, 1):
-        fold_into(table, rows(JANUARY), _added_up, Batch("feed", number))
+        fold_into(table.current(), rows(JANUARY), _added_up, Batch("feed", number))
     assert_same_rows(table.read(), [(*JANUARY[:2], 20)])
 
 
@@ -102,7 +110,7 @@ def test_attached_files_are_read_in_place_and_never_changed(spark, table, rows,
     table.attach(outside)
     table.append(rows(UNDATED))
     assert_same_rows(table.read(True).select("id", "event_month"), [(1, "2026-01"), (2, "2026-02"), (3, None)])
-    delete_matching(table, rows(JANUARY).select("id"))
+    delete_matching(table.current(), rows(JANUARY).select("id"))
     assert_same_rows(table.read(), [(*FEBRUARY[:2], None), UNDATED])
     assert spark.read.parquet(outside).count() == 2
     assert retired_folders(table, keep_versions=1) == []
@@ -119,7 +127,7 @@ def test_compaction_merges_folders_without_making_their_rows_new(table, rows):
 
 def test_only_folders_that_no_kept_version_uses_are_retired(table, rows):
     table.append(rows(JANUARY, FEBRUARY))
-    delete_matching(table, rows(FEBRUARY).select("id"))
+    delete_matching(table.current(), rows(FEBRUARY).select("id"))
     assert retired_folders(table, keep_versions=2) == []
     assert [Path(folder).name for folder in retired_folders(table, keep_versions=1)] == ["event_month=2026-02"]
 

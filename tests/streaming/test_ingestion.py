@@ -38,6 +38,15 @@ def test_ingestion_resumes_a_half_stored_batch_without_losing_or_repeating_a_row
     assert_same_rows(warehouse.quarantine.read().select(refused.column_names), refused)
 
 
+def test_batches_of_a_second_stream_are_not_taken_for_repeats_of_the_first(spark, warehouse, awkward, tmp_path):
+    for station in ("east", "west"):
+        (tmp_path / station).mkdir()
+        (tmp_path / station / "1774670700.jsonl").write_text(payload(ShipName=station))
+        feed = stream_recordings(spark, str(tmp_path / station))
+        feed_ingestion(awkward).start(feed, warehouse, str(tmp_path / f"{station}-state")).awaitTermination()
+    assert_same_rows(warehouse.staging.read().select("vessel_name"), [("east",), ("west",)])
+
+
 def test_the_monitor_restarts_ingestion_and_keeps_the_dashboard_current(spark, warehouse, awkward, tmp_path):
     source = tmp_path / "feed"
     source.mkdir()

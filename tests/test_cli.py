@@ -5,8 +5,10 @@ import pytest
 
 from quaywatch.cli import main
 from quaywatch.cli.arguments import build_parser
-from tests.made_up import at, feed_time, payload
-from tests.support import assert_same_rows
+from quaywatch.plans.archive import ARCHIVE
+from quaywatch.sources.warehouse import Warehouse
+from tests.made_up import at, feed_time, payload, ping
+from tests.support import assert_same_rows, write_delivery
 
 AT_SEA, AT_VOLTRI = {"latitude": 44.39, "longitude": 8.77}, {"latitude": 44.42, "longitude": 8.77}
 LISTED_TUG = 247539300
@@ -95,5 +97,29 @@ def test_retired_folders_are_only_listed(location, capsys):
     assert folders and all(pq.read_table(folder).num_rows for folder in folders)
 
 
+def test_a_backlog_is_loaded_and_maintained(spark, feed, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    outside = write_delivery(
+        tmp_path / "outside",
+        ais_pings=[ping(1, 0, "VADO_GATEWAY", str(LISTED_TUG)), ping(2, 0, vessel=None)],
+        call_imports=[("100", "VADO_GATEWAY", at(-9), at(-8))],
+    )
+    for command, *arguments in [
+        ["load-site"],
+        ["process-feed", "--source", feed],
+        ["replay-quarantine"],
+        ["replay-cycles", "--source", f"{outside}/ais_pings.parquet", "--cutoffs", "2026-01-01", "--as-of", NOW],
+        ["import-calls", "--source", f"{outside}/call_imports.parquet"],
+        ["purge"],
+        ["clean", "--bounces"],
+        ["relabel", "--fence-set", "live", "--dry-run"],
+        ["report-losses"],
+        ["archive", "--first-month", "2026-01-01"],
+    ]:
+        main([command, warehouse.location, *arguments])
+    assert_same_rows(warehouse.calls.read().select("vessel_id", "arrival"), [("100", at(-9)), ("100", at(2))])
+    assert warehouse.table(ARCHIVE).read().count() == 4
+
+
 def test_times_may_name_a_zone():
     assert build_parser().parse_args(["refresh", "anywhere", "--as-of", "2026-01-30T01:00+01:00"]).as_of == at(0)
