@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.zones import at_terminal
-from quaywatch.operators.joins import join_summary
+from quaywatch.operators.joins import balanced_join
 from quaywatch.operators.pings import tracks
 from quaywatch.session import checkpointed, send_with_tasks
 from quaywatch.sources.inputs import read_tables
@@ -42,7 +42,7 @@ def berth_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         " c.centre_lon AS centre_lon, c.centre_lat AS centre_lat)))"
     )
     return (
-        join_summary(positions, centres, "zone_code", "inner")
+        balanced_join(positions, centres, "zone_code", "inner")
         .withColumn("nearest", nearest)
         .groupBy("zone_code", "nearest.centre_lat", "nearest.centre_lon")
         .agg(F.sum("count").alias("pings"), F.expr("sum(count * nearest.distance) AS squared_error"))
@@ -66,7 +66,7 @@ def _grid_summary(positions: DataFrame) -> DataFrame:
         F.expr(f"double(greatest(max(lat) - min(lat), max(lon) - min(lon)) + 0.000001) / {GRID_CELLS} AS side"),
     )
     return (
-        join_summary(positions, extents, "zone_code", "inner")
+        balanced_join(positions, extents, "zone_code", "inner")
         .selectExpr("*", "floor((lat - south) / side) AS cell_y", "floor((lon - west) / side) AS cell_x")
         .groupBy("zone_code", "cell_y", "cell_x")
         .agg(

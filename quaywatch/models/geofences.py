@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.geo import grid_cell
 from quaywatch.models.service_craft import known_labels
 from quaywatch.operators.boxes import BOUNDS, with_boxes
+from quaywatch.operators.joins import balanced_join
 from quaywatch.operators.pings import still_pings, tracks
 from quaywatch.rules import LIVE_FENCES
 from quaywatch.sources.inputs import read_tables
@@ -41,7 +42,7 @@ def propose_geofences(spark: SparkSession, data_dir: str) -> DataFrame:
     pings, geofences, labels, listed = read_tables(spark, data_dir, PINGS, GEOFENCES, VESSEL_LABELS, SERVICE_VESSELS)
     harbour_craft = known_labels(labels).where("known_label").select("vessel_id").union(listed.select("vessel_id"))
     live = geofences.where(F.col("fence_set") == LIVE_FENCES)
-    berths = _nearest_fence(_berth_cells(pings.join(harbour_craft, "vessel_id", "left_anti")), live)
+    berths = _nearest_fence(_berth_cells(balanced_join(pings, harbour_craft, "vessel_id", "left_anti")), live)
 
     pad = Decimal("0.5") / CELLS_PER_DEGREE + MARGIN
     redrawn = berths.groupBy("fence_id").agg(

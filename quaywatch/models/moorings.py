@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.geo import grid_cell
 from quaywatch.functions.zones import in_open_sea
 from quaywatch.operators.graphs import connected_areas
-from quaywatch.operators.joins import join_summary
+from quaywatch.operators.joins import balanced_join
 from quaywatch.operators.pings import still_pings, tracks
 from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_table
@@ -31,8 +31,8 @@ def mooring_area_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     busy = lying.groupBy(cell).agg(F.sum("count").alias("still_pings")).where(F.col("still_pings") >= BUSY_PINGS)
     cells = busy.join(connected_areas(busy), cell)
     areas = (
-        join_summary(lying, cells, cell, "inner")
+        balanced_join(lying, cells, cell, "inner")
         .groupBy(area)
         .agg(F.count_distinct(*cell).alias("area_cells"), F.count_distinct("vessel_id").alias("area_vessels"))
     )
-    return join_summary(cells, areas, area).select(*cell, "still_pings", *area, "area_cells", "area_vessels")
+    return balanced_join(cells, areas, area).select(*cell, "still_pings", *area, "area_cells", "area_vessels")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.operators.joins import join_summary
 from quaywatch.rules import OPEN_SEA
 
 BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
@@ -23,7 +22,7 @@ def with_boxes(points: DataFrame, boxes: DataFrame, name: str) -> DataFrame:
     matches = F.expr(f"{_cell('_lat')} = _row AND {_cell('_lon')} = _column AND {_holds('_box')}")
     holding = f"if(size(_overlapping) > 1, filter(_overlapping, box -> {_holds('box')}), _overlapping)"
     return (
-        join_summary(located, _by_cell(boxes), matches)
+        located.join(_by_cell(boxes).hint("rebalance"), matches, "left")
         .selectExpr(*points.columns, "_box", f"coalesce({holding}, array()) AS {name}")
         .where(f"_box IS NULL OR _box.{box_id} = get({name}, 0).{box_id}")
         .drop("_box")

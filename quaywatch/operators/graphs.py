@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.operators.joins import join_summary
+from quaywatch.operators.joins import balanced_join
 from quaywatch.session import checkpointed, send_with_tasks
 
 # A tile is 2^TILE_BITS cells wide and high, and is labelled inside one task.
@@ -46,7 +46,7 @@ def connected_areas(cells: DataFrame, tile_bits: int = TILE_BITS) -> DataFrame:
         .join(parts, ["cell_y", "cell_x"])
         .select("node", "other")
     )
-    labelled = join_summary(parts, connected_components(seams), "node")
+    labelled = balanced_join(parts, connected_components(seams), "node")
     return labelled.withColumn("area", F.coalesce("root", "node")).select("cell_y", "cell_x", "area.*")
 
 
@@ -99,7 +99,7 @@ def _downward(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.expr("least(node, min(root)) AS least"))
-    return join_summary(links, least, "node", "inner")
+    return balanced_join(links, least, "node", "inner")
 
 
 def _is_star_forest(links: DataFrame) -> bool:

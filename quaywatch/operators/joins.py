@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.session import checkpointed
@@ -24,19 +24,21 @@ def broadcast_if_small(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(computed) if size <= max_bytes else computed
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
-    """Join ``rows`` to an aggregate that was grouped by the join key.
+def balanced_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a table with few rows per key.
 
-    Spark broadcasts the summary if it turns out small. Otherwise adaptive execution splits the
-    hot keys of ``rows``, but only when both sides come straight from a shuffle. A summary would
-    reuse the shuffle of its own aggregation and rule that out, so it is rebalanced first.
+    Adaptive execution splits a hot key only in a join that shares its shuffles with no other step.
+    A later window over a vessel's days would even reuse a shuffle by vessel and get the vessel whole.
+    Joining on the key's hash as well changes no row, but leaves a partitioning that nothing can share.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.selectExpr("*", f"hash({', '.join(keys)}) AS _key_hash") for side in (rows, other))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def with_match(rows: DataFrame, other: DataFrame, key: list[str], name: str) -> DataFrame:
     """Add the flag ``name``: whether ``other``, in which ``key`` is unique, has the row's key."""
-    return join_summary(rows, other.selectExpr(*key, f"true AS {name}"), key).fillna({name: False})
+    return balanced_join(rows, other.selectExpr(*key, f"true AS {name}"), key).fillna({name: False})
 
 
 def with_vessel_name(rows: DataFrame, vessels: DataFrame, how: str = "left") -> DataFrame:

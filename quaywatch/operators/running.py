@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaywatch.operators.joins import join_summary
+from quaywatch.operators.joins import balanced_join
 
 # Values are sliced on a logarithmic scale, which suits durations from seconds to decades.
 BANDS_PER_DOUBLING = 32
@@ -62,7 +62,7 @@ def with_serial_number(rows: DataFrame, name: str, key: Sequence[str], after: Co
 def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add a rank: 1 plus the number of rows with a greater ``value``, so ties share a rank."""
     ranks = distribution(rows, [], value).selectExpr(value, f"total - running + 1 AS {name}")
-    return join_summary(rows, ranks, value)
+    return balanced_join(rows, ranks, value)
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

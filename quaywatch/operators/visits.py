@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywatch.functions.zones import at_terminal, enters_terminal, in_open_sea
-from quaywatch.operators.joins import join_summary
+from quaywatch.operators.joins import balanced_join
 from quaywatch.operators.timeline import counted_pieces, daily_pieces, stitch_runs, with_neighbours
 
 
@@ -134,5 +134,5 @@ def with_scheduled_departure(calls: DataFrame, pieces: DataFrame, name: str = "d
     It knows no visits, so all of a vessel's open calls at one terminal get the same departure.
     """
     exits = confirmed_exits(pieces).selectExpr("vessel_id", "zone_code", "last_seen AS _exit")
-    departed = join_summary(calls, exits, ["vessel_id", "zone_code"])
+    departed = balanced_join(calls, exits, ["vessel_id", "zone_code"])
     return departed.withColumn(name, F.expr("CASE WHEN _exit > arrival THEN _exit END")).drop("_exit")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.zones import in_open_sea
-from quaywatch.operators.joins import join_summary
+from quaywatch.operators.joins import balanced_join
 from quaywatch.reports.keys import WAREHOUSE_KEYS, key_counts
 from quaywatch.session import in_parallel
 from quaywatch.sources.inputs import read_table, read_tables
@@ -25,7 +25,7 @@ KEY_FINDINGS = TableSpec("key_findings", "table_name STRING, key STRING, problem
 def failing_calls(calls: DataFrame, vessels: DataFrame, terminals: DataFrame) -> dict[str, DataFrame]:
     """For each check, the calls that fail it. The last two checks point to missed departures."""
     last_arrivals = calls.groupBy("vessel_id").agg(F.max("arrival").alias("last_arrival"))
-    still_open = join_summary(calls.where("departure IS NULL"), last_arrivals, "vessel_id", "inner")
+    still_open = balanced_join(calls.where("departure IS NULL"), last_arrivals, "vessel_id", "inner")
     shared = calls.groupBy("vessel_id", "departure").count().where("count > 1")
     return {
         "unknown_vessel": calls.join(vessels, "vessel_id", "left_anti"),
@@ -33,7 +33,7 @@ def failing_calls(calls: DataFrame, vessels: DataFrame, terminals: DataFrame) ->
         "bad_interval": calls.where("departure <= arrival"),
         "open_sea_call": calls.where(in_open_sea()),
         "superseded_open_call": still_open.where("arrival < last_arrival"),
-        "shared_departure": join_summary(calls, shared, ["vessel_id", "departure"], "left_semi"),
+        "shared_departure": balanced_join(calls, shared, ["vessel_id", "departure"], "left_semi"),
     }
 
 

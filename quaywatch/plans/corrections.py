@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import longer_than
 from quaywatch.operators.calls import CALL_KEY
-from quaywatch.operators.joins import broadcast_if_small, differences
+from quaywatch.operators.joins import balanced_join, broadcast_if_small, differences
 from quaywatch.operators.pings import complete, tracks
 from quaywatch.operators.visits import visits, zone_pieces
 from quaywatch.plans.incremental import apply_changes, redo_vessels
@@ -52,8 +52,8 @@ def correct_visits(warehouse: Warehouse, pings: DataFrame, late_pings: DataFrame
     stored, change_log = warehouse.table(VISITS).current(), warehouse.table(VISIT_CHANGES)
     if not correction.is_in(change_log.current()):
         affected = broadcast_if_small(complete(late_pings).select("vessel_id").distinct())
-        old = stored.read().join(affected, "vessel_id", "left_semi")
-        new = visits(zone_pieces(tracks(pings.join(affected, "vessel_id", "left_semi"))))
+        old = balanced_join(stored.read(), affected, "vessel_id", "left_semi")
+        new = visits(zone_pieces(tracks(balanced_join(pings, affected, "vessel_id", "left_semi"))))
         found = differences(old, new, CALL_KEY)
         change_log.append_once(found.withColumn("correction_no", F.lit(correction_no)), correction)
     changes = change_log.read().where(F.col("correction_no") == correction_no)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.operators.calls import CALL_KEY, with_new_call_ids
-from quaywatch.operators.joins import join_summary, with_match
+from quaywatch.operators.joins import balanced_join, with_match
 from quaywatch.plans.calls import numbering_mark
 from quaywatch.plans.delivery import trial_warehouse
 from quaywatch.session import cached
@@ -42,7 +42,7 @@ def judge_imports(offered: DataFrame, calls: DataFrame, vessels: DataFrame, term
         .when(F.col("stored"), "already_stored"),
     )
     contested = checked.where("refusal IS NULL").groupBy(CALL_KEY).agg(F.count("*").alias("claims")).where("claims > 1")
-    return join_summary(checked, contested, CALL_KEY).selectExpr(
+    return balanced_join(checked, contested, CALL_KEY).selectExpr(
         *_COLUMNS, "copies", "coalesce(refusal, if(claims > 1, 'conflict', 'loaded')) AS verdict"
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions.zones import in_open_sea
-from quaywatch.operators.joins import broadcast_if_small, differences
+from quaywatch.operators.joins import balanced_join, broadcast_if_small, differences
 from quaywatch.operators.visits import zone_pieces
 from quaywatch.sources.merging import merge_into
 from quaywatch.sources.partitions import months_of
@@ -39,7 +39,7 @@ def redo_groups(table: Table, source: Snapshot, key: Mapping[str, Column], deriv
         table.swap(old, derive(rows), source.mark)
         return
     touched = broadcast_if_small(fresh.read().withColumns(key).select(*key).distinct())
-    redone = derive(rows.join(touched, list(key), "left_semi")).select(table.spec.columns)
+    redone = derive(balanced_join(rows, touched, list(key), "left_semi")).select(table.spec.columns)
     table.swap(old, old.read().join(touched, list(key), "left_anti").unionByName(redone), source.mark)
 
 
@@ -90,7 +90,7 @@ class Tails:
         """The rows whose vessel and ``time`` lie in a tail."""
         if self.starts is None:
             return rows
-        affected = rows.join(self.starts, "vessel_id")
+        affected = balanced_join(rows, self.starts, "vessel_id", "inner")
         return affected.where(f"tail_start IS NULL OR {time} >= tail_start").drop("tail_start")
 
 

@@ -47,8 +47,8 @@ def remove_false_positions(warehouse: Warehouse, pings: DataFrame) -> None:
     """Publish the tracks without invalid positions and bounces, and the removed pings with their reason."""
     removed = warehouse.table(FALSE_POSITIONS)
     removed.publish(false_positions(tracks(pings)))
-    remaining = pings.join(removed.read(), ["event_time", "vessel_id"], "left_anti")
-    warehouse.table(PLAUSIBLE_PINGS).publish(tracks(remaining))
+    remaining = tracks(pings).join(removed.read(), "ingest_seq", "left_anti")
+    warehouse.table(PLAUSIBLE_PINGS).publish(remaining)
 
 
 def staging_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.times import hours, hours_between, instant, rounded_hours_between, seconds_between
 from quaywatch.functions.zones import in_open_sea
 from quaywatch.operators.calls import stay_end
-from quaywatch.operators.joins import broadcast_if_small, with_vessel_name
+from quaywatch.operators.joins import balanced_join, broadcast_if_small, with_vessel_name
 from quaywatch.operators.pings import complete, newest_per_vessel, tracks
 from quaywatch.operators.running import distribution, median, with_descending_rank
 from quaywatch.operators.visits import waits, zone_pieces, zone_runs
@@ -41,7 +41,7 @@ def anchorage_queue_now(spark: SparkSession, data_dir: str, as_of: datetime = PI
     # The last day tells who is waiting, so only their histories are shuffled.
     last_day = complete(read_pings_between(spark, data_dir, as_of - SILENCE, as_of))
     waiting = newest_per_vessel(last_day).where(in_open_sea())
-    histories = tracks(known.join(broadcast_if_small(waiting.select("vessel_id")), "vessel_id", "left_semi"))
+    histories = tracks(balanced_join(known, broadcast_if_small(waiting.select("vessel_id")), "vessel_id", "left_semi"))
     return with_vessel_name(zone_runs(zone_pieces(histories)).where("following IS NULL"), vessels).select(
         "vessel_id",
         "vessel_name",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import hours
 from quaywatch.operators.calls import completed_calls
-from quaywatch.operators.joins import join_summary, with_city, with_vessel_name
+from quaywatch.operators.joins import balanced_join, with_city, with_vessel_name
 from quaywatch.operators.running import distribution, median
 from quaywatch.sources.inputs import read_tables
 from quaywatch.sources.schemas import CALLS, SERVICE_VESSELS, TERMINALS, VESSELS
@@ -23,7 +23,7 @@ MAX_MEDIAN_STAY = timedelta(hours=8)
 def service_vessel_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessels that are missing from the exclusion list although they make many short calls in one port."""
     calls, terminals, listed, vessels = read_tables(spark, data_dir, CALLS, TERMINALS, SERVICE_VESSELS, VESSELS)
-    unlisted = completed_calls(calls).join(listed, "vessel_id", "left_anti")
+    unlisted = balanced_join(completed_calls(calls), listed, "vessel_id", "left_anti")
     stays = with_city(unlisted, terminals).where("city IS NOT NULL")
     homebound = (
         stays.groupBy("vessel_id", "city")
@@ -37,7 +37,7 @@ def service_vessel_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(f"calls >= {MIN_CALLS} AND home_calls * 100 >= calls * {MIN_HOME_PERCENT}")
     )
     brief = (
-        distribution(join_summary(stays, homebound, "vessel_id", "inner"), homebound.columns, "stay_seconds")
+        distribution(balanced_join(stays, homebound, "vessel_id", "inner"), homebound.columns, "stay_seconds")
         .groupBy(homebound.columns)
         .agg(median("stay_seconds").alias("median_seconds"))
         .where(F.col("median_seconds") <= MAX_MEDIAN_STAY.total_seconds())

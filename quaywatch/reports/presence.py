@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import hours_between, instant, rounded_hours_between, within_last
 from quaywatch.operators.calls import open_calls
-from quaywatch.operators.joins import join_summary, with_terminal_name, with_vessel_name
+from quaywatch.operators.joins import balanced_join, with_terminal_name, with_vessel_name
 from quaywatch.operators.pings import complete, last_copies, newest_per_vessel
 from quaywatch.rules import RECENT, SILENCE
 from quaywatch.sources.inputs import CALLS_AS_OF, PINGS_AS_OF, read_pings_between, read_table, read_tables
@@ -49,7 +49,7 @@ def present_with_live_signal(spark: SparkSession, data_dir: str, as_of: datetime
     calls = read_table(spark, data_dir, CALLS)
     heard = complete(read_pings_between(spark, data_dir, as_of - SILENCE, as_of))
     last = newest_per_vessel(heard).selectExpr("vessel_id", "event_time AS last_ping", "zone_code AS last_zone_code")
-    return join_summary(open_calls(calls), last, "vessel_id", "inner").selectExpr(
+    return balanced_join(open_calls(calls), last, "vessel_id", "inner").selectExpr(
         "call_id",
         "vessel_id",
         "zone_code",

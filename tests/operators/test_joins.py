@@ -1,6 +1,8 @@
+import re
+
 import pytest
 
-from quaywatch.operators.joins import broadcast_if_small, differences
+from quaywatch.operators.joins import balanced_join, broadcast_if_small, differences
 from tests.support import assert_same_rows, executed_plan, frame
 
 
@@ -13,6 +15,18 @@ def test_a_summary_is_broadcast_only_if_it_fits(spark, max_bytes, join):
     assert joined.count() == 100
 
 
+def test_a_hot_key_is_split_in_the_join_and_does_not_reach_the_next_window_whole(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, id % 1000, 0) AS key", "id % 50 AS day")
+    joined = balanced_join(rows, rows.groupBy("key").count(), "key")
+    plan = executed_plan(joined.selectExpr("count", "lag(id) OVER (PARTITION BY key, day ORDER BY id)"))
+    assert "SortMergeJoin(skew=true)" in plan
+    assert re.search(r"Exchange hashpartitioning\(key#\w+, day#", plan)
+
+
 def test_differences_treat_null_as_a_value(spark):
     old = frame(spark, "id INT, name STRING", [(1, None), (2, None), (3, "same"), (4, None)])
     new = frame(spark, "id INT, name STRING", [(1, None), (2, "named"), (3, "same"), (5, None)])
