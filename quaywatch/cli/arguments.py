@@ -6,6 +6,7 @@ from argparse import ArgumentParser
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
+from quaywatch.catalogue import QUERIES
 from quaywatch.cli import commands
 from quaywatch.functions.times import as_utc, utc_now
 from quaywatch.rules import REVISED_FENCES
@@ -100,7 +101,7 @@ def build_parser() -> ArgumentParser:
     predict.add_argument("model", choices=commands.MODELS)
     predict.add_argument("--since", type=moment, required=True)
 
-    add("query", commands.run_query, as_of, result).add_argument("name", choices=commands.QUERIES, metavar="name")
+    add("query", commands.run_query, as_of, result).add_argument("name", choices=QUERIES, metavar="name")
     add("sql", commands.run_sql, as_of, result).add_argument("statement")
     add("retired", commands.run_retired).add_argument("--keep-versions", type=int, required=True)
     return parser

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quaywatch import models, plans, reports, streaming
+from quaywatch.catalogue import QUERIES
 from quaywatch.models import durations
 from quaywatch.plans import archive, audit, backfill, bootstrap, corrections, imports, publishing, refresh, staging
 from quaywatch.plans.purge import purge_vessels
@@ -27,8 +27,6 @@ from quaywatch.streaming import alerts, counts, events, pings
 from quaywatch.streaming.ingest import feed_ingestion, ping_stream
 from quaywatch.streaming.monitoring import Monitor
 
-QUERIES = {name: getattr(package, name) for package in (reports, models, plans, streaming) for name in package.__all__}
-
 # Each gets the data folder in which it looks up terminals.
 PING_STREAMS = {
     "unique-pings": lambda data_dir: pings.ping_deduplication(),

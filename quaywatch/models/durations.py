@@ -131,12 +131,12 @@ def _train(model: Table, periods: DataFrame, until: datetime, fit: Callable[[Dat
     ).withColumn("log_hours", F.col("own_deviation") + usual)
 
     levels = ", ".join(f"'{factor}', string({level})" for factor, level in FACTORS.items())
-    effects = broadcast_if_small(
+    effects = checkpointed(
         examples.selectExpr("own_deviation", f"stack({len(FACTORS)}, {levels}) AS (factor, level)")
         .groupBy("factor", "level")
         .agg(F.count("*").alias("examples"), F.expr("double(sum(own_deviation)) AS deviation"))
     )
-    regression = fit(_with_effects(examples, effects, leave_own_out=True))
+    regression = fit(_with_effects(examples, broadcast_if_small(effects), leave_own_out=True))
     model.publish(effects, {"regression": asdict(regression), "trained_until": until.isoformat()})
 
 

@@ -1,89 +1,95 @@
-"""Proposing terminal boxes from where cargo vessels moor.
+"""Proposing terminal boxes from where vessels moor.
 
-A box drawn around the quays instead of the whole basin stops passing harbour craft from making
-calls. A margin around the berths stops labels flickering at an edge. Berths just outside today's
-boxes are taken in. The proposal has the columns of the geofence table, so it can be appended to
-it and tried with :func:`quaywatch.plans.relabel.revision_impact` before it goes live.
+Each side of a box moves only on evidence. It moves out to take in cargo berths on or just beyond it,
+where labels flicker or calls go unseen. It moves in, up to the cargo berths, where harbour craft have
+their own moorings in between. Shrinking further would turn every small position error into an exit.
+
+The proposal has the columns of the geofence table, so it can be appended to it and tried with
+:func:`quaywatch.plans.relabel.revision_impact` before it goes live.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.geo import grid_cell
 from quaywatch.models.service_craft import known_labels
 from quaywatch.operators.boxes import BOUNDS, with_boxes
-from quaywatch.operators.joins import balanced_join
+from quaywatch.operators.joins import balanced_join, with_match
 from quaywatch.operators.pings import still_pings, tracks
 from quaywatch.rules import LIVE_FENCES
+from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_tables
 from quaywatch.sources.schemas import GEOFENCES, PINGS, SERVICE_VESSELS, VESSEL_LABELS
 
 PROPOSED_FENCES = "proposed"
 
-# Cells of about 100 metres. One is a berth if cargo vessels lay still in it on enough vessel-days.
+# Cells of about 100 metres. One is a mooring if vessels of a kind lay still in it on enough
+# vessel-days, both in number and as a share of that kind's vessel-days at the terminal.
 CELLS_PER_DEGREE = 1000
 MIN_VESSEL_DAYS = 3
+MIN_SHARE = 0.005
 
-# A berth belongs to the nearest box within this many degrees, and its new box keeps this margin.
+# A mooring belongs to the nearest box within this many degrees, and a box keeps this margin around its berths.
 REACH = Decimal("0.010")
 MARGIN = Decimal("0.001")
 
 
 def propose_geofences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One proposed box for each live one, with the evidence. A box without berths stays as it is.
+    """One proposed box for each live one, with the evidence. A box without cargo berths stays as it is.
 
-    ``gained_pings`` counts the moored pings that no live box holds, and ``area_ratio`` compares
-    the proposed area with the live one.
+    ``moored_pings`` counts the pings at its cargo berths and ``gained_pings`` those of them that no
+    live box holds. ``area_ratio`` compares the proposed area with the live one.
     """
     pings, geofences, labels, listed = read_tables(spark, data_dir, PINGS, GEOFENCES, VESSEL_LABELS, SERVICE_VESSELS)
     harbour_craft = known_labels(labels).where("known_label").select("vessel_id").union(listed.select("vessel_id"))
     live = geofences.where(F.col("fence_set") == LIVE_FENCES)
-    berths = _nearest_fence(_berth_cells(balanced_join(pings, harbour_craft, "vessel_id", "left_anti")), live)
-
-    pad = Decimal("0.5") / CELLS_PER_DEGREE + MARGIN
-    redrawn = berths.groupBy("fence_id").agg(
-        F.expr(f"min(lat) - {pad} AS new_lat_min"),
-        F.expr(f"max(lat) + {pad} AS new_lat_max"),
-        F.expr(f"min(lon) - {pad} AS new_lon_min"),
-        F.expr(f"max(lon) + {pad} AS new_lon_max"),
-        F.expr("sum(pings) AS moored_pings"),
-        F.expr("sum(if(distance > 0, pings, 0)) AS gained_pings"),
+    moorings = _well_used(_nearest_fence(_still_cells(pings, harbour_craft.distinct()), live))
+    evidence = moorings.groupBy("fence_id").agg(
+        _extent("NOT is_craft", padding=Decimal("0.5") / CELLS_PER_DEGREE + MARGIN).alias("cargo"),
+        _extent("is_craft", padding=Decimal(0)).alias("craft"),
+        F.expr("sum(pings) FILTER (WHERE NOT is_craft) AS moored_pings"),
+        F.expr("sum(pings) FILTER (WHERE NOT is_craft AND distance > 0) AS gained_pings"),
     )
+    redrawn = live.join(evidence, "fence_id", "left").withColumn("new", F.struct(*map(_moved, BOUNDS)))
     old_area = "(lat_max - lat_min) * (lon_max - lon_min)"
-    new_area = "double(new_lat_max - new_lat_min) * (new_lon_max - new_lon_min)"
+    new_area = "double(new.lat_max - new.lat_min) * (new.lon_max - new.lon_min)"
     id_offset = geofences.agg(F.expr("max(fence_id) - min(fence_id) + 1")).scalar()
-    return live.join(redrawn, "fence_id", "left").select(
+    return redrawn.select(
         (F.col("fence_id") + id_offset).alias("fence_id"),
         F.lit(PROPOSED_FENCES).alias("fence_set"),
         "zone_code",
-        *(F.expr(f"CAST(coalesce(new_{bound}, {bound}) AS DECIMAL(9,6)) AS {bound}") for bound in BOUNDS),
+        "new.*",
         F.expr("fence_id AS replaces_fence_id"),
         F.expr("coalesce(moored_pings, 0) AS moored_pings"),
         F.expr("coalesce(gained_pings, 0) AS gained_pings"),
-        F.expr(f"if(moored_pings IS NULL, 1, try_divide({new_area}, {old_area})) AS area_ratio"),
+        F.expr(f"try_divide({new_area}, {old_area}) AS area_ratio"),
     )
 
 
-def _berth_cells(cargo_pings: DataFrame) -> DataFrame:
-    """The centres of the berth cells. Counting vessel-days keeps a chatty transmitter from making one."""
-    return (
-        still_pings(tracks(cargo_pings))
+def _still_cells(pings: DataFrame, harbour_craft: DataFrame) -> DataFrame:
+    """The centres of the cells in which each kind of vessel lay still. A chatty transmitter adds no vessel-days."""
+    days = (
+        still_pings(tracks(pings))
         .withColumns(grid_cell(CELLS_PER_DEGREE))
-        .groupBy("cell_y", "cell_x")
-        .agg(F.count("*").alias("pings"), F.count_distinct("vessel_id", F.to_date("event_time")).alias("vessel_days"))
+        .groupBy("cell_y", "cell_x", "vessel_id", F.to_date("event_time").alias("day"))
+        .count()
+    )
+    centre = {"lat": (F.col("cell_y") + 0.5) / CELLS_PER_DEGREE, "lon": (F.col("cell_x") + 0.5) / CELLS_PER_DEGREE}
+    return (
+        with_match(days, harbour_craft, ["vessel_id"], "is_craft")
+        .groupBy("cell_y", "cell_x", "is_craft")
+        .agg(F.sum("count").alias("pings"), F.count("*").alias("vessel_days"))
         .where(F.col("vessel_days") >= MIN_VESSEL_DAYS)
-        .selectExpr(
-            f"(cell_y + 0.5) / {CELLS_PER_DEGREE} AS lat", f"(cell_x + 0.5) / {CELLS_PER_DEGREE} AS lon", "pings"
-        )
+        .withColumns(centre)
     )
 
 
-def _nearest_fence(berths: DataFrame, fences: DataFrame) -> DataFrame:
-    """Add the ``fence_id`` and ``distance`` of the nearest box within reach, and drop berths without one."""
+def _nearest_fence(cells: DataFrame, fences: DataFrame) -> DataFrame:
+    """Add the ``fence_id`` and ``distance`` of the nearest box within reach, and drop cells without one."""
     widened = fences.selectExpr(
         "fence_id",
         f"lat_min - {REACH} AS lat_min",
@@ -94,5 +100,29 @@ def _nearest_fence(berths: DataFrame, fences: DataFrame) -> DataFrame:
     depth = "least(lat - box.lat_min, box.lat_max - lat, lon - box.lon_min, box.lon_max - lon)"
     candidate = f"struct(greatest({REACH} - {depth}, 0) AS distance, box.fence_id AS fence_id)"
     nearest = F.expr(f"array_min(transform(near, box -> {candidate}))")
-    in_reach = with_boxes(berths, widened, "near").where("size(near) > 0")
-    return in_reach.withColumn("nearest", nearest).select(*berths.columns, "nearest.*")
+    in_reach = with_boxes(cells, widened, "near").where("size(near) > 0")
+    return in_reach.withColumn("nearest", nearest).select(*cells.columns, "nearest.*")
+
+
+def _well_used(cells: DataFrame) -> DataFrame:
+    """Leave out the cells in which a few of a busy terminal's vessels merely paused."""
+    cells = checkpointed(cells.where("distance = 0 OR NOT is_craft"))
+    totals = cells.groupBy("fence_id", "is_craft").agg(F.sum("vessel_days").alias("total"))
+    return balanced_join(cells, totals, ["fence_id", "is_craft"]).where(f"vessel_days >= total * {MIN_SHARE}")
+
+
+def _extent(condition: str, padding: Decimal) -> Column:
+    """Aggregate: the bounds of the cells that meet ``condition``."""
+    sides = (
+        f"{end}({axis}) FILTER (WHERE {condition}) {sign} {padding} AS {axis}_{end}"
+        for axis in ("lat", "lon")
+        for end, sign in (("min", "-"), ("max", "+"))
+    )
+    return F.struct(*map(F.expr, sides))
+
+
+def _moved(bound: str) -> Column:
+    """A side goes to the cargo berths if they reach beyond it, or if harbour craft moor beyond them."""
+    beyond = "<" if bound.endswith("min") else ">"
+    moves = f"cargo.{bound} {beyond} {bound} OR craft.{bound} {beyond} cargo.{bound}"
+    return F.expr(f"if({moves}, CAST(cargo.{bound} AS DECIMAL(9,6)), {bound}) AS {bound}")

@@ -7,19 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.session import checkpointed
-
 MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
-def broadcast_if_small(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute ``summary`` now, measure it, and mark it for broadcast if it fits.
+def broadcast_if_small(computed: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a checkpointed result and mark it for broadcast if it fits.
 
     Spark learns the size of an aggregate only after it has begun to shuffle the other side of the
-    join. Measuring first spares a large table that shuffle. A summary that does not fit is joined
+    join. Measuring first spares a large table that shuffle. A result that does not fit is joined
     by shuffle as usual.
     """
-    computed = checkpointed(summary)
     (size,) = computed.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
     return F.broadcast(computed) if size <= max_bytes else computed
 

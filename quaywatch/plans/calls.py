@@ -30,10 +30,10 @@ def merge_calls(warehouse: Warehouse, as_of: datetime, marks: Marks | None = Non
     run = stored.marks.get("run", 0) + 1
     # Calls that another job added since the last run have not been held against the history yet.
     seen = pieces.version_seen_by(stored) if stored.marks.get("run_version") == stored.version else 0
-    history = Tails.changed_after(pieces, seen).of(pieces.read(), "first_time")
+    tails = Tails.changed_after(pieces, seen)
+    history, calls = tails.of(pieces.read(), "first_time"), stored.read()
 
-    calls = stored.read()
-    unknown = arrivals(history).select(*CALL_KEY, "zone_code").join(calls, CALL_KEY, "left_anti")
+    unknown = arrivals(history).select(*CALL_KEY, "zone_code").join(tails.of(calls, "arrival"), CALL_KEY, "left_anti")
     added = with_new_call_ids(unknown, calls).withColumns({"added_at": instant(as_of), "added_in_run": F.lit(run)})
     changes = (
         with_scheduled_departure(open_calls(calls).unionByName(added, allowMissingColumns=True), history)

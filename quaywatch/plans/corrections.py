@@ -13,6 +13,7 @@ from quaywatch.operators.visits import visits, zone_pieces
 from quaywatch.plans.incremental import apply_changes, redo_vessels
 from quaywatch.plans.staging import condense_staging
 from quaywatch.rules import LATENESS
+from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.partitions import month_of
 from quaywatch.sources.schemas import PINGS, TableSpec
@@ -51,7 +52,7 @@ def correct_visits(warehouse: Warehouse, pings: DataFrame, late_pings: DataFrame
     correction = Batch("correction", correction_no)
     stored, change_log = warehouse.table(VISITS).current(), warehouse.table(VISIT_CHANGES)
     if not correction.is_in(change_log.current()):
-        affected = broadcast_if_small(complete(late_pings).select("vessel_id").distinct())
+        affected = broadcast_if_small(checkpointed(complete(late_pings).select("vessel_id").distinct()))
         old = balanced_join(stored.read(), affected, "vessel_id", "left_semi")
         new = visits(zone_pieces(tracks(balanced_join(pings, affected, "vessel_id", "left_semi"))))
         found = differences(old, new, CALL_KEY)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.zones import in_open_sea
 from quaywatch.operators.joins import balanced_join, broadcast_if_small, differences
 from quaywatch.operators.visits import zone_pieces
+from quaywatch.session import checkpointed
 from quaywatch.sources.merging import merge_into
 from quaywatch.sources.partitions import months_of
 from quaywatch.sources.tables import Marks, Snapshot, Table
@@ -38,7 +39,7 @@ def redo_groups(table: Table, source: Snapshot, key: Mapping[str, Column], deriv
     if not old.writes and days == fresh:
         table.swap(old, derive(rows), source.mark)
         return
-    touched = broadcast_if_small(fresh.read().withColumns(key).select(*key).distinct())
+    touched = broadcast_if_small(checkpointed(fresh.read().withColumns(key).select(*key).distinct()))
     redone = derive(balanced_join(rows, touched, list(key), "left_semi")).select(table.spec.columns)
     table.swap(old, old.read().join(touched, list(key), "left_anti").unionByName(redone), source.mark)
 
@@ -84,7 +85,7 @@ class Tails:
             .where("first_change IS NOT NULL")
             .selectExpr("vessel_id", "CASE WHEN settled < first_change THEN settled END AS tail_start")
         )
-        return cls(broadcast_if_small(starts))
+        return cls(broadcast_if_small(checkpointed(starts)))
 
     def of(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows whose vessel and ``time`` lie in a tail."""

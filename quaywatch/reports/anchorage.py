@@ -16,6 +16,7 @@ from quaywatch.operators.running import distribution, median, with_descending_ra
 from quaywatch.operators.visits import waits, zone_pieces, zone_runs
 from quaywatch.reports.visits import read_zone_pieces
 from quaywatch.rules import LONG_WAIT, SILENCE
+from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import CALLS_AS_OF, PINGS_AS_OF, read_pings_between, read_table, read_tables
 from quaywatch.sources.schemas import CALLS, PINGS, VESSELS
 
@@ -40,8 +41,8 @@ def anchorage_queue_now(spark: SparkSession, data_dir: str, as_of: datetime = PI
     known = complete(pings).where(F.col("event_time") <= instant(as_of))
     # The last day tells who is waiting, so only their histories are shuffled.
     last_day = complete(read_pings_between(spark, data_dir, as_of - SILENCE, as_of))
-    waiting = newest_per_vessel(last_day).where(in_open_sea())
-    histories = tracks(balanced_join(known, broadcast_if_small(waiting.select("vessel_id")), "vessel_id", "left_semi"))
+    waiting = checkpointed(newest_per_vessel(last_day).where(in_open_sea()).select("vessel_id"))
+    histories = tracks(balanced_join(known, broadcast_if_small(waiting), "vessel_id", "left_semi"))
     return with_vessel_name(zone_runs(zone_pieces(histories)).where("following IS NULL"), vessels).select(
         "vessel_id",
         "vessel_name",

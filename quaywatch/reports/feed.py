@@ -13,6 +13,7 @@ from quaywatch.operators.joins import broadcast_if_small
 from quaywatch.operators.messages import decode
 from quaywatch.operators.timeline import with_neighbours
 from quaywatch.rules import LIVE_FENCES, POSITION_REPORT
+from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.schemas import COVERAGE_BOXES, GEOFENCES, MESSAGES, PINGS, SERVICE_VESSELS
 
@@ -80,7 +81,7 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(F.array("slot", F.col("slot") + interval(BURST))).alias("slot"),
     )
     return (
-        receipts.join(broadcast_if_small(gaps), "slot")
+        receipts.join(broadcast_if_small(checkpointed(gaps)), "slot")
         .where(F.expr("received_at >= gap_end") & (F.expr("received_at - gap_end") < interval(BURST)))
         .withColumn("gap_minutes", seconds_between("gap_start", "gap_end").cast("double") / 60)
         .groupBy("gap_start", "gap_end", "gap_minutes")

@@ -12,6 +12,7 @@ from quaywatch.operators.calls import completed_calls, stay_end, terminal_calls
 from quaywatch.operators.joins import broadcast_if_small, with_terminal_name, with_vessel_name
 from quaywatch.operators.running import distribution, greatest_before, quantile, with_descending_rank
 from quaywatch.rules import LONG_OVERSTAY, OVERSTAY, STATUS_DEPARTED, STATUS_IN_PORT
+from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import CALLS_AS_OF, read_table, read_tables
 from quaywatch.sources.schemas import CALLS, TERMINALS, VESSELS
 
@@ -70,7 +71,7 @@ def overstay_history(
 def stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completed calls that are extreme by the exact quartiles of their own terminal."""
     stays = completed_calls(read_table(spark, data_dir, CALLS))
-    limits = (
+    limits = checkpointed(
         distribution(stays, ["zone_code"], "stay_seconds")
         .groupBy("zone_code")
         .agg(quantile("stay_seconds", 1, 4).alias("q1"), quantile("stay_seconds", 3, 4).alias("q3"))

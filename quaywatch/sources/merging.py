@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from quaywatch.session import cached
+from quaywatch.operators.joins import broadcast_if_small
+from quaywatch.session import checkpointed
 from quaywatch.sources.partitions import UNSPLIT, partitions_of
 from quaywatch.sources.tables import Batch, Marks, Snapshot
 
@@ -20,11 +21,11 @@ def insert_missing(stored: Snapshot, rows: DataFrame, key: Sequence[str], marks:
     if not stored.writes:
         stored.table.append(rows, marks, stored)
         return
-    with cached(rows.join(_part_holding(stored, rows).read(), list(key), "left_anti")) as missing:
-        if not missing.isEmpty():
-            stored.table.append(missing, marks, stored)
-        elif marks:
-            stored.table.set_marks(stored, marks)
+    missing = checkpointed(rows.join(_part_holding(stored, rows).read(), list(key), "left_anti"))
+    if not missing.isEmpty():
+        stored.table.append(missing, marks, stored)
+    elif marks:
+        stored.table.set_marks(stored, marks)
 
 
 def delete_matching(stored: Snapshot, keys: DataFrame) -> None:
@@ -41,14 +42,17 @@ def merge_into(
 
     Changes for which ``deleted`` holds only remove their key.
     """
-    table = stored.table
-    upserts = (changes if deleted is None else changes.where(~deleted)).select(table.spec.columns)
+
+    def upserts(rows: DataFrame) -> DataFrame:
+        return (rows if deleted is None else rows.where(~deleted)).select(stored.table.spec.columns)
+
     if not stored.writes:
-        table.swap(stored, upserts, marks)
+        stored.table.swap(stored, upserts(changes), marks)
         return
-    with cached(changes):
-        old = _part_holding(stored, changes)
-        table.swap(old, old.read().join(changes, list(key), "left_anti").unionByName(upserts), marks)
+    changes = checkpointed(changes)
+    old = _part_holding(stored, changes)
+    untouched = old.read().join(broadcast_if_small(changes.select(*key)), list(key), "left_anti")
+    stored.table.swap(old, untouched.unionByName(upserts(changes)), marks)
 
 
 def fold_into(stored: Snapshot, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:

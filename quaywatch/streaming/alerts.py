@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import instant, interval, longer_than, utc_now
 from quaywatch.functions.zones import at_terminal
-from quaywatch.operators.joins import broadcast_if_small
+from quaywatch.operators.joins import balanced_join, broadcast_if_small
 from quaywatch.operators.timeline import with_neighbours
 from quaywatch.operators.visits import visits
 from quaywatch.plans.incremental import redo_vessels
 from quaywatch.rules import OVERSTAY, SILENCE
+from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import PINGS_AS_OF
 from quaywatch.sources.partitions import by_month, month_of, partitions_of
 from quaywatch.sources.schemas import TableSpec
@@ -105,7 +106,7 @@ def _overstays(pieces: DataFrame, log: Snapshot, raised: DataFrame, raised_at_re
     """
     deadline = F.col("run_start") + interval(OVERSTAY)
     spans_deadline = (F.col("first_time") <= deadline) & (F.col("last_time") > deadline)
-    overdue = broadcast_if_small(
+    overdue = checkpointed(
         visits(
             pieces,
             next_piece_time=F.min(F.when(F.col("first_time") > deadline, F.col("first_time"))),
@@ -129,10 +130,9 @@ def _overstays(pieces: DataFrame, log: Snapshot, raised: DataFrame, raised_at_re
 def _first_ping_after(deadlines: DataFrame, log: Snapshot) -> DataFrame:
     """Each vessel's first ping after its ``deadline`` that day. No other day of the log is read."""
     days = log.only(partitions_of(deadlines.selectExpr("deadline AS event_time"), PING_LOG))
+    wanted = broadcast_if_small(deadlines.selectExpr("vessel_id", "deadline", "to_date(deadline) AS day"))
     return (
-        days.read()
-        .withColumn("day", F.to_date("event_time"))
-        .join(deadlines.selectExpr("vessel_id", "deadline", "to_date(deadline) AS day"), ["day", "vessel_id"])
+        balanced_join(days.read().withColumn("day", F.to_date("event_time")), wanted, ["day", "vessel_id"], "inner")
         .where("event_time > deadline")
         .groupBy("vessel_id", "deadline")
         .agg(F.min("event_time").alias("next_ping_time"))

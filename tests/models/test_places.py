@@ -60,7 +60,7 @@ def test_hub_scores_solve_their_equation(spark, awkward):
         assert hub.hub_score == pytest.approx((1 - DAMPING) / len(hubs) + DAMPING * received)
 
 
-def test_a_proposed_box_hugs_cargo_berths_and_ignores_harbour_craft(spark, tmp_path):
+def test_a_proposed_box_takes_in_cargo_berths_cuts_off_harbour_craft_and_otherwise_stays(spark, tmp_path):
     pings = [
         *lying_at("inside", "10.0805", "1.0505"),
         *lying_at("just outside", "10.1025", "1.0605"),
@@ -80,5 +80,5 @@ def test_a_proposed_box_hugs_cargo_berths_and_ignores_harbour_craft(spark, tmp_p
     proposal = models.propose_geofences(spark, delivery)
     assert_same_rows(
         proposal.select("fence_id", "zone_code", "lat_min", "lat_max", "lon_min", "lon_max", "gained_pings"),
-        [(3, "A", *box("10.079", "10.104", "1.049", "1.062"), 8), (4, "B", *unused, 0)],
+        [(3, "A", *box("10.079", "10.104", "1.049", "1.1"), 8), (4, "B", *unused, 0)],
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from quaywatch.cli.commands import QUERIES
+from quaywatch.catalogue import QUERIES
 from tests.support import DEFINITIONS, assert_same_rows, defined_result
 
 CONCURRENT_QUERIES = 6
