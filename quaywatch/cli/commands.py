@@ -49,7 +49,8 @@ MODELS = {
 
 def run_bootstrap(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Create the missing tables, empty or from a delivery."""
-    geofences = read_table(warehouse.spark, args.site or args.delivery or warehouse.location, GEOFENCES)
+    has_site = warehouse.table(GEOFENCES).exists() or not args.delivery
+    geofences = read_table(warehouse.spark, args.site or (warehouse.location if has_site else args.delivery), GEOFENCES)
     bootstrap.bootstrap(warehouse, geofences, args.delivery)
     return bootstrap.describe_tables(warehouse)
 

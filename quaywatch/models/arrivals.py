@@ -20,7 +20,11 @@ BASELINE_WEEKS = 8
 HALF_LIFE_WEEKS = 13
 
 # A terminal's weekday profile is blended with this many arrivals spread like the whole coast's.
-PRIOR_ARRIVALS = 70
+PROFILE_PRIOR = 70
+
+# Its recent rate is blended with this many arrivals at its long-run rate. A quiet terminal thus
+# rests on its whole history, and a busy one, whose recent weeks are no accident, follows them.
+RATE_PRIOR = 1000
 
 
 def daily_arrivals(calls: DataFrame) -> DataFrame:
@@ -32,8 +36,8 @@ def daily_arrivals(calls: DataFrame) -> DataFrame:
 def fit_weekly_cycle(daily: DataFrame, start: date) -> DataFrame:
     """Per terminal and ``weekday``, the expected arrivals from ``start`` on, and a plain recent mean to beat.
 
-    Arrivals are taken to be Poisson, and rate and profile are their weighted maximum-likelihood
-    estimates. Days without arrivals count as zero from a terminal's first week on.
+    Arrivals are taken to be Poisson, and rate and profile are their posterior means. Days without
+    arrivals count as zero from a terminal's first week on.
     """
     decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
     history = daily.where(F.col("day") < start).selectExpr(
@@ -47,6 +51,8 @@ def fit_weekly_cycle(daily: DataFrame, start: date) -> DataFrame:
     terminals = observed.groupBy("zone_code").agg(
         F.expr("double(sum(weighted)) AS terminal_weighted"),
         F.expr(f"(1 - pow({decay}, max(weeks))) / (1 - {decay}) AS weighted_weeks"),
+        F.expr("sum(recent) AS terminal_recent"),
+        F.expr(f"least(max(weeks), {BASELINE_WEEKS}) AS recent_weeks"),
     )
     cycle = (
         terminals.withColumn("weekday", F.expr("explode(sequence(0, 6))"))
@@ -54,12 +60,14 @@ def fit_weekly_cycle(daily: DataFrame, start: date) -> DataFrame:
         .fillna(0, ["weighted", "recent"])
     )
     coast_share = "double(sum(weighted) OVER (PARTITION BY weekday) + 1) / (sum(weighted) OVER () + 7)"
-    share = f"(weighted + {PRIOR_ARRIVALS} * {coast_share}) / (terminal_weighted + {PRIOR_ARRIVALS})"
+    share = f"(weighted + {PROFILE_PRIOR} * {coast_share}) / (terminal_weighted + {PROFILE_PRIOR})"
+    long_run = "(terminal_weighted / weighted_weeks)"
+    rate = f"{long_run} * (terminal_recent + {RATE_PRIOR}) / ({long_run} * recent_weeks + {RATE_PRIOR})"
     return cycle.selectExpr(
         "zone_code",
         "weekday",
         f"recent / {BASELINE_WEEKS} AS baseline_arrivals",
-        f"terminal_weighted / weighted_weeks * {share} AS forecast_arrivals",
+        f"{rate} * {share} AS forecast_arrivals",
     )
 
 

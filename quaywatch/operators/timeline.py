@@ -4,6 +4,7 @@ A window over ``vessel_id`` would send every ping of a runaway transmitter to on
 operators cut each timeline into slices (days, as a rule) and work inside the slices first. Only
 the first and last row of each slice then meet in one place to be linked across slices, so the
 largest group is one slice, or two rows per slice of one key. Results equal the plain window's.
+Pings are timed in whole seconds, so without its copies a vessel's day has at most 86,400 of them.
 """
 
 from __future__ import annotations

@@ -23,24 +23,28 @@ from quaywatch.sources.merging import insert_missing, merge_into
 from quaywatch.sources.schemas import GEOFENCES, TERMINALS, TableSpec
 from quaywatch.sources.sites import SITE_TABLES
 from quaywatch.sources.tables import stored_tables
-from quaywatch.sources.warehouse import Warehouse
+from quaywatch.sources.warehouse import CALL_FACTS, STAGING, VESSEL_DIMENSION, Warehouse
 
 
 def bootstrap(warehouse: Warehouse, geofences: DataFrame, delivery: str | None = None) -> None:
     """Create the missing tables, from ``delivery`` or empty, seed the terminals and fill the calendar.
 
-    Open sea and each live geofence get a terminal row unless they have one.
+    Delivered terminals, open sea and each live geofence get a terminal row unless they have one.
     """
+    spark = warehouse.spark
 
-    def create_and_seed() -> None:
+    def seed_terminals() -> None:
         if delivery is not None:
-            load_delivery(warehouse, delivery)
-        create_missing_tables(warehouse)
+            insert_missing(warehouse.terminals.current(), read_table(spark, delivery, TERMINALS), ["zone_code"])
         fenced = geofences.where(F.col("fence_set") == LIVE_FENCES).select("zone_code")
-        seeds = placeholder_terminals(fenced.union(warehouse.spark.range(1).select(F.lit(OPEN_SEA))))
+        seeds = placeholder_terminals(fenced.union(spark.range(1).select(F.lit(OPEN_SEA))))
         insert_missing(warehouse.terminals.current(), seeds, ["zone_code"])
 
-    in_parallel(warehouse.spark, create_and_seed, partial(fill_calendar, warehouse))
+    steps = [seed_terminals, partial(fill_calendar, warehouse)]
+    if delivery is not None:
+        steps.append(partial(load_delivery, warehouse, delivery, STAGING, VESSEL_DIMENSION, CALL_FACTS))
+    in_parallel(spark, *steps)
+    create_missing_tables(warehouse)
 
 
 def load_site(warehouse: Warehouse, read: Callable[[TableSpec], DataFrame]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -11,16 +12,22 @@ from quaywatch.sources.inputs import delivered_path, read_table
 from quaywatch.sources.schemas import TERMINALS, TableSpec
 from quaywatch.sources.warehouse import CALL_FACTS, STAGING, VESSEL_DIMENSION, Warehouse
 
+log = logging.getLogger(__name__)
+
 BASE_TABLES = (STAGING, VESSEL_DIMENSION, TERMINALS, CALL_FACTS)
 
 
 def load_delivery(warehouse: Warehouse, data_dir: str, *tables: TableSpec) -> None:
-    """Copy the delivered rows into the named tables, or all base tables. A table that exists is left as it is."""
+    """Copy the delivered rows into the named tables. A table that exists is left as it is."""
 
     def load(spec: TableSpec) -> None:
-        warehouse.table(spec).create(read_table(warehouse.spark, data_dir, spec))
+        table = warehouse.table(spec)
+        if table.exists():
+            log.warning("%s exists already and is not loaded from %s", spec.name, data_dir)
+        else:
+            table.create(read_table(warehouse.spark, data_dir, spec))
 
-    in_parallel(warehouse.spark, *(partial(load, spec) for spec in tables or BASE_TABLES))
+    in_parallel(warehouse.spark, *(partial(load, spec) for spec in tables))
 
 
 def create_missing_tables(warehouse: Warehouse) -> None:

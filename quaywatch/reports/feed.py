@@ -15,7 +15,8 @@ from quaywatch.operators.timeline import with_neighbours
 from quaywatch.rules import LIVE_FENCES, POSITION_REPORT
 from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_table
-from quaywatch.sources.schemas import COVERAGE_BOXES, GEOFENCES, MESSAGES, PINGS, SERVICE_VESSELS
+from quaywatch.sources.recordings import read_messages
+from quaywatch.sources.schemas import COVERAGE_BOXES, GEOFENCES, PINGS, SERVICE_VESSELS
 
 OUTAGE = timedelta(minutes=20)
 BURST = timedelta(minutes=5)
@@ -23,12 +24,12 @@ BURST = timedelta(minutes=5)
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as typed fields; a payload that is no JSON object gives nulls."""
-    return decode(read_table(spark, data_dir, MESSAGES)).drop("received_at", "payload")
+    return decode(read_messages(spark, data_dir)).drop("received_at", "payload")
 
 
 def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position reports inside the subscribed areas, with the first area and their number."""
-    messages = decode(read_table(spark, data_dir, MESSAGES), "message_type", "lat", "lon")
+    messages = decode(read_messages(spark, data_dir), "message_type", "lat", "lon")
     reports = messages.where(F.col("message_type") == POSITION_REPORT)
     return (
         with_boxes(reports, read_table(spark, data_dir, COVERAGE_BOXES), "boxes")
@@ -39,7 +40,7 @@ def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geofence_classify(spark: SparkSession, data_dir: str, fence_set: str = LIVE_FENCES) -> DataFrame:
     """The zone of every reported position, the geofence that decided it, and how many matched."""
-    positions = decode(read_table(spark, data_dir, MESSAGES), "lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL")
+    positions = decode(read_messages(spark, data_dir), "lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL")
     return with_zone(positions, read_table(spark, data_dir, GEOFENCES), fence_set).selectExpr(
         "msg_seq", "zone_code", "get(fences, 0).fence_id AS fence_id", "size(fences) AS fences_matched"
     )
@@ -47,7 +48,7 @@ def geofence_classify(spark: SparkSession, data_dir: str, fence_set: str = LIVE_
 
 def service_vessel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed service craft: its share of the feed, and the pings that reached staging regardless."""
-    messages = read_table(spark, data_dir, MESSAGES)
+    messages = read_messages(spark, data_dir)
     heard = (
         decode(messages, "vessel_id")
         .groupBy("vessel_id")
@@ -72,7 +73,7 @@ def service_vessel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of the whole feed beyond 20 minutes, and the burst of messages that ended each."""
     # No outage fits inside a slot, and a burst reaches into two slots at most.
-    receipts = read_table(spark, data_dir, MESSAGES).withColumn("slot", cycle_start("received_at", BURST))
+    receipts = read_messages(spark, data_dir).withColumn("slot", cycle_start("received_at", BURST))
     slots = receipts.groupBy("slot").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     after_outage = longer_than("previous.last", "first", OUTAGE)
     gaps = with_neighbours(slots, [], ["slot"], F.to_date("slot"), previous=["last"], where=after_outage).select(

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaywatch.sources.inputs import file_stream
+from quaywatch.sources.files import Folder
+from quaywatch.sources.inputs import file_stream, read_table
+from quaywatch.sources.schemas import MESSAGES
 
 _SECONDS = "[0-9]" * 10
 
@@ -25,6 +27,14 @@ def read_recordings(spark: SparkSession, folder: str) -> DataFrame:
     return _messages(spark.read.format("text").options(**_OPTIONS).load(folder))
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw messages of a data folder: the recordings in its subfolder ``feed``, or else its message table."""
+    folder = Folder(spark, data_dir)
+    if folder.exists("feed"):
+        return read_recordings(spark, folder.path("feed"))
+    return read_table(spark, data_dir, MESSAGES)
+
+
 def stream_recordings(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream the messages of the recordings as they appear in ``folder``."""
     return _messages(file_stream(spark, max_files).format("text").options(**_OPTIONS).load(folder))

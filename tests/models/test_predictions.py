@@ -9,6 +9,7 @@ import pytest
 
 from quaywatch import models
 from quaywatch.models import durations
+from quaywatch.models.arrivals import fit_weekly_cycle
 from quaywatch.reports.visits import read_zone_pieces
 from quaywatch.sources.schemas import CALLS
 from quaywatch.sources.warehouse import Warehouse
@@ -98,3 +99,16 @@ def test_the_forecast_finds_a_weekly_service(spark, tmp_path):
         assert actual == (60 if day == date(2026, 1, 5) else 0)
         assert baseline == (60 if day.weekday() == 0 else 0)
         assert forecast == pytest.approx(baseline, abs=0.5)
+
+
+def test_a_busy_terminal_follows_its_recent_weeks_and_a_quiet_one_its_history(spark):
+    start = date(2026, 1, 4)
+    doubled_lately = [
+        (zone, start - timedelta(days=age), usual * (2 if age <= 56 else 1))
+        for zone, usual in (("busy", 5000), ("quiet", 1))
+        for age in range(1, 365)
+    ]
+    daily = frame(spark, "zone_code STRING, day DATE, arrivals BIGINT", doubled_lately)
+    rates = dict(fit_weekly_cycle(daily, start).groupBy("zone_code").avg("forecast_arrivals").collect())
+    assert rates["busy"] == pytest.approx(10_000, rel=0.01)
+    assert 1 < rates["quiet"] < 1.5

@@ -9,14 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quaywatch.plans.publishing import DASHBOARD
-from quaywatch.sources.inputs import stream_parquet
+from quaywatch.sources.inputs import CALLS_AS_OF, stream_parquet
 from quaywatch.sources.recordings import stream_recordings
 from quaywatch.sources.schemas import MESSAGES
 from quaywatch.streaming.ingest import feed_ingestion
-from quaywatch.streaming.monitoring import Monitor
-from tests.made_up import at, payload
+from quaywatch.streaming.monitoring import Monitor, live_monitoring_service
+from tests.made_up import START, at, awkward_tables, payload
 from tests.streaming.faults import crashing_after_batch
-from tests.support import Outage, assert_same_rows, defined_result, failing_publication
+from tests.support import Outage, assert_same_rows, defined_result, failing_publication, rows_of, write_delivery
 
 MOMENT = timedelta(seconds=0.5)
 PATIENCE_SECONDS = 300
@@ -68,6 +68,17 @@ def test_the_monitor_restarts_ingestion_and_keeps_the_dashboard_current(spark, w
     assert not spark.streams.active
 
 
+def test_catching_up_equals_the_definitions_of_its_steps_one_after_another(spark, awkward, tmp_path):
+    tables = awkward_tables()
+    tables["ais_pings"] += [(*row[:-1], START) for row in rows_of(defined_result(awkward, "ingest_feed_stream"))]
+    ingested = write_delivery(tmp_path / "ingested", **tables)
+    calls = rows_of(defined_result(ingested, "refreshed_calls"))
+    tables["port_calls"] = [(call_id, *call[1:-1]) for call_id, call in enumerate(calls)]
+    tables["terminals"] = rows_of(defined_result(ingested, "terminal_insert_missing").drop_columns("is_new"))
+    expected = defined_result(write_delivery(tmp_path / "refreshed", **tables), "dashboard_snapshot")
+    assert_same_rows(live_monitoring_service(spark, awkward, CALLS_AS_OF), expected)
+
+
 def test_the_monitor_gives_up_on_a_step_that_keeps_failing(spark, warehouse, awkward, tmp_path, caplog):
     feed = stream_recordings(spark, str(tmp_path))
     monitor = Monitor(warehouse, feed, feed_ingestion(awkward), retry_after=MOMENT, max_failures_in_a_row=2)

@@ -17,7 +17,8 @@ NOW = at(12).isoformat()
 
 @pytest.fixture(scope="module")
 def feed(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("feed")
+    folder = tmp_path_factory.mktemp("warehouse") / "feed"
+    folder.mkdir()
     voyage = {0: AT_SEA, 2: AT_VOLTRI, 8: AT_VOLTRI, 9: AT_SEA}
     lines = [payload(time_utc=feed_time(at(hours)), **place) for hours, place in voyage.items()]
     (folder / "1769770800.jsonl").write_text("\n".join([*lines, payload(MMSI=LISTED_TUG, **AT_VOLTRI), "oops"]))
@@ -25,8 +26,8 @@ def feed(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def location(spark, feed, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("warehouse"))
+def location(spark, feed):
+    folder = feed.removesuffix("/feed")
     main(["load-site", folder])
     main(["bootstrap", folder])
     main(["ingest", folder, "--source", feed])
@@ -59,6 +60,11 @@ def test_reports_run_on_the_warehouse(result_of):
     assert_same_rows(queue.select(["wait_hours", "previous_zone_code"]), [(3.0, "GENOVA_VOLTRI")])
 
 
+def test_reports_on_the_feed_read_the_recordings(result_of):
+    listed = result_of("query", "service_vessel_audit").to_pylist()
+    assert [row["vessel_id"] for row in listed if row["messages"]] == [str(LISTED_TUG)]
+
+
 def test_a_result_is_shown_without_an_output_folder(location, capsys):
     main(["dashboard", location, "--as-of", NOW])
     assert "PSA Genova Pra" in capsys.readouterr().out
