@@ -34,7 +34,9 @@ def archive_pings(warehouse: Warehouse, pings: DataFrame) -> None:
     """Publish ``pings`` as the archive. Those that fit no provisioned month go to the default partition."""
     months = warehouse.table(ARCHIVE_MONTHS).read()
     routed = pings.join(months, F.expr("trunc(to_date(event_time), 'month') = range_start"), "left")
-    warehouse.table(ARCHIVE).publish(routed.fillna({"partition_name": DEFAULT_PARTITION}))
+    archive = warehouse.table(ARCHIVE)
+    # Pings are stored roughly in time order, so each task meets few months.
+    archive.swap(archive.current(), routed.fillna({"partition_name": DEFAULT_PARTITION}), grouped=True)
 
 
 def describe_archive(warehouse: Warehouse) -> DataFrame:

@@ -56,8 +56,7 @@ def update_pieces(table: Table, pings: Snapshot, to_tracks: Transform) -> Snapsh
 class Tails:
     """The ends of vessels' histories that have to be looked at again.
 
-    ``starts`` has a row per affected vessel, with a null ``tail_start`` where its whole history is
-    affected. Without ``starts``, everything is.
+    ``starts`` has the ``tail_start`` of each affected vessel. Without ``starts``, everything is affected.
     """
 
     starts: DataFrame | None = None
@@ -66,24 +65,20 @@ class Tails:
     def changed_after(cls, pieces: Snapshot, revision: int, also: Column | None = None) -> Tails:
         """The tails holding the pieces recomputed after ``revision``, and those for which ``also`` is true.
 
-        A tail starts at the vessel's last unchanged piece in open sea, because no visit reaches
-        across that. If a late ping changed a day before it, the whole history is redone.
+        A tail starts at the last piece in open sea before the vessel's first change, because no
+        visit reaches across that. Without such a piece it is the whole history.
         """
         if revision == 0:
             return cls()
-        changed = F.col("revision") > revision
+        changed = pieces.since(revision).read().where(F.col("revision") > revision)
         if also is not None:
-            changed |= also
+            changed = changed.union(pieces.read().where(also))
+        first_changes = checkpointed(changed.groupBy("vessel_id").agg(F.expr("min(first_time) AS first_change")))
+        last_at_sea = F.max(F.when(in_open_sea() & F.expr("first_time < first_change"), F.col("first_time")))
         starts = (
-            pieces.read()
-            .withColumns({"changed": changed, "at_sea": in_open_sea()})
+            balanced_join(pieces.read(), broadcast_if_small(first_changes), "vessel_id", "inner")
             .groupBy("vessel_id")
-            .agg(
-                F.expr("min(first_time) FILTER (WHERE changed) AS first_change"),
-                F.expr("max(first_time) FILTER (WHERE at_sea AND NOT changed) AS settled"),
-            )
-            .where("first_change IS NOT NULL")
-            .selectExpr("vessel_id", "CASE WHEN settled < first_change THEN settled END AS tail_start")
+            .agg(F.coalesce(last_at_sea, F.min("first_time")).alias("tail_start"))
         )
         return cls(broadcast_if_small(checkpointed(starts)))
 
@@ -91,8 +86,7 @@ class Tails:
         """The rows whose vessel and ``time`` lie in a tail."""
         if self.starts is None:
             return rows
-        affected = balanced_join(rows, self.starts, "vessel_id", "inner")
-        return affected.where(f"tail_start IS NULL OR {time} >= tail_start").drop("tail_start")
+        return balanced_join(rows, self.starts, "vessel_id", "inner").where(f"{time} >= tail_start").drop("tail_start")
 
 
 def redo_vessels(

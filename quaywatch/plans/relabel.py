@@ -24,7 +24,8 @@ def relabel_staging(warehouse: Warehouse, geofences: DataFrame, fence_set: str =
     old = warehouse.staging.current()
     pings = old.read()
     zone = F.expr("if(lat IS NULL OR lon IS NULL, zone_code, new_zone_code)")
-    warehouse.staging.swap(old, with_zone(pings, geofences, fence_set, "new_zone_code").withColumn("zone_code", zone))
+    relabelled = with_zone(pings, geofences, fence_set, "new_zone_code").withColumn("zone_code", zone)
+    warehouse.staging.swap(old, relabelled, grouped=old.is_split)
     return revision_impact(pings, geofences, fence_set)
 
 

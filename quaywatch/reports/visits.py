@@ -23,7 +23,7 @@ from quaywatch.operators.visits import (
 from quaywatch.rules import SILENCE
 from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_table
-from quaywatch.sources.partitions import UNSPLIT, partition_name
+from quaywatch.sources.partitions import partition_name
 from quaywatch.sources.schemas import PINGS
 from quaywatch.sources.warehouse import STAGING, Warehouse
 
@@ -37,8 +37,8 @@ def read_zone_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     A warehouse stores them, so there only the days that gained pings since its last refresh are read from staging.
     """
     warehouse = Warehouse(spark, data_dir)
-    stored = warehouse.zone_pieces.current()
-    if not stored.version or UNSPLIT in (staged := warehouse.staging.current()).partitions:
+    stored, staged = warehouse.zone_pieces.current(), warehouse.staging.current()
+    if not (stored.version and staged.is_split):
         return zone_pieces(tracks(read_table(spark, data_dir, PINGS)))
     outdated = staged.unseen_by(stored).partitions
     redone = zone_pieces(tracks(staged.only(outdated).read()))

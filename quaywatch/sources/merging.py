@@ -32,7 +32,7 @@ def delete_matching(stored: Snapshot, keys: DataFrame) -> None:
     """Delete the rows that equal a row of ``keys`` in all of its columns."""
     old = _part_holding(stored, stored.read().join(keys, keys.columns, "left_semi"))
     if old.writes:
-        stored.table.tidy(old, old.read().join(keys, keys.columns, "left_anti"))
+        stored.table.tidy(old, old.read().join(keys, keys.columns, "left_anti"), grouped=old.is_split)
 
 
 def merge_into(

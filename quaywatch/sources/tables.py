@@ -74,6 +74,11 @@ class Snapshot:
         """The names of the partitions that hold rows."""
         return {name for write in self.writes for name in write.partitions}
 
+    @property
+    def is_split(self) -> bool:
+        """Whether all rows lie in the folders of their partitions."""
+        return UNSPLIT not in self.partitions
+
     @property
     def mark(self) -> Marks:
         """The mark for a table derived from this version."""
@@ -201,25 +206,29 @@ class Table:
         """Publish a version that holds only ``rows``."""
         self.swap(self.current(), rows, marks)
 
-    def swap(self, old: Snapshot, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Publish a version with ``rows`` in place of ``old``, keeping whatever was appended meanwhile."""
-        self._commit(old, self._write(rows), marks)
+    def swap(self, old: Snapshot, rows: DataFrame, marks: Marks | None = None, grouped: bool = False) -> None:
+        """Publish a version with ``rows`` in place of ``old``, keeping whatever was appended meanwhile.
+
+        Rows that come ``grouped`` by partition are written without a shuffle.
+        """
+        self._commit(old, self._write(rows, grouped), marks)
 
-    def tidy(self, old: Snapshot, kept: DataFrame, marks: Marks | None = None) -> None:
+    def tidy(self, old: Snapshot, kept: DataFrame, marks: Marks | None = None, grouped: bool = False) -> None:
         """Like :meth:`swap` for rows that all come from ``old``, which derived tables need not read again."""
-        self._commit(old, replace(self._write(kept), version=max(write.version for write in old.writes)), marks)
+        newest = max(write.version for write in old.writes)
+        self._commit(old, replace(self._write(kept, grouped), version=newest), marks)
 
     def set_marks(self, seen: Snapshot, marks: Marks) -> None:
         """Publish a version with the same rows and updated marks."""
         self._commit(replace(seen, writes=()), None, marks)
 
-    def _write(self, rows: DataFrame) -> Write:
+    def _write(self, rows: DataFrame, grouped: bool = False) -> Write:
         folder, partitions = f"write={utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}", self.spec.partitions
         typed = rows.selectExpr(
             *(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items()),
             *(f"{value} AS {column}" for column, value in partitions.items()),
         )
-        if partitions:
+        if partitions and not grouped:
             # Rebalancing merges small partitions into few files and spreads a huge one over many tasks.
             typed = typed.hint("rebalance", *partitions)
         typed.write.partitionBy(*partitions).parquet(self.data.path(folder))

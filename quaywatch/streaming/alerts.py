@@ -99,7 +99,7 @@ def _losses(pieces: DataFrame, now: datetime) -> DataFrame:
 
 
 def _overstays(pieces: DataFrame, log: Snapshot, raised: DataFrame, raised_at_revision: int) -> DataFrame:
-    """The alerts of whole vessels.
+    """The alerts of the visits that ``pieces`` make up.
 
     The first ping past a visit's deadline opens a piece, or lies inside the piece that spans the
     deadline. Only in that case is it looked up in the log, and not again while the piece is unchanged.

@@ -100,11 +100,14 @@ def test_a_call_imported_between_runs_is_closed_from_old_pings(spark, warehouse)
 def test_only_the_ends_of_affected_histories_are_redone(warehouse):
     history = [(0, "A"), (30, SEA), (50, "B")]
     stage(warehouse, [row for vessel in ("quiet", "punctual", "late") for row in track(*history, vessel=vessel)])
+    wrong_clock = 170_000
+    stage(warehouse, [ping(9, wrong_clock, SEA, "punctual")])
     seen = condense_staging(warehouse, warehouse.staging.current()).version
     stage(warehouse, [ping(10, 51, SEA, "punctual"), ping(11, 1, SEA, "late")])
     pieces = condense_staging(warehouse, warehouse.staging.current())
     tails = Tails.changed_after(pieces, seen).of(pieces.read(), "first_time")
-    expected = [("punctual", at(hours)) for hours in (30, 50, 51)] + [("late", at(hours)) for hours in (0, 1, 30, 50)]
+    redone = {"punctual": (30, 50, 51, wrong_clock), "late": (0, 1, 30, 50)}
+    expected = [(vessel, at(hours)) for vessel, times in redone.items() for hours in times]
     assert_same_rows(tails.select("vessel_id", "first_time"), expected)
 
 
