@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import longer_than
 
-SLICES_PER_PARTITION = 4
+# For orders without a calendar, every so many input partitions are cut into so many slices.
+PARTITIONS_PER_SKETCH = 512
+SLICES_PER_SKETCH = 128
 
 
 def with_neighbours(
@@ -44,11 +46,15 @@ def with_neighbours(
 def with_even_slices(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add a slice number for an order without a calendar: ranges of ``column`` with about equally many rows.
 
-    Runs one pass over the column to sketch its quantiles. There are several slices per shuffle partition.
+    Runs one pass over the column to sketch its quantiles. Each stretch of the input gets a sketch
+    of its own, so that no task merges them all and a larger table gets more slices.
     """
-    count = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = rows.approxQuantile(column, [step / count for step in range(1, count)], relativeError=0.25 / count)
-    splits = [-math.inf, *sorted(set(bounds) or {0.0}), math.inf]
+    fractions = ", ".join(f"{step / SLICES_PER_SKETCH}D" for step in range(1, SLICES_PER_SKETCH))
+    sketches = rows.groupBy(F.expr(f"spark_partition_id() DIV {PARTITIONS_PER_SKETCH}")).agg(
+        F.expr(f"percentile_approx(double({column}), array({fractions}), {4 * SLICES_PER_SKETCH}) AS bounds")
+    )
+    bounds = {bound for sketch in sketches.collect() for bound in sketch.bounds}
+    splits = [-math.inf, *sorted(bounds or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
 
 

@@ -15,9 +15,9 @@ WITH runs (run_no, cutoff) AS (
 ), calls AS (
     SELECT *
     FROM (
-        SELECT vessel_id, zone_code, arrival, departure, 0 AS added_in_run FROM port_calls
+        SELECT call_id, vessel_id, zone_code, arrival, departure, 0 AS added_in_run FROM port_calls
         UNION ALL
-        SELECT vessel_id, zone_code, event_time, NULL, run_no FROM at_terminals WHERE entered
+        SELECT NULL, vessel_id, zone_code, event_time, NULL, run_no FROM at_terminals WHERE entered
     )
     QUALIFY added_in_run = min(added_in_run) OVER (PARTITION BY vessel_id, arrival)
 ), exits AS (
@@ -29,4 +29,4 @@ FROM calls c
 LEFT JOIN exits e
   ON c.departure IS NULL AND e.vessel_id = c.vessel_id AND e.zone_code = c.zone_code
  AND e.run_no >= c.added_in_run AND e.last_seen > c.arrival
-GROUP BY c.vessel_id, c.zone_code, c.arrival, c.departure, c.added_in_run
+GROUP BY c.call_id, c.vessel_id, c.zone_code, c.arrival, c.departure, c.added_in_run
