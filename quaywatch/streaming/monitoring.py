@@ -44,15 +44,16 @@ class Monitor:
     def run(self) -> None:
         """Ingest continuously and refresh once per cycle, until :meth:`stop`.
 
+        The first refresh waits, for a cycle at most, until ingestion has stored what was waiting.
         A stream that died is restarted from its checkpoint. While it stays down the refresh goes
         on, so that stays and alerts keep ageing; ingestion likewise outlives a failed refresh.
         """
-        next_refresh = time.monotonic()
+        starting, next_refresh = True, time.monotonic() + self.cycle.total_seconds()
         try:
             while not self._stopping.is_set():
                 self._retrying(self._keep_ingesting)
-                if time.monotonic() >= next_refresh:
-                    next_refresh = time.monotonic() + self.cycle.total_seconds()
+                if (starting and self._query.lastProgress is not None) or time.monotonic() >= next_refresh:
+                    starting, next_refresh = False, time.monotonic() + self.cycle.total_seconds()
                     self._retrying(self._refresh)
                 self._stopping.wait(min(self.retry_after.total_seconds(), max(next_refresh - time.monotonic(), 0)))
         finally:

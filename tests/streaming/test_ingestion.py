@@ -22,6 +22,18 @@ MOMENT = timedelta(seconds=0.5)
 PATIENCE_SECONDS = 300
 
 
+def run_until_dashboard_shows(monitor, condition):
+    with ThreadPoolExecutor(1) as pool:
+        running, deadline = pool.submit(monitor.run), time.monotonic() + PATIENCE_SECONDS
+        try:
+            while monitor.warehouse.table(DASHBOARD).read().where(condition).isEmpty():
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(1)
+        finally:
+            monitor.stop()
+    running.result()
+
+
 def test_ingestion_resumes_a_half_stored_batch_without_losing_or_repeating_a_row(spark, warehouse, awkward, tmp_path):
     source, messages = tmp_path / "feed", pq.read_table(f"{awkward}/ais_messages.parquet")
     source.mkdir()
@@ -54,20 +66,21 @@ def test_the_monitor_restarts_ingestion_and_keeps_the_dashboard_current(spark, w
         (source / f"{closed_at}.jsonl").write_text(payload(MMSI=vessel))
     feed, ingestion = stream_recordings(spark, str(source), max_files=1), feed_ingestion(awkward)
     monitor = Monitor(warehouse, feed, crashing_after_batch(ingestion, 0), lambda: at(1), MOMENT, MOMENT, MOMENT)
-
-    with ThreadPoolExecutor(1) as pool:
-        running, deadline = pool.submit(monitor.run), time.monotonic() + PATIENCE_SECONDS
-        try:
-            while warehouse.table(DASHBOARD).read().where("open_calls = 2").isEmpty():
-                assert not running.done() and time.monotonic() < deadline
-                time.sleep(1)
-        finally:
-            monitor.stop()
-    running.result()
+    run_until_dashboard_shows(monitor, "open_calls = 2")
     assert warehouse.staging.read().count() == 2
     assert not spark.streams.active
 
 
+def test_the_first_figures_include_the_messages_that_were_waiting(spark, warehouse, awkward, tmp_path):
+    source = tmp_path / "feed"
+    source.mkdir()
+    (source / "1774670700.jsonl").write_text(payload())
+    feed = stream_recordings(spark, str(source))
+    monitor = Monitor(warehouse, feed, feed_ingestion(awkward), cycle=timedelta(hours=1), retry_after=MOMENT)
+    run_until_dashboard_shows(monitor, "open_calls = 1")
+    assert warehouse.table(DASHBOARD).current().version == 1
+
+
 def test_catching_up_equals_the_definitions_of_its_steps_one_after_another(spark, awkward, tmp_path):
     tables = awkward_tables()
     tables["ais_pings"] += [(*row[:-1], START) for row in rows_of(defined_result(awkward, "ingest_feed_stream"))]
