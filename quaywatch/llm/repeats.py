@@ -6,7 +6,8 @@
 2. Anchors that occur once are dropped, and equal pieces count as one *variant*. Up to here only
    hashes and positions are shuffled.
 3. The variants of an anchor go into one enhanced suffix array, whose interval tree gives the maximal
-   repeats with all their occurrences. The tree of a sole variant has one node, the piece itself.
+   repeats with all their occurrences. The tree of a sole variant has one node, the piece itself,
+   unless the piece is *periodic*: it holds its anchor twice and so may repeat within itself.
 4. An anchor with too many variants for a task, as at the edge of common boilerplate, is sharded again
    by longer anchors. The last anchor is the window itself, so this always ends.
 
@@ -135,22 +136,23 @@ class _Search:
         id_type = texts.schema["doc_id"].dataType.simpleString()
         cut = partial(_cut_pieces, window=self.window, anchor_length=anchor_lengths[0])
         with Scratch(texts.sparkSession) as briefly:
-            schema = f"doc_id {id_type}, start INT, length INT, anchor BIGINT, digest BIGINT"
+            schema = f"doc_id {id_type}, start INT, length INT, anchor BIGINT, digest BIGINT, periodic BOOLEAN"
             pieces = briefly.store(map_batches(texts, cut, schema))
-            recurring = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
+            anchors = pieces.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(periodic) AS recurs"))
+            recurring = anchors.where("recurs").select("anchor")
             pieces = self.scratch.store(balanced_join(pieces, recurring.hint("shuffle_hash"), "anchor", "left_semi"))
 
         variants = self.scratch.store(
-            pieces.groupBy(*_VARIANT).agg(
+            pieces.groupBy(*_VARIANT, "periodic").agg(
                 *(F.first(name).alias(name) for name in ("doc_id", "start", "length")), F.expr("count(*) > 1 AS repeated")
             )
         )
         sizes = self.scratch.store(variants.groupBy("anchor").agg(F.expr("count(*) AS variants")))
         variants = balanced_join(variants, sizes, "anchor", "inner")
-        sole = variants.where("variants = 1").selectExpr(
+        sole = variants.where("variants = 1 AND NOT periodic").selectExpr(
             *_VARIANT, "0 AS offset", "length", "struct(anchor, digest) AS repeat"
         )
-        contents = self._contents(variants.where("variants > 1"), texts)
+        contents = self._contents(variants.where("variants > 1 OR periodic"), texts)
         crowded = F.col("variants") > self.max_variants
         if len(anchor_lengths) == 1 or sizes.where(crowded).isEmpty():
             inside = self._in_shards(contents)
@@ -200,7 +202,7 @@ def _cut_pieces(batch: pa.RecordBatch, window: int, anchor_length: int) -> Itera
     data, offsets = flat_bytes(batch["text"])
     if len(data) < window:
         return
-    changes, anchors = _anchor_runs(data, window, anchor_length)
+    changes, anchors, expiries = _anchor_runs(data, window, anchor_length)
     windows_end = np.maximum(offsets[1:] - window + 1, offsets[:-1])
     bounds = distinct(np.concatenate((changes, offsets, windows_end)))
     rows = offsets.searchsorted(bounds[:-1], "right") - 1
@@ -211,23 +213,26 @@ def _cut_pieces(batch: pa.RecordBatch, window: int, anchor_length: int) -> Itera
     starts, rows = bounds[runs] + parts * most, rows[runs]
     ends = np.minimum(starts + most, bounds[runs + 1]) + window - 1
     anchors = anchors[changes.searchsorted(starts, "right") - 1].view(np.int64)
-    yield batch["doc_id"].take(rows), starts - offsets[rows], ends - starts, anchors, _digests(data, starts, ends)
+    periodic = expiries.searchsorted(starts) < expiries.searchsorted(ends - window)
+    digests = _digests(data, starts, ends)
+    yield batch["doc_id"].take(rows), starts - offsets[rows], ends - starts, anchors, digests, periodic
 
 
-def _anchor_runs(data: np.ndarray, window: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which a window's anchor differs from that of the window before, and those anchors."""
+def _anchor_runs(data: np.ndarray, window: int, anchor_length: int) -> tuple[np.ndarray, ...]:
+    """The windows whose anchor differs from the one before, their anchors, and the windows that begin with theirs."""
     choices = window - anchor_length + 1
-    positions, anchors = [], []
+    strides = []
     for start in range(0, len(data) - window + 1, _STRIDE):
-        least, covered = window_hashes(data[start : start + _STRIDE + window - 1], anchor_length), 1
+        hashes = window_hashes(data[start : start + _STRIDE + window - 1], anchor_length)
+        least, covered = hashes, 1
         while covered < choices:
             step = min(covered, choices - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         firsts = run_bounds(least)[:-1]
-        positions.append(start + firsts)
-        anchors.append(least[firsts])
-    firsts = run_bounds(np.concatenate(anchors))[:-1]
-    return np.concatenate(positions)[firsts], np.concatenate(anchors)[firsts]
+        strides.append((start + firsts, least[firsts], start + np.flatnonzero(least == hashes[: len(least)])))
+    positions, anchors, expiries = map(np.concatenate, zip(*strides))
+    firsts = run_bounds(anchors)[:-1]
+    return positions[firsts], anchors[firsts], expiries
 
 
 def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
