@@ -211,7 +211,7 @@ def _summarise(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
     bands = np.zeros((len(sets), BANDS), np.uint64)
     for number in range(BANDS * HASHES_PER_BAND):
         hashes = scatter(hashes)
-        bands[:, number % BANDS] = scatter(bands[:, number % BANDS] + np.minimum.reduceat(hashes, offsets[:-1]))
+        bands[:, number % BANDS] = scatter(bands[:, number % BANDS] + np.minimum.reduceat(hashes, offsets)[:-1])
     digests = [xxh3_128_digest(tokens) for tokens in sets]
     yield batch["doc_id"], np.diff(offsets), digests, to_lists(bands.view(np.int64).ravel(), BANDS * np.arange(len(offsets)))
 
