@@ -1,49 +1,39 @@
-"""Where vessels really moor inside each terminal."""
+"""Where vessels really moor inside each terminal.
+
+This is k-means on the exact positions, written as aggregations: every step is one pass that serves all
+terminals and all restarts. Sums are decimal and lots are drawn by hash, so the same pings give the same centres.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.zones import at_terminal
-from quaywatch.operators.joins import balanced_join
-from quaywatch.operators.pings import tracks
-from quaywatch.session import checkpointed, send_with_tasks
+from quaywatch.operators.joins import balanced_join, broadcast_if_small
+from quaywatch.operators.pings import first_per_group, tracks
+from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_tables
 from quaywatch.sources.schemas import PINGS, TERMINALS
 
 MAX_BERTHS = 4
+RESTARTS = 6
 
-# However many pings a terminal has, k-means sees them as at most this many cells squared.
-GRID_CELLS = 256
-
-RESTARTS = 8
-MAX_ITERATIONS = 100
+# Fitting ends once no terminal's error falls by this share in a step, or after so many steps.
+MIN_GAIN = 0.001
+MAX_STEPS = 25
 
-send_with_tasks(__name__)
+_FIT = ["zone_code", "restart"]
 
 
 def berth_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to four k-means centres per registered terminal, with the pings nearest to each and their error.
-
-    Centres are learned from a weighted grid over each terminal's own extent. Every ping is then
-    assigned and measured at its exact position.
-    """
+    """Up to four k-means centres per registered terminal, with the pings nearest to each and their error."""
     pings, terminals = read_tables(spark, data_dir, PINGS, TERMINALS)
     moored = tracks(pings).join(terminals.where(at_terminal()), "zone_code", "left_semi")
     positions = checkpointed(moored.groupBy("zone_code", "lat", "lon").count())
-    centres = _grid_summary(positions).groupBy("zone_code").applyInPandas(
-        _learn_centres, "zone_code STRING, centres ARRAY<STRUCT<centre_lon: DOUBLE, centre_lat: DOUBLE>>"
-    )
-    nearest = F.expr(
-        "array_min(transform(centres, c -> struct(pow(lon - c.centre_lon, 2) + pow(lat - c.centre_lat, 2) AS distance,"
-        " c.centre_lon AS centre_lon, c.centre_lat AS centre_lat)))"
-    )
+    best = first_per_group(_refined(positions, _seeded(positions)), ["zone_code"], F.asc("error"), F.asc("restart"))
     return (
-        balanced_join(positions, centres, "zone_code", "inner")
-        .withColumn("nearest", nearest)
+        _with_nearest(positions, best)
         .groupBy("zone_code", "nearest.centre_lat", "nearest.centre_lon")
         .agg(F.sum("count").alias("pings"), F.expr("sum(count * nearest.distance) AS squared_error"))
         .selectExpr(
@@ -58,50 +48,49 @@ def berth_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _grid_summary(positions: DataFrame) -> DataFrame:
-    """The mean position and ``weight`` of the pings in each cell."""
-    extents = positions.groupBy("zone_code").agg(
-        F.expr("min(lat) AS south"),
-        F.expr("min(lon) AS west"),
-        F.expr(f"double(greatest(max(lat) - min(lat), max(lon) - min(lon)) + 0.000001) / {GRID_CELLS} AS side"),
-    )
-    return (
-        balanced_join(positions, extents, "zone_code", "inner")
-        .selectExpr("*", "floor((lat - south) / side) AS cell_y", "floor((lon - west) / side) AS cell_x")
-        .groupBy("zone_code", "cell_y", "cell_x")
-        .agg(
-            F.expr("double(sum(lon * count)) / sum(count) AS lon"),
-            F.expr("double(sum(lat * count)) / sum(count) AS lat"),
-            F.expr("double(sum(count)) AS weight"),
+def _seeded(positions: DataFrame) -> DataFrame:
+    """The k-means++ ``centres`` of each terminal and restart. The least of the exponential lots wins each draw."""
+
+    def drawn(number: int, chance: str) -> str:
+        uniform = f"(shiftrightunsigned(xxhash64(lat, lon, restart, {number}), 11) + 1) / pow(2, 53)"
+        lot = f"struct(-ln({uniform}) / ({chance}), struct(double(lon) AS lon, double(lat) AS lat) AS centre)"
+        return f"array_compact(array(min({lot}) FILTER (WHERE {chance} > 0).centre))"
+
+    restarts = positions.withColumn("restart", F.explode(F.sequence(F.lit(1), F.lit(RESTARTS))))
+    fits = checkpointed(restarts.groupBy(_FIT).agg(F.expr(drawn(0, "count")).alias("centres")))
+    for number in range(1, MAX_BERTHS):
+        centres = F.expr(f"first(centres) || {drawn(number, 'count * nearest.distance')} AS centres")
+        fits = checkpointed(_with_nearest(positions, fits).groupBy(_FIT).agg(centres))
+    return fits
+
+
+def _refined(positions: DataFrame, fits: DataFrame) -> DataFrame:
+    """Lloyd's steps. Each fit's ``error`` is that of the centres before its last step."""
+    fits = fits.withColumn("error", F.lit(None).cast("decimal(38,18)"))
+    for _ in range(MAX_STEPS):
+        fits = checkpointed(
+            _with_nearest(positions, fits)
+            .groupBy(*_FIT, F.col("error").alias("before"), "nearest.centre_lon", "nearest.centre_lat")
+            .agg(
+                F.expr("double(sum(lon * count)) / sum(count) AS lon"),
+                F.expr("double(sum(lat * count)) / sum(count) AS lat"),
+                F.expr("sum(CAST(count * nearest.distance AS DECIMAL(38,18))) AS error"),
+            )
+            .groupBy(*_FIT, "before")
+            .agg(F.expr("collect_list(struct(lon, lat)) AS centres"), F.sum("error").alias("error"))
         )
-    )
-
-
-def _learn_centres(cells: pd.DataFrame) -> pd.DataFrame:
-    """The best of several seeded k-means runs over one terminal's cells."""
-    cells = cells.sort_values(["cell_y", "cell_x"])
-    points, weights = cells[["lon", "lat"]].to_numpy(), cells["weight"].to_numpy()
-    runs = [_k_means(points, weights, np.random.default_rng(seed)) for seed in range(RESTARTS)]
-    best = min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-    centres = [{"centre_lon": lon, "centre_lat": lat} for lon, lat in best]
-    return pd.DataFrame({"zone_code": cells["zone_code"].iloc[:1].to_list(), "centres": [centres]})
-
-
-def _k_means(points: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Weighted k-means++ seeding followed by Lloyd's iterations."""
-    centres, chance = np.empty((0, 2)), weights
-    while len(centres) < MAX_BERTHS and chance.sum() > 0:
-        centres = np.vstack([centres, points[random.choice(len(points), p=chance / chance.sum())]])
-        chance = weights * _squared_distances(points, centres).min(axis=1)
-    for _ in range(MAX_ITERATIONS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        clusters = (nearest == number for number in np.unique(nearest))
-        moved = np.array([np.average(points[members], axis=0, weights=weights[members]) for members in clusters])
-        if np.array_equal(moved, centres):
+        gains = fits.groupBy("zone_code").agg(F.expr(f"min(error) >= {1 - MIN_GAIN}D * min(before) AS settled"))
+        if gains.where("settled IS NOT TRUE").isEmpty():
             break
-        centres = moved
-    return centres
+    return fits
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _with_nearest(positions: DataFrame, fits: DataFrame) -> DataFrame:
+    """Each position once for every fit of its terminal, with the ``nearest`` centre and its squared distance."""
+    centres = (f"centres[least({number}, size(centres) - 1)]" for number in range(MAX_BERTHS))
+    choices = (
+        f"struct(pow(lon - {c}.lon, 2) + pow(lat - {c}.lat, 2) AS distance, {c}.lon AS centre_lon, {c}.lat AS centre_lat)"
+        for c in centres
+    )
+    joined = balanced_join(positions, broadcast_if_small(fits.drop("before")), "zone_code", "inner")
+    return joined.withColumn("nearest", F.least(*map(F.expr, choices)))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +15,9 @@ TILE_BITS = 8
 DAMPING = 0.85
 SCORE_TOLERANCE = 1e-12
 
-# Up to this many nodes the scores are solved exactly from a dense matrix of at most 8 MB.
-MAX_DENSE_NODES = 1000
+# Any graph converges within the greatest number of steps, as each shrinks the error by the damping.
+MAX_STEPS = 200
+STEPS_PER_CHECKPOINT = 10
 
 # The neighbours that come after a cell in (cell_y, cell_x) order.
 _LATER_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -65,18 +63,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, max_dense_nodes: int = MAX_DENSE_NODES) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """The converged ``score`` of each ``node``, for distinct edges (``source``, ``target``, ``weight``).
 
-    A node without outgoing edges passes its score to all nodes alike. A graph of up to
-    ``max_dense_nodes`` is solved as a linear system in one task, a larger one by power iteration.
+    A node without outgoing edges passes its score to all nodes alike. Here that score drains away and
+    all are rescaled at the end, which comes to the same. Not to converge within ``max_steps`` is an error.
     """
-    shares = edges.selectExpr("source AS node", "target", "weight / sum(weight) OVER (PARTITION BY source) AS share")
-    links = nodes.select("node").join(shares, "node", "left")
-    count = nodes.count()
-    if count <= max_dense_nodes:
-        return links.groupBy().applyInPandas(_solve_scores, "node STRING, score DOUBLE")
-    return _iterate_scores(checkpointed(links), count)
+    outgoing = (
+        edges.groupBy(F.col("source").alias("node"))
+        .agg(F.expr("collect_list(struct(target, weight)) AS edges"), F.sum("weight").alias("total"))
+        .selectExpr("node", "transform(edges, edge -> struct(edge.target, edge.weight / total AS share)) AS links")
+    )
+    scores = nodes.select("node").join(outgoing, "node", "left").withColumn("score", F.lit(1.0))
+    for _ in range(max_steps // STEPS_PER_CHECKPOINT):
+        for _ in range(STEPS_PER_CHECKPOINT):
+            scores = _pass_scores(scores)
+        scores = checkpointed(scores)
+        change, total = scores.selectExpr("coalesce(sum(abs(score - before)), 0)", "coalesce(sum(score), 1)").first()
+        if change < SCORE_TOLERANCE * total:
+            return scores.select("node", (F.col("score") / total).alias("score"))
+    raise RuntimeError(f"the scores did not converge in {max_steps} steps")
 
 
 def _label_tile(cells: pd.DataFrame) -> pd.DataFrame:
@@ -109,31 +115,16 @@ def _is_star_forest(links: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
-def _solve_scores(links: pd.DataFrame) -> pd.DataFrame:
-    nodes = pd.Index(sorted(links["node"].unique()))
-    count, edges = len(nodes), links.dropna()
-    passes = np.zeros((count, count))
-    passes[nodes.get_indexer(edges["target"]), nodes.get_indexer(edges["node"])] = edges["share"]
-    passes[:, ~passes.any(axis=0)] = 1 / count
-    scores = np.linalg.solve(np.eye(count) - DAMPING * passes, np.full(count, (1 - DAMPING) / count))
-    return pd.DataFrame({"node": nodes, "score": scores})
-
-
-def _iterate_scores(links: DataFrame, count: int) -> DataFrame:
-    """Let the score of nodes without edges drain away and rescale at the end, which equals sharing it out."""
-    scores = links.select("node").distinct().withColumn("score", F.lit(1 / count))
-    for _ in range(math.ceil(math.log(SCORE_TOLERANCE, DAMPING))):
-        received = (
-            links.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(score * share) AS received"))
+def _pass_scores(scores: DataFrame) -> DataFrame:
+    """One step, in one shuffle: every node sends shares to its targets, and its links and old score to itself."""
+    own = "struct(node, 0D AS received, score AS before, links)"
+    shares = "transform(links, link -> struct(link.target AS node, score * link.share AS received, 0D AS before, NULL AS links))"
+    return (
+        scores.selectExpr(f"inline(array({own}) || coalesce({shares}, array()))")
+        .groupBy("node")
+        .agg(
+            F.expr(f"{1 - DAMPING}D + {DAMPING}D * sum(received) AS score"),
+            F.sum("before").alias("before"),
+            F.first("links", ignorenulls=True).alias("links"),
         )
-        scores = checkpointed(
-            scores.join(received, "node", "left").selectExpr(
-                "node", "score AS before", f"{(1 - DAMPING) / count}D + {DAMPING}D * coalesce(received, 0) AS score"
-            )
-        )
-        change, total = scores.selectExpr("sum(abs(score - before))", "sum(score)").first()
-        if change < SCORE_TOLERANCE:
-            break
-    return scores.select("node", (F.col("score") / total).alias("score"))
+    )

@@ -13,14 +13,10 @@ from quaywatch.session import send_with_tasks
 
 MICRODEGREES = 1_000_000
 
-# A longer track is thinned in parts of this size, whose ends are kept. It bounds a task's memory
-# and lies far above the 86,400 pings of a transmitter that reports every second.
-MAX_PART_POINTS = 1_000_000
-
 send_with_tasks(__name__)
 
 
-def simplify_tracks(track_pings: DataFrame, tolerance: float, max_part_points: int = MAX_PART_POINTS) -> DataFrame:
+def simplify_tracks(track_pings: DataFrame, tolerance: float) -> DataFrame:
     """Keep the pings needed to draw each vessel's day within ``tolerance`` degrees, taken as plane coordinates."""
     columns = track_pings.columns
     ordered = (
@@ -31,7 +27,7 @@ def simplify_tracks(track_pings: DataFrame, tolerance: float, max_part_points: i
     )
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for points, starts in _whole_tracks(batches, max_part_points):
+        for points, starts in _whole_tracks(batches):
             keep = douglas_peucker(points["x"].to_numpy(), points["y"].to_numpy(), starts, tolerance * MICRODEGREES)
             yield from points.select(columns).filter(keep).to_batches()
 
@@ -69,12 +65,12 @@ def _squared_distance(x: np.ndarray, y: np.ndarray, point: np.ndarray, a: np.nda
     return (px - along * dx) ** 2 + (py - along * dy) ** 2
 
 
-def _whole_tracks(batches: Iterator[pa.RecordBatch], max_points: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def _whole_tracks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup sorted batches into tables of whole tracks, each with the indices at which its tracks start."""
     unfinished = None
     for batch in batches:
         points = pa.Table.from_batches([*(unfinished.to_batches() if unfinished else ()), batch])
-        starts = _track_starts(points, max_points)
+        starts = _track_starts(points)
         if len(starts) > 1:
             yield points.slice(0, starts[-1]), starts[:-1]
         unfinished = points.slice(starts[-1])
@@ -82,9 +78,7 @@ def _whole_tracks(batches: Iterator[pa.RecordBatch], max_points: int) -> Iterato
         yield unfinished, np.array([0])
 
 
-def _track_starts(points: pa.Table, max_points: int) -> np.ndarray:
+def _track_starts(points: pa.Table) -> np.ndarray:
     vessel, day = points["vessel_id"], points["day"]
     changes = pc.or_(pc.not_equal(vessel[1:], vessel[:-1]), pc.not_equal(day[1:], day[:-1])).to_numpy()
-    index = np.arange(len(points))
-    track_start = np.maximum.accumulate(np.where(np.append(True, changes), index, 0))
-    return np.flatnonzero((index - track_start) % max_points == 0)
+    return np.flatnonzero(np.append(True, changes))

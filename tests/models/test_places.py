@@ -29,6 +29,14 @@ def test_berth_centres_settle_on_the_quays(spark, tmp_path):
     assert_same_rows(found, [(number, *quay, 50) for number, quay in enumerate(quays, 1)])
 
 
+def test_one_stray_ping_takes_only_one_centre_from_the_quay(spark, tmp_path):
+    berths = [Decimal(lon) for lon in ("8.740", "8.745", "8.750", "8.755")]
+    pings = [ping(seq, seq, lat=Decimal("44.42"), lon=lon) for seq, lon in enumerate(berths * 500)]
+    pings.append(ping(-1, -1, lat=Decimal(0), lon=Decimal(0)))
+    centres = models.berth_clusters(spark, write_delivery(tmp_path, ais_pings=pings, terminals=TERMINALS))
+    assert_same_rows(centres.select("centre_lat"), [(0.0,), (44.42,), (44.42,), (44.42,)])
+
+
 def test_every_ping_is_counted_and_measured_at_its_nearest_centre(spark, awkward):
     centres = sorted(models.berth_clusters(spark, awkward).collect())
     pings = [row for track in brute_force.tracks(awkward_tables()["ais_pings"]).values() for row in track]

@@ -22,8 +22,7 @@ def test_a_long_chain_in_any_order_is_one_component(spark):
     assert_same_rows(roots, [*((node, 0) for node in range(1, 300)), (501, 500)])
 
 
-@pytest.mark.parametrize("max_dense_nodes", [1000, 0], ids=["solved", "iterated"])
-def test_page_rank_equals_the_repeated_passing_of_scores(spark, max_dense_nodes):
+def test_page_rank_equals_the_repeated_passing_of_scores(spark):
     nodes, edges = "abcde", [("a", "b", 1), ("a", "c", 200), ("b", "a", 1), ("b", "c", 50), ("b", "d", 50)]
 
     def share(source, target):
@@ -36,4 +35,6 @@ def test_page_rank_equals_the_repeated_passing_of_scores(spark, max_dense_nodes)
         scores = {node: (1 - DAMPING) / len(nodes) + DAMPING * received[node] for node in nodes}
 
     links = frame(spark, "source STRING, target STRING, weight BIGINT", edges)
-    assert_same_rows(page_rank(frame(spark, "node STRING", nodes), links, max_dense_nodes), scores.items())
+    assert_same_rows(page_rank(frame(spark, "node STRING", nodes), links), scores.items())
+    with pytest.raises(RuntimeError, match="did not converge"):
+        page_rank(frame(spark, "node STRING", nodes), links, max_steps=10)

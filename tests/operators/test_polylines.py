@@ -51,11 +51,11 @@ def test_routes_keep_their_shape_with_as_few_pings_as_the_recursive_algorithm(re
     assert len(kept) == pytest.approx(needed, rel=0.01)
 
 
-def test_a_track_larger_than_a_batch_is_thinned_in_parts(spark):
+def test_a_track_larger_than_a_batch_is_thinned_whole(spark):
     session, random = spark.newSession(), Random(8)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     day = [ping(i, i / 10, lon=Decimal(i) / 500, lat=Decimal(random.randrange(15)) / 10000) for i in range(200)]
-    thinned = simplify_tracks(frame(session, PINGS.schema, day), TOLERANCE, max_part_points=30)
+    thinned = simplify_tracks(frame(session, PINGS.schema, day), TOLERANCE)
     kept = sorted(row.ingest_seq for row in thinned.collect())
     assert_shape_is_kept([position(row) for row in day], kept, TOLERANCE)
     assert len(kept) == len(set(kept)) < len(day) / 2
