@@ -1,52 +1,83 @@
 """The raw feed as a receiver records it: text files with one JSON message per line.
 
 The receiver starts a new file every minute or so and, on closing it, names it after that moment in
-Unix seconds: ``1774670700.jsonl``, or ``1774670700.jsonl.gz``. Files with other names, such as the
-one still being written, are ignored. Name and line number give each message a sequence number
-that is the same on every reading, so a backfill recognises what the stream has already loaded.
+Unix seconds: ``1774670700.jsonl``, or ``1774670700.jsonl.gz``. The file that is still being written must
+end in ``.part`` or ``.tmp``, or begin with a dot or an underscore. Any other name is an error, since its
+messages could not be numbered. Name and line number give each message a sequence number that is the
+same on every reading, so a backfill recognises what the stream has already loaded.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quaywatch.operators.joins import balanced_join
 from quaywatch.sources.files import Folder
 from quaywatch.sources.inputs import file_stream, read_table
 from quaywatch.sources.schemas import MESSAGES
 
-_SECONDS = "[0-9]" * 10
-
-# A recording is read as one row, because Spark does not number the lines of a split file.
-_OPTIONS = {"wholetext": "true", "pathGlobFilter": _SECONDS + ".{jsonl,jsonl.gz}"}
-
 MAX_LINES_PER_RECORDING = 10**9
 
+_FINISHED = r"NOT _metadata.file_name RLIKE '[.](part|tmp)$'"
+_CLOSED_AT = (
+    "if(_metadata.file_name RLIKE '^[0-9]{10}[.]jsonl([.]gz)?$', bigint(left(_metadata.file_name, 10)),"
+    " raise_error('a recording must be named <ten-digit Unix time>.jsonl: ' || _metadata.file_path)) AS closed_at"
+)
+
 
 def read_recordings(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages of all recordings in ``folder``, with the columns of the message table."""
-    return _messages(spark.read.format("text").options(**_OPTIONS).load(folder))
+    """The messages of all recordings in ``folder``, with the columns of the message table.
+
+    Files may be of any size. Lines are numbered within each split of a file, and the lines of the
+    earlier splits are added.
+    """
+    split = ["file", "split_start"]
+    lines = (
+        spark.read.text(folder)
+        .where(_FINISHED)
+        .selectExpr(
+            _CLOSED_AT,
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS read_order",
+            "value AS payload",
+        )
+    )
+    earlier = (
+        lines.groupBy(split)
+        .count()
+        .selectExpr(*split, "sum(count) OVER (PARTITION BY file ORDER BY split_start) - count AS earlier")
+    )
+    placed = lines.selectExpr("*", "row_number() OVER (PARTITION BY file, split_start ORDER BY read_order) - 1 AS place")
+    return _messages(balanced_join(placed, earlier, split, "inner").withColumn("line", F.expr("earlier + place")))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw messages of a data folder: the recordings in its subfolder ``feed``, or else its message table."""
+    """The raw messages of a data folder: those in its message table and the recordings in its subfolder ``feed``."""
     folder = Folder(spark, data_dir)
-    if folder.exists("feed"):
-        return read_recordings(spark, folder.path("feed"))
-    return read_table(spark, data_dir, MESSAGES)
+    if not folder.exists("feed"):
+        return read_table(spark, data_dir, MESSAGES)
+    recorded = read_recordings(spark, folder.path("feed"))
+    has_table = folder.exists(MESSAGES.name) or folder.exists(f"{MESSAGES.name}.parquet")
+    return recorded.union(read_table(spark, data_dir, MESSAGES)) if has_table else recorded
 
 
 def stream_recordings(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream the messages of the recordings as they appear in ``folder``."""
-    return _messages(file_stream(spark, max_files).format("text").options(**_OPTIONS).load(folder))
+    """Stream the messages of the recordings as they appear in ``folder``.
 
+    A stream cannot number the lines of a split file, so it reads each recording whole. That suits a
+    receiver's short files; load long saved ones by :func:`read_recordings`.
+    """
+    recordings = file_stream(spark, max_files).text(folder, wholetext=True).where(_FINISHED)
+    return _messages(recordings.selectExpr(_CLOSED_AT, r"posexplode(split(value, '\r\n?|\n')) AS (line, payload)"))
 
-def _messages(recordings: DataFrame) -> DataFrame:
-    lines = recordings.selectExpr(
-        "bigint(substring_index(_metadata.file_name, '.', 1)) AS closed_at",
-        r"posexplode(split(value, '\r?\n')) AS (line, payload)",
-    )
-    return lines.where("payload != ''").selectExpr(
-        f"closed_at * {MAX_LINES_PER_RECORDING} + line AS msg_seq",
+
+def _messages(lines: DataFrame) -> DataFrame:
+    """The filter has every file's name checked, even for a query that uses neither number nor time."""
+    return lines.where("closed_at >= 0 AND payload != ''").selectExpr(
+        f"closed_at * {MAX_LINES_PER_RECORDING}"
+        f" + if(line < {MAX_LINES_PER_RECORDING}, line, raise_error('a recording has too many lines')) AS msg_seq",
         "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * closed_at AS received_at",
         "payload",
     )

@@ -9,11 +9,11 @@ from quaywatch.operators.boxes import with_boxes, with_zone
 from quaywatch.plans.delivery import load_delivery
 from quaywatch.rules import LIVE_FENCES, OPEN_SEA
 from quaywatch.sources.inputs import read_pings_between
-from quaywatch.sources.recordings import read_recordings
+from quaywatch.sources.recordings import read_messages, read_recordings
 from quaywatch.sources.schemas import COVERAGE_BOXES, GEOFENCES, SERVICE_VESSELS, TERMINALS
 from quaywatch.sources.sites import SITE_TABLES, ligurian_table, read_csv_table
 from quaywatch.sources.warehouse import STAGING
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, write_delivery
 
 
 def test_a_period_is_read_from_its_own_days_only(spark, warehouse, awkward):
@@ -34,7 +34,7 @@ def test_recorded_lines_are_numbered_by_file_name_and_place(spark, tmp_path):
     (tmp_path / "1774670700.jsonl").write_bytes("first\r\n\nthïrd".encode())
     (tmp_path / "1774670760.jsonl.gz").write_bytes(gzip.compress(b"packed\n"))
     (tmp_path / "1774670820.jsonl").touch()
-    (tmp_path / "recording.jsonl").write_text("still being written")
+    (tmp_path / "recording.jsonl.part").write_text("still being written")
     assert_same_rows(
         read_recordings(spark, str(tmp_path)),
         [
@@ -45,6 +45,27 @@ def test_recorded_lines_are_numbered_by_file_name_and_place(spark, tmp_path):
     )
 
 
+def test_a_long_recording_is_split_over_tasks_and_numbered_alike(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    (tmp_path / "1774670700.jsonl").write_text("\n".join(map(str, range(1000))))
+    numbered = read_recordings(session, str(tmp_path)).select("msg_seq", "payload")
+    assert_same_rows(numbered, [(1774670700_000000000 + line, str(line)) for line in range(1000)])
+
+
+def test_a_finished_file_that_cannot_be_numbered_is_an_error(spark, tmp_path):
+    (tmp_path / "messages-2026-03-28.jsonl").write_text("{}")
+    with pytest.raises(Exception, match="messages-2026-03-28.jsonl"):
+        read_recordings(spark, str(tmp_path)).count()
+
+
+def test_recordings_do_not_hide_the_message_table(spark, tmp_path):
+    delivery = write_delivery(tmp_path, ais_messages=[(1, datetime(2026, 3, 28), "delivered")])
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "1774670700.jsonl").write_text("recorded")
+    assert_same_rows(read_messages(spark, delivery).select("payload"), [("delivered",), ("recorded",)])
+
+
 def test_the_built_in_site_knows_its_terminals_to_the_edge(spark):
     places = [
         (44.410, 8.800, "GENOVA_VOLTRI", 1),
