@@ -93,6 +93,11 @@ def build_parser() -> ArgumentParser:
     relabel.add_argument("--fence-set", default=REVISED_FENCES)
     relabel.add_argument("--dry-run", action="store_true", help="only show what would shift")
 
+    adopt = add("adopt-geofences", commands.run_adopt_geofences, site, as_of)
+    adopt.add_argument("--fence-set", default=REVISED_FENCES)
+    adopt.add_argument("--valid-from", type=moment, required=True, help="calls that arrived earlier stay as they are")
+
+    add("roll-over", commands.run_roll_over, as_of)
     add("audit", commands.run_audit, result)
     add("count-vessels", commands.run_count_vessels, result)
     add("train", commands.run_train, as_of).add_argument("model", choices=commands.MODELS)

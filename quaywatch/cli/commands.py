@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 
 from quaywatch.catalogue import QUERIES
 from quaywatch.models import durations
-from quaywatch.plans import archive, audit, backfill, bootstrap, corrections, imports, publishing, refresh, staging
+from quaywatch.plans import archive, audit, backfill, bootstrap, imports, publishing, refresh, staging, views
+from quaywatch.plans.indicators import update_dashboard
 from quaywatch.plans.purge import purge_vessels
 from quaywatch.plans.relabel import relabel_staging, revision_impact
+from quaywatch.plans.restatement import adopt_geofences
+from quaywatch.plans.rollover import roll_over
 from quaywatch.plans.vessel_sketches import estimate_vessels, refresh_sketches
+from quaywatch.plans.visits import update_visits
 from quaywatch.reports.visits import read_zone_pieces
 from quaywatch.sources.housekeeping import retired_folders
 from quaywatch.sources.inputs import read_table, stream_parquet
@@ -81,14 +85,14 @@ def run_process_feed(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def run_replay_quarantine(warehouse: Warehouse, args: Namespace) -> None:
     """Stage the quarantined messages that the site now accepts."""
-    backfill.replay_quarantine(warehouse, _site(warehouse, args))
+    backfill.rescreen_quarantine(warehouse, _site(warehouse, args))
 
 
 def run_refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Bring dimensions, calls and indicators up to staging; schedule this every five minutes."""
     refresh.refresh(warehouse, args.as_of, cleanup=not args.no_cleanup)
     if args.visits:
-        corrections.refresh_visits(warehouse)
+        update_visits(warehouse)
 
 
 def run_replay_cycles(warehouse: Warehouse, args: Namespace) -> None:
@@ -112,7 +116,7 @@ def run_archive(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def run_dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Publish the dashboard's figures."""
-    publishing.publish_dashboard(warehouse, warehouse.location, args.as_of)
+    update_dashboard(warehouse, args.as_of)
     return warehouse.table(publishing.DASHBOARD).read()
 
 
@@ -156,6 +160,17 @@ def run_relabel(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return relabel_staging(warehouse, geofences, args.fence_set)
 
 
+def run_adopt_geofences(warehouse: Warehouse, args: Namespace) -> None:
+    """Label staging by another set of geofences, restate the calls from a given time on and publish again."""
+    geofences = read_table(warehouse.spark, args.site or warehouse.location, GEOFENCES)
+    adopt_geofences(warehouse, geofences, args.fence_set, args.valid_from, args.as_of)
+
+
+def run_roll_over(warehouse: Warehouse, args: Namespace) -> None:
+    """From now on, let only the clock open months in staging, and hold other pings in the default partition."""
+    roll_over(warehouse, args.as_of)
+
+
 def run_audit(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Check keys, references and intervals, and store the findings."""
     return audit.audit(warehouse, warehouse.location)
@@ -188,8 +203,8 @@ def run_query(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def run_sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run Spark SQL over the indicator views and the stored tables."""
-    bootstrap.register_views(warehouse.spark, warehouse.location, args.as_of)
-    bootstrap.register_tables(warehouse)
+    views.register_views(warehouse.spark, warehouse.location, args.as_of)
+    views.register_tables(warehouse)
     return warehouse.spark.sql(args.statement)
 
 

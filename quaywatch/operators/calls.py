@@ -37,10 +37,14 @@ def completed_calls(calls: DataFrame) -> DataFrame:
     return completed.withColumn("stay_seconds", seconds_between("arrival", "departure"))
 
 
-def with_new_call_ids(new_calls: DataFrame, stored_calls: DataFrame) -> DataFrame:
-    """Give each of ``new_calls`` its own ``call_id`` above the highest stored one."""
-    highest = stored_calls.selectExpr("coalesce(max(call_id), 0)").scalar()
-    return with_serial_number(new_calls, "call_id", CALL_KEY, after=highest)
+def highest_call_id(calls: DataFrame, otherwise: int = 0) -> int:
+    """The highest id among ``calls``, if there are any."""
+    return calls.selectExpr(f"coalesce(max(call_id), {otherwise})").first()[0]
+
+
+def with_new_call_ids(new_calls: DataFrame, highest: int) -> DataFrame:
+    """Give each of ``new_calls`` its own ``call_id`` above ``highest``."""
+    return with_serial_number(new_calls, "call_id", CALL_KEY, after=F.lit(highest))
 
 
 def moves(calls: DataFrame) -> DataFrame:

@@ -96,10 +96,10 @@ def refused_messages(screened: DataFrame) -> DataFrame:
 
 
 def _spread(messages: DataFrame) -> DataFrame:
-    """Parsing costs far more than reading, so messages that would leave cores idle are dealt out first."""
+    """Parsing costs far more than reading, so a batch that would leave cores idle is dealt out first."""
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    spread_already = not messages.isStreaming and messages.rdd.getNumPartitions() >= cores
-    return messages if spread_already else messages.repartition(cores, "msg_seq")
+    narrow = not messages.isStreaming and messages.rdd.getNumPartitions() < cores
+    return messages.repartition(cores, "msg_seq") if narrow else messages
 
 
 def _parse(schema: str) -> Column:

@@ -12,6 +12,9 @@ from quaywatch.functions.geo import km_to, on_earth
 from quaywatch.functions.times import hours_between, longer_than
 from quaywatch.operators.timeline import with_neighbours
 
+# Copies of a ping agree in these. The time leads because it is nearly unique, which lets a sort decide on its prefix.
+PING_KEY = ["event_time", "vessel_id"]
+
 # No ship makes a step that is both this long and this fast.
 JUMP_KM = 2
 JUMP_KM_PER_HOUR = 75
@@ -23,9 +26,15 @@ STILL_DEGREES = Decimal("0.002")
 _POSITION = ("lat", "lon")
 
 
+def is_usable(keep_anonymous: bool = False) -> Column:
+    """Whether a ping has a position and, unless ``keep_anonymous``, a vessel."""
+    has_position = F.expr("lat IS NOT NULL AND lon IS NOT NULL")
+    return has_position if keep_anonymous else has_position & F.isnotnull("vessel_id")
+
+
 def located(pings: DataFrame) -> DataFrame:
     """The pings that have a vessel and a position."""
-    return pings.where("vessel_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL")
+    return pings.where(is_usable())
 
 
 def complete(pings: DataFrame) -> DataFrame:
@@ -40,11 +49,8 @@ def first_per_group(rows: DataFrame, keys: list[Column | str], *order_by: Column
 
 
 def last_copies(pings: DataFrame) -> DataFrame:
-    """Keep the last-landed copy of each vessel and instant.
-
-    The time leads the key because it is nearly unique, which lets the sort decide on its prefix.
-    """
-    return first_per_group(pings, ["event_time", "vessel_id"], F.desc("ingest_seq"))
+    """Keep the last-landed copy of each vessel and instant."""
+    return first_per_group(pings, PING_KEY, *_latest_landed_first(pings))
 
 
 def tracks(pings: DataFrame) -> DataFrame:
@@ -57,14 +63,14 @@ def cleaned(pings: DataFrame, keep_anonymous: bool = False) -> DataFrame:
 
     ``keep_anonymous`` spares positions without a vessel as well.
     """
-    kept = pings.where("lat IS NOT NULL AND lon IS NOT NULL") if keep_anonymous else located(pings)
+    kept = pings.where(is_usable(keep_anonymous))
     own_group = F.expr("CASE WHEN event_time IS NULL OR vessel_id IS NULL THEN ingest_seq END")
-    return first_per_group(kept, ["event_time", "vessel_id", own_group], F.desc("ingest_seq"))
+    return first_per_group(kept, [*PING_KEY, own_group], *_latest_landed_first(pings))
 
 
 def newest_per_vessel(pings: DataFrame) -> DataFrame:
     """The last-landed copy of each vessel's newest ping. A ping without a time counts as newest."""
-    return first_per_group(pings, ["vessel_id"], F.desc_nulls_first("event_time"), F.desc("ingest_seq"))
+    return first_per_group(pings, ["vessel_id"], F.desc_nulls_first("event_time"), *_latest_landed_first(pings))
 
 
 def still_pings(track_pings: DataFrame, where: Column | None = None) -> DataFrame:
@@ -93,6 +99,12 @@ def false_positions(track_pings: DataFrame) -> DataFrame:
     )
 
 
+def _latest_landed_first(pings: DataFrame) -> list[Column]:
+    """In staging, pings from the feed are numbered apart from the delivered ones and count as later."""
+    origin = [F.expr("from_feed IS TRUE").desc()] if "from_feed" in pings.columns else []
+    return [*origin, F.desc("ingest_seq")]
+
+
 def _jumps(neighbour: str) -> Column:
     reach = F.abs(hours_between("event_time", f"{neighbour}.event_time")) * JUMP_KM_PER_HOUR
     return km_to(neighbour) > F.greatest(reach, F.lit(JUMP_KM))

@@ -122,6 +122,34 @@ def stitch_runs(
     ``following`` with the label and nearest time of the adjacent runs, and ``measures``. Those
     aggregate a run's pieces and may use each piece's ``previous`` and its ``run_start``.
     """
+    return _stitch(pieces, key, label, max_gap, **measures).drop("_lane")
+
+
+def numbered_runs(pieces: DataFrame, key: str, label: str, wanted: Column, name: str, **measures: Column) -> DataFrame:
+    """The runs of :func:`stitch_runs` whose label is ``wanted``, numbered from 1 within each key as ``name``.
+
+    A day's first piece takes along how many wanted runs lie strictly inside the day. The runs that touch
+    the edge of a day can thus be numbered where they meet, and the others count on from them.
+    """
+    in_day = Window.partitionBy(key, "day").orderBy("first_time")
+    is_first, is_last = (F.isnull(neighbour("first_time").over(in_day)) for neighbour in (F.lag, F.lead))
+    inner_runs = F.count_if("_inner").over(in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    pieces = pieces.withColumns({"_first": is_first, "_inner": wanted & ~is_first & ~is_last})
+    pieces = pieces.withColumn("_inner", F.when(F.col("_first"), inner_runs).otherwise(0))
+    runs = _stitch(pieces, key, label, None, _inner=F.sum("_inner"), **measures)
+
+    own = F.when(wanted, 1).otherwise(0)
+    in_lane = Window.partitionBy(key, "_lane").orderBy("first_time")
+    ending_that_day = Window.partitionBy(key, F.to_date("last_time")).orderBy("first_time")
+    return (
+        runs.withColumn("_earlier", F.sum(own + F.col("_inner")).over(in_lane) - own - F.col("_inner"))
+        .withColumn(name, F.first("_earlier").over(ending_that_day) + F.sum(own).over(ending_that_day))
+        .where(wanted)
+        .drop("_lane", "_inner", "_earlier")
+    )
+
+
+def _stitch(pieces: DataFrame, key: str, label: str, max_gap: timedelta | None, **measures: Column) -> DataFrame:
     linked = _link(pieces, [key], ["first_time"], "day", [label, "last_time"], [label], where=None)
     in_lane = Window.partitionBy(key, "_lane").orderBy("first_time")
     return (
@@ -134,7 +162,6 @@ def stitch_runs(
             *(value.alias(name) for name, value in measures.items()),
         )
         .withColumnRenamed("run_start", "first_time")
-        .drop("_lane")
     )
 
 

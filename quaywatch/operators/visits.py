@@ -12,9 +12,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaywatch.functions.times import hours_between
 from quaywatch.functions.zones import at_terminal, enters_terminal, in_open_sea
 from quaywatch.operators.joins import balanced_join
-from quaywatch.operators.timeline import counted_pieces, daily_pieces, stitch_runs, with_neighbours
+from quaywatch.operators.running import running_total
+from quaywatch.operators.timeline import counted_pieces, daily_pieces, numbered_runs, stitch_runs, with_neighbours
 
 
 def zone_pieces(track_pings: DataFrame) -> DataFrame:
@@ -49,21 +51,32 @@ def arrivals(pieces: DataFrame) -> DataFrame:
 
 def visits(pieces: DataFrame, **measures: Column) -> DataFrame:
     """Runs at a terminal. A visit departs at its own last ping once the vessel is heard elsewhere."""
+    return _as_visits(zone_runs(pieces, **measures).where(at_terminal()), *measures)
+
+
+def numbered_visits(pieces: DataFrame) -> DataFrame:
+    """The :func:`visits` with their ``visit_no``, from 1 for each vessel, and their ``stay_hours``."""
+    runs = numbered_runs(pieces, "vessel_id", "zone_code", at_terminal(), "visit_no", pings=F.sum("pings"))
     return (
-        zone_runs(pieces, **measures)
-        .where(at_terminal())
-        .selectExpr(
-            "vessel_id",
-            "first_time AS arrival",
-            "zone_code",
-            "last_time AS last_seen",
-            "CASE WHEN following IS NOT NULL THEN last_time END AS departure",
-            "pings",
-            *measures,
-        )
+        _as_visits(runs, "visit_no")
+        .select("vessel_id", "arrival", "zone_code", "visit_no", "last_seen", "departure", "pings")
+        .withColumn("stay_hours", hours_between("arrival", "departure"))
     )
 
 
+def calls_by_voyage(pieces: DataFrame) -> DataFrame:
+    """The calls that a refresh after every ping would store.
+
+    Each departs at the vessel's last ping at the terminal before it is next in open sea, if that is after the arrival.
+    """
+    voyages = running_total(pieces, ["vessel_id"], "first_time", F.col("day"), F.when(in_open_sea(), 1).otherwise(0))
+    ended, stop = voyages.where(at_terminal() & F.expr("running < total")), ["vessel_id", "running", "zone_code"]
+    exits = ended.groupBy(stop).agg(F.max("last_time").alias("departure"))
+    departures = balanced_join(ended, exits, stop).selectExpr("vessel_id", "first_time AS arrival", "departure")
+    found = arrivals(pieces).select("vessel_id", "arrival", "zone_code")
+    return found.join(departures.where("departure > arrival"), ["vessel_id", "arrival"], "left")
+
+
 def merged_visits(split_visits: DataFrame, max_absence: timedelta) -> DataFrame:
     """Join consecutive visits to one terminal that are at most ``max_absence`` apart."""
     totals = {"visits": F.sum("visits"), "pings": F.sum("pings"), "departed": F.bool_and("departed")}
@@ -136,3 +149,15 @@ def with_scheduled_departure(calls: DataFrame, pieces: DataFrame, name: str = "d
     exits = confirmed_exits(pieces).selectExpr("vessel_id", "zone_code", "last_seen AS _exit")
     departed = balanced_join(calls, exits, ["vessel_id", "zone_code"])
     return departed.withColumn(name, F.expr("CASE WHEN _exit > arrival THEN _exit END")).drop("_exit")
+
+
+def _as_visits(runs: DataFrame, *kept: str) -> DataFrame:
+    return runs.selectExpr(
+        "vessel_id",
+        "first_time AS arrival",
+        "zone_code",
+        "last_time AS last_seen",
+        "CASE WHEN following IS NOT NULL THEN last_time END AS departure",
+        "pings",
+        *kept,
+    )

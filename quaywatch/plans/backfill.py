@@ -11,21 +11,27 @@ from quaywatch.operators.messages import accepted_pings, refused_messages, scree
 from quaywatch.plans.delivery import load_delivery
 from quaywatch.session import cached, in_parallel
 from quaywatch.sources.inputs import read_table, read_tables
-from quaywatch.sources.merging import insert_missing
-from quaywatch.sources.schemas import COVERAGE_BOXES, MESSAGES, SERVICE_VESSELS
+from quaywatch.sources.merging import insert_missing, part_holding
+from quaywatch.sources.schemas import (
+    COVERAGE_BOXES,
+    MESSAGES,
+    REVISED_COVERAGE_BOXES,
+    REVISED_SERVICE_VESSELS,
+    SERVICE_VESSELS,
+)
 from quaywatch.sources.sites import Site, read_site
-from quaywatch.sources.warehouse import STAGING, Warehouse
+from quaywatch.sources.warehouse import CLEANED_MESSAGES, STAGING, Warehouse
 
 
 def backfill(warehouse: Warehouse, messages: DataFrame, site: Site) -> None:
-    """Stage the accepted messages and quarantine the rest, leaving out those that are stored already."""
+    """Stage the accepted messages and quarantine the rest, leaving out those that were loaded before."""
     with cached(screen(messages, site.coverage_boxes, site.service_vessels, site.zero_is_position)) as screened:
         in_parallel(
             warehouse.spark, partial(_stage, warehouse, screened, site), partial(_quarantine, warehouse, screened)
         )
 
 
-def replay_quarantine(warehouse: Warehouse, site: Site) -> None:
+def rescreen_quarantine(warehouse: Warehouse, site: Site) -> None:
     """Judge the quarantined messages again after the site has changed, and move those that now pass to staging."""
     refused = warehouse.quarantine.current()
     messages = refused.read().drop("reason")
@@ -53,8 +59,25 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.quarantine.read().select("msg_seq", "reason", "payload")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, change to the revised coverage and exclusion list, and say what became of each refused message."""
+    warehouse, site = Warehouse.scratch(spark), read_site(spark, data_dir)
+    backfill(warehouse, read_table(spark, data_dir, MESSAGES), site)
+    refused = warehouse.quarantine.read().selectExpr("msg_seq", "reason AS old_reason")
+    revised = read_tables(spark, data_dir, REVISED_COVERAGE_BOXES, REVISED_SERVICE_VESSELS)
+    loaded = warehouse.staging.current().version
+    rescreen_quarantine(warehouse, Site(*revised, site.geofences))
+    still_refused = warehouse.quarantine.read().selectExpr("msg_seq", "reason AS new_reason")
+    staged = warehouse.staging.current().since(loaded).read()
+    pings = staged.selectExpr("ingest_seq AS msg_seq", "vessel_id", "zone_code", "lat", "lon", "event_time")
+    return refused.join(still_refused, "msg_seq", "left").join(pings, "msg_seq", "left")
+
+
 def _stage(warehouse: Warehouse, screened: DataFrame, site: Site) -> None:
-    insert_missing(warehouse.staging.current(), accepted_pings(screened, site.geofences), ["ingest_seq", "from_feed"])
+    """A loaded message is in staging, or was noted before the cleanup deleted it. Staging is thus looked at first."""
+    staged, pings = warehouse.staging.current(), accepted_pings(screened, site.geofences)
+    cleaned_away = part_holding(warehouse.table(CLEANED_MESSAGES).current(), pings).read()
+    insert_missing(staged, pings.join(cleaned_away, CLEANED_MESSAGES.columns, "left_anti"), ["ingest_seq", "from_feed"])
 
 
 def _quarantine(warehouse: Warehouse, screened: DataFrame) -> None:

@@ -12,17 +12,13 @@ from pyspark.sql import functions as F
 from quaywatch.plans.calendar import CALENDAR, fill_calendar
 from quaywatch.plans.delivery import create_missing_tables, load_delivery
 from quaywatch.plans.dimensions import placeholder_terminals
-from quaywatch.reports.anchorage import anchorage_from_calls
-from quaywatch.reports.presence import present_now
-from quaywatch.reports.stays import call_stays, overstay_alerts
-from quaywatch.reports.terminals import terminal_comparison
+from quaywatch.plans.views import register_views
 from quaywatch.rules import LIVE_FENCES, OPEN_SEA
 from quaywatch.session import in_parallel
 from quaywatch.sources.inputs import CALLS_AS_OF, read_table
 from quaywatch.sources.merging import insert_missing, merge_into
 from quaywatch.sources.schemas import GEOFENCES, TERMINALS, TableSpec
 from quaywatch.sources.sites import SITE_TABLES
-from quaywatch.sources.tables import stored_tables
 from quaywatch.sources.warehouse import CALL_FACTS, STAGING, VESSEL_DIMENSION, Warehouse
 
 
@@ -54,25 +50,6 @@ def load_site(warehouse: Warehouse, read: Callable[[TableSpec], DataFrame]) -> N
     merge_into(warehouse.terminals.current(), read(TERMINALS), ["zone_code"])
 
 
-def register_views(spark: SparkSession, data_dir: str, as_of: datetime) -> None:
-    """Make the indicators readable by name in this session. Register again to see a later refresh."""
-    views = {
-        "present_now": present_now(spark, data_dir, as_of),
-        "call_stays": call_stays(spark, data_dir, as_of),
-        "overstay_alerts": overstay_alerts(spark, data_dir, as_of),
-        "anchorage_from_calls": anchorage_from_calls(spark, data_dir, as_of),
-        "terminal_comparison": terminal_comparison(spark, data_dir),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-
-
-def register_tables(warehouse: Warehouse) -> None:
-    """Make the newest version of every stored table readable by name in this session."""
-    for name, table in stored_tables(warehouse.spark, warehouse.location).items():
-        table.read().createOrReplaceTempView(name)
-
-
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """The row count and time range of each of the five base tables."""
     timed_tables = {

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.times import instant
-from quaywatch.operators.calls import CALL_KEY, open_calls, with_new_call_ids
+from quaywatch.operators.calls import CALL_KEY, highest_call_id, with_new_call_ids
 from quaywatch.operators.visits import arrivals, with_scheduled_departure
 from quaywatch.plans.delivery import trial_warehouse
 from quaywatch.plans.incremental import Tails
 from quaywatch.reports.visits import read_zone_pieces
-from quaywatch.sources.merging import merge_into
+from quaywatch.session import checkpointed
+from quaywatch.sources.housekeeping import compact
+from quaywatch.sources.partitions import months_in
 from quaywatch.sources.schemas import CALLS
 from quaywatch.sources.tables import Marks, Snapshot
-from quaywatch.sources.warehouse import CALL_FACTS, Warehouse
+from quaywatch.sources.warehouse import CALL_FACTS, OPEN_CALLS, ZONE_PIECES, Warehouse, closed_calls_of
 
 
 def numbering_mark(calls: Snapshot) -> Marks:
@@ -24,31 +27,58 @@ def numbering_mark(calls: Snapshot) -> Marks:
     return {"numbered_after_version": calls.version}
 
 
+@dataclass(frozen=True)
+class CallRun:
+    """A run that derives calls from the zone pieces, starting from the ``stored`` version."""
+
+    stored: Snapshot
+
+    @property
+    def run_no(self) -> int:
+        """Runs are counted from 1."""
+        return self.stored.marks.get("run", 0) + 1
+
+    @property
+    def follows_on(self) -> bool:
+        """Whether no other job has added calls since the last run, so that its marks still hold."""
+        return self.run_no > 1 and not self.stored.since(self.stored.marks["run_version"]).writes
+
+    def number(self, new_calls: DataFrame, pieces: Snapshot, as_of: datetime) -> tuple[DataFrame, Marks]:
+        """Give new calls their ids. Returns them, and the marks with which to publish this run."""
+        highest = self.stored.marks["highest_call_id"] if self.follows_on else highest_call_id(self.stored.read())
+        added = checkpointed(with_new_call_ids(new_calls, highest))
+        marks = {
+            **pieces.mark,
+            **numbering_mark(self.stored),
+            "run": self.run_no,
+            "run_version": self.stored.version + 1,
+            "highest_call_id": highest_call_id(added, highest),
+        }
+        return added.withColumns({"added_at": instant(as_of), "added_in_run": F.lit(self.run_no)}), marks
+
+
 def merge_calls(warehouse: Warehouse, as_of: datetime, marks: Marks | None = None) -> None:
-    """One run: add the arrivals that are not stored yet, then close the open calls, old and new."""
-    pieces, stored = warehouse.zone_pieces.current(), warehouse.calls.current()
-    run = stored.marks.get("run", 0) + 1
-    # Calls that another job added since the last run have not been held against the history yet.
-    seen = pieces.version_seen_by(stored) if stored.marks.get("run_version") == stored.version else 0
-    tails = Tails.changed_after(pieces, seen)
-    history, calls = tails.of(pieces.read(), "first_time"), stored.read()
-
-    unknown = arrivals(history).select(*CALL_KEY, "zone_code").join(tails.of(calls, "arrival"), CALL_KEY, "left_anti")
-    added = with_new_call_ids(unknown, calls).withColumns({"added_at": instant(as_of), "added_in_run": F.lit(run)})
-    changes = (
-        with_scheduled_departure(open_calls(calls).unionByName(added, allowMissingColumns=True), history)
-        .where(f"departure IS NOT NULL OR added_in_run = {run}")
-        .withColumn("closed_in_run", F.when(F.isnotnull("departure"), run))
-    )
-    progress = {**pieces.mark, **numbering_mark(stored), "run": run, "run_version": stored.version + 1}
-    merge_into(stored, changes, ["call_id"], marks={**progress, **(marks or {})})
+    """One run: add the arrivals that are not stored yet, then close the open calls, old and new.
+
+    Only the open calls are rewritten. Closed ones are read for the months that new pings reach back to.
+    """
+    run = CallRun(warehouse.calls.current())
+    stored, were_open = run.stored, run.stored.only({OPEN_CALLS})
+    # Calls that another job added have not been held against the history yet.
+    tails = Tails.changed_after(warehouse, stored.marks[ZONE_PIECES.name] if run.follows_on else 0)
+    history, known = tails.history(), tails.read(stored, "arrival", {OPEN_CALLS, *closed_calls_of(months_in(tails.days))})
+
+    unknown = arrivals(history).select(*CALL_KEY, "zone_code").join(known, CALL_KEY, "left_anti")
+    added, progress = run.number(unknown, tails.pieces, as_of)
+    calls = _closed(were_open.read().unionByName(added, allowMissingColumns=True), history, run.run_no)
+    warehouse.calls.swap(were_open, calls, {**progress, **(marks or {})})
+    compact(warehouse.calls)
 
 
 def close_calls(warehouse: Warehouse, pieces: DataFrame) -> None:
     """Only close open calls, from the given zone pieces, outside the scheduled runs."""
-    stored = warehouse.calls.current()
-    departed = with_scheduled_departure(open_calls(stored.read()), pieces).where("departure IS NOT NULL")
-    merge_into(stored, departed, ["call_id"])
+    were_open = warehouse.calls.current().only({OPEN_CALLS})
+    warehouse.calls.swap(were_open, _closed(were_open.read(), pieces))
 
 
 def close_open_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +87,14 @@ def close_open_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     were_open = warehouse.calls.read().where("departure IS NULL")
     close_calls(warehouse, read_zone_pieces(spark, data_dir))
     return warehouse.calls.read().join(were_open, "call_id", "left_semi").select(CALLS.columns)
+
+
+def _closed(calls: DataFrame, pieces: DataFrame, run_no: int | None = None) -> DataFrame:
+    """All of ``calls``, with a departure for the open ones that ``pieces`` close."""
+    closes = F.expr("departure IS NULL AND exit IS NOT NULL")
+    return with_scheduled_departure(calls, pieces, "exit").withColumns(
+        {
+            "departure": F.coalesce("departure", "exit"),
+            "closed_in_run": F.when(closes, F.lit(run_no)).otherwise(F.col("closed_in_run")),
+        }
+    )

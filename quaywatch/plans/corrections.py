@@ -1,4 +1,4 @@
-"""The stored visits, which unlike calls are corrected when pings come in late."""
+"""Correcting the visits of pings that are kept outside the warehouse, with a log of every change."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from quaywatch.operators.calls import CALL_KEY
 from quaywatch.operators.joins import balanced_join, broadcast_if_small, differences
 from quaywatch.operators.pings import complete, tracks
 from quaywatch.operators.visits import visits, zone_pieces
-from quaywatch.plans.incremental import apply_changes, redo_vessels
-from quaywatch.plans.staging import condense_staging
+from quaywatch.plans.incremental import apply_changes
 from quaywatch.rules import LATENESS
 from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_table
@@ -22,8 +21,8 @@ from quaywatch.sources.warehouse import Warehouse
 
 _VALUES = "zone_code STRING, departure TIMESTAMP_NTZ"
 
-VISITS = TableSpec(
-    "visits", f"vessel_id STRING, arrival TIMESTAMP_NTZ, {_VALUES}", {"arrival_month": month_of("arrival")}
+CORRECTED_VISITS = TableSpec(
+    "corrected_visits", f"vessel_id STRING, arrival TIMESTAMP_NTZ, {_VALUES}", {"arrival_month": month_of("arrival")}
 )
 VISIT_CHANGES = TableSpec(
     "visit_changes",
@@ -32,15 +31,9 @@ VISIT_CHANGES = TableSpec(
 )
 
 
-def refresh_visits(warehouse: Warehouse) -> None:
-    """Bring the visits up to the warehouse's staging. The result is the same however often this runs."""
-    pieces = condense_staging(warehouse, warehouse.staging.current())
-    redo_vessels(warehouse.table(VISITS), CALL_KEY, pieces, visits)
-
-
 def store_visits(warehouse: Warehouse, pings: DataFrame) -> None:
     """Publish the visits of pings that are kept elsewhere, for :func:`correct_visits` to maintain."""
-    warehouse.table(VISITS).publish(visits(zone_pieces(tracks(pings))))
+    warehouse.table(CORRECTED_VISITS).publish(visits(zone_pieces(tracks(pings))))
 
 
 def correct_visits(warehouse: Warehouse, pings: DataFrame, late_pings: DataFrame, correction_no: int) -> DataFrame:
@@ -50,7 +43,7 @@ def correct_visits(warehouse: Warehouse, pings: DataFrame, late_pings: DataFrame
     one changes nothing and returns the same changes.
     """
     correction = Batch("correction", correction_no)
-    stored, change_log = warehouse.table(VISITS).current(), warehouse.table(VISIT_CHANGES)
+    stored, change_log = warehouse.table(CORRECTED_VISITS).current(), warehouse.table(VISIT_CHANGES)
     if not correction.is_in(change_log.current()):
         affected = broadcast_if_small(checkpointed(complete(late_pings).select("vessel_id").distinct()))
         old = balanced_join(stored.read(), affected, "vessel_id", "left_semi")

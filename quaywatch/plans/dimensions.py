@@ -14,7 +14,7 @@ from quaywatch.plans.delivery import trial_warehouse
 from quaywatch.rules import UNKNOWN_CITY
 from quaywatch.sources.inputs import PINGS_AS_OF, read_table
 from quaywatch.sources.merging import insert_missing
-from quaywatch.sources.partitions import TIMELESS
+from quaywatch.sources.partitions import DEFAULT
 from quaywatch.sources.schemas import PINGS, TERMINALS, VESSELS
 from quaywatch.sources.tables import Marks, Snapshot
 from quaywatch.sources.warehouse import VESSEL_DIMENSION, Warehouse
@@ -26,8 +26,10 @@ def upsert_vessels(warehouse: Warehouse, pings: DataFrame, as_of: datetime, mark
     The dimension remembers which ping named each vessel, so ``pings`` may be just the latest arrivals.
     """
     stored = warehouse.vessels.current()
-    heard = newest_per_vessel(located(pings)).selectExpr("vessel_id", f"{_naming('event_time', 'ingest_seq')} AS heard")
-    known = stored.read().selectExpr("vessel_id", "registered_at", f"{_naming('named_at', 'named_seq')} AS known")
+    newest = _naming("event_time", "from_feed" if "from_feed" in pings.columns else "false", "ingest_seq")
+    heard = newest_per_vessel(located(pings)).selectExpr("vessel_id", f"{newest} AS heard")
+    named = _naming("named_at", "named_from_feed", "named_seq")
+    known = stored.read().selectExpr("vessel_id", "registered_at", f"{named} AS known")
     registered_at = F.when(F.isnull("known"), instant(as_of)).otherwise(F.col("registered_at"))
     merged = (
         known.join(heard, "vessel_id", "full")
@@ -41,7 +43,7 @@ def register_new_vessels(warehouse: Warehouse, pings: DataFrame, as_of: datetime
     """Register unknown vessels under the first name they reported, and change no stored vessel."""
     identified = pings.where("vessel_id IS NOT NULL")
     first = first_per_group(identified, ["vessel_id"], F.asc_nulls_last("event_time"), F.asc("ingest_seq"))
-    vessels = first.selectExpr("vessel_id", "vessel_name", "NULL AS named_at", "NULL AS named_seq")
+    vessels = first.selectExpr("vessel_id", "vessel_name", *(f"NULL AS named_{part}" for part in ("at", "from_feed", "seq")))
     insert_missing(warehouse.vessels.current(), vessels.withColumn("registered_at", instant(as_of)), ["vessel_id"])
 
 
@@ -69,7 +71,7 @@ def catch_up_terminals(warehouse: Warehouse, staged: Snapshot, pieces: Snapshot)
     stored = warehouse.terminals.current()
     fresh = staged.unseen_by(stored)
     if fresh.writes:
-        timeless = located(fresh.only({TIMELESS}).read()).where("event_time IS NULL")
+        timeless = located(fresh.only({DEFAULT}).read()).where("event_time IS NULL")
         zones = pieces.unseen_by(stored).read().select("zone_code").union(timeless.select("zone_code"))
         register_new_terminals(warehouse, zones, {**staged.mark, **pieces.mark})
 
@@ -102,11 +104,11 @@ def terminal_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mark_new(warehouse.terminals.read(), before, "zone_code")
 
 
-def _naming(time: str, seq: str) -> str:
+def _naming(time: str, from_feed: str, seq: str) -> str:
     """A name with its origin, as a struct that is greater the newer the ping, and least without a ping."""
     return (
         f"struct({seq} IS NOT NULL AS from_ping, {time} IS NULL AS timeless,"
-        f" {time} AS named_at, {seq} AS named_seq, vessel_name)"
+        f" {time} AS named_at, {from_feed} IS TRUE AS named_from_feed, {seq} AS named_seq, vessel_name)"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.operators.calls import CALL_KEY, with_new_call_ids
+from quaywatch.operators.calls import CALL_KEY, highest_call_id, with_new_call_ids
 from quaywatch.operators.joins import balanced_join, with_match
 from quaywatch.plans.calls import numbering_mark
 from quaywatch.plans.delivery import trial_warehouse
@@ -55,7 +55,7 @@ def import_calls(warehouse: Warehouse, offered: DataFrame) -> None:
         same_row = [F.equal_null(f"new.{column}", f"old.{column}") for column in _COLUMNS]
         nothing_new = F.expr("old.verdict IN (new.verdict, 'loaded')")
         ledger.append(judged.alias("new").join(ledger.read().alias("old"), [*same_row, nothing_new], "left_anti"))
-        loaded = with_new_call_ids(judged.where("verdict = 'loaded'"), calls)
+        loaded = with_new_call_ids(judged.where("verdict = 'loaded'"), highest_call_id(calls))
         facts = loaded.selectExpr("*", "NULL AS added_at", "NULL AS added_in_run", "NULL AS closed_in_run")
         warehouse.calls.append(facts, numbering_mark(stored), stored)
 

@@ -1,13 +1,14 @@
 """Following a growing ping table without rereading its history.
 
 New pings change only the zone pieces of their own vessel and day. Changed pieces change only the
-results of their own vessel, and only since it was last in open sea. Each step notes the source
-version that it has seen, so it picks up where it stopped and does nothing when repeated.
+results of their own vessel, and only since it was last in open sea. A table with one row per vessel
+says which days those are, so no other day is read. Each step notes the source version that it has
+seen, so it picks up where it stopped and does nothing when repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ from quaywatch.functions.zones import in_open_sea
 from quaywatch.operators.joins import balanced_join, broadcast_if_small, differences
 from quaywatch.operators.visits import zone_pieces
 from quaywatch.session import checkpointed
-from quaywatch.sources.merging import merge_into
-from quaywatch.sources.partitions import months_of
+from quaywatch.sources.merging import merge_into, part_holding
+from quaywatch.sources.partitions import partitions_of
 from quaywatch.sources.tables import Marks, Snapshot, Table
+from quaywatch.sources.warehouse import ZONE_PIECES, Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -27,89 +29,104 @@ Transform = Callable[[DataFrame], DataFrame]
 def redo_groups(table: Table, source: Snapshot, key: Mapping[str, Column], derive: Transform) -> None:
     """Recompute the rows of ``table`` for the groups that gained rows in ``source``.
 
-    A group lies within one day. ``source`` is partitioned by month and day, and ``table`` by the
-    same month. ``derive`` gets all source rows of those groups, with the ``key`` columns added.
+    A group lies within one partition of either table, and that of ``table`` follows from the ``key``
+    columns. ``derive`` gets all source rows of those groups, with the ``key`` columns added.
     """
     stored = table.current()
     fresh = source.unseen_by(stored)
     if not fresh.writes:
         return
-    days, old = source.only(fresh.partitions), stored.only(months_of(fresh.partitions))
+    days = source.only(fresh.partitions)
     rows = days.read().withColumns(key)
-    if not old.writes and days == fresh:
-        table.swap(old, derive(rows), source.mark)
+    if not stored.writes and days == fresh:
+        table.swap(stored, derive(rows), source.mark)
         return
-    touched = broadcast_if_small(checkpointed(fresh.read().withColumns(key).select(*key).distinct()))
+    groups = checkpointed(fresh.read().withColumns(key).select(*key).distinct())
+    old, touched = part_holding(stored, groups), broadcast_if_small(groups)
     redone = derive(balanced_join(rows, touched, list(key), "left_semi")).select(table.spec.columns)
     table.swap(old, old.read().join(touched, list(key), "left_anti").unionByName(redone), source.mark)
 
 
-def update_pieces(table: Table, pings: Snapshot, to_tracks: Transform) -> Snapshot:
-    """Bring a table of zone pieces up to ``pings`` and return its newest version."""
+def update_pieces(state: Warehouse, pings: Snapshot, to_tracks: Transform) -> Snapshot:
+    """Bring the zone pieces, and the vessels' days, up to ``pings``. Returns the newest version of the pieces."""
+    table = state.zone_pieces
     revision = F.lit(table.current().version + 1)
     vessel_day = {"vessel_id": F.col("vessel_id"), "day": F.to_date("event_time")}
     redo_groups(table, pings, vessel_day, lambda rows: zone_pieces(to_tracks(rows)).withColumn("revision", revision))
-    return table.current()
+    pieces = table.current()
+    _update_vessel_days(state.vessel_days.current(), pieces)
+    return pieces
 
 
 @dataclass(frozen=True)
 class Tails:
-    """The ends of vessels' histories that have to be looked at again.
+    """The ends of vessels' histories that have to be looked at again, in one version of the ``pieces``.
 
-    ``starts`` has the ``tail_start`` of each affected vessel. Without ``starts``, everything is affected.
+    ``starts`` has the ``tail_start`` of each affected vessel, and ``days`` the partitions in which any of
+    them was heard since. Without ``starts``, everything is affected.
     """
 
+    pieces: Snapshot
     starts: DataFrame | None = None
+    days: Collection[str] = ()
 
     @classmethod
-    def changed_after(cls, pieces: Snapshot, revision: int, also: Column | None = None) -> Tails:
-        """The tails holding the pieces recomputed after ``revision``, and those for which ``also`` is true.
+    def changed_after(cls, state: Warehouse, revision: int, also: DataFrame | None = None) -> Tails:
+        """The tails that hold the pieces recomputed after ``revision``, and the pieces in ``also``.
 
-        A tail starts at the last piece in open sea before the vessel's first change, because no
-        visit reaches across that. Without such a piece it is the whole history.
+        A tail starts at a piece in open sea before the vessel's first change, because no visit
+        reaches across that. Without such a piece it is the whole history.
         """
+        vessel_days = state.vessel_days.current()
+        pieces = state.zone_pieces.at(vessel_days.marks.get(ZONE_PIECES.name, 0))
         if revision == 0:
-            return cls()
-        changed = pieces.since(revision).read().where(F.col("revision") > revision)
+            return cls(pieces)
+        changed = _revised_after(pieces, revision)
         if also is not None:
-            changed = changed.union(pieces.read().where(also))
-        first_changes = checkpointed(changed.groupBy("vessel_id").agg(F.expr("min(first_time) AS first_change")))
-        last_at_sea = F.max(F.when(in_open_sea() & F.expr("first_time < first_change"), F.col("first_time")))
-        starts = (
-            balanced_join(pieces.read(), broadcast_if_small(first_changes), "vessel_id", "inner")
-            .groupBy("vessel_id")
-            .agg(F.coalesce(last_at_sea, F.min("first_time")).alias("tail_start"))
+            changed = changed.union(also)
+        last_at_sea = "array_max(filter(sea_times, time -> time < first_change))"
+        starts = checkpointed(
+            changed.groupBy("vessel_id")
+            .agg(F.expr("min(first_time) AS first_change"))
+            .join(vessel_days.read(), "vessel_id")
+            .withColumn("tail_start", F.expr(f"coalesce({last_at_sea}, CAST(array_min(days) AS TIMESTAMP_NTZ))"))
+            .selectExpr("vessel_id", "tail_start", "filter(days, day -> day >= to_date(tail_start)) AS days")
         )
-        return cls(broadcast_if_small(checkpointed(starts)))
+        days = partitions_of(starts.selectExpr("explode(days) AS day"), ZONE_PIECES)
+        return cls(pieces, broadcast_if_small(starts.drop("days")), days)
 
-    def of(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows whose vessel and ``time`` lie in a tail."""
+    def history(self) -> DataFrame:
+        """The zone pieces in the tails."""
+        return self.read(self.pieces, "first_time")
+
+    def read(self, stored: Snapshot, time: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows whose vessel and ``time`` lie in a tail, from the tails' days or from the given ``partitions``."""
         if self.starts is None:
-            return rows
+            return stored.read()
+        rows = stored.only(self.days if partitions is None else partitions).read()
         return balanced_join(rows, self.starts, "vessel_id", "inner").where(f"{time} >= tail_start").drop("tail_start")
 
 
 def redo_vessels(
     table: Table,
     key: Sequence[str],
-    pieces: Snapshot,
+    state: Warehouse,
     derive: Transform,
-    also: Column | None = None,
+    also: DataFrame | None = None,
     marks: Marks | None = None,
 ) -> None:
-    """Bring a per-vessel result up to date; ``derive`` computes it from zone pieces.
+    """Bring a per-vessel result up to the zone pieces in ``state``, from which ``derive`` computes it.
 
-    ``key`` starts with the vessel and a time. Only the :class:`Tails` are redone, rows that no
-    longer hold are withdrawn, and only partitions with a difference are rewritten.
+    ``key`` starts with the vessel and a ping's time, by whose day the table is partitioned. Only the :class:`Tails`
+    are redone, rows that no longer hold are withdrawn, and only days with a difference are rewritten.
     """
-    stored = table.current()
-    marks = {**pieces.mark, **(marks or {})}
-    if marks.items() <= stored.marks.items():
+    stored, marks = table.current(), marks or {}
+    if stored.has_marks({**state.zone_pieces.current().mark, **marks}):
         return
-    tails = Tails.changed_after(pieces, pieces.version_seen_by(stored), also)
-    redone = derive(tails.of(pieces.read(), "first_time"))
+    tails = Tails.changed_after(state, stored.marks.get(ZONE_PIECES.name, 0), also)
+    redone, marks = derive(tails.history()), {**tails.pieces.mark, **marks}
     if stored.writes:
-        apply_changes(stored, differences(tails.of(stored.read(), key[1]), redone, key), key, marks)
+        apply_changes(stored, differences(tails.read(stored, key[1]), redone, key), key, marks)
     else:
         table.swap(stored, redone, marks)
 
@@ -118,3 +135,39 @@ def apply_changes(stored: Snapshot, changes: DataFrame, key: Sequence[str], mark
     """Merge the inserts, updates and deletes of a :func:`~quaywatch.operators.joins.differences` result."""
     rows = changes.select(*key, "new.*", "change_type")
     merge_into(stored, rows, key, deleted=F.expr("change_type = 'removed'"), marks=marks)
+
+
+def signed_changes(source: Snapshot, derived: Snapshot) -> DataFrame:
+    """The rows that entered ``source`` (``sign`` 1) or left it (-1) since ``derived`` was brought up to it.
+
+    Rows that were only rewritten appear with both signs, so sums weighted by the sign stay right.
+    """
+    seen = source.table.at(source.version_seen_by(derived))
+    entered, left = source.without(seen).read(), seen.without(source).read()
+    return entered.withColumn("sign", F.lit(1)).union(left.withColumn("sign", F.lit(-1)))
+
+
+def _revised_after(pieces: Snapshot, revision: int) -> DataFrame:
+    return pieces.since(revision).read().where(F.col("revision") > revision)
+
+
+def _update_vessel_days(stored: Snapshot, pieces: Snapshot) -> None:
+    seen = pieces.version_seen_by(stored)
+    if seen >= pieces.version:
+        return
+    revised = (
+        _revised_after(pieces, seen)
+        .groupBy("vessel_id", "day")
+        .agg(F.max(F.when(in_open_sea(), F.col("first_time"))).alias("sea_time"))
+        .groupBy("vessel_id")
+        .agg(F.expr("collect_list(day) AS new_days"), F.expr("collect_list(sea_time) AS new_sea_times"))
+    )
+    lists = {name: F.coalesce(name, F.array()) for name in ("days", "sea_times", "new_days", "new_sea_times")}
+    unrevised = "filter(sea_times, time -> NOT array_contains(new_days, to_date(time)))"
+    merged = (
+        stored.read()
+        .join(revised, "vessel_id", "full")
+        .withColumns(lists)
+        .selectExpr("vessel_id", "array_union(days, new_days) AS days", f"{unrevised} || new_sea_times AS sea_times")
+    )
+    stored.table.swap(stored, merged, pieces.mark)

@@ -13,12 +13,14 @@ from quaywatch.reports.terminals import terminal_comparison, terminal_figures
 from quaywatch.session import in_parallel
 from quaywatch.sources.inputs import CALLS_AS_OF
 from quaywatch.sources.schemas import TableSpec
-from quaywatch.sources.warehouse import Warehouse
+from quaywatch.sources.tables import Marks
+from quaywatch.sources.warehouse import CALL_FACTS, Warehouse
 
 CALL_STAYS = TableSpec(
     "call_stays",
     "call_id BIGINT, vessel_id STRING, vessel_name STRING, terminal STRING, arrival TIMESTAMP_NTZ,"
     " departure TIMESTAMP_NTZ, stay_hours DOUBLE, overstay BOOLEAN, status STRING",
+    CALL_FACTS.partitions,
 )
 TERMINAL_COMPARISON = TableSpec("terminal_comparison", "zone_code STRING, vessel_count BIGINT, mean_stay_hours DOUBLE")
 TERMINAL_FIGURES = TableSpec(
@@ -32,8 +34,13 @@ DASHBOARD = TableSpec(
 )
 
 
+def as_of_mark(as_of: datetime) -> Marks:
+    """The mark that tells readers how fresh a published version is."""
+    return {"as_of": as_of.isoformat()}
+
+
 def publish_kpis(warehouse: Warehouse, data_dir: str, as_of: datetime) -> None:
-    """Recompute the stay table and the terminal comparison from ``data_dir``, usually the warehouse itself."""
+    """Recompute the stay table and the terminal comparison from all the calls in ``data_dir``."""
     spark = warehouse.spark
     in_parallel(
         spark,
@@ -67,5 +74,5 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = CAL
 
 
 def _publish(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, as_of: datetime) -> None:
-    """The ``as_of`` mark tells readers how fresh the version is."""
-    warehouse.table(spec).publish(rows, {"as_of": as_of.isoformat()})
+    """The rows may stem from any folder, so they count as following no version of the warehouse's own calls."""
+    warehouse.table(spec).publish(rows, {**as_of_mark(as_of), CALL_FACTS.name: 0})

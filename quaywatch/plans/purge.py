@@ -7,14 +7,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.plans.corrections import VISITS
+from quaywatch.plans.corrections import CORRECTED_VISITS
 from quaywatch.plans.delivery import trial_warehouse
+from quaywatch.plans.visits import RETRACTED_VISITS, VISITS
 from quaywatch.session import in_parallel
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.merging import delete_matching
 from quaywatch.sources.schemas import SERVICE_VESSELS
 from quaywatch.sources.tables import Snapshot, Table
-from quaywatch.sources.warehouse import CALL_FACTS, STAGING, VESSEL_DIMENSION, Warehouse
+from quaywatch.sources.warehouse import CALL_FACTS, STAGING, VESSEL_DAYS, VESSEL_DIMENSION, Warehouse
 
 
 def purge_vessels(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def purge_vessels(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
 
     before = [table.current() for table in (warehouse.staging, warehouse.calls, warehouse.vessels)]
     in_parallel(warehouse.spark, partial(purge, warehouse.staging), partial(purge, warehouse.zone_pieces))
-    in_parallel(warehouse.spark, partial(purge, warehouse.calls), partial(purge, warehouse.table(VISITS)))
+    derived = (CALL_FACTS, VESSEL_DAYS, VISITS, RETRACTED_VISITS, CORRECTED_VISITS)
+    in_parallel(warehouse.spark, *(partial(purge, warehouse.table(spec)) for spec in derived))
     purge(warehouse.vessels)
     return reduce(DataFrame.union, (_count_removed(snapshot) for snapshot in before))
 

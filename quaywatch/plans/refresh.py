@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,28 +23,34 @@ from quaywatch.plans.backfill import backfill
 from quaywatch.plans.calls import merge_calls
 from quaywatch.plans.delivery import create_missing_tables, trial_warehouse
 from quaywatch.plans.dimensions import catch_up_terminals, catch_up_vessels
-from quaywatch.plans.publishing import TERMINAL_FIGURES, publish_kpis, publish_terminal_figures
-from quaywatch.plans.staging import clean_staging, condense_staging
+from quaywatch.plans.indicators import ARRIVALS_TREND, VESSEL_MAP, update_indicators
+from quaywatch.plans.publishing import TERMINAL_FIGURES, publish_terminal_figures
+from quaywatch.plans.rollover import roll_over
+from quaywatch.plans.staging import clean_staging, condense_staging, split_by_landing
+from quaywatch.plans.views import register_views, summarise_views
 from quaywatch.session import in_parallel
-from quaywatch.sources.inputs import MESSAGES_AS_OF, PINGS_AS_OF, read_table
+from quaywatch.sources.inputs import CALLS_AS_OF, MESSAGES_AS_OF, PINGS_AS_OF, read_table
+from quaywatch.sources.partitions import OPEN_MONTHS
 from quaywatch.sources.schemas import CALLS, MESSAGES, PINGS, TERMINALS
 from quaywatch.sources.sites import Site, read_site
 from quaywatch.sources.tables import Batch, Marks
 from quaywatch.sources.warehouse import CALL_FACTS, VESSEL_DIMENSION, Warehouse
 
 DEFAULT_CUTOFFS = (datetime(2026, 2, 15), datetime(2026, 3, 1), datetime(2026, 3, 15))
+DEFAULT_REFRESHES = (datetime(2026, 3, 26, 12), PINGS_AS_OF)
 
 
 def refresh(warehouse: Warehouse, as_of: datetime, cleanup: bool = True) -> None:
     """Run the whole chain once. A scheduler calls this every five minutes.
 
-    The cleanup rewrites each day that gained pings. Where that takes longer than a cycle, switch
-    it off here and schedule it less often; no other table depends on it.
+    The cleanup may be switched off here and scheduled less often; no other table depends on it.
     """
+    if OPEN_MONTHS in warehouse.staging.current().marks:
+        roll_over(warehouse, as_of)
 
     def update_and_publish() -> None:
         update_facts(warehouse, as_of)
-        publish_kpis(warehouse, warehouse.location, as_of)
+        update_indicators(warehouse, as_of)
 
     if cleanup:
         in_parallel(warehouse.spark, update_and_publish, partial(clean_staging, warehouse))
@@ -54,6 +60,12 @@ def refresh(warehouse: Warehouse, as_of: datetime, cleanup: bool = True) -> None
 
 def update_facts(warehouse: Warehouse, as_of: datetime, marks: Marks | None = None) -> None:
     """Update the dimensions from staging; once both have succeeded, merge into the calls."""
+    update_dimensions(warehouse, as_of)
+    merge_calls(warehouse, as_of, marks)
+
+
+def update_dimensions(warehouse: Warehouse, as_of: datetime) -> None:
+    """Bring the vessels, the zone pieces and the terminals up to staging."""
     create_missing_tables(warehouse)
     staged = warehouse.staging.current()
     in_parallel(
@@ -61,7 +73,6 @@ def update_facts(warehouse: Warehouse, as_of: datetime, marks: Marks | None = No
         lambda: catch_up_vessels(warehouse, staged, as_of),
         lambda: catch_up_terminals(warehouse, staged, condense_staging(warehouse, staged)),
     )
-    merge_calls(warehouse, as_of, marks)
 
 
 def replay_cycles(warehouse: Warehouse, pings: DataFrame, cutoffs: Sequence[datetime], as_of: datetime) -> None:
@@ -71,14 +82,13 @@ def replay_cycles(warehouse: Warehouse, pings: DataFrame, cutoffs: Sequence[date
     stays than one run over all of it. After a stop, the replay resumes at the unfinished run.
     Cleaning staging is left to the next refresh, so that no day is rewritten several times.
     """
-    cycle_no = sum(((F.col("landed_at") >= instant(cutoff)).cast("int") for cutoff in cutoffs), F.lit(1))
-    saved = pings.withColumn("from_feed", F.lit(False))
-    for number, moment in enumerate([*sorted(cutoffs), as_of], start=1):
+    runs = zip([*sorted(cutoffs), as_of], split_by_landing(pings, cutoffs))
+    for number, (moment, landed) in enumerate(runs, start=1):
         cycle = Batch(f"replay until {as_of.isoformat()}", number)
         if not cycle.is_in(warehouse.calls.current()):
-            warehouse.staging.append_once(saved.where(cycle_no == number), cycle)
+            warehouse.staging.append_once(landed, cycle)
             update_facts(warehouse, moment, cycle.mark)
-    publish_kpis(warehouse, warehouse.location, as_of)
+    update_indicators(warehouse, as_of)
 
 
 def process_feed(warehouse: Warehouse, messages: DataFrame, site: Site, as_of: datetime) -> None:
@@ -111,3 +121,30 @@ def feed_to_terminal_kpis(spark: SparkSession, data_dir: str, as_of: datetime =
     warehouse = Warehouse.scratch(spark)
     process_feed(warehouse, read_table(spark, data_dir, MESSAGES), read_site(spark, data_dir), as_of)
     return warehouse.table(TERMINAL_FIGURES).read()
+
+
+def publish_map_and_trend(
+    spark: SparkSession, data_dir: str, refreshes: Sequence[datetime] = DEFAULT_REFRESHES
+) -> DataFrame:
+    """Refresh a trial warehouse at each time, the last seeing all pings, and return the map and chart that each published."""
+    warehouse, panels = trial_warehouse(spark, data_dir, VESSEL_DIMENSION, TERMINALS, CALL_FACTS), []
+    moments = sorted(refreshes)
+    for as_of, landed in zip(moments, split_by_landing(read_table(spark, data_dir, PINGS), moments[:-1])):
+        warehouse.staging.append(landed)
+        refresh(warehouse, as_of, cleanup=False)
+        markers, bars = warehouse.table(VESSEL_MAP).read(), warehouse.table(ARRIVALS_TREND).read()
+        markers = markers.selectExpr("'map' AS panel", "zone_code", "event_time AS shown_time", "vessel_id", "lat", "lon")
+        bars = bars.selectExpr("'trend' AS panel", "zone_code", "hour_start AS shown_time", "arrivals")
+        panels.append(markers.unionByName(bars, allowMissingColumns=True).select(instant(as_of).alias("as_of"), "*"))
+    return reduce(DataFrame.union, panels)
+
+
+def live_kpi_views(
+    spark: SparkSession, data_dir: str, delivered_at: datetime = CALLS_AS_OF, as_of: datetime = PINGS_AS_OF
+) -> DataFrame:
+    """Register the views of a trial warehouse once, and summarise them 'before' and 'after' a refresh."""
+    warehouse = trial_warehouse(spark, data_dir)
+    register_views(spark, warehouse.location, delivered_at)
+    before = summarise_views(spark).selectExpr("'before' AS phase", "*")
+    refresh(warehouse, as_of)
+    return before.union(summarise_views(spark).selectExpr("'after' AS phase", "*"))

@@ -16,11 +16,19 @@ from quaywatch.sources.schemas import GEOFENCES
 from quaywatch.sources.warehouse import STAGING, Warehouse
 
 
+def has_boxes(geofences: DataFrame, fence_set: str) -> bool:
+    """Whether there is any geofence in the set."""
+    return not geofences.where(F.col("fence_set") == fence_set).isEmpty()
+
+
 def relabel_staging(warehouse: Warehouse, geofences: DataFrame, fence_set: str = REVISED_FENCES) -> DataFrame:
     """Publish a staging version labelled by ``fence_set`` and return the :func:`revision_impact`.
 
-    The previous version stays readable. Pings without a position keep their label.
+    The previous version stays readable. Pings without a position keep their label. A set without
+    boxes, which would turn every terminal into open sea, is refused.
     """
+    if not has_boxes(geofences, fence_set):
+        raise ValueError(f"there is no geofence in the set '{fence_set}'")
     old = warehouse.staging.current()
     pings = old.read()
     zone = F.expr("if(lat IS NULL OR lon IS NULL, zone_code, new_zone_code)")
@@ -54,5 +62,8 @@ def revision_impact(pings: DataFrame, geofences: DataFrame, fence_set: str = REV
 
 
 def geofence_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relabel the staging of a trial warehouse with the revised boxes and show what shifts."""
-    return relabel_staging(trial_warehouse(spark, data_dir, STAGING), read_table(spark, data_dir, GEOFENCES))
+    """Relabel the staging of a trial warehouse with the revised boxes, if there are any, and show what shifts."""
+    warehouse, geofences = trial_warehouse(spark, data_dir, STAGING), read_table(spark, data_dir, GEOFENCES)
+    if has_boxes(geofences, REVISED_FENCES):
+        return relabel_staging(warehouse, geofences)
+    return revision_impact(warehouse.staging.read(), geofences)

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.times import instant
-from quaywatch.operators.pings import cleaned, false_positions, tracks
+from quaywatch.operators.joins import balanced_join, broadcast_if_small
+from quaywatch.operators.pings import PING_KEY, cleaned, complete, false_positions, is_usable, tracks
 from quaywatch.plans.delivery import load_delivery, trial_warehouse
 from quaywatch.plans.incremental import update_pieces
+from quaywatch.session import cached, checkpointed
+from quaywatch.sources.housekeeping import compact
 from quaywatch.sources.inputs import read_pings_between, read_table
+from quaywatch.sources.merging import folders_with
 from quaywatch.sources.partitions import by_month_and_day, month_of
 from quaywatch.sources.schemas import PINGS, TableSpec
 from quaywatch.sources.tables import Snapshot
-from quaywatch.sources.warehouse import STAGING, Warehouse
+from quaywatch.sources.warehouse import CLEANED_MESSAGES, STAGING, Warehouse
 
 FALSE_POSITIONS = TableSpec(
     "false_positions",
@@ -29,26 +35,44 @@ DEFAULT_PERIOD = (datetime(2026, 2, 25, 12), datetime(2026, 3, 4, 12))
 def clean_staging(warehouse: Warehouse, keep_anonymous: bool = False) -> None:
     """Delete incomplete pings and superseded copies; ``keep_anonymous`` spares those that only lack a vessel.
 
-    Copies share their event time and thus their day, so only the days that received rows since the
-    last cleanup are rewritten. Ingestion may go on appending meanwhile.
+    Copies share their event time and thus their day, so only the days that received rows since the last
+    cleanup are searched, and only the folders that hold such pings are rewritten. Ingestion may go on meanwhile.
     """
     staged = warehouse.staging.current()
-    if landed := staged.since(staged.marks.get("cleaned_version", 0)).partitions:
-        days = staged.only(landed)
-        warehouse.staging.tidy(days, cleaned(days.read(), keep_anonymous), {"cleaned_version": staged.version})
+    fresh, progress = staged.since(staged.marks.get("cleaned_version", 0)), {"cleaned_version": staged.version}
+    if not fresh.writes:
+        return
+    old = staged.only(fresh.partitions)
+    if old != fresh:
+        old = folders_with(old, partial(_to_be_cleaned, new_pings=fresh.read(), keep_anonymous=keep_anonymous))
+    if old.writes:
+        _note_superseded_messages(warehouse, old)
+        warehouse.staging.tidy(old, cleaned(old.read(), keep_anonymous), progress)
+    else:
+        warehouse.staging.set_marks(staged, progress)
+    compact(warehouse.staging)
 
 
 def condense_staging(warehouse: Warehouse, staged: Snapshot) -> Snapshot:
     """Bring the warehouse's zone pieces up to a version of its staging, cleaned or not, and return them."""
-    return update_pieces(warehouse.zone_pieces, staged, tracks)
+    return update_pieces(warehouse, staged, tracks)
+
+
+def split_by_landing(pings: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[DataFrame]:
+    """Saved pings as rows for staging: those that landed before each cutoff in turn, and then the rest."""
+    rest = pings.withColumn("from_feed", F.lit(False))
+    for cutoff in map(instant, sorted(cutoffs)):
+        yield rest.where(F.col("landed_at") < cutoff)
+        rest = rest.where(F.col("landed_at") >= cutoff)
+    yield rest
 
 
 def remove_false_positions(warehouse: Warehouse, pings: DataFrame) -> None:
     """Publish the tracks without invalid positions and bounces, and the removed pings with their reason."""
     removed = warehouse.table(FALSE_POSITIONS)
-    removed.publish(false_positions(tracks(pings)))
-    remaining = tracks(pings).join(removed.read(), "ingest_seq", "left_anti")
-    warehouse.table(PLAUSIBLE_PINGS).publish(remaining)
+    with cached(tracks(pings)) as track_pings:
+        removed.publish(false_positions(track_pings))
+        warehouse.table(PLAUSIBLE_PINGS).publish(track_pings.join(removed.read(), PING_KEY, "left_anti"))
 
 
 def staging_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +90,7 @@ def staging_period_extract(
     warehouse = Warehouse.scratch(spark)
     load_delivery(warehouse, data_dir, STAGING)
     pings = read_pings_between(spark, warehouse.location, start, end).where(F.col("event_time") < instant(end))
-    return pings.drop("landed_at").withColumn("event_month", F.expr(month_of("event_time")))
+    return pings.drop("landed_at", "from_feed").withColumn("event_month", F.expr(month_of("event_time")))
 
 
 def gps_bounce_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +98,22 @@ def gps_bounce_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     remove_false_positions(warehouse, read_table(spark, data_dir, PINGS))
     return warehouse.table(FALSE_POSITIONS).read()
+
+
+def _to_be_cleaned(pings: DataFrame, new_pings: DataFrame, keep_anonymous: bool) -> DataFrame:
+    """The unusable ones among ``pings``, and all copies of each new ping that has several."""
+    keys = broadcast_if_small(checkpointed(complete(new_pings).select(PING_KEY).distinct()))
+    copies = balanced_join(complete(pings), keys, PING_KEY, "left_semi")
+    repeated = copies.groupBy(PING_KEY).count().where("count > 1")
+    return pings.where(~is_usable(keep_anonymous)).unionByName(balanced_join(copies, repeated, PING_KEY, "left_semi"))
+
+
+def _note_superseded_messages(warehouse: Warehouse, old: Snapshot) -> None:
+    """Record the feed's messages before their pings go. Only another ping from the feed can supersede one."""
+    if all(write.attached for write in old.writes):
+        return
+    from_feed = old.read().where("from_feed").select("ingest_seq", *PING_KEY)
+    newest = from_feed.groupBy(PING_KEY).agg(F.max("ingest_seq").alias("newest"), F.count("*").alias("copies"))
+    record = warehouse.table(CLEANED_MESSAGES)
+    record.append(balanced_join(from_feed, newest.where("copies > 1"), PING_KEY, "inner").where("ingest_seq < newest"))
+    compact(record)

@@ -12,7 +12,7 @@ from quaywatch.functions.zones import at_terminal
 from quaywatch.operators.pings import last_copies, newest_per_vessel
 from quaywatch.reports.presence import percent_of_all, recent_pings
 from quaywatch.rules import RECENT
-from quaywatch.sources.inputs import CALLS_AS_OF, read_tables
+from quaywatch.sources.inputs import CALLS_AS_OF, read_table
 from quaywatch.sources.schemas import CALLS, TERMINALS
 
 _COUNTS = ["pings_24h", "vessels_on_map", "total_calls", "completed_calls", "open_calls", "arrivals_24h"]
@@ -20,22 +20,30 @@ _COUNTS = ["pings_24h", "vessels_on_map", "total_calls", "completed_calls", "ope
 
 def dashboard_figures(spark: SparkSession, data_dir: str, as_of: datetime = CALLS_AS_OF) -> DataFrame:
     """The dashboard's figures for every registered terminal at ``as_of``."""
-    calls, terminals = read_tables(spark, data_dir, CALLS, TERMINALS)
-    recent = recent_pings(spark, data_dir, as_of)
-    heard = last_copies(recent).groupBy("zone_code").agg(F.count("*").alias("pings_24h"))
-    on_map = newest_per_vessel(recent).groupBy("zone_code").agg(F.count("*").alias("vessels_on_map"))
-    handled = calls.groupBy("zone_code").agg(
+    calls = read_table(spark, data_dir, CALLS)
+    totals = calls.groupBy("zone_code").agg(
         F.count("*").alias("total_calls"),
         F.count("departure").alias("completed_calls"),
-        F.count_if(F.isnull("departure")).alias("open_calls"),
-        F.count_if(within_last("arrival", RECENT, as_of)).alias("arrivals_24h"),
         mean_hours(seconds_between("arrival", "departure")).alias("mean_stay_hours"),
     )
+    return assemble_dashboard(spark, data_dir, as_of, totals, calls)
+
+
+def assemble_dashboard(
+    spark: SparkSession, data_dir: str, as_of: datetime, totals: DataFrame, recent_calls: DataFrame
+) -> DataFrame:
+    """The :func:`dashboard_figures`, given each zone's ``totals`` over all calls and at least the last day's calls."""
+    recent = recent_pings(spark, data_dir, as_of)
+    heard = last_copies(recent).groupBy("zone_code").agg(F.count("*").alias("pings_24h"))
+    on_map = newest_per_vessel(recent).groupBy("zone_code").agg(F.count("*").alias("vessels_on_map"))
+    arrived = recent_calls.where(within_last("arrival", RECENT, as_of))
     return (
-        terminals.where(at_terminal())
+        read_table(spark, data_dir, TERMINALS)
+        .where(at_terminal())
         .join(heard, "zone_code", "left")
         .join(on_map, "zone_code", "left")
-        .join(handled, "zone_code", "left")
+        .join(arrived.groupBy("zone_code").agg(F.count("*").alias("arrivals_24h")), "zone_code", "left")
+        .join(totals.withColumn("open_calls", F.expr("total_calls - completed_calls")), "zone_code", "left")
         .fillna(0, _COUNTS)
         .select("zone_code", "description", *_COUNTS, "mean_stay_hours")
         .withColumn("occupancy_pct", percent_of_all("open_calls"))

@@ -24,7 +24,13 @@ def call_stays(
     spark: SparkSession, data_dir: str, as_of: datetime = CALLS_AS_OF, limit: timedelta = OVERSTAY
 ) -> DataFrame:
     """Every terminal call with its stay so far, its status and whether it has overstayed."""
-    calls, vessels, terminals = read_tables(spark, data_dir, CALLS, VESSELS, TERMINALS)
+    return named_stays(*read_tables(spark, data_dir, CALLS, VESSELS, TERMINALS), as_of, limit)
+
+
+def named_stays(
+    calls: DataFrame, vessels: DataFrame, terminals: DataFrame, as_of: datetime, limit: timedelta = OVERSTAY
+) -> DataFrame:
+    """The :func:`call_stays` of the given calls."""
     return with_terminal_name(with_vessel_name(terminal_calls(calls), vessels), terminals).select(
         "call_id",
         "vessel_id",

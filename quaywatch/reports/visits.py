@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from quaywatch.functions.times import hours_between, longer_than, mean_hours, seconds_between
 from quaywatch.functions.zones import at_terminal, in_open_sea
 from quaywatch.operators.pings import tracks
-from quaywatch.operators.running import running_total
 from quaywatch.operators.visits import (
     arrivals,
     confirmed_exits,
     merged_visits,
+    numbered_visits,
     visits,
     with_scheduled_departure,
     zone_pieces,
@@ -23,9 +23,9 @@ from quaywatch.operators.visits import (
 from quaywatch.rules import SILENCE
 from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import read_table
-from quaywatch.sources.partitions import partition_name
+from quaywatch.sources.partitions import DEFAULT
 from quaywatch.sources.schemas import PINGS
-from quaywatch.sources.warehouse import STAGING, Warehouse
+from quaywatch.sources.warehouse import Warehouse
 
 # A vessel that is back at its terminal within this time never really left.
 BRIEF_ABSENCE = timedelta(hours=3)
@@ -40,10 +40,10 @@ def read_zone_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, staged = warehouse.zone_pieces.current(), warehouse.staging.current()
     if not (stored.version and staged.is_split):
         return zone_pieces(tracks(read_table(spark, data_dir, PINGS)))
-    outdated = staged.unseen_by(stored).partitions
-    redone = zone_pieces(tracks(staged.only(outdated).read()))
-    kept = stored.read().withColumn("event_time", F.col("first_time")).where(~partition_name(STAGING).isin(outdated))
-    return redone.union(kept.select(redone.columns))
+    outdated = staged.only(staged.unseen_by(stored).partitions)
+    current = staged.partitions if DEFAULT in outdated.partitions else stored.partitions
+    redone = zone_pieces(tracks(outdated.read()))
+    return redone.union(stored.only(current - outdated.partitions).read().select(redone.columns))
 
 
 def detect_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,7 @@ def last_seen_before_open_sea(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit with its own departure, numbered per vessel. Unlike calls, visits ignore the refresh cadence."""
-    found = visits(read_zone_pieces(spark, data_dir))
-    return (
-        running_total(found, ["vessel_id"], "arrival", F.to_date("arrival"), F.lit(1))
-        .selectExpr("vessel_id", "arrival", "zone_code", "running AS visit_no", "last_seen", "departure", "pings")
-        .withColumn("stay_hours", hours_between("arrival", "departure"))
-    )
+    return numbered_visits(read_zone_pieces(spark, data_dir))
 
 
 def merge_split_visits(spark: SparkSession, data_dir: str, max_absence: timedelta = BRIEF_ABSENCE) -> DataFrame:

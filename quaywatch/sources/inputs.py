@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quaywatch.functions.times import as_utc, instant
-from quaywatch.sources.partitions import days_between
+from quaywatch.sources.partitions import DEFAULT, OPEN_MONTHS, days_between
 from quaywatch.sources.schemas import PINGS, TableSpec
 from quaywatch.sources.tables import Table
 from quaywatch.sources.warehouse import STAGING
@@ -29,8 +29,8 @@ def delivered_path(data_dir: str, spec: TableSpec) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read an input table from a delivery, or the newest version of it from a warehouse."""
-    stored = Table(spark, data_dir, spec)
+    """Read an input table from a delivery, or its newest version from a warehouse, where pings have ``from_feed``."""
+    stored = Table(spark, data_dir, STAGING if spec == PINGS else spec)
     return stored.read() if stored.exists() else spark.read.schema(spec.schema).parquet(delivered_path(data_dir, spec))
 
 
@@ -44,7 +44,7 @@ def read_pings_between(spark: SparkSession, data_dir: str, first: datetime, last
     staged = Table(spark, data_dir, STAGING).current()
     if staged.version:
         days = days_between(staged.partitions, as_utc(first).date(), as_utc(last).date())
-        pings = staged.only(days).read().select(PINGS.columns)
+        pings = staged.only({*days, DEFAULT} if OPEN_MONTHS in staged.marks else days).read()
     else:
         pings = read_table(spark, data_dir, PINGS)
     return pings.where(F.col("event_time").between(instant(first), instant(last)))

@@ -7,12 +7,14 @@ must follow from its key, so that an update finds the row it replaces.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quaywatch.operators.joins import broadcast_if_small
 from quaywatch.session import checkpointed
-from quaywatch.sources.partitions import UNSPLIT, partitions_of
+from quaywatch.sources.partitions import OPEN_MONTHS, UNSPLIT, partitions_of, routed
 from quaywatch.sources.tables import Batch, Marks, Snapshot
 
 
@@ -21,7 +23,7 @@ def insert_missing(stored: Snapshot, rows: DataFrame, key: Sequence[str], marks:
     if not stored.writes:
         stored.table.append(rows, marks, stored)
         return
-    missing = checkpointed(rows.join(_part_holding(stored, rows).read(), list(key), "left_anti"))
+    missing = checkpointed(rows.join(part_holding(stored, rows).read(), list(key), "left_anti"))
     if not missing.isEmpty():
         stored.table.append(missing, marks, stored)
     elif marks:
@@ -30,7 +32,7 @@ def insert_missing(stored: Snapshot, rows: DataFrame, key: Sequence[str], marks:
 
 def delete_matching(stored: Snapshot, keys: DataFrame) -> None:
     """Delete the rows that equal a row of ``keys`` in all of its columns."""
-    old = _part_holding(stored, stored.read().join(keys, keys.columns, "left_semi"))
+    old = part_holding(stored, stored.read().join(keys, keys.columns, "left_semi"))
     if old.writes:
         stored.table.tidy(old, old.read().join(keys, keys.columns, "left_anti"), grouped=old.is_split)
 
@@ -50,7 +52,7 @@ def merge_into(
         stored.table.swap(stored, upserts(changes), marks)
         return
     changes = checkpointed(changes)
-    old = _part_holding(stored, changes)
+    old = part_holding(stored, changes)
     untouched = old.read().join(broadcast_if_small(changes.select(*key)), list(key), "left_anti")
     stored.table.swap(old, untouched.unionByName(upserts(changes)), marks)
 
@@ -58,10 +60,29 @@ def merge_into(
 def fold_into(stored: Snapshot, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
     """Fold a batch once into a table of running aggregates; ``combine`` reduces rows to one per key."""
     if not batch.is_in(stored):
-        old = _part_holding(stored, rows)
+        old = part_holding(stored, rows)
         stored.table.swap(old, combine(old.read().unionByName(rows.select(stored.table.spec.columns))), batch.mark)
 
 
-def _part_holding(stored: Snapshot, rows: DataFrame) -> Snapshot:
+def part_holding(stored: Snapshot, rows: DataFrame) -> Snapshot:
     """The stored partitions that ``rows`` fall into; ``rows`` are computed only if there is a choice."""
-    return stored.only(partitions_of(rows, stored.table.spec)) if stored.partitions - {UNSPLIT} else stored
+    if not stored.partitions - {UNSPLIT}:
+        return stored
+    spec = stored.table.spec
+    return stored.only(partitions_of(rows, replace(spec, partitions=routed(spec.partitions, stored.marks.get(OPEN_MONTHS)))))
+
+
+def folders_with(stored: Snapshot, select: Callable[[DataFrame], DataFrame]) -> Snapshot:
+    """The single writes' folders that hold a row which ``select`` returns with all its columns.
+
+    Files that are not split into folders yet are to be rewritten anyway, and are not searched.
+    """
+    if not (stored.writes and stored.is_split):
+        return stored
+    folder = F.regexp_extract("_metadata.file_path", r"/(write=[^/]+(/\w+=[^/]+)*)/[^/]+$", 1)
+    found = {name for (name,) in select(stored.read().withColumn("_folder", folder)).select("_folder").distinct().collect()}
+    others = [
+        write.without({name for name in write.partitions if f"{write.folder}/{name}".rstrip("/") in found})
+        for write in stored.writes
+    ]
+    return stored.without(replace(stored, writes=others))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,10 @@ from quaywatch.sources.schemas import TableSpec
 
 # Spark's folder name for a null partition value: the catch-all for rows without a time.
 CATCH_ALL = "__HIVE_DEFAULT_PARTITION__"
-TIMELESS = f"event_month={CATCH_ALL}/event_day={CATCH_ALL}"
+DEFAULT = f"event_month={CATCH_ALL}/event_day={CATCH_ALL}"
+
+# A table with this mark has folders for the listed months only, and keeps all other rows in its default partition.
+OPEN_MONTHS = "open_months"
 
 # The partition name of files that are not split into folders, and may thus hold any rows.
 UNSPLIT = ""
@@ -44,9 +47,17 @@ def by_month_and_day(time: str) -> dict[str, str]:
     return {**by_month(time), "event_day": plausible_day}
 
 
-def months_of(days: Iterable[str]) -> set[str]:
-    """The :func:`by_month` partitions that hold the given :func:`by_month_and_day` partitions."""
-    return {day.partition("/")[0] for day in days}
+def routed(partitions: Mapping[str, str], open_months: Sequence[str] | None) -> Mapping[str, str]:
+    """Partition expressions that send the rows outside ``open_months``, if given, to the default partition."""
+    if open_months is None:
+        return partitions
+    is_open = f"{partitions['event_month']} IN ({', '.join(map(repr, open_months)) or 'NULL'})"
+    return {column: f"CASE WHEN {is_open} THEN {value} END" for column, value in partitions.items()}
+
+
+def months_in(days: Iterable[str]) -> set[str]:
+    """The ``yyyy-MM`` of the given :func:`by_month_and_day` partitions."""
+    return {day.partition("/")[0].partition("=")[2] for day in days}
 
 
 def days_between(days: Iterable[str], first: date, last: date) -> set[str]:

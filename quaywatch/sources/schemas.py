@@ -49,6 +49,10 @@ GEOFENCES = TableSpec("geofences", f"fence_id BIGINT, fence_set STRING, zone_cod
 COVERAGE_BOXES = TableSpec("coverage_boxes", f"box_id BIGINT, {_BOUNDS}")
 SERVICE_VESSELS = TableSpec("service_vessels", "vessel_id STRING, vessel_name STRING, kind STRING")
 
+# Whole lists that replace the two above after a change of the site.
+REVISED_COVERAGE_BOXES = TableSpec("coverage_boxes_revised", COVERAGE_BOXES.schema)
+REVISED_SERVICE_VESSELS = TableSpec("service_vessels_revised", SERVICE_VESSELS.schema)
+
 INPUT_TABLES = (
     MESSAGES,
     PINGS,
@@ -60,4 +64,6 @@ INPUT_TABLES = (
     GEOFENCES,
     COVERAGE_BOXES,
     SERVICE_VESSELS,
+    REVISED_COVERAGE_BOXES,
+    REVISED_SERVICE_VESSELS,
 )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.functions.times import utc_now
 from quaywatch.sources.files import Folder
-from quaywatch.sources.partitions import UNSPLIT
+from quaywatch.sources.partitions import DEFAULT, OPEN_MONTHS, UNSPLIT, routed
 from quaywatch.sources.schemas import TableSpec
 
 Marks = Mapping[str, Any]
@@ -84,6 +84,10 @@ class Snapshot:
         """The mark for a table derived from this version."""
         return {self.table.spec.name: self.version}
 
+    def has_marks(self, marks: Marks) -> bool:
+        """Whether this version carries all of ``marks``."""
+        return all(self.marks.get(key) == value for key, value in marks.items())
+
     def only(self, partitions: Collection[str]) -> Snapshot:
         """The smallest part that holds all rows of ``partitions``."""
         others = set() if UNSPLIT in partitions else self.partitions - {UNSPLIT, *partitions}
@@ -112,6 +116,9 @@ class Snapshot:
         partitions = spec.partitions if with_partitions else {}
         schema = ", ".join([spec.schema, *(f"{column} STRING" for column in partitions)])
         computed = [f"{value} AS {column}" for column, value in partitions.items()]
+        if partitions and DEFAULT in self.partitions:
+            held = self._holding(write.without(self.partitions - {DEFAULT}) for write in self.writes)
+            return self.without(held).read(with_partitions).union(held.read().selectExpr("*", *computed))
         frames = [
             spark.read.schema(spec.schema).parquet(write.folder).selectExpr(*spec.columns, *computed)
             for write in self.writes
@@ -211,19 +218,20 @@ class Table:
 
         Rows that come ``grouped`` by partition are written without a shuffle.
         """
-        self._commit(old, self._write(rows, grouped), marks)
+        self._commit(old, self._write(rows, grouped, {**old.marks, **(marks or {})}), marks)
 
     def tidy(self, old: Snapshot, kept: DataFrame, marks: Marks | None = None, grouped: bool = False) -> None:
         """Like :meth:`swap` for rows that all come from ``old``, which derived tables need not read again."""
         newest = max(write.version for write in old.writes)
-        self._commit(old, replace(self._write(kept, grouped), version=newest), marks)
+        self._commit(old, replace(self._write(kept, grouped, old.marks), version=newest), marks)
 
     def set_marks(self, seen: Snapshot, marks: Marks) -> None:
         """Publish a version with the same rows and updated marks."""
         self._commit(replace(seen, writes=()), None, marks)
 
-    def _write(self, rows: DataFrame, grouped: bool = False) -> Write:
-        folder, partitions = f"write={utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}", self.spec.partitions
+    def _write(self, rows: DataFrame, grouped: bool = False, marks: Marks | None = None) -> Write:
+        folder = f"write={utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        partitions = routed(self.spec.partitions, (marks or {}).get(OPEN_MONTHS))
         typed = rows.selectExpr(
             *(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items()),
             *(f"{value} AS {column}" for column, value in partitions.items()),

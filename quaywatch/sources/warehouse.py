@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 from quaywatch.session import scratch_folder
-from quaywatch.sources.partitions import by_month, by_month_and_day, day_of, month_of
+from quaywatch.sources.partitions import by_month_and_day, day_of, month_of
 from quaywatch.sources.schemas import CALLS, MESSAGES, PINGS, TERMINALS, VESSELS, TableSpec
 from quaywatch.sources.tables import Table
 
 # The columns that stored tables add to the delivered ones are null in delivered rows.
 
 # ``from_feed`` tells feed messages from delivered pings, whose sequence numbers may coincide.
+# The feed goes on where a delivery ends, so its pings count as the later ones.
 STAGING = TableSpec(PINGS.name, f"{PINGS.schema}, from_feed BOOLEAN", by_month_and_day("event_time"))
 
+# The feed messages whose pings the cleanup deleted as superseded, so that no later load takes them for new.
+CLEANED_MESSAGES = TableSpec("cleaned_messages", "ingest_seq BIGINT, event_time TIMESTAMP_NTZ", STAGING.partitions)
+
 QUARANTINE = TableSpec(
     "message_quarantine", f"{MESSAGES.schema}, reason STRING", {"received_day": day_of("received_at")}
 )
 
-# ``named_at`` and ``named_seq`` identify the ping that gave the name, so an older one cannot replace it.
-VESSEL_DIMENSION = TableSpec(VESSELS.name, f"{VESSELS.schema}, named_at TIMESTAMP_NTZ, named_seq BIGINT")
+# The ``named_`` columns identify the ping that gave the name, so an older one cannot replace it.
+VESSEL_DIMENSION = TableSpec(
+    VESSELS.name, f"{VESSELS.schema}, named_at TIMESTAMP_NTZ, named_from_feed BOOLEAN, named_seq BIGINT"
+)
 
-# When a refresh added each call, and the runs, counted from 1, that added and closed it.
+# When a refresh added each call, and the runs, counted from 1, that added and closed it. Open calls have a
+# partition to themselves, so that closing one only appends to its month.
+OPEN_CALLS = "arrival_month=open"
 CALL_FACTS = TableSpec(
     CALLS.name,
     f"{CALLS.schema}, added_at TIMESTAMP_NTZ, added_in_run INT, closed_in_run INT",
-    {"arrival_month": month_of("arrival")},
+    {"arrival_month": f"if(departure IS NULL, 'open', {month_of('arrival')})"},
 )
 
 # Staging condensed as in :mod:`quaywatch.operators.visits`. ``revision`` is the version
@@ -34,9 +44,17 @@ ZONE_PIECES = TableSpec(
     "zone_pieces",
     "vessel_id STRING, day DATE, zone_code STRING, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ,"
     " pings BIGINT, revision INT",
-    by_month("day"),
+    by_month_and_day("day"),
 )
 
+# Per vessel, the days on which it has zone pieces, and the start of each day's last piece in open sea.
+VESSEL_DAYS = TableSpec("vessel_days", "vessel_id STRING, days ARRAY<DATE>, sea_times ARRAY<TIMESTAMP_NTZ>")
+
+
+def closed_calls_of(months: Iterable[str]) -> set[str]:
+    """The partitions of the closed calls that arrived in the given ``yyyy-MM``."""
+    return {f"arrival_month={month}" for month in months}
+
 
 class Warehouse:
     """The tables under one location. The location also serves as a data folder for every report."""
@@ -47,6 +65,7 @@ class Warehouse:
         self.staging = self.table(STAGING)
         self.quarantine = self.table(QUARANTINE)
         self.zone_pieces = self.table(ZONE_PIECES)
+        self.vessel_days = self.table(VESSEL_DAYS)
         self.vessels = self.table(VESSEL_DIMENSION)
         self.terminals = self.table(TERMINALS)
         self.calls = self.table(CALL_FACTS)

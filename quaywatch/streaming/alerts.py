@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.functions.times import instant, interval, longer_than, utc_now
+from quaywatch.functions.times import as_utc, instant, interval, longer_than, utc_now
 from quaywatch.functions.zones import at_terminal
 from quaywatch.operators.joins import balanced_join, broadcast_if_small
 from quaywatch.operators.timeline import with_neighbours
@@ -18,7 +18,8 @@ from quaywatch.plans.incremental import redo_vessels
 from quaywatch.rules import OVERSTAY, SILENCE
 from quaywatch.session import checkpointed
 from quaywatch.sources.inputs import PINGS_AS_OF
-from quaywatch.sources.partitions import by_month, month_of, partitions_of
+from quaywatch.sources.merging import part_holding
+from quaywatch.sources.partitions import by_month_and_day, days_between, partitions_of
 from quaywatch.sources.schemas import TableSpec
 from quaywatch.sources.tables import Batch, Snapshot
 from quaywatch.sources.warehouse import Warehouse
@@ -29,13 +30,13 @@ VISIT_OVERSTAYS = TableSpec(
     "visit_overstays",
     "vessel_id STRING, arrival TIMESTAMP_NTZ, zone_code STRING, alert_time TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ,"
     " resolved BOOLEAN",
-    {"arrival_month": month_of("arrival")},
+    by_month_and_day("arrival"),
 )
 SIGNAL_LOSSES = TableSpec(
     "signal_losses",
     "vessel_id STRING, last_ping TIMESTAMP_NTZ, zone_code STRING, lost_at TIMESTAMP_NTZ, recovered_at TIMESTAMP_NTZ,"
     " in_port BOOLEAN",
-    by_month("last_ping"),
+    by_month_and_day("last_ping"),
 )
 
 
@@ -46,8 +47,8 @@ def overstay_alerting() -> StreamJob:
         state, table = warehouse.state_of(VISIT_OVERSTAYS), warehouse.table(VISIT_OVERSTAYS)
         pieces, stored = log_pings(state, pings, batch), table.current()
         log = state.table(PING_LOG).current()
-        derive = partial(_overstays, log=log, raised=stored.read(), raised_at_revision=pieces.version_seen_by(stored))
-        redo_vessels(table, ["vessel_id", "arrival"], pieces, derive)
+        derive = partial(_overstays, log=log, raised=stored, raised_at_revision=pieces.version_seen_by(stored))
+        redo_vessels(table, ["vessel_id", "arrival"], state, derive)
 
     return StreamJob(VISIT_OVERSTAYS, log_entries, update)
 
@@ -67,11 +68,14 @@ def report_signal_losses(warehouse: Warehouse, now: datetime) -> None:
 
     Spark runs no micro-batch while the whole feed is silent; call this between runs of the stream then.
     """
-    table = warehouse.table(SIGNAL_LOSSES)
-    pieces = warehouse.state_of(SIGNAL_LOSSES).zone_pieces.current()
+    state, table, now = warehouse.state_of(SIGNAL_LOSSES), warehouse.table(SIGNAL_LOSSES), as_utc(now)
+    pieces = state.zone_pieces.current()
     earlier, later = sorted([datetime.fromisoformat(table.current().marks.get("clock", now.isoformat())), now])
-    due = (F.col("last_time") >= instant(earlier - SILENCE)) & (F.col("first_time") <= instant(later))
-    redo_vessels(table, ["vessel_id", "last_ping"], pieces, partial(_losses, now=now), due, {"clock": now.isoformat()})
+    falls_silent = F.col("last_time").between(instant(earlier - SILENCE), instant(later - SILENCE))
+    begins = F.col("first_time").between(instant(earlier), instant(later))
+    days = pieces.only(days_between(pieces.partitions, (earlier - SILENCE).date(), later.date()))
+    due = days.read().where(falls_silent | begins)
+    redo_vessels(table, ["vessel_id", "last_ping"], state, partial(_losses, now=now), due, {"clock": now.isoformat()})
 
 
 def stream_overstay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def _losses(pieces: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _overstays(pieces: DataFrame, log: Snapshot, raised: DataFrame, raised_at_revision: int) -> DataFrame:
+def _overstays(pieces: DataFrame, log: Snapshot, raised: Snapshot, raised_at_revision: int) -> DataFrame:
     """The alerts of the visits that ``pieces`` make up.
 
     The first ping past a visit's deadline opens a piece, or lies inside the piece that spans the
@@ -114,8 +118,9 @@ def _overstays(pieces: DataFrame, log: Snapshot, raised: DataFrame, raised_at_re
         )
         .withColumn("deadline", F.col("arrival") + interval(OVERSTAY))
         .where("last_seen > deadline")
-        .join(raised.select("vessel_id", "arrival", "alert_time"), ["vessel_id", "arrival"], "left")
     )
+    alerts = part_holding(raised, overdue).read().select("vessel_id", "arrival", "alert_time")
+    overdue = overdue.join(alerts, ["vessel_id", "arrival"], "left")
     unknown = overdue.where(f"spanning_revision > if(alert_time IS NULL, 0, {raised_at_revision})")
     return overdue.join(_first_ping_after(unknown, log), ["vessel_id", "deadline"], "left").selectExpr(
         "vessel_id",

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.times import cycle_start, hours_between, month_start
 from quaywatch.operators.running import running_total
 from quaywatch.operators.visits import visits
-from quaywatch.plans.incremental import redo_vessels
+from quaywatch.plans.incremental import redo_vessels, signed_changes
 from quaywatch.rules import CYCLE
-from quaywatch.sources.partitions import by_month, partition_name
+from quaywatch.session import checkpointed
+from quaywatch.sources.partitions import by_month_and_day, partition_name
 from quaywatch.sources.schemas import TableSpec
 from quaywatch.sources.tables import Batch, Snapshot, Table
 from quaywatch.sources.warehouse import Warehouse
@@ -20,12 +23,12 @@ from quaywatch.streaming.runner import StreamJob
 CALL_EVENTS = TableSpec(
     "call_events",
     "vessel_id STRING, event_time TIMESTAMP_NTZ, event_kind STRING, zone_code STRING, stay_hours DOUBLE",
-    by_month("event_time"),
+    by_month_and_day("event_time"),
 )
 TERMINAL_OCCUPANCY = TableSpec(
     "terminal_occupancy",
     "zone_code STRING, cycle_start TIMESTAMP_NTZ, arrivals BIGINT, departures BIGINT, in_port BIGINT",
-    by_month("cycle_start"),
+    by_month_and_day("cycle_start"),
 )
 _EVENT_KEY = ["vessel_id", "event_time", "event_kind"]
 
@@ -34,8 +37,9 @@ def call_events() -> StreamJob:
     """The stream that publishes each visit's 'ARRIVED' and 'DEPARTED' and withdraws what late pings disprove."""
 
     def update(warehouse: Warehouse, pings: DataFrame, batch: Batch) -> None:
-        pieces = log_pings(warehouse.state_of(CALL_EVENTS), pings, batch)
-        redo_vessels(warehouse.table(CALL_EVENTS), _EVENT_KEY, pieces, _visit_events)
+        state = warehouse.state_of(CALL_EVENTS)
+        log_pings(state, pings, batch)
+        redo_vessels(warehouse.table(CALL_EVENTS), _EVENT_KEY, state, _visit_events)
 
     return StreamJob(CALL_EVENTS, log_entries, update)
 
@@ -46,7 +50,8 @@ def terminal_occupancy() -> StreamJob:
     def update(warehouse: Warehouse, pings: DataFrame, batch: Batch) -> None:
         state = warehouse.state_of(TERMINAL_OCCUPANCY)
         events = state.table(CALL_EVENTS)
-        redo_vessels(events, _EVENT_KEY, log_pings(state, pings, batch), _visit_events)
+        log_pings(state, pings, batch)
+        redo_vessels(events, _EVENT_KEY, state, _visit_events)
         _recount_cycles(warehouse.table(TERMINAL_OCCUPANCY), events.current())
 
     return StreamJob(TERMINAL_OCCUPANCY, log_entries, update)
@@ -69,23 +74,32 @@ def _visit_events(pieces: DataFrame) -> DataFrame:
 
 
 def _recount_cycles(table: Table, events: Snapshot) -> None:
-    """Count again the months whose events changed, and carry the new balance into the later months."""
+    """Add the changes of the events to their cycles, and redo the balances from the first day that changed.
+
+    The table's marks hold each terminal's final balance. Counting back from it needs no earlier day.
+    """
     stored = table.current()
-    changed = events.unseen_by(stored).partitions | (stored.partitions - events.partitions)
-    if not changed:
+    if stored.has_marks(events.mark):
         return
-    recounted = (
-        events.only(changed)
-        .read()
-        .groupBy("zone_code", cycle_start("event_time", CYCLE).alias("cycle_start"))
-        .agg(
-            F.expr("count_if(event_kind = 'ARRIVED') AS arrivals"),
-            F.expr("count_if(event_kind = 'DEPARTED') AS departures"),
-        )
+    signed = signed_changes(events, stored).select(
+        "zone_code",
+        cycle_start("event_time", CYCLE).alias("cycle_start"),
+        F.expr("if(event_kind = 'ARRIVED', sign, 0) AS arrivals"),
+        F.expr("if(event_kind = 'DEPARTED', sign, 0) AS departures"),
     )
-    cycles = stored.only(stored.partitions - changed).read().drop("in_port").unionByName(recounted)
-    balances = running_total(
-        cycles, ["zone_code"], "cycle_start", month_start("cycle_start"), F.expr("arrivals - departures")
-    ).withColumnRenamed("running", "in_port")
-    outdated = stored.only({month for month in stored.partitions if month >= min(changed)})
-    table.swap(outdated, balances.where(partition_name(table.spec) >= min(changed)), events.mark)
+    changes, net = checkpointed(_added_up(signed)), F.expr("arrivals - departures")
+    in_port, outdated = dict(stored.marks.get("in_port", {})), set()
+    for zone, change, first_day in changes.groupBy("zone_code").agg(F.sum(net), F.min(partition_name(table.spec))).collect():
+        in_port[zone] = in_port.get(zone, 0) + change
+        outdated |= {day for day in stored.partitions if day >= first_day}
+
+    old = stored.only(outdated)
+    cycles = _added_up(old.read().drop("in_port").union(changes))
+    final = F.from_json(F.lit(json.dumps(in_port)), "MAP<STRING, BIGINT>")[F.col("zone_code")]
+    balances = running_total(cycles, ["zone_code"], "cycle_start", month_start("cycle_start"), net)
+    table.swap(old, balances.withColumn("in_port", final - F.expr("total - running")), {**events.mark, "in_port": in_port})
+
+
+def _added_up(cycles: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("arrivals", "departures"))
+    return cycles.groupBy("zone_code", "cycle_start").agg(*sums).where("arrivals != 0 OR departures != 0")

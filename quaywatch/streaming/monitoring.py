@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaywatch.functions.times import utc_now
 from quaywatch.plans.delivery import trial_warehouse
-from quaywatch.plans.publishing import DASHBOARD, publish_dashboard
+from quaywatch.plans.indicators import update_dashboard
+from quaywatch.plans.publishing import DASHBOARD
 from quaywatch.plans.refresh import refresh
 from quaywatch.rules import CYCLE
 from quaywatch.sources.inputs import MESSAGES_AS_OF, stream_table
@@ -79,7 +80,7 @@ class Monitor:
     def _refresh(self) -> None:
         as_of, started = self.clock(), time.monotonic()
         refresh(self.warehouse, as_of)
-        publish_dashboard(self.warehouse, self.warehouse.location, as_of)
+        update_dashboard(self.warehouse, as_of)
         took = timedelta(seconds=time.monotonic() - started)
         log.log(logging.WARNING if took > self.cycle else logging.INFO, "published figures for %s in %s", as_of, took)
 

@@ -29,6 +29,6 @@ def log_pings(state: Warehouse, entries: DataFrame, batch: Batch) -> Snapshot:
     """Append a batch of :func:`log_entries`, bring the zone pieces up to date and return them."""
     log = state.table(PING_LOG)
     log.append_once(entries, batch)
-    pieces = update_pieces(state.zone_pieces, log.current(), last_copies)
+    pieces = update_pieces(state, log.current(), last_copies)
     compact(log)
     return pieces

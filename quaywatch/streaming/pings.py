@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.times import longer_than
-from quaywatch.operators.joins import with_terminal_name
-from quaywatch.operators.pings import complete
+from quaywatch.operators.joins import broadcast_if_small, with_terminal_name
+from quaywatch.operators.pings import PING_KEY, complete
 from quaywatch.rules import LATENESS
+from quaywatch.session import checkpointed
+from quaywatch.sources.housekeeping import compact
 from quaywatch.sources.inputs import read_table
-from quaywatch.sources.merging import fold_into, merge_into
+from quaywatch.sources.merging import folders_with, merge_into, part_holding
 from quaywatch.sources.partitions import by_month_and_day
 from quaywatch.sources.schemas import TERMINALS, TableSpec
 from quaywatch.sources.tables import Batch
@@ -33,17 +35,25 @@ LIVE_FLEET = TableSpec(
 def ping_deduplication() -> StreamJob:
     """The stream that keeps the last-landed copy of every ping and counts its copies.
 
-    Spark's streaming ``dropDuplicates`` would keep the first copy, so each batch is folded into
-    the stored days that it touches.
+    Spark's streaming ``dropDuplicates`` would keep the first copy, so each batch is appended
+    together with those stored folders, if any, that hold a ping which it repeats.
     """
 
     def last_landed(pings: DataFrame) -> DataFrame:
         kept = F.expr("max_by(struct(ingest_seq, vessel_name, zone_code, lat, lon), ingest_seq) AS kept")
-        groups = pings.groupBy("event_time", "vessel_id").agg(kept, F.sum("copies").alias("copies"))
+        groups = pings.groupBy(PING_KEY).agg(kept, F.sum("copies").alias("copies"))
         return groups.select("vessel_id", "event_time", "kept.*", "copies")
 
     def upsert(warehouse: Warehouse, pings: DataFrame, batch: Batch) -> None:
-        fold_into(warehouse.table(UNIQUE_PINGS).current(), pings.withColumn("copies", F.lit(1)), last_landed, batch)
+        table = warehouse.table(UNIQUE_PINGS)
+        old = table.current()
+        if batch.is_in(old):
+            return
+        if old.writes:
+            keys = broadcast_if_small(checkpointed(pings.select(PING_KEY).distinct()))
+            old = folders_with(part_holding(old, keys), lambda stored: stored.join(keys, PING_KEY, "left_semi"))
+        table.swap(old, last_landed(old.read().unionByName(pings.withColumn("copies", F.lit(1)))), batch.mark)
+        compact(table)
 
     return StreamJob(UNIQUE_PINGS, lambda pings: complete(pings).drop("landed_at"), upsert)
 

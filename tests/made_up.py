@@ -95,6 +95,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     calls = awkward_calls(random)
     return {
         **SITE,
+        "coverage_boxes_revised": [(1, *box("10.3", "12", "-2", "2")), (2, *box("8", "51", "-0.8", "50"))],
+        "service_vessels_revised": [("101", "TUG TWO", "tug"), ("103 ", None, None)],
         "terminals": TERMINALS,
         "ais_pings": awkward_pings(random),
         "ais_messages": awkward_messages(random),

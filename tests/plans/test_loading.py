@@ -2,10 +2,12 @@ from dataclasses import replace
 
 import pytest
 
-from quaywatch.plans.backfill import backfill, replay_quarantine
-from quaywatch.plans.bootstrap import bootstrap, describe_tables, register_views
+from quaywatch.plans.backfill import backfill, rescreen_quarantine
+from quaywatch.plans.bootstrap import bootstrap, describe_tables
 from quaywatch.plans.delivery import trial_warehouse
 from quaywatch.plans.imports import import_calls, quarantined_imports
+from quaywatch.plans.staging import clean_staging
+from quaywatch.plans.views import register_views
 from quaywatch.rules import UNKNOWN_CITY
 from quaywatch.sources.inputs import CALLS_AS_OF, read_table
 from quaywatch.sources.schemas import CALL_IMPORTS, GEOFENCES, MESSAGES
@@ -58,13 +60,25 @@ def test_a_stopped_or_repeated_backfill_stores_each_message_once(spark, warehous
     assert_same_rows(warehouse.quarantine.read().select("msg_seq", "reason"), [(3, "service_vessel"), (4, "malformed")])
 
 
+def test_cleaning_between_loads_lets_no_message_in_again(spark, warehouse, awkward, messages):
+    site = read_site(spark, awkward)
+    stage(warehouse, [ping(9, 0, vessel="100")])
+    with failing_publication("message_quarantine"), pytest.raises(Outage):
+        backfill(warehouse, messages, site)
+    with failing_publication("cleaned_messages"), pytest.raises(Outage):
+        clean_staging(warehouse)
+    clean_staging(warehouse)
+    backfill(warehouse, messages, site)
+    assert_same_rows(warehouse.staging.read().select("ingest_seq", "from_feed"), [(2, True)])
+
+
 def test_messages_leave_quarantine_once_the_site_accepts_them(spark, warehouse, awkward, messages):
     site = read_site(spark, awkward)
     backfill(warehouse, messages, site)
     nobody_listed = replace(site, service_vessels=site.service_vessels.limit(0))
     with failing_publication("message_quarantine"), pytest.raises(Outage):
-        replay_quarantine(warehouse, nobody_listed)
-    replay_quarantine(warehouse, nobody_listed)
+        rescreen_quarantine(warehouse, nobody_listed)
+    rescreen_quarantine(warehouse, nobody_listed)
     assert_same_rows(warehouse.staging.read().select("ingest_seq"), [(1,), (2,), (3,)])
     assert_same_rows(warehouse.quarantine.read().select("payload"), [("oops",)])
 

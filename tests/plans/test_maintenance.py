@@ -6,7 +6,7 @@ import pytest
 from quaywatch.plans.archive import archive_pings, describe_archive, provision_months
 from quaywatch.plans.audit import CALL_FINDINGS, KEY_FINDINGS, audit
 from quaywatch.plans.calendar import CALENDAR, fill_calendar
-from quaywatch.plans.corrections import VISITS, correct_visits, store_visits
+from quaywatch.plans.corrections import CORRECTED_VISITS, correct_visits, store_visits
 from quaywatch.plans.dimensions import upsert_vessels
 from quaywatch.plans.publishing import DASHBOARD, publish_dashboard
 from quaywatch.plans.purge import purge_vessels
@@ -47,14 +47,14 @@ def test_a_correction_that_stopped_or_is_repeated_is_applied_once(spark, warehou
     first, late, last = trickle(batches=3)
     pings, late_pings = frame(spark, PINGS.schema, first + late[:200] + last), frame(spark, PINGS.schema, late[:200])
     store_visits(warehouse, frame(spark, PINGS.schema, first + last))
-    with failing_publication(VISITS.name), pytest.raises(Outage):
+    with failing_publication(CORRECTED_VISITS.name), pytest.raises(Outage):
         correct_visits(warehouse, pings, late_pings, 1)
     changes, repeated = (correct_visits(warehouse, pings, late_pings, 1) for _ in range(2))
 
     assert {row.change_type for row in changes.collect()} == {"added", "removed", "changed"}
     assert_same_rows(repeated, changes)
     assert correct_visits(warehouse, pings, late_pings, 2).isEmpty()
-    assert_same_rows(warehouse.table(VISITS).read(), brute_force.visits(first + late[:200] + last))
+    assert_same_rows(warehouse.table(CORRECTED_VISITS).read(), brute_force.visits(first + late[:200] + last))
 
 
 def test_a_failed_publication_leaves_the_previous_dashboard(warehouse, awkward):
@@ -74,6 +74,19 @@ def test_relabelling_leaves_the_old_labels_readable(spark, warehouse, awkward):
     assert_same_rows(new, [(1, "C"), (2, OPEN_SEA), (3, "A")])
 
 
+def test_a_fence_set_without_boxes_is_refused(spark, warehouse, awkward):
+    stage(warehouse, [ping(1, 0)])
+    with pytest.raises(ValueError, match="no geofence"):
+        relabel_staging(warehouse, read_table(spark, awkward, GEOFENCES), "mistyped")
+    assert warehouse.staging.current().version == 1
+
+
+def test_a_good_ping_outlives_a_false_one_with_the_same_number(spark, warehouse):
+    pings = [ping(1, 0, lat=Decimal(0)), ping(1, 0, vessel="2")]
+    remove_false_positions(warehouse, frame(spark, PINGS.schema, pings))
+    assert_same_rows(warehouse.table(PLAUSIBLE_PINGS).read(), pings[1:])
+
+
 def test_a_removed_position_does_not_bring_back_the_copy_it_replaced(spark, warehouse):
     pings = [ping(1, 0), ping(2, 1), ping(3, 1, lat=Decimal(40)), ping(4, 2), ping(5, 2)]
     remove_false_positions(warehouse, frame(spark, PINGS.schema, pings))

@@ -3,12 +3,12 @@ from unittest import mock
 import pytest
 
 from quaywatch import reports
-from quaywatch.plans.corrections import VISITS, refresh_visits
 from quaywatch.plans.imports import import_calls
 from quaywatch.plans.incremental import Tails
 from quaywatch.plans.publishing import CALL_STAYS, TERMINAL_COMPARISON
 from quaywatch.plans.refresh import refresh, replay_cycles, update_facts, warehouse_refresh
 from quaywatch.plans.staging import clean_staging, condense_staging
+from quaywatch.plans.visits import VISITS, update_visits
 from quaywatch.rules import OPEN_SEA as SEA
 from quaywatch.rules import STATUS_DEPARTED, STATUS_IN_PORT, UNKNOWN_CITY
 from quaywatch.sources.schemas import CALL_IMPORTS, PINGS
@@ -45,8 +45,10 @@ def test_incremental_runs_equal_runs_that_reread_everything(spark, warehouse):
         expected = brute_force.refreshed_calls(expected, staged)
         assert_same_rows(calls_of(warehouse), expected)
         if number % 2:
-            refresh_visits(warehouse)
-    assert_same_rows(warehouse.table(VISITS).read(), brute_force.visits(staged))
+            update_visits(warehouse)
+    visits = warehouse.table(VISITS).read()
+    assert_same_rows(visits.select(calls_of(warehouse).columns), brute_force.visits(staged))
+    assert_same_rows(visits.drop("first_run"), reports.port_visits(spark, warehouse.location))
     newest_names = [(vessel, pings[-1].vessel_name) for vessel, pings in brute_force.tracks(staged).items()]
     assert_same_rows(warehouse.vessels.read().select("vessel_id", "vessel_name"), newest_names)
     assert warehouse.calls.read().select("call_id").distinct().count() == len(expected)
@@ -104,8 +106,8 @@ def test_only_the_ends_of_affected_histories_are_redone(warehouse):
     stage(warehouse, [ping(9, wrong_clock, SEA, "punctual")])
     seen = condense_staging(warehouse, warehouse.staging.current()).version
     stage(warehouse, [ping(10, 51, SEA, "punctual"), ping(11, 1, SEA, "late")])
-    pieces = condense_staging(warehouse, warehouse.staging.current())
-    tails = Tails.changed_after(pieces, seen).of(pieces.read(), "first_time")
+    condense_staging(warehouse, warehouse.staging.current())
+    tails = Tails.changed_after(warehouse, seen).history()
     redone = {"punctual": (30, 50, 51, wrong_clock), "late": (0, 1, 30, 50)}
     expected = [(vessel, at(hours)) for vessel, times in redone.items() for hours in times]
     assert_same_rows(tails.select("vessel_id", "first_time"), expected)

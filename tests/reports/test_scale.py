@@ -87,6 +87,10 @@ def test_the_large_table_is_scanned_once(finished, name):
     assert finished[name][0].count("FileScan") == 1
 
 
+def test_numbering_the_visits_takes_one_shuffle_more_than_finding_arrivals(finished):
+    assert (len(finished["detect_arrivals"][1]), len(finished["port_visits"][1])) == (3, 4)
+
+
 @pytest.mark.parametrize("name", reports.__all__)
 def test_no_report_pairs_all_rows_or_calls_python_per_row(spark, awkward, name):
     plan = planned(getattr(reports, name)(spark, awkward))

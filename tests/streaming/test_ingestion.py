@@ -83,7 +83,9 @@ def test_the_first_figures_include_the_messages_that_were_waiting(spark, warehou
 
 def test_catching_up_equals_the_definitions_of_its_steps_one_after_another(spark, awkward, tmp_path):
     tables = awkward_tables()
-    tables["ais_pings"] += [(*row[:-1], START) for row in rows_of(defined_result(awkward, "ingest_feed_stream"))]
+    after_delivered = 10**9
+    accepted = rows_of(defined_result(awkward, "ingest_feed_stream"))
+    tables["ais_pings"] += [(after_delivered + row[0], *row[1:-1], START) for row in accepted]
     ingested = write_delivery(tmp_path / "ingested", **tables)
     calls = rows_of(defined_result(ingested, "refreshed_calls"))
     tables["port_calls"] = [(call_id, *call[1:-1]) for call_id, call in enumerate(calls)]
