@@ -63,7 +63,7 @@ def remove_repeats(
     """
     unique = one_per_id(docs.drop("spans", "n_bytes", "n_removed", "kept"))
     with Scratch(docs.sparkSession) as scratch:
-        covered = _Search(min_length, max_variants, _covered_runs, scratch).in_documents(unique)
+        covered = _Search(min_length, max_variants, itemised=False, scratch=scratch).in_documents(unique)
         runs = _merge_overlaps(covered.selectExpr("doc_id", "start", "start + length AS end"), ["doc_id"])
         spans = stored(runs.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans")))
     rows = (
@@ -91,7 +91,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_variants: i
     Together the groups cover exactly what :func:`remove_repeats` removes; odd rows are treated as there.
     """
     with Scratch(docs.sparkSession) as scratch:
-        search = _Search(min_length, max_variants, _all_occurrences, scratch)
+        search = _Search(min_length, max_variants, itemised=True, scratch=scratch)
         found = scratch.store(search.in_documents(one_per_id(docs.select("doc_id", "text"))))
         firsts = found.groupBy("repeat").agg(F.expr("min(struct(doc_id, start)) AS first"))
         shifted = balanced_join(found, firsts, "repeat").selectExpr(
@@ -119,11 +119,11 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_variants: i
 
 @dataclass(frozen=True)
 class _Search:
-    """Finds rows (``doc_id``, ``start``, ``length``, ``repeat``), where ``report`` says which a shard gives."""
+    """Finds rows (``doc_id``, ``start``, ``length``, ``repeat``), for each occurrence if ``itemised``, else for their union."""
 
     window: int
     max_variants: int
-    report: _Report
+    itemised: bool
     scratch: Scratch
 
     def in_documents(self, docs: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ class _Search:
 
     def _in_texts(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
         id_type = texts.schema["doc_id"].dataType.simpleString()
-        cut = partial(_cut_pieces, window=self.window, anchor_length=anchor_lengths[0])
+        cut = partial(_cut_pieces, window=self.window, anchor_length=anchor_lengths[0], each_period=self.itemised)
         with Scratch(texts.sparkSession) as briefly:
             schema = f"doc_id {id_type}, start INT, length INT, anchor BIGINT, digest BIGINT, periodic BOOLEAN"
             pieces = briefly.store(map_batches(texts, cut, schema))
@@ -179,7 +179,7 @@ class _Search:
         )
 
     def _in_shards(self, contents: DataFrame) -> DataFrame:
-        scan = partial(_scan_shards, window=self.window, report=self.report)
+        scan = partial(_scan_shards, window=self.window, report=_all_occurrences if self.itemised else _covered_runs)
         schema = "anchor BIGINT, digest BIGINT, offset INT, length INT, content BIGINT"
         return map_groups(contents.drop("variants"), ["anchor"], scan, schema).selectExpr(
             *_VARIANT, "offset", "length", "struct(anchor, content AS digest) AS repeat"
@@ -198,13 +198,14 @@ def _merge_overlaps(spans: DataFrame, keys: list[str], *aggregates: str) -> Data
     )
 
 
-def _cut_pieces(batch: pa.RecordBatch, window: int, anchor_length: int) -> Iterator[Columns]:
+def _cut_pieces(batch: pa.RecordBatch, window: int, anchor_length: int, each_period: bool) -> Iterator[Columns]:
+    """With ``each_period``, periodic text is cut wherever its anchor comes again, so that all shifts of it are cut alike."""
     data, offsets = flat_bytes(batch["text"])
     if len(data) < window:
         return
     changes, anchors, expiries = _anchor_runs(data, window, anchor_length)
     windows_end = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    bounds = distinct(np.concatenate((changes, offsets, windows_end)))
+    bounds = distinct(np.concatenate((changes, offsets, windows_end, expiries + 1 if each_period else offsets)))
     rows = offsets.searchsorted(bounds[:-1], "right") - 1
     # In periodic text the anchor never changes, so a run is also cut after as many windows as an anchor can last.
     most = window - anchor_length + 1
