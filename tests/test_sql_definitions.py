@@ -14,6 +14,9 @@ from tests.support import DEFINITIONS, assert_same_rows, defined_result
 
 CONCURRENT_QUERIES = 6
 
+# The type in which DuckDB hands over a sum of integers.
+INTEGER_SUM = pa.decimal128(38, 0)
+
 
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
@@ -37,6 +40,7 @@ def test_query_equals_its_definition(request, results, name, delivery):
     actual = results[name, delivery].result()
     expected = defined_result(request.getfixturevalue(delivery), name)
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == [pa.int64() if kind == INTEGER_SUM else kind for kind in expected.schema.types]
     assert_same_rows(actual, expected)
     assert actual.num_rows or delivery != "awkward", "the awkward tables should exercise every query"
 
