@@ -83,17 +83,17 @@ def mix(
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Plan a mixture of ``volume`` times the corpus, with one row for each use of a document.
+    """Plan a mixture of ``volume`` times the corpus, with a row for each part of a document in a block.
 
-    Gives ``doc_id``, ``source``, ``size``, ``epoch``, the ``block`` of its source in which the document
-    starts, its ``offset`` there, and the block's ``release``, ``deadline`` and ``slot``. A document that the
-    mixture does not reach, or whose source has no weight, gets one row in which these six are null.
+    Gives ``doc_id``, ``source``, ``size`` and ``epoch``; the part's ``start`` in the document and its ``length``; the
+    ``block`` of its source and its ``offset`` there; and the block's ``release``, ``deadline`` and ``slot``. A document
+    that the mixture does not reach, or whose source has no weight, gets one row with the first three only.
     A source that is short of its share starts over; after ``max_epochs`` passes its slots stay empty.
 
     ``size`` defaults to the characters of the text, and ``weights`` to the square roots of the sources'
-    sizes. Null and empty texts have size 1, and a text longer than a block runs on into its source's
-    next blocks. A null source is a source like any other. Rows without an id are left out, rows that
-    share one count once, and other columns are ignored. No documents give no rows.
+    sizes. Null and empty texts have size 1, and a long text runs on through its source's next blocks. Of
+    equal deadlines, the lesser source goes first. A null source is a source like any other. Rows without an
+    id are left out, rows that share one count once, and other columns are ignored. No documents give no rows.
     """
     if min(block_size, max_epochs) < 1 or volume < 0:
         raise ValueError("block_size and max_epochs must be positive, and volume not negative")
@@ -115,21 +115,24 @@ def mix(
     )
     rows_per_slice = math.ceil(documents / (16 * shuffle_partitions(docs.sparkSession)))
     streams = _join_on_source(quotas, sources).withColumn("slices", F.ceil(F.col("documents") / rows_per_slice))
-    laid_out = _with_start(_join_on_source(sized, F.broadcast(streams)), seed)
-    epochs = f"if(start < quota, sequence(0, int(least((quota - start - 1) DIV extent, {max_epochs - 1}))), NULL)"
+    laid_out = _with_origin(_join_on_source(sized, F.broadcast(streams)), seed)
+    epochs = f"if(origin < quota, sequence(0, int(least((quota - origin - 1) DIV extent, {max_epochs - 1}))), NULL)"
+    blocks = f"sequence(origin DIV {block_size}, (least(origin + size, quota) - 1) DIV {block_size})"
     uses = (
         laid_out.selectExpr("*", f"explode_outer({epochs}) AS epoch")
-        .withColumn("position", F.expr("epoch * extent + start"))
-        .selectExpr("*", f"position DIV {block_size} AS block", f"position % {block_size} AS offset")
-        .withColumn("turn", F.expr("int(block % weight)"))
+        .withColumn("origin", F.expr("epoch * extent + origin"))
+        .selectExpr("*", f"explode_outer({blocks}) AS block")
+        .selectExpr("*", f"greatest(origin, block * {block_size}) AS position", "int(block % weight) AS turn")
     )
     return _join_on_source(uses, F.broadcast(turns.select("source", "turn", "beat")), "turn").selectExpr(
         "doc_id",
         "source",
         "size",
         "epoch",
+        "position - origin AS start",
+        f"least(origin + size, (block + 1) * {block_size}) - position AS length",
         "block",
-        "offset",
+        f"position % {block_size} AS offset",
         "block * period DIV weight AS release",
         "((block + 1) * period - 1) DIV weight + 1 AS deadline",
         "block DIV weight * period + beat AS slot",
@@ -137,14 +140,17 @@ def mix(
 
 
 def in_mixed_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, as often and in the order that a plan from :func:`mix` uses them."""
-    uses = broadcast_if_small(stored(plan.where("slot IS NOT NULL").select("doc_id", "slot", "offset")), BROADCAST_BYTES)
+    """The rows of ``docs``, as often and in the order that a plan from :func:`mix` begins them.
+
+    Documents stay whole here, so a source may be ahead of its share by the rest of its latest document.
+    """
+    uses = broadcast_if_small(stored(plan.where("start = 0").select("doc_id", "slot", "offset")), BROADCAST_BYTES)
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("document"))
     return rows.join(uses, "doc_id").orderBy("slot", "offset").select("document.*")
 
 
-def _with_start(sized: DataFrame, seed: int) -> DataFrame:
-    """Add where each document starts in its source's stream, summing within slices and then over them."""
+def _with_origin(sized: DataFrame, seed: int) -> DataFrame:
+    """Add the ``origin`` of each document in its source's stream, summing within slices and then over them."""
     dealt = sized.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 32))
     dealt = dealt.withColumn("slice", F.expr("shiftright(lot * slices, 32)"))
     weighted = dealt.where("slices IS NOT NULL")
@@ -154,8 +160,8 @@ def _with_start(sized: DataFrame, seed: int) -> DataFrame:
         .selectExpr("source", "slice", "sum(size) OVER (PARTITION BY source ORDER BY slice) - size AS before")
     )
     in_slice = F.sum("size").over(Window.partitionBy("source", "slice").orderBy("lot", "doc_id")) - F.col("size")
-    placed = _join_on_source(weighted.withColumn("start", in_slice), earlier_slices, "slice")
-    return placed.withColumn("start", F.expr("start + before")).unionByName(
+    placed = _join_on_source(weighted.withColumn("origin", in_slice), earlier_slices, "slice")
+    return placed.withColumn("origin", F.expr("origin + before")).unionByName(
         dealt.where("slices IS NULL"), allowMissingColumns=True
     )
 
