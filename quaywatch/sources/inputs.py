@@ -46,7 +46,7 @@ def read_pings_between(spark: SparkSession, data_dir: str, first: datetime, last
         days = days_between(staged.partitions, as_utc(first).date(), as_utc(last).date())
         pings = staged.only({*days, DEFAULT} if OPEN_MONTHS in staged.marks else days).read()
     else:
-        pings = read_table(spark, data_dir, PINGS)
+        pings = read_table(spark, data_dir, STAGING)
     return pings.where(F.col("event_time").between(instant(first), instant(last)))
 
 
