@@ -89,7 +89,8 @@ def _with_nearest(positions: DataFrame, fits: DataFrame) -> DataFrame:
     """Each position once for every fit of its terminal, with the ``nearest`` centre and its squared distance."""
     centres = (f"centres[least({number}, size(centres) - 1)]" for number in range(MAX_BERTHS))
     choices = (
-        f"struct(pow(lon - {c}.lon, 2) + pow(lat - {c}.lat, 2) AS distance, {c}.lon AS centre_lon, {c}.lat AS centre_lat)"
+        f"struct(pow(lon - {c}.lon, 2) + pow(lat - {c}.lat, 2) AS distance,"
+        f" {c}.lon AS centre_lon, {c}.lat AS centre_lat)"
         for c in centres
     )
     joined = balanced_join(positions, broadcast_if_small(fits.drop("before")), "zone_code", "inner")

@@ -118,9 +118,9 @@ def _is_star_forest(links: DataFrame) -> bool:
 def _pass_scores(scores: DataFrame) -> DataFrame:
     """One step, in one shuffle: every node sends shares to its targets, and its links and old score to itself."""
     own = "struct(node, 0D AS received, score AS before, links)"
-    shares = "transform(links, link -> struct(link.target AS node, score * link.share AS received, 0D AS before, NULL AS links))"
+    share = "struct(link.target AS node, score * link.share AS received, 0D AS before, NULL AS links)"
     return (
-        scores.selectExpr(f"inline(array({own}) || coalesce({shares}, array()))")
+        scores.selectExpr(f"inline(array({own}) || coalesce(transform(links, link -> {share}), array()))")
         .groupBy("node")
         .agg(
             F.expr(f"{1 - DAMPING}D + {DAMPING}D * sum(received) AS score"),

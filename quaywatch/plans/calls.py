@@ -66,7 +66,8 @@ def merge_calls(warehouse: Warehouse, as_of: datetime, marks: Marks | None = Non
     stored, were_open = run.stored, run.stored.only({OPEN_CALLS})
     # Calls that another job added have not been held against the history yet.
     tails = Tails.changed_after(warehouse, stored.marks[ZONE_PIECES.name] if run.follows_on else 0)
-    history, known = tails.history(), tails.read(stored, "arrival", {OPEN_CALLS, *closed_calls_of(months_in(tails.days))})
+    history = tails.history()
+    known = tails.read(stored, "arrival", {OPEN_CALLS, *closed_calls_of(months_in(tails.days))})
 
     unknown = arrivals(history).select(*CALL_KEY, "zone_code").join(known, CALL_KEY, "left_anti")
     added, progress = run.number(unknown, tails.pieces, as_of)

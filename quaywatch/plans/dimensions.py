@@ -43,7 +43,9 @@ def register_new_vessels(warehouse: Warehouse, pings: DataFrame, as_of: datetime
     """Register unknown vessels under the first name they reported, and change no stored vessel."""
     identified = pings.where("vessel_id IS NOT NULL")
     first = first_per_group(identified, ["vessel_id"], F.asc_nulls_last("event_time"), F.asc("ingest_seq"))
-    vessels = first.selectExpr("vessel_id", "vessel_name", *(f"NULL AS named_{part}" for part in ("at", "from_feed", "seq")))
+    vessels = first.selectExpr(
+        "vessel_id", "vessel_name", *(f"NULL AS named_{part}" for part in ("at", "from_feed", "seq"))
+    )
     insert_missing(warehouse.vessels.current(), vessels.withColumn("registered_at", instant(as_of)), ["vessel_id"])
 
 

@@ -16,7 +16,6 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaywatch.functions.times import instant
 from quaywatch.plans.backfill import backfill
@@ -126,14 +125,16 @@ def feed_to_terminal_kpis(spark: SparkSession, data_dir: str, as_of: datetime =
 def publish_map_and_trend(
     spark: SparkSession, data_dir: str, refreshes: Sequence[datetime] = DEFAULT_REFRESHES
 ) -> DataFrame:
-    """Refresh a trial warehouse at each time, the last seeing all pings, and return the map and chart that each published."""
+    """Refresh a trial warehouse at each time, the last seeing all pings, and return each map and chart."""
     warehouse, panels = trial_warehouse(spark, data_dir, VESSEL_DIMENSION, TERMINALS, CALL_FACTS), []
     moments = sorted(refreshes)
     for as_of, landed in zip(moments, split_by_landing(read_table(spark, data_dir, PINGS), moments[:-1])):
         warehouse.staging.append(landed)
         refresh(warehouse, as_of, cleanup=False)
         markers, bars = warehouse.table(VESSEL_MAP).read(), warehouse.table(ARRIVALS_TREND).read()
-        markers = markers.selectExpr("'map' AS panel", "zone_code", "event_time AS shown_time", "vessel_id", "lat", "lon")
+        markers = markers.selectExpr(
+            "'map' AS panel", "zone_code", "event_time AS shown_time", "vessel_id", "lat", "lon"
+        )
         bars = bars.selectExpr("'trend' AS panel", "zone_code", "hour_start AS shown_time", "arrivals")
         panels.append(markers.unionByName(bars, allowMissingColumns=True).select(instant(as_of).alias("as_of"), "*"))
     return reduce(DataFrame.union, panels)

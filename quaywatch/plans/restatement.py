@@ -38,7 +38,7 @@ def adopt_geofences(
 
 
 def restate_calls(warehouse: Warehouse, valid_from: datetime, as_of: datetime) -> None:
-    """Replace the calls that arrive from ``valid_from`` on by those in the zone pieces. Calls that remain keep their id."""
+    """Replace the calls from ``valid_from`` on by those in the zone pieces. Calls that remain keep their id."""
     pieces, run = warehouse.zone_pieces.current(), CallRun(warehouse.calls.current())
     (first_month,) = closed_calls_of([f"{as_utc(valid_from):%Y-%m}"])
     old = run.stored.only({OPEN_CALLS, *(month for month in run.stored.partitions if month >= first_month)})
@@ -65,6 +65,6 @@ def adopt_revised_geofences(
     if has_boxes(geofences, fence_set):
         adopt_geofences(warehouse, geofences, fence_set, valid_from, as_of)
     after = warehouse.calls.read().selectExpr(*CALL_KEY, "struct(zone_code, departure) AS new")
-    outcome = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE if(old = new, 'kept', 'changed') END"
+    outcome = "if(old IS NULL, 'added', if(new IS NULL, 'removed', if(old = new, 'kept', 'changed')))"
     compared = before.join(after, CALL_KEY, "full").withColumn("newest", F.coalesce("new", "old"))
     return compared.selectExpr(*CALL_KEY, "newest.*", f"{outcome} AS outcome")

@@ -70,7 +70,7 @@ def update_visits(warehouse: Warehouse, marks: Marks | None = None) -> None:
 
 
 def replay_visits(warehouse: Warehouse, pings: DataFrame, cutoffs: Sequence[datetime]) -> None:
-    """Stage saved pings and update the visits in a run per landing cutoff and one for the rest. Resumes after a stop."""
+    """Stage saved pings and update the visits, once per landing cutoff and once for the rest. Resumes if stopped."""
     for number, landed in enumerate(split_by_landing(pings, cutoffs), start=1):
         run = Batch(f"visits replayed at {', '.join(map(str, sorted(cutoffs)))}", number)
         if not run.is_in(warehouse.table(VISITS).current()):

@@ -69,7 +69,8 @@ def part_holding(stored: Snapshot, rows: DataFrame) -> Snapshot:
     if not stored.partitions - {UNSPLIT}:
         return stored
     spec = stored.table.spec
-    return stored.only(partitions_of(rows, replace(spec, partitions=routed(spec.partitions, stored.marks.get(OPEN_MONTHS)))))
+    layout = replace(spec, partitions=routed(spec.partitions, stored.marks.get(OPEN_MONTHS)))
+    return stored.only(partitions_of(rows, layout))
 
 
 def folders_with(stored: Snapshot, select: Callable[[DataFrame], DataFrame]) -> Snapshot:
@@ -80,7 +81,8 @@ def folders_with(stored: Snapshot, select: Callable[[DataFrame], DataFrame]) ->
     if not (stored.writes and stored.is_split):
         return stored
     folder = F.regexp_extract("_metadata.file_path", r"/(write=[^/]+(/\w+=[^/]+)*)/[^/]+$", 1)
-    found = {name for (name,) in select(stored.read().withColumn("_folder", folder)).select("_folder").distinct().collect()}
+    selected = select(stored.read().withColumn("_folder", folder))
+    found = {name for (name,) in selected.select("_folder").distinct().collect()}
     others = [
         write.without({name for name in write.partitions if f"{write.folder}/{name}".rstrip("/") in found})
         for write in stored.writes

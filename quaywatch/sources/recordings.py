@@ -49,7 +49,9 @@ def read_recordings(spark: SparkSession, folder: str) -> DataFrame:
         .count()
         .selectExpr(*split, "sum(count) OVER (PARTITION BY file ORDER BY split_start) - count AS earlier")
     )
-    placed = lines.selectExpr("*", "row_number() OVER (PARTITION BY file, split_start ORDER BY read_order) - 1 AS place")
+    placed = lines.selectExpr(
+        "*", "row_number() OVER (PARTITION BY file, split_start ORDER BY read_order) - 1 AS place"
+    )
     return _messages(balanced_join(placed, earlier, split, "inner").withColumn("line", F.expr("earlier + place")))
 
 

@@ -89,7 +89,8 @@ def _recount_cycles(table: Table, events: Snapshot) -> None:
     )
     changes, net = checkpointed(_added_up(signed)), F.expr("arrivals - departures")
     in_port, outdated = dict(stored.marks.get("in_port", {})), set()
-    for zone, change, first_day in changes.groupBy("zone_code").agg(F.sum(net), F.min(partition_name(table.spec))).collect():
+    by_terminal = changes.groupBy("zone_code").agg(F.sum(net), F.min(partition_name(table.spec)))
+    for zone, change, first_day in by_terminal.collect():
         in_port[zone] = in_port.get(zone, 0) + change
         outdated |= {day for day in stored.partitions if day >= first_day}
 
@@ -97,7 +98,8 @@ def _recount_cycles(table: Table, events: Snapshot) -> None:
     cycles = _added_up(old.read().drop("in_port").union(changes))
     final = F.from_json(F.lit(json.dumps(in_port)), "MAP<STRING, BIGINT>")[F.col("zone_code")]
     balances = running_total(cycles, ["zone_code"], "cycle_start", month_start("cycle_start"), net)
-    table.swap(old, balances.withColumn("in_port", final - F.expr("total - running")), {**events.mark, "in_port": in_port})
+    balances = balances.withColumn("in_port", final - F.expr("total - running"))
+    table.swap(old, balances, {**events.mark, "in_port": in_port})
 
 
 def _added_up(cycles: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on a few rows, against results worked out by hand. Hour 0 is Friday, 30 January 2026, and "now" is hour 48."""
+"""Reports against results worked out by hand. Hour 0 is Friday, 30 January 2026, and "now" is hour 48."""
 
 from datetime import date
 from decimal import Decimal
@@ -29,7 +29,9 @@ def report(spark, tmp_path):
 
 
 def test_a_call_that_ends_as_another_arrives_does_not_overlap_it(report):
-    stays = calls(("1", "A", 0.5, 1.5), ("2", "A", 1.5, 2), ("3", "A", 0.25, 0.75), ("4", "B", 47.5, None), ("5", "B", 3, 3))
+    stays = calls(
+        ("1", "A", 0.5, 1.5), ("2", "A", 1.5, 2), ("3", "A", 0.25, 0.75), ("4", "B", 47.5, None), ("5", "B", 3, 3)
+    )
     expected = [("A", at(0), 2, 1.0, 2), ("A", at(1), 2, 1.0, 1), ("B", at(47), 1, 0.5, 1)]
     assert_same_rows(report("hourly_terminal_occupancy", port_calls=stays), expected)
 
@@ -64,12 +66,18 @@ def test_the_monthly_report_counts_a_vessel_once_per_level(report):
 
 
 def test_the_week_has_all_its_hours_and_tied_peaks(report):
-    stays = calls(("1", "A", 0, 2), ("2", "A", 168.5, 172.5), ("1", "A", 71, None), ("2", "A", 71.9, None), ("3", "A", 72, 73))
+    stays = calls(
+        ("1", "A", 0, 2), ("2", "A", 168.5, 172.5), ("1", "A", 71, None), ("2", "A", 71.9, None), ("3", "A", 72, 73)
+    )
     week = report("weekly_arrival_pattern", port_calls=stays)
     assert week.count() == 168
     assert_same_rows(
         week.where("arrivals > 0"),
-        [("A", 5, 0, False, 2, 40.0, 3.0, True), ("A", 7, 23, True, 2, 40.0, None, True), ("A", 1, 0, False, 1, 20.0, 1.0, False)],
+        [
+            ("A", 5, 0, False, 2, 40.0, 3.0, True),
+            ("A", 7, 23, True, 2, 40.0, None, True),
+            ("A", 1, 0, False, 1, 20.0, 1.0, False),
+        ],
     )
 
 
@@ -92,31 +100,46 @@ def test_a_delay_must_exceed_its_limit_to_count_as_late(report):
 
 def test_the_median_gap_is_the_mean_of_the_middle_two(report):
     pings = [*track((0, "A"), (1, "A"), (25, "A"), (50, "A"), (80, SEA)), ping(9, 0, vessel="2")]
-    assert_same_rows(report("vessel_signal_quality", ais_pings=pings), [("1", 5, 1470.0, 30.0, 2, 1), ("2", 1, None, None, 0, 0)])
+    assert_same_rows(
+        report("vessel_signal_quality", ais_pings=pings), [("1", 5, 1470.0, 30.0, 2, 1), ("2", 1, None, None, 0, 0)]
+    )
 
 
 def test_grid_cells_round_toward_minus_infinity(report):
     west = {"lat": Decimal("0.019"), "lon": Decimal("-0.001")}
     pings = [ping(1, 0, "B", **west), ping(2, 24, "A", **west), ping(3, 25, None, **west)]
     pings += [ping(4, 1, None, lat=Decimal(90)), ping(5, 2, lat=Decimal(91))]
-    assert_same_rows(report("traffic_density_grid", ais_pings=pings), [(1, -1, 3, 1, 2, "A"), (9000, 100, 1, 1, 1, None)])
+    assert_same_rows(
+        report("traffic_density_grid", ais_pings=pings), [(1, -1, 3, 1, 2, "A"), (9000, 100, 1, 1, 1, None)]
+    )
 
 
 def test_a_route_skips_missing_zones_and_ends_at_midnight(report):
-    pings = [ping(1, 0), ping(2, 1, None, lat=Decimal(11)), ping(3, 2), ping(4, 3, SEA), ping(5, 24, None, lat=Decimal(50))]
+    pings = [
+        ping(1, 0), ping(2, 1, None, lat=Decimal(11)), ping(3, 2), ping(4, 3, SEA), ping(5, 24, None, lat=Decimal(50))
+    ]
     two_degrees = 2 * 6371 * pi / 180
     expected = [("1", FRIDAY, 4, at(0), at(3), two_degrees, "A>OPEN_SEA"), ("1", SATURDAY, 1, at(24), at(24), 0.0, "")]
     assert_same_rows(report("vessel_daily_routes", ais_pings=pings), expected)
 
 
 def test_flows_count_every_move_but_time_only_possible_ones(report):
-    stays = calls(("1", "A", 0, 1), ("1", SEA, 2, 3), ("1", "B", 4, 9), ("1", "A", 8, None), ("1", "A", 10, 11), ("1", "B", 11, 12))
+    stays = calls(
+        ("1", "A", 0, 1),
+        ("1", SEA, 2, 3),
+        ("1", "B", 4, 9),
+        ("1", "A", 8, None),
+        ("1", "A", 10, 11),
+        ("1", "B", 11, 12),
+    )
     expected = [("A", "B", 2, 1, 200 / 3, 1.5), ("A", "A", 1, 1, 100 / 3, None), ("B", "A", 1, 1, 100.0, None)]
     assert_same_rows(report("terminal_flows", port_calls=stays), expected)
 
 
 def test_a_stay_of_exactly_72_hours_is_no_overstay_and_18_seconds_round_up(report):
-    stays = calls(("1", "A", -24, None), ("2", "B", -72, SECOND), ("3", "C", 0, 18 * SECOND), ("3", "X", 1, 1 + 17 * SECOND))
+    stays = calls(
+        ("1", "A", -24, None), ("2", "B", -72, SECOND), ("3", "C", 0, 18 * SECOND), ("3", "X", 1, 1 + 17 * SECOND)
+    )
     scorecard = report("terminal_scorecard", port_calls=stays)
     assert_same_rows(scorecard, [("North Quay", 2, Decimal("72.00"), 1), (None, 2, Decimal("0.01"), 0)])
     assert_same_rows(
@@ -152,6 +175,8 @@ def test_an_arrival_on_the_stroke_belongs_to_the_cycle_that_begins(report):
 
 
 def test_rows_without_a_key_are_no_repeats_of_each_other(report):
-    audit = report("key_constraint_audit", ais_pings=track((0, "A"), (0, "A"), (0, "B"), (1, "A"), (None, "A"), (None, "A")))
+    audit = report(
+        "key_constraint_audit", ais_pings=track((0, "A"), (0, "A"), (0, "B"), (1, "A"), (None, "A"), (None, "A"))
+    )
     expected = [("ais_pings", "vessel_id, event_time", 6, 2, 1, 2), ("terminals", "zone_code", 5, 0, 0, 0)]
     assert_same_rows(audit.where("rows_checked > 0"), expected)

@@ -34,7 +34,14 @@ def history(round_trips):
 
 
 # A departure, an arrival, a re-sent ping, a late one and a newcomer.
-BATCH = [ping(1, 56), ping(2, 57, SEA), ping(3, 57, "B", "2"), ping(4, 55, "A", "3"), ping(5, 2, SEA, "4"), ping(6, 57, "A", "new")]
+BATCH = [
+    ping(1, 56),
+    ping(2, 57, SEA),
+    ping(3, 57, "B", "2"),
+    ping(4, 55, "A", "3"),
+    ping(5, 2, SEA, "4"),
+    ping(6, 57, "A", "new"),
+]
 
 
 def monitor_cycle(warehouse, pings, number):
