@@ -56,7 +56,9 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     ordered = np.sort(values, axis=None)
-    return ordered[run_bounds(ordered)[:-1]]
+    is_new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    return ordered[is_new]
 
 
 def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -25,21 +25,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from quaywatch.llm.arrays import offsets_of, run_bounds, scatter, split_lists, to_lists
+from quaywatch.llm.arrays import portions, run_bounds, split_lists
 from quaywatch.llm.batches import Columns, map_batches, map_groups, transposed
 from quaywatch.llm.corpus import BROADCAST_BYTES, one_per_id, shuffle_partitions, whole_text, with_texts
 from quaywatch.llm.scratch import Scratch, stored
-from quaywatch.llm.shingles import Bundle, least_reachable, prefix, probe_lists, shingle_sets
+from quaywatch.llm.shingles import (
+    SHINGLE_WORDS,
+    Bundle,
+    least_reachable,
+    min_hash_bands,
+    prefix,
+    probe_lists,
+    shingle_sets,
+)
 from quaywatch.operators.graphs import connected_components
 from quaywatch.operators.joins import balanced_join, broadcast_if_small
 from quaywatch.session import checkpointed
 
-SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-BANDS = 5
-HASHES_PER_BAND = 4
-
 # A leader's followers are dealt into bundles of about this many sets, or fewer if they hold this many shingles.
 BUNDLE_SETS = 256
 BUNDLE_SHINGLES = 250_000
@@ -50,6 +54,8 @@ TILE_ENTRIES = 200_000
 # One byte per cell says how common its shingles are. The table has this size for any corpus.
 COMMONNESS_CELLS = 1 << 22
 
+_MIN_HASH_SHINGLES = 32 * 1024
+
 # The members of a ``joined`` unit are known to be in one component, and ``unit`` is their least id.
 _BUNDLE_SCHEMA = "unit BIGINT, joined BOOLEAN, " + ", ".join(f"{name} ARRAY<BIGINT>" for name in Bundle._fields)
 
@@ -77,7 +83,7 @@ def jaccard_components(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = one_per_id(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        schema = "doc_id BIGINT, size BIGINT, digest BINARY, bands ARRAY<BIGINT>"
+        schema = "doc_id BIGINT, size BIGINT, digest BINARY, bands ARRAY<BIGINT>, recurrences ARRAY<INT>"
         summaries = scratch.store(map_batches(texts, partial(_summarise, width=width), schema))
         sets = scratch.store(_distinct_sets(summaries))
         members = scratch.store(_families(sets, bundle_sets, scratch))
@@ -86,7 +92,7 @@ def jaccard_components(
         bundles = scratch.store(map_groups(dealt, ["leader", "part"], form, _BUNDLE_SCHEMA))
         loners = scratch.store(sets.join(members, "doc_id", "left_anti").select("doc_id", "copies"))
 
-        prefixes = scratch.store(_prefixes(texts, loners, bundles, width, ratio))
+        prefixes = scratch.store(_prefixes(texts, loners, bundles, _commonness(summaries), width, ratio))
         pairs = scratch.store(_candidate_units(prefixes, ratio, tile_entries))
         involved = loners.join(pairs.selectExpr("explode(array(unit, other)) AS doc_id").distinct(), "doc_id")
         alone = map_batches(with_texts(scratch.store(involved), texts), partial(_bundle_each, width=width), _BUNDLE_SCHEMA)
@@ -131,28 +137,30 @@ def _families(sets: DataFrame, bundle_sets: int, scratch: Scratch) -> DataFrame:
     return leading.union(following.selectExpr("doc_id", "copies", "leader", "array(pmod(xxhash64(doc_id), n_parts))"))
 
 
-def _prefixes(texts: DataFrame, loners: DataFrame, bundles: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _prefixes(
+    texts: DataFrame, loners: DataFrame, bundles: DataFrame, commonness: np.ndarray, width: int, threshold: Fraction
+) -> DataFrame:
     """Rows (``unit``, ``size``, ``tokens``, ``positions``), ordered by one table of commonness for all sets."""
-    commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, width))
+    shared = texts.sparkSession.sparkContext.broadcast(commonness)
     schema = "unit BIGINT, size INT, tokens ARRAY<BIGINT>, positions ARRAY<INT>"
 
     def of_texts(batch: pa.RecordBatch) -> Iterator[Columns]:
         sets = shingle_sets(batch["text"], width)
-        prefixes = [prefix(tokens, commonness.value, threshold) for tokens in sets]
+        prefixes = [prefix(tokens, shared.value, threshold) for tokens in sets]
         yield batch["doc_id"], [len(tokens) for tokens in sets], prefixes, [None] * len(sets)
 
     def of_bundles(batch: pa.RecordBatch) -> Iterator[Columns]:
         units = zip(batch["unit"].to_pylist(), _read_bundles(batch.to_struct_array()))
-        yield transposed([(unit, *row) for unit, bundle in units for row in _merged(bundle, commonness.value, threshold)])
+        yield transposed([(unit, *row) for unit, bundle in units for row in _merged(bundle, shared.value, threshold)])
 
     lone = loners.selectExpr("doc_id AS unit").hint("shuffle_hash")
     return map_batches(texts, of_texts, schema).join(lone, "unit", "left_semi").union(map_batches(bundles, of_bundles, schema))
 
 
-def _commonness(texts: DataFrame, width: int) -> np.ndarray:
+def _commonness(summaries: DataFrame) -> np.ndarray:
     """Per cell, the logarithm of how often its shingles recur within batches. Any order gives the same links."""
-    recurrences = map_batches(texts.select("text"), partial(_recurrences, width=width), "cell INT, times BIGINT")
-    levels = recurrences.groupBy("cell").agg(F.expr("tinyint(log2(1 + sum(times))) AS level")).toArrow()
+    recurrences = summaries.selectExpr("explode(recurrences) AS cell")
+    levels = recurrences.groupBy("cell").agg(F.expr("tinyint(log2(1 + count(*))) AS level")).toArrow()
     table = np.zeros(COMMONNESS_CELLS, np.uint8)
     table[levels["cell"].to_numpy()] = levels["level"].to_numpy()
     return table
@@ -205,20 +213,14 @@ def _label(summaries: DataFrame, sets: DataFrame, bundles: DataFrame, answers: D
 
 
 def _summarise(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
+    """The first row of the batch also carries the cell of every recurrence of a shingle among its distinct sets."""
     sets = shingle_sets(batch["text"], width)
-    offsets = offsets_of([len(tokens) for tokens in sets])
-    hashes = np.concatenate([*sets, [0]]).view(np.uint64)
-    bands = np.zeros((len(sets), BANDS), np.uint64)
-    for number in range(BANDS * HASHES_PER_BAND):
-        hashes = scatter(hashes)
-        bands[:, number % BANDS] = scatter(bands[:, number % BANDS] + np.minimum.reduceat(hashes, offsets)[:-1])
-    digests = [xxh3_128_digest(tokens) for tokens in sets]
-    yield batch["doc_id"], np.diff(offsets), digests, to_lists(bands.view(np.int64).ravel(), BANDS * np.arange(len(offsets)))
-
-
-def _recurrences(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
-    tokens = np.sort(np.concatenate(shingle_sets(batch["text"].unique(), width)))
-    yield np.unique(tokens[1:][tokens[1:] == tokens[:-1]] % COMMONNESS_CELLS, return_counts=True)
+    digests, sizes = [xxh3_128_digest(tokens) for tokens in sets], np.array([len(tokens) for tokens in sets])
+    bands = np.concatenate([min_hash_bands(sets[portion]) for portion in portions(sizes, _MIN_HASH_SHINGLES)])
+    tokens = np.concatenate(list(dict(zip(digests, sets)).values()))
+    tokens.sort()
+    cells = (tokens[1:][tokens[1:] == tokens[:-1]] % COMMONNESS_CELLS).astype(np.int32)
+    yield batch["doc_id"], sizes, digests, list(bands), [cells, *[None] * (len(sets) - 1)]
 
 
 def _form_bundles(batch: pa.RecordBatch, bounds: np.ndarray, width: int, threshold: Fraction) -> Iterator[Columns]:

@@ -13,10 +13,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from quaywatch.llm.arrays import contains, distinct, portions, ranges, run_bounds, scatter
-from quaywatch.llm.words import split_words
+from quaywatch.llm.arrays import GOLDEN, contains, distinct, offsets_of, portions, ranges, run_bounds, scatter
+from quaywatch.llm.words import hash_words
+
+SHINGLE_WORDS = 5
+
+BANDS = 5
+HASHES_PER_BAND = 4
+
+# Texts are shingled in portions that fit the processor's cache.
+_SHINGLING_BYTES = 128 * 1024
 
 # Index entries are spelled out, and changed shingles multiplied, this many at a time.
 _PROBE_STEP = 500_000
@@ -28,25 +35,19 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     A token is a 56-bit hash below the shingle's length, so that long shingles, which tend to be rare, sort first.
     """
-    words = split_words(pc.ascii_lower(texts))
-    entries = words.vocabulary.cast(pa.large_binary())
-    entry_hashes = np.fromiter(map(xxh3_64_intdigest, entries.to_numpy(zero_copy_only=False)), np.uint64, len(entries))
-    # Empty words between the texts complete the only shingle of a short one.
-    gaps = np.repeat(words.offsets[1:], width)
-    word_hashes = np.insert(entry_hashes[words.codes], gaps, 0)
-    word_lengths = np.insert(pc.binary_length(entries).to_numpy()[words.codes], gaps, 0)
+    sizes = pc.binary_length(texts).to_numpy()
+    return [tokens for portion in portions(sizes, _SHINGLING_BYTES) for tokens in _shingle_sets(texts[portion], width)]
 
-    places = len(word_hashes) - width + 1
-    hashes, lengths = np.zeros(places, np.uint64), np.zeros(places, np.int64)
-    for step in range(width):
-        hashes = scatter(hashes + word_hashes[step : step + places])
-        lengths += word_lengths[step : step + places]
-    tokens = np.maximum(127 - lengths, 0) << 56 | (hashes >> np.uint64(8)).view(np.int64)
 
-    n_words = np.diff(words.offsets)
-    starts = words.offsets[:-1] + width * np.arange(len(texts))
-    ends = starts + np.maximum(n_words - width + 1, n_words > 0)
-    return [distinct(tokens[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+def min_hash_bands(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """A row of band keys for each set. Similar sets are likely to share one; an empty set's keys mean nothing."""
+    offsets = offsets_of([len(tokens) for tokens in sets])
+    hashes = np.concatenate([*sets, [0]]).view(np.uint64)
+    bands = np.zeros((BANDS, len(sets)), np.uint64)
+    for number in range(BANDS * HASHES_PER_BAND):
+        hashes *= GOLDEN
+        bands[number % BANDS] = scatter(bands[number % BANDS] + np.minimum.reduceat(hashes, offsets)[:-1])
+    return bands.T.copy().view(np.int64)
 
 
 def prefix(tokens: np.ndarray, commonness: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -153,3 +154,22 @@ def probe_lists(
         for few in portions(counts, _PROBE_STEP):
             visits, partners = ranges(starts[few], counts[few])
             yield probes[few][visits], partners
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    word_hashes, word_lengths, offsets = hash_words(pc.ascii_lower(texts))
+    # Empty words between the texts complete the only shingle of a short one.
+    gaps = np.repeat(offsets[1:], width)
+    word_hashes, word_lengths = np.insert(word_hashes, gaps, 0), np.insert(word_lengths, gaps, 0)
+
+    places = len(word_hashes) - width + 1
+    hashes, lengths = np.zeros(places, np.uint64), np.zeros(places, np.int64)
+    for step in range(width):
+        hashes = scatter(hashes + word_hashes[step : step + places])
+        lengths += word_lengths[step : step + places]
+    tokens = np.maximum(127 - lengths, 0) << 56 | (hashes >> np.uint64(8)).view(np.int64)
+
+    n_words = np.diff(offsets)
+    starts = offsets[:-1] + width * np.arange(len(texts))
+    ends = starts + np.maximum(n_words - width + 1, n_words > 0)
+    return [distinct(tokens[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]

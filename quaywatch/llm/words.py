@@ -7,10 +7,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
-from quaywatch.llm.arrays import distinct, flat_bytes, offsets_of, run_bounds
+from quaywatch.llm.arrays import distinct, flat_bytes, offsets_of, run_bounds, scatter
 
-_NOT_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LETTER_OR_DIGIT = bytes(bytes([byte]).isalnum() or byte >= 0x80 for byte in range(256))
 _SENTENCE_MARK = bytes(byte in b".!?\n" for byte in range(256))
 
@@ -45,7 +46,25 @@ class Sentences(NamedTuple):
 def split_words(texts: pa.Array) -> Words:
     """Words as the runs between ASCII white space."""
     data, offsets = flat_bytes(texts)
-    return _words(data, offsets, _classify(data, _NOT_BLANK))
+    return _words(data, offsets, ~_is_blank(data))
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the words of :func:`split_words`: their 64-bit hashes, their lengths in bytes and each text's offsets."""
+    data, offsets = flat_bytes(texts)
+    starts, ends = _runs(~_is_blank(data), offsets)
+    lengths = ends - starts
+    eight_bytes = np.ndarray(len(data), "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
+
+    def block(words: np.ndarray | slice, skipped: int) -> np.ndarray:
+        return eight_bytes[starts[words] + skipped] & _LOW_BYTES.take(lengths[words] - skipped, mode="clip")
+
+    hashes = scatter(scatter(block(slice(None), 0)) + lengths.view(np.uint64))
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = scatter(hashes[longer] + block(longer, 8))
+    longest, view = longer[lengths[longer] > 16], data.data
+    hashes[longest] = [xxh3_64_intdigest(view[a:b]) for a, b in zip(starts[longest].tolist(), ends[longest].tolist())]
+    return hashes, lengths, starts.searchsorted(offsets)
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
@@ -62,7 +81,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     marks = np.flatnonzero(_classify(data, _SENTENCE_MARK))
     at_line_end = data[marks] == ord("\n")
-    before_blank = ~_classify(data.take(marks + 1, mode="clip"), _NOT_BLANK)
+    before_blank = _is_blank(data.take(marks + 1, mode="clip"))
     breaks = distinct(np.concatenate((offsets, marks[at_line_end], marks[before_blank & ~at_line_end] + 1)))
     next_break = breaks.searchsorted(words.starts, "right")
     bounds = run_bounds(next_break)
@@ -71,6 +90,10 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(words, bounds, rows, words.starts[first] - offsets[rows], breaks[next_break[first]] - offsets[rows])
 
 
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+
+
 def _classify(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(bytearray(data.data).translate(table), bool)
 
@@ -83,12 +106,15 @@ def _wide_punctuation(data: np.ndarray) -> np.ndarray:
     return np.concatenate((two, two + 1, three, three + 1, three + 2))
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
-    continues = np.zeros(len(data) + 1, bool)
+def _runs(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    continues = np.zeros(len(in_word) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[offsets] = False
-    starts = np.flatnonzero(in_word & ~continues[:-1])
-    ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+    return np.flatnonzero(in_word > continues[:-1]), np.flatnonzero(in_word > continues[1:]) + 1
+
+
+def _words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
+    starts, ends = _runs(in_word, offsets)
     buffers = map(pa.py_buffer, (offsets_of(ends - starts), data[in_word]))
     coded = pa.LargeStringArray.from_buffers(len(starts), *buffers).dictionary_encode()
     return Words(coded.indices.to_numpy(), coded.dictionary, starts, starts.searchsorted(offsets))
