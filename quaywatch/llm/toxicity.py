@@ -1,8 +1,10 @@
 """Toxicity by multiple-instance learning: labels are given for documents, and scores learnt for sentences.
 
-A sentence is toxic with probability ``sigmoid(bias + the weights of its cues)``, and a document is clean
-only if all its sentences are (noisy-or). One offending sentence thus counts as much in a long text as
-in a short one, and the same model points it out. Cues are words and word stems that the labels suggest.
+A sentence with cues is toxic with probability ``sigmoid(bias + their weights)``, and a document is clean
+only if all its sentences are (noisy-or). One plain insult thus counts as much in a long text as in a
+short one, and the same model points it out. Cues are words and word stems that the labels suggest. One
+that also has innocent uses is bound to turn up in a long text, so it learns a *discount* for length.
+What no cue explains goes into a *leak* per document.
 """
 
 from __future__ import annotations
@@ -17,45 +19,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.llm.arrays import distinct, flat_bytes, run_bounds, to_lists
+from quaywatch.llm.arrays import distinct, flat_bytes, run_bounds, scatter, to_lists
 from quaywatch.llm.batches import Columns, map_batches, with_computed
 from quaywatch.llm.corpus import bounded_sample, one_per_id, whole_text, with_texts
 from quaywatch.llm.scratch import Scratch
+from quaywatch.llm.shingles import SHINGLE_WORDS, shingle_sets
 from quaywatch.llm.words import Sentences, split_sentences
+from quaywatch.operators.pings import first_per_group
 
 THRESHOLD = 0.7
 SENTENCE_THRESHOLD = 0.5
 
 # The model is fitted on at most this many labelled documents, and has at most this many cues.
 MAX_TRAINING_DOCUMENTS = 20_000
-MAX_CUES = 5_000
+MAX_CUES = 20_000
 
-STEM_LENGTHS = (3, 5, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # A cue must be this many times as frequent in toxic text as in clean text, and pass a likelihood-ratio test.
 MIN_LIFT = 4.0
 MIN_EVIDENCE = 6.0
 
-_SPARSITY = 0.5
-_STEPS = 400
-_LEARNING_RATE = 0.15
-_START_BIAS = -10.0
+# Toxic documents are the rare class, and count this many times in the fit.
+TOXIC_WEIGHT = 3.0
+
+_SPARSITY = 3.0
+_DISCOUNT_COST = 0.3
+_STEPS = 500
+_LEARNING_RATE = 0.25
+_BIAS = -10.0
+_SHORT_TEXT_WORDS = 50
 
 _VERDICT = "score DOUBLE, offending ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE, sentence: STRING>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights by cue, where ``stem*`` is any word with that beginning. ``leak`` is the logit of a text without words."""
+    """Weight and discount by cue, where ``stem*`` is any word that begins so, and the logit of a text without cues."""
 
-    weights: dict[str, float]
-    bias: float = _START_BIAS
-    leak: float = _START_BIAS
+    cues: dict[str, tuple[float, float]]
+    leak: float = _BIAS
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new Parquet table of one row."""
-        row = (self.weights, self.bias, self.leak)
-        spark.createDataFrame([row], "weights MAP<STRING, DOUBLE>, bias DOUBLE, leak DOUBLE").write.parquet(path)
+        schema = "cues MAP<STRING, STRUCT<weight: DOUBLE, discount: DOUBLE>>, leak DOUBLE"
+        spark.createDataFrame([(self.cues, self.leak)], schema).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
@@ -68,7 +76,7 @@ def train(
 ) -> ToxicityModel:
     """Fit a model to ``labels`` (``doc_id``, ``toxic``), on the whole texts of at most ``max_documents`` of them.
 
-    Spark counts all words of that sample and picks the cues; only the places of the cues are collected.
+    Spark thins out copies, counts all words and picks the cues; only the places of the cues are collected.
     Null labels and ids are ignored, and of contradictory labels the toxic one counts. Unless both
     classes occur, the model has no cues and finds nothing toxic.
     """
@@ -77,14 +85,13 @@ def train(
     with Scratch(docs.sparkSession) as scratch:
         chosen = scratch.store(bounded_sample(scratch.store(known), "doc_id", max_documents))
         labelled = with_texts(chosen, one_per_id(docs.select("doc_id", "text")))
-        sample = scratch.store(labelled.select("toxic", whole_text().alias("text")))
+        sample = scratch.store(_without_copies(labelled.withColumn("text", whole_text())))
         cues = _choose_cues(sample, max_cues)
         if not len(cues):
             return ToxicityModel({})
-        schema = "toxic BOOLEAN, sentences BIGINT, hits ARRAY<STRUCT<sentence: BIGINT, cue: BIGINT>>"
+        schema = "toxic BOOLEAN, length DOUBLE, hits ARRAY<STRUCT<sentence: BIGINT, cue: BIGINT>>"
         bags = map_batches(sample, partial(_bags, cues=cues), schema).toArrow()
-    *weights, bias, leak = _fit(bags, len(cues)).tolist()
-    return ToxicityModel({cue: weight for cue, weight in zip(cues.to_pylist(), weights) if weight > 0}, bias, leak)
+    return _fit(bags, cues.to_pylist())
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
@@ -101,9 +108,20 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, t
     )
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """One document per label and least shingle hash. Many copies of a toxic text would make cues of all its words."""
+
+    def least_hashes(texts: pa.Array) -> pa.Array:
+        hashes = (scatter(tokens.view(np.uint64)).view(np.int64) for tokens in shingle_sets(texts, SHINGLE_WORDS))
+        return pa.array([own.min() if len(own) else 0 for own in hashes], pa.int64())
+
+    keyed = with_computed(labelled, "least_hash", "BIGINT", least_hashes, F.col("text"))
+    return first_per_group(keyed, ["least_hash", "toxic"], F.asc("doc_id")).select("toxic", "text")
+
+
 def _choose_cues(sample: DataFrame, max_cues: int) -> pa.Array:
     """By chance, a rare word would be in toxic documents in proportion to their share of the text."""
-    share, = sample.selectExpr("try_divide(sum(if(toxic, octet_length(text), 0)), sum(octet_length(text)))").first()
+    (share,) = sample.selectExpr("try_divide(sum(if(toxic, octet_length(text), 0)), sum(octet_length(text)))").first()
     if not share or share == 1:
         return pa.array([], pa.string())
     evidence = (
@@ -145,12 +163,11 @@ def _count_forms(batch: pa.RecordBatch) -> Iterator[Columns]:
 
 def _hits(sentences: Sentences, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a sentence and a cue in it, in order."""
-    pairs = []
-    for form in _forms(sentences.words.vocabulary):
-        cue_of_word = pc.index_in(form, cues).fill_null(-1).to_numpy()[sentences.words.codes]
-        places = np.flatnonzero(cue_of_word >= 0)
-        pairs.append((sentences.offsets.searchsorted(places, "right") - 1) << 32 | cue_of_word[places])
-    return np.divmod(distinct(np.concatenate(pairs)), 1 << 32)
+    words = sentences.words
+    cues_of_entry = np.column_stack([pc.index_in(form, cues).fill_null(-1) for form in _forms(words.vocabulary)])
+    places = np.flatnonzero((cues_of_entry >= 0).any(axis=1)[words.codes])
+    numbers, found = sentences.offsets.searchsorted(places, "right") - 1, cues_of_entry[words.codes[places]]
+    return np.divmod(distinct((numbers[:, None] << 32 | found)[found >= 0]), 1 << 32)
 
 
 def _bags(batch: pa.RecordBatch, cues: pa.Array) -> Iterator[Columns]:
@@ -158,47 +175,52 @@ def _bags(batch: pa.RecordBatch, cues: pa.Array) -> Iterator[Columns]:
     numbers, found = _hits(sentences, cues)
     offsets = sentences.rows[numbers].searchsorted(np.arange(batch.num_rows + 1))
     hits = to_lists(pa.StructArray.from_arrays([numbers, found], ["sentence", "cue"]), offsets)
-    yield batch["toxic"], np.bincount(sentences.rows, minlength=batch.num_rows), hits
+    yield batch["toxic"], _log_lengths(sentences), hits
 
 
-def _fit(bags: pa.Table, n_cues: int) -> np.ndarray:
-    """Maximise the noisy-or likelihood by Adam. Gives the cues' weights, then the bias and the leak.
+def _fit(bags: pa.Table, cues: list[str]) -> ToxicityModel:
+    """Maximise the noisy-or likelihood by Adam.
 
-    A document's *hazard*, minus the logarithm of its chance to be clean, is the sum of its sentences'.
-    Weights stay non-negative, and a concave penalty drops cues whose documents other cues explain.
+    A document's *hazard*, minus the logarithm of its chance to be clean, is the sum of its sentences'. Weights
+    and discounts stay non-negative, and a concave penalty drops cues whose documents other cues explain.
     """
     toxic, hits = bags["toxic"].to_numpy(), bags["hits"].combine_chunks()
     hit_bags, hit_cues = hits.value_parent_indices().to_numpy(), hits.flatten().field("cue").to_numpy()
     bounds = run_bounds(hit_bags, hits.flatten().field("sentence").to_numpy())
     hit_sentences, sentence_bags = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), hit_bags[bounds[:-1]]
-    plain = bags["sentences"].to_numpy() - np.bincount(sentence_bags, minlength=len(toxic))
+    hit_lengths = bags["length"].to_numpy()[hit_bags]
 
-    parameters = np.concatenate((np.full(n_cues, 4.0), [_START_BIAS, -3.0]))
+    parameters = np.repeat([2.0, 0.0, -3.0], [len(cues), len(cues), 1])
+    weights, discounts, leak = np.split(parameters, [len(cues), -1])
     momentum, energy = np.zeros((2, len(parameters)))
     for step in range(1, _STEPS + 1):
-        weights, bias, leak = parameters[:-2], parameters[-2], parameters[-1]
-        logits = bias + np.bincount(hit_sentences, weights[hit_cues])
-        hazards = _softplus(leak) + plain * _softplus(bias) + np.bincount(sentence_bags, _softplus(logits), len(toxic))
-        by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_logit = by_hazard[sentence_bags] * _sigmoid(logits)
+        logits = _BIAS + np.bincount(hit_sentences, weights[hit_cues] - discounts[hit_cues] * hit_lengths)
+        hazards = _softplus(leak) + np.bincount(sentence_bags, _softplus(logits), len(toxic))
+        by_hazard = np.where(toxic, TOXIC_WEIGHT * np.exp(-hazards) / np.expm1(-hazards), 1.0)
+        by_hit = (by_hazard[sentence_bags] * _sigmoid(logits))[hit_sentences]
         gradient = np.concatenate(
             (
-                np.bincount(hit_cues, by_logit[hit_sentences], n_cues) + _SPARSITY / (1 + weights),
-                [by_logit.sum() + by_hazard @ plain * _sigmoid(bias), (by_hazard.sum() + 1) * _sigmoid(leak) - 1],
+                _SPARSITY / (1 + weights) + np.bincount(hit_cues, by_hit, len(cues)),
+                _DISCOUNT_COST - np.bincount(hit_cues, by_hit * hit_lengths, len(cues)),
+                (by_hazard.sum() + 1) * _sigmoid(leak) - 1,
             )
         )
         momentum += 0.1 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
-        parameters -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 0.01)
-        np.maximum(weights, 0, out=weights)
-    return parameters
+        rate = _LEARNING_RATE * (1 - step / _STEPS)
+        parameters -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 0.01)
+        parameters[:-1].clip(0, out=parameters[:-1])
+    learnt = zip(cues, weights.tolist(), discounts.tolist())
+    return ToxicityModel({cue: (weight, discount) for cue, weight, discount in learnt if weight > 0}, leak.item())
 
 
 def _judge(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
     sentences = split_sentences(texts)
-    numbers, found = _hits(sentences, pa.array(list(model.weights), pa.string()))
-    weights = np.array(list(model.weights.values()))
-    logits = model.bias + np.bincount(numbers, weights[found], len(sentences.rows))
+    numbers, found = _hits(sentences, pa.array(list(model.cues), pa.string()))
+    weights, discounts = np.reshape(list(model.cues.values()), (-1, 2))[found].T
+    discounted = weights - discounts * _log_lengths(sentences)[sentences.rows[numbers]]
+    evidence = np.bincount(numbers, discounted, len(sentences.rows))
+    logits = np.where(evidence > 0, _BIAS + evidence, -np.inf)
     hazards = _softplus(model.leak) + np.bincount(sentences.rows, _softplus(logits), len(texts))
 
     chances = _sigmoid(logits)
@@ -214,6 +236,10 @@ def _judge(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
     return pa.StructArray.from_arrays([-np.expm1(-hazards), by_text], ["score", "offending"])
 
 
+def _log_lengths(sentences: Sentences) -> np.ndarray:
+    return np.log1p(np.diff(sentences.words.offsets) / _SHORT_TEXT_WORDS)
+
+
 def _softplus(logits: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, logits)
 
