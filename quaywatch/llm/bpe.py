@@ -150,9 +150,19 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
     return with_computed(rows, output, "binary", vocabulary.decode, F.col(ids))
 
 
-def pack(rows: DataFrame, ids: str = "token_ids", output: str = "packed_ids") -> DataFrame:
-    """Add or replace ``output``, the ids as little-endian unsigned 32-bit integers, as data loaders map them."""
-    return with_computed(rows, output, "binary", _pack, F.col(ids))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one Python worker, adding or replacing ``token_ids`` and ``decoded``.
+
+    ``packed`` gives the ids as little-endian unsigned 32-bit integers, as data loaders map them.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([_pack(ids) if packed else ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    fields = f"ids {'BINARY' if packed else 'ARRAY<INT>'}, decoded BINARY"
+    coded = with_computed(docs, "token_ids", fields, both_ways, whole_text(text))
+    return coded.withColumns({"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.decoded")})
 
 
 def _pack(id_lists: pa.ListArray) -> pa.Array:

@@ -16,6 +16,19 @@ from quaywatch.llm.repeats import remove_repeats
 from quaywatch.llm.urls import judge_urls, rule_table
 from quaywatch.session import scratch_folder
 
+__all__ = [
+    "bpe_round_trip",
+    "licence_findings",
+    "near_duplicate_components",
+    "nearest_neighbours",
+    "quality_ledger",
+    "repeat_removal",
+    "source_mixture",
+    "toxicity_scores",
+    "url_verdicts",
+    "warc_round_trip",
+]
+
 NEIGHBOURS = 20
 QUERY_ID_STEP = 20
 
@@ -29,12 +42,10 @@ URL_RULES = (
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Per document: the number of its tokens, and digests of their ids and of the bytes that they decode to."""
-    vocabulary = bpe.Vocabulary.load(ranks_file)
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary).drop("text")
-    return bpe.pack(bpe.decode(encoded, vocabulary)).selectExpr(
+    return bpe.round_trip(_texts(spark, data_dir), bpe.Vocabulary.load(ranks_file), packed=True).selectExpr(
         "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "sha2(packed_ids, 256) AS ids_sha256",
+        "octet_length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 
