@@ -55,8 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``token_ids``, their number and whether they decode to its text. A null text has none."""
-    vocabulary = bpe.Vocabulary.load()
-    coded = bpe.decode(bpe.encode(docs.select(*DOCUMENT_COLUMNS), vocabulary), vocabulary)
+    coded = bpe.round_trip(docs.select(*DOCUMENT_COLUMNS), bpe.Vocabulary.load())
     return coded.select(
         "doc_id",
         "lang",
