@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quaywatch.llm import queries
+from quaywatch.llm.__main__ import main
 from quaywatch.llm.bpe import DEFAULT_RANKS_FILE
 from tests.llm.test_bpe import both_encoders
 from tests.llm.test_repeats import covered_bytes
@@ -75,3 +76,20 @@ def test_exactly_the_documents_with_a_notice_get_a_licence(spark, medium):
     texts = column_by_id(medium, "documents", "text")
     found = {row.doc_id: row.licence is not None for row in queries.licence_findings(spark, medium).collect()}
     assert found == {number: "License" in text or "All rights reserved" in text for number, text in texts.items()}
+
+
+def test_nine_tenths_of_the_true_neighbours_are_found(spark, large):
+    vectors = column_by_id(large, "embeddings", "embedding")
+    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
+    exact = set()
+    for query_id in ids[ids % 20 == 0]:
+        ranked = ids[np.argsort(-matrix @ vectors[query_id])]
+        exact |= {(query_id, other) for other in ranked[ranked != query_id][:20]}
+    found = {(row.query_id, row.vec_id) for row in queries.nearest_neighbours(spark, large).collect()}
+    assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
+
+
+def test_the_command_writes_a_mixture_that_accounts_for_every_document(spark, small, tmp_path):
+    main(["source_mixture", small, str(tmp_path / "plan")])
+    planned = pq.read_table(tmp_path / "plan")["doc_id"].to_pylist()
+    assert set(planned) == set(column_by_id(small, "documents", "source"))
