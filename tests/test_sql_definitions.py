@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quaywatch.catalogue import QUERIES
 from tests.support import DEFINITIONS, assert_same_rows, defined_result
 
 CONCURRENT_QUERIES = 6
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
 
 # The type in which DuckDB hands over a sum of integers.
 INTEGER_SUM = pa.decimal128(38, 0)
@@ -26,11 +31,9 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
         return QUERIES[name](spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys((case["name"], case["delivery"]) for case in selected)
     pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
-    yield {
-        (case["name"], case["delivery"]): pool.submit(run, case["name"], request.getfixturevalue(case["delivery"]))
-        for case in selected
-    }
+    yield {(name, delivery): pool.submit(run, name, request.getfixturevalue(delivery)) for name, delivery in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -49,3 +52,12 @@ def test_query_equals_its_definition(request, results, name, delivery):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINITIONS.keys()))
 def test_query_without_a_definition_copes_with_any_tables(results, name, delivery):
     assert bool(results[name, delivery].result().num_rows) == (delivery == "awkward")
+
+
+@pytest.mark.parametrize("delivery", ["awkward"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_has_its_columns_and_a_unique_key(results, name, delivery):
+    actual, shape = results[name, delivery].result(), SHAPES[name]
+    expected = to_arrow_schema(StructType.fromDDL(shape["columns"]))
+    assert (actual.schema.names, actual.schema.types) == (expected.names, expected.types)
+    assert actual.group_by(shape["key"]).aggregate([]).num_rows == actual.num_rows
