@@ -41,7 +41,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``text`` to a stored table that has one row per ``doc_id``.
+    """Add ``text`` to a stored table, by ``doc_id``.
 
     If there are few enough ids to broadcast, only their texts are shuffled; otherwise all are.
     """

@@ -88,8 +88,7 @@ def jaccard_components(
         sets = scratch.store(_distinct_sets(summaries))
         members = scratch.store(_families(sets, bundle_sets, scratch))
         form = partial(_form_bundles, width=width, threshold=ratio)
-        dealt = with_texts(members, texts).withColumn("part", F.explode("parts")).drop("parts")
-        bundles = scratch.store(map_groups(dealt, ["leader", "part"], form, _BUNDLE_SCHEMA))
+        bundles = scratch.store(map_groups(with_texts(members, texts), ["leader", "part"], form, _BUNDLE_SCHEMA))
         loners = scratch.store(sets.join(members, "doc_id", "left_anti").select("doc_id", "copies"))
 
         prefixes = scratch.store(_prefixes(texts, loners, bundles, _commonness(summaries), width, ratio))
@@ -119,7 +118,7 @@ def _distinct_sets(summaries: DataFrame) -> DataFrame:
 
 
 def _families(sets: DataFrame, bundle_sets: int, scratch: Scratch) -> DataFrame:
-    """The sets that lead or follow, with their ``leader`` and their ``parts`` of its family. A leader is in all."""
+    """The sets that lead or follow, with their ``leader`` and their ``part`` of its family. A leader is in all."""
     banded = sets.selectExpr("doc_id", "size", "copies", "explode(bands) AS band")
     firsts = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("sets")).where("sets > 1")
     followers = scratch.store(
@@ -131,10 +130,13 @@ def _families(sets: DataFrame, bundle_sets: int, scratch: Scratch) -> DataFrame:
     families = followers.groupBy("leader").agg(
         F.expr(f"ceil(greatest(count(*) / {bundle_sets}, sum(size) / {BUNDLE_SHINGLES})) AS n_parts")
     )
-    leaders = families.withColumn("doc_id", F.col("leader"))
-    leading = leaders.join(sets, "doc_id").selectExpr("doc_id", "copies", "leader", "sequence(0, n_parts - 1) AS parts")
-    following = balanced_join(followers.join(leaders.select("doc_id"), "doc_id", "left_anti"), families, "leader", "inner")
-    return leading.union(following.selectExpr("doc_id", "copies", "leader", "array(pmod(xxhash64(doc_id), n_parts))"))
+    not_leading = followers.join(families.selectExpr("leader AS doc_id"), "doc_id", "left_anti")
+    following = balanced_join(not_leading, families, "leader", "inner").selectExpr(
+        "doc_id", "copies", "leader", "pmod(xxhash64(doc_id), n_parts) AS part"
+    )
+    parts = following.selectExpr("leader AS doc_id", "explode(array(0, part)) AS part").distinct()
+    leading = balanced_join(parts, sets, "doc_id", "inner").selectExpr("doc_id", "copies", "doc_id AS leader", "part")
+    return leading.union(following)
 
 
 def _prefixes(
