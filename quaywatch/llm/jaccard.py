@@ -32,6 +32,7 @@ from quaywatch.llm.scratch import Scratch, stored
 from quaywatch.llm.shingles import (
     SHINGLE_WORDS,
     Bundle,
+    is_linked,
     least_reachable,
     min_hash_bands,
     prefix,
@@ -92,7 +93,7 @@ def jaccard_components(
         loners = scratch.store(sets.join(members, "doc_id", "left_anti").select("doc_id", "copies"))
 
         prefixes = scratch.store(_prefixes(texts, loners, bundles, _commonness(summaries), width, ratio))
-        pairs = scratch.store(_candidate_units(prefixes, ratio, tile_entries))
+        pairs = scratch.store(_plausible(_candidate_units(prefixes, ratio, tile_entries), prefixes, ratio))
         involved = loners.join(pairs.selectExpr("explode(array(unit, other)) AS doc_id").distinct(), "doc_id")
         alone = map_batches(with_texts(scratch.store(involved), texts), partial(_bundle_each, width=width), _BUNDLE_SCHEMA)
         unsettled = bundles if count_links else bundles.where("NOT joined")
@@ -191,6 +192,18 @@ def _candidate_units(prefixes: DataFrame, threshold: Fraction, tile_entries: int
     return map_groups(tiled, ["bucket", "tile"], probe, "unit BIGINT, other BIGINT").distinct()
 
 
+def _plausible(pairs: DataFrame, prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Drop the pairs of lone sets whose prefixes share too little, before their whole sets are fetched.
+
+    Of the prefix that ends first in the order, no token can be shared that the other prefix lacks.
+    """
+    lone = prefixes.where("positions IS NULL").selectExpr("unit", "struct(size, tokens) AS a")
+    most = "size(array_intersect(a.tokens, b.tokens)) + greatest(a.size - size(a.tokens), b.size - size(b.tokens))"
+    possible = is_linked(F.expr(most).cast("bigint"), F.expr("a.size + b.size"), threshold)
+    compared = balanced_join(balanced_join(pairs, lone, "unit"), lone.toDF("other", "b"), "other")
+    return compared.where(F.expr("a IS NULL OR b IS NULL") | possible).select("unit", "other")
+
+
 def _answers(pairs: DataFrame, bundles: DataFrame, threshold: Fraction) -> DataFrame:
     """Per pair of bundles and set with a link there: its ``links``, its ``node`` and the least node reached."""
     left = bundles.select("unit", F.struct("*").alias("left"))
