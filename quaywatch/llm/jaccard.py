@@ -95,7 +95,8 @@ def jaccard_components(
         prefixes = scratch.store(_prefixes(texts, loners, bundles, _commonness(summaries), width, ratio))
         pairs = scratch.store(_plausible(_candidate_units(prefixes, ratio, tile_entries), prefixes, ratio))
         involved = loners.join(pairs.selectExpr("explode(array(unit, other)) AS doc_id").distinct(), "doc_id")
-        alone = map_batches(with_texts(scratch.store(involved), texts), partial(_bundle_each, width=width), _BUNDLE_SCHEMA)
+        fetched = with_texts(scratch.store(involved), texts)
+        alone = map_batches(fetched, partial(_bundle_each, width=width), _BUNDLE_SCHEMA)
         unsettled = bundles if count_links else bundles.where("NOT joined")
         pairs = pairs.union(unsettled.selectExpr("unit", "unit AS other").distinct())
         answers = scratch.store(_answers(pairs, bundles.union(scratch.store(alone)), ratio))
@@ -157,7 +158,8 @@ def _prefixes(
         yield transposed([(unit, *row) for unit, bundle in units for row in _merged(bundle, shared.value, threshold)])
 
     lone = loners.selectExpr("doc_id AS unit").hint("shuffle_hash")
-    return map_batches(texts, of_texts, schema).join(lone, "unit", "left_semi").union(map_batches(bundles, of_bundles, schema))
+    of_loners = map_batches(texts, of_texts, schema).join(lone, "unit", "left_semi")
+    return of_loners.union(map_batches(bundles, of_bundles, schema))
 
 
 def _commonness(summaries: DataFrame) -> np.ndarray:
@@ -170,7 +172,7 @@ def _commonness(summaries: DataFrame) -> np.ndarray:
 
 
 def _candidate_units(prefixes: DataFrame, threshold: Fraction, tile_entries: int) -> DataFrame:
-    """Distinct pairs (``unit``, ``other``). An overfull bucket is dealt into stripes, and each two stripes make a tile."""
+    """Distinct pairs (``unit``, ``other``). An overfull bucket is dealt into stripes; each two make a tile."""
     (total,) = prefixes.selectExpr("coalesce(sum(size(tokens)), 0)").first()
     buckets = max(8 * shuffle_partitions(prefixes.sparkSession), 4 * total // tile_entries)
     entries = prefixes.selectExpr("unit", "size", "positions", "posexplode(tokens) AS (place, token)").selectExpr(
@@ -313,7 +315,8 @@ def _verify(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[Columns]:
 
 def _with_nodes(rows: pa.StructArray) -> Iterator[tuple[Bundle, np.ndarray]]:
     """Each bundle with the graph nodes of its members, of which a joined unit has just one."""
-    for unit, joined, bundle in zip(rows.field("unit").to_pylist(), rows.field("joined").to_pylist(), _read_bundles(rows)):
+    units, flags = (rows.field(name).to_pylist() for name in ("unit", "joined"))
+    for unit, joined, bundle in zip(units, flags, _read_bundles(rows)):
         yield bundle, np.full_like(bundle.ids, unit) if joined else bundle.ids
 
 

@@ -45,7 +45,9 @@ SPELLINGS = {
 }
 
 _MATCHES = pa.list_(
-    pa.struct({"licence": pa.string(), "category": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+    pa.struct(
+        {"licence": pa.string(), "category": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+    )
 )
 
 
@@ -76,7 +78,9 @@ def scan_licences(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    matcher = _Matcher(load_templates() if templates is None else templates, Fraction(threshold).limit_denominator(10_000))
+    matcher = _Matcher(
+        load_templates() if templates is None else templates, Fraction(threshold).limit_denominator(10_000)
+    )
     scanned = with_computed(docs, "matches", from_arrow_type(_MATCHES).simpleString(), matcher.scan, whole_text(text))
     return scanned.withColumns({name: F.get("matches", 0)[name] for name in ("licence", "category", "dice")})
 

@@ -34,7 +34,9 @@ TEMPERATURE = 2.0
 _EARLIEST_DEADLINE_FIRST = """
     aggregate(
         sequence(0, period - 1),
-        named_struct('given', array_repeat(0, size(lanes)), 'turns', CAST(array() AS array<struct<lane: int, turn: int>>)),
+        named_struct(
+            'given', array_repeat(0, size(lanes)),
+            'turns', CAST(array() AS array<struct<lane: int, turn: int>>)),
         (state, slot) -> transform(
             array(array_min(transform(lanes, (each, lane) -> if(
                 state.given[lane] * period DIV each.weight <= slot,
@@ -51,7 +53,9 @@ _EARLIEST_DEADLINE_FIRST = """
 def weight_table(spark: SparkSession, weights: Mapping[str | None, int]) -> DataFrame:
     """Whole-number parts by source, such as ``{"web": 70, "books": 30}``, as a table (``source``, ``weight``)."""
     entries = F.array(*(F.struct(F.lit(source), F.lit(float(weight))) for source, weight in weights.items()))
-    return spark.range(1, numPartitions=1).select(F.inline(entries.cast("array<struct<source: string, weight: double>>")))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(entries.cast("array<struct<source: string, weight: double>>"))
+    )
 
 
 def timetable(weights: DataFrame) -> DataFrame:

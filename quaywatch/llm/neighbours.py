@@ -68,7 +68,8 @@ def build_index(rows: DataFrame, curves: int = CURVES, sample_size: int = SAMPLE
     vectors = usable_vectors(rows)
     count, dimensions = vectors.selectExpr("count(*)", "max(size(embedding))").first()
     if count:
-        sample = _matrix(bounded_sample(vectors, "vec_id", sample_size).toArrow()["embedding"].combine_chunks(), dimensions)
+        drawn = bounded_sample(vectors, "vec_id", sample_size).toArrow()
+        sample = _matrix(drawn["embedding"].combine_chunks(), dimensions)
     else:
         sample = np.ones((1, 1))
     fitted = Curves.fit(sample, curves, min(MAX_CELLS, math.isqrt(count) // 4 + 1), seed)
@@ -99,7 +100,8 @@ def search(
         reach += 1
 
     rank_tiles = partial(_rank_tiles, k=k, dimensions=index.curves.dimensions)
-    shortlists = map_groups(_tiles(index, asked, reach, tile_rows), ["curve", "cell", "part", "lane"], rank_tiles, _SHORTLISTS)
+    tiles = _tiles(index, asked, reach, tile_rows)
+    shortlists = map_groups(tiles, ["curve", "cell", "part", "lane"], rank_tiles, _SHORTLISTS)
     return _merge(shortlists, k).withColumns(
         {"window_cells": F.lit(2 * reach + 1), "sample_recall": F.lit(float(np.mean(distances <= reach)))}
     )
@@ -153,7 +155,8 @@ def _tiles(index: CurveIndex, asked: DataFrame, reach: int, tile_rows: int) -> D
     visitors = _window_totals(_cell_counts(asked, index.curves), reach)
     busy = np.nonzero((visitors > 0) & (index.counts > 0))
     splits = (-(-counts[busy] // tile_rows) for counts in (index.counts, visitors))
-    layout = F.broadcast(asked.sparkSession.createDataFrame(pa.table([*busy, *splits], ["curve", "cell", "parts", "lanes"])))
+    busy_cells = pa.table([*busy, *splits], ["curve", "cell", "parts", "lanes"])
+    layout = F.broadcast(asked.sparkSession.createDataFrame(busy_cells))
 
     def dealt(rows: DataFrame, is_query: bool, own: str, other: str) -> DataFrame:
         return rows.join(layout, ["curve", "cell"]).selectExpr(
@@ -167,9 +170,9 @@ def _tiles(index: CurveIndex, asked: DataFrame, reach: int, tile_rows: int) -> D
         )
 
     residents = index.vectors.selectExpr("vec_id", "embedding", "posexplode(cells) AS (curve, cell)")
-    visits = asked.selectExpr("vec_id", "embedding", "posexplode(cells) AS (curve, home)").withColumn(
-        "cell", F.expr(f"explode(sequence(greatest(home - {reach}, 0), least(home + {reach}, {visitors.shape[1] - 1})))")
-    )
+    window = f"sequence(greatest(home - {reach}, 0), least(home + {reach}, {visitors.shape[1] - 1}))"
+    homes = asked.selectExpr("vec_id", "embedding", "posexplode(cells) AS (curve, home)")
+    visits = homes.selectExpr("*", f"explode({window}) AS cell")
     return dealt(residents, False, "part", "lane").unionByName(dealt(visits, True, "lane", "part"))
 
 

@@ -160,7 +160,8 @@ def _count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     has_word = pc.match_substring_regex(split.flatten(), r"[^\x20\x09-\x0D]")
     rows = split.value_parent_indices().filter(has_word).to_numpy().astype(np.int64)
     codes = split.flatten().filter(has_word).dictionary_encode().indices.to_numpy()
-    return np.bincount(rows, minlength=len(texts)), np.bincount(distinct(rows << 32 | codes) >> 32, minlength=len(texts))
+    rows_of_distinct = distinct(rows << 32 | codes) >> 32
+    return np.bincount(rows, minlength=len(texts)), np.bincount(rows_of_distinct, minlength=len(texts))
 
 
 def _count_repeated_words(words: Words) -> np.ndarray:

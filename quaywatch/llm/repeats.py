@@ -119,7 +119,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_variants: i
 
 @dataclass(frozen=True)
 class _Search:
-    """Finds rows (``doc_id``, ``start``, ``length``, ``repeat``), for each occurrence if ``itemised``, else for their union."""
+    """Finds (``doc_id``, ``start``, ``length``, ``repeat``): every occurrence if ``itemised``, else their union."""
 
     window: int
     max_variants: int
@@ -144,7 +144,9 @@ class _Search:
 
         variants = self.scratch.store(
             pieces.groupBy(*_VARIANT, "periodic").agg(
-                *(F.first(name).alias(name) for name in ("doc_id", "start", "length")), F.expr("count(*) > 1 AS repeated")
+                *(
+                    F.first(name).alias(name) for name in ("doc_id", "start", "length")
+                ), F.expr("count(*) > 1 AS repeated")
             )
         )
         sizes = self.scratch.store(variants.groupBy("anchor").agg(F.expr("count(*) AS variants")))
@@ -199,7 +201,7 @@ def _merge_overlaps(spans: DataFrame, keys: list[str], *aggregates: str) -> Data
 
 
 def _cut_pieces(batch: pa.RecordBatch, window: int, anchor_length: int, each_period: bool) -> Iterator[Columns]:
-    """With ``each_period``, periodic text is cut wherever its anchor comes again, so that all shifts of it are cut alike."""
+    """With ``each_period``, periodic text is cut wherever its anchor recurs, so all its shifts are cut alike."""
     data, offsets = flat_bytes(batch["text"])
     if len(data) < window:
         return

@@ -104,7 +104,11 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, t
     judged = with_computed(docs, "score", _VERDICT, partial(_judge, model=model), whole_text(text))
     verdict = F.col("score")
     return judged.withColumns(
-        {"score": verdict["score"], "predicted": (verdict["score"] >= threshold).cast("int"), "offending": verdict["offending"]}
+        {
+            "score": verdict["score"],
+            "predicted": (verdict["score"] >= threshold).cast("int"),
+            "offending": verdict["offending"],
+        }
     )
 
 

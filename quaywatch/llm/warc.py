@@ -117,8 +117,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def _revisits(digests: DataFrame) -> DataFrame:
     latest = digests.groupBy("digest").agg(F.max("page_id").alias("page_id"), F.count("*").alias("pages"))
     originals = digests.join(latest.where("pages > 1"), "page_id", "left_semi")
+    named = originals.selectExpr("digest", "struct(page_id, url) AS original")
     return (
-        balanced_join(digests.drop("url"), originals.selectExpr("digest", "struct(page_id, url) AS original"), "digest", "inner")
+        balanced_join(digests.drop("url"), named, "digest", "inner")
         .where("page_id != original.page_id")
         .select("page_id", "original")
     )
@@ -137,11 +138,12 @@ def _fetch(key_ranges: DataFrame, folder: str) -> DataFrame:
         key_ranges.sortWithinPartitions("low"), find_blocks, f"low STRING, high STRING, block {_LOCATION}"
     )
     find_entries = partial(_find_entries, folder=folder)
+    stretch = F.expr(f"record.offset DIV {_READ_STRETCH_BYTES}")
     entries = (
         map_partitions(blocks.repartition("block").sortWithinPartitions("block", "low"), find_entries, "entry STRING")
         .select(F.from_json("entry", f"record {_LOCATION}, original {_LOCATION}").alias("entry"))
         .select("entry.*")
-        .repartition(shuffle_partitions(key_ranges.sparkSession), "record.file", F.expr(f"record.offset DIV {_READ_STRETCH_BYTES}"))
+        .repartition(shuffle_partitions(key_ranges.sparkSession), "record.file", stretch)
         .sortWithinPartitions("record")
     )
     return map_partitions(entries, partial(_read_records, folder=folder), _RECORD)
@@ -156,7 +158,9 @@ def _write_records(batches: Iterator[pa.RecordBatch], folder: str, date: str, ma
             yield batch["page_id"], refers_to, [url_key(page["url"]) for page in pages], locations
 
 
-def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, block_lines: int, shard_blocks: int) -> Iterator[Columns]:
+def _write_shards(
+    batches: Iterator[pa.RecordBatch], folder: str, block_lines: int, shard_blocks: int
+) -> Iterator[Columns]:
     with MemberWriter(folder, "index/{}.gz", MAX_FILE_BYTES) as writer:
         blocks = (
             (lines[0][0], lines[-1][0], writer.append("".join(f"{key} {entry}\n" for key, entry in lines).encode()))

@@ -87,7 +87,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     bounds = run_bounds(next_break)
     first = bounds[:-1]
     rows = words.offsets.searchsorted(first, "right") - 1
-    return Sentences(words, bounds, rows, words.starts[first] - offsets[rows], breaks[next_break[first]] - offsets[rows])
+    starts, ends = words.starts[first], breaks[next_break[first]]
+    return Sentences(words, bounds, rows, starts - offsets[rows], ends - offsets[rows])
 
 
 def _is_blank(data: np.ndarray) -> np.ndarray:

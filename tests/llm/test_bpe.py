@@ -16,7 +16,9 @@ from tests.llm.made_up import ODD_TEXTS, documents, prose, table, with_clashes
 def both_encoders(name):
     path = Path(os.environ["TOKENIZER_DIR"], name)
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
-    return Vocabulary.load(path), tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return Vocabulary.load(path), tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module", params=[DEFAULT_RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
@@ -40,7 +42,9 @@ def test_any_text_gets_the_ids_that_the_public_library_gives(encoders, texts):
 def test_pieces_on_both_sides_of_the_widest_matrix_merge_alike(encoders):
     random = Random(1)
     lengths = (MAX_MATRIX_WIDTH - 1, MAX_MATRIX_WIDTH, MAX_MATRIX_WIDTH + 1, 20_001)
-    texts = ["".join(random.choices(letters, k=length)) for letters in ("a", "=", " ", "abeth", "語é") for length in lengths]
+    texts = [
+        "".join(random.choices(letters, k=length)) for letters in ("a", "=", " ", "abeth", "語é") for length in lengths
+    ]
     assert_same_ids(encoders, [*texts, "<|endoftext|>"])
 
 

@@ -18,7 +18,9 @@ SETS = st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=2, max_size=6)
 def compare_all_pairs(texts, width, threshold):
     """Rows (id, shingles, component, links)."""
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(own[start : start + width]) for start in range(max(len(own) - width + 1, bool(own)))} for own in split]
+    sets = [
+        {tuple(own[start : start + width]) for start in range(max(len(own) - width + 1, bool(own)))} for own in split
+    ]
     components, links = list(range(len(texts))), [0] * len(texts)
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         if a and (shared := len(a & b)) >= Fraction(str(threshold)) * (len(a) + len(b) - shared):
@@ -55,7 +57,9 @@ def texts():
         long_text,
         edited(long_text, 200),
     ]
-    mixed = [*ODD_TEXTS, *ODD_TEXTS, "TWO\twords ", "école", "ÉCOLE", "a a a a a a", "a a a a a", *map(" ".join, generated)]
+    mixed = [
+        *ODD_TEXTS, *ODD_TEXTS, "TWO\twords ", "école", "ÉCOLE", "a a a a a a", "a a a a a", *map(" ".join, generated)
+    ]
     return random.sample(mixed, len(mixed))
 
 

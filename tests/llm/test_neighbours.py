@@ -34,14 +34,18 @@ def test_recall_holds_beyond_the_sample_and_clusters_narrow_the_windows(spark, c
     exact = {(20 * query, best) for query, own in enumerate(scores) for best in np.argsort(-own)[:10]}
     assert len(found) == len(exact)
     assert len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(exact)
-    assert [row.score for row in found] == pytest.approx([scores[row.query_id // 20, row.vec_id] for row in found], 1e-12)
+    assert [row.score for row in found] == pytest.approx(
+        [scores[row.query_id // 20, row.vec_id] for row in found], 1e-12
+    )
     assert (found[0].window_cells == 1) == clustered
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0]]
     usable = [(0, [1.0, 1.0]), (3, [1.0, 1.0]), (3, [1.0, 1.0]), (2, [2.0]), (1, [-1.0, 0.0]), (4, [9.0, 0.0, 5.0])]
-    rows = with_clashes(table(spark, SCHEMA, [*usable, (None, [5.0, 5.0]), *enumerate(unusable, 10)]), "cells score rank")
+    rows = with_clashes(
+        table(spark, SCHEMA, [*usable, (None, [5.0, 5.0]), *enumerate(unusable, 10)]), "cells score rank"
+    )
     found = search(build_index(rows), rows.where("vec_id = 0 OR vec_id >= 10"), 20).orderBy("rank").collect()
     assert [row[:4] for row in found] == [(0, 1, 4, 9.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 1, -1.0)]
 

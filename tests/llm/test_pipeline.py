@@ -30,7 +30,10 @@ def texts():
 
 @pytest.fixture(scope="module")
 def outputs(spark, texts):
-    rows = [(number, text, None, "web" if number % 8 else None, text and len(text) or None) for number, text in texts.items()]
+    rows = [
+        (number, text, None, "web" if number % 8 else None, text and len(text) or None)
+        for number, text in texts.items()
+    ]
     docs, results = table(spark, SCHEMA, [*rows, rows[5], (None, *rows[6][1:])]), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, with_clashes(docs, "kept n_words spans slot token_ids"), "unused"))
@@ -60,7 +63,9 @@ def test_the_mixture_has_the_tempered_shares_and_is_encoded_whole(outputs):
         longest = max(row.n_chars for row in outputs["source_mixture"] if row.source == source)
         # A source's last document is kept whole.
         assert share - BLOCK_SIZE < mixed < share + 2 * BLOCK_SIZE + longest
-    assert Counter(row.doc_id for row in outputs["bpe_encoding"]) == Counter(row.doc_id for row in outputs["source_mixture"])
+    assert Counter(row.doc_id for row in outputs["bpe_encoding"]) == Counter(
+        row.doc_id for row in outputs["source_mixture"]
+    )
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in outputs["bpe_encoding"])
 
 

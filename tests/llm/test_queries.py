@@ -39,7 +39,9 @@ def test_token_digests_are_those_of_the_public_library(spark, medium):
     _, library = both_encoders(DEFAULT_RANKS_FILE)
     texts = column_by_id(medium, "documents", "text")
     ids = {number: np.array(library.encode_ordinary(text), "<u4") for number, text in texts.items()}
-    expected = [(number, len(ids[number]), sha256(ids[number]), sha256(text.encode())) for number, text in texts.items()]
+    expected = [
+        (number, len(ids[number]), sha256(ids[number]), sha256(text.encode())) for number, text in texts.items()
+    ]
     assert_same_rows(queries.bpe_round_trip(spark, medium), expected)
 
 
@@ -67,7 +69,9 @@ def test_toxicity_is_found_among_held_out_documents(spark, large):
 
 def test_the_quality_policy_follows_the_labels(spark, large):
     labels = column_by_id(large, "labels", "quality")
-    rows = [row for row in queries.quality_ledger(spark, large).collect() if row.doc_id in labels and not row.base_failed]
+    rows = [
+        row for row in queries.quality_ledger(spark, large).collect() if row.doc_id in labels and not row.base_failed
+    ]
     assert np.mean([row.kept for row in rows if labels[row.doc_id]]) >= 0.99
     assert np.mean([row.kept for row in rows if not labels[row.doc_id]]) <= 0.1
 

@@ -31,7 +31,10 @@ def texts():
     passage, long_text, digits = prose(random, 6), prose(random, 3000), "".join(map(str, range(100, 140)))
     return [
         *ODD_TEXTS,
-        *(prose(random, 2) + passage[random.randrange(30) : -random.randint(1, 30)] + prose(random, 2) for _ in range(30)),
+        *(
+            prose(random, 2) + passage[random.randrange(30) : -random.randint(1, 30)] + prose(random, 2)
+            for _ in range(30)
+        ),
         *(prose(random, 1) + passage + prose(random, 1) for _ in range(20)),
         *[prose(random, 3)] * 5,
         *("".join(random.choices(["ab", "aab", "a" * 9], k=60)) for _ in range(6)),

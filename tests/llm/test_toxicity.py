@@ -53,7 +53,9 @@ def test_sentences_combine_by_noisy_or(spark):
 def test_odd_and_repeated_rows_get_low_scores(spark, model):
     docs = with_clashes(documents(spark, ODD_TEXTS, (3, "one"), (None, "x")), "score predicted other")
     rows = score(docs, model).collect()
-    assert [(0 <= row.score < 0.1, row.predicted, row.offending, row.other) for row in rows] == [(True, 0, [], "clash")] * 10
+    assert [
+        (0 <= row.score < 0.1, row.predicted, row.offending, row.other) for row in rows
+    ] == [(True, 0, [], "clash")] * 10
     assert score(documents(spark, []), model).collect() == []
 
 

@@ -44,7 +44,9 @@ def test_colliding_hash_prefixes_change_no_verdict(spark):
 
     rules = [(random.choice(["allow", "block"]), *address()) for _ in range(300)]
     pages = table(spark, "url STRING", [("http://" + "".join(address()),) for _ in range(500)])
-    for row in judge_urls(pages, table(spark, "verdict STRING, host STRING, path STRING", rules), prefix_bytes=1).collect():
+    for row in judge_urls(
+        pages, table(spark, "verdict STRING, host STRING, path STRING", rules), prefix_bytes=1
+    ).collect():
         fitting = [
             (len(host + path), len(host), verdict, host + path)
             for verdict, host, path in rules

@@ -41,7 +41,9 @@ def ids_of(records):
 
 def test_every_page_comes_back_and_only_large_equal_payloads_are_revisits(spark, archive):
     records = read_archive(spark, str(archive)).orderBy("page_id").collect()
-    assert [(row.page_id, row.payload.decode()) for row in records] == [(number, html or "") for number, _, html in PAGES]
+    assert [
+        (row.page_id, row.payload.decode()) for row in records
+    ] == [(number, html or "") for number, _, html in PAGES]
     assert {(row.page_id, row.refers_to) for row in records if row.record_type != "response"} == {(1, 3), (2, 3)}
     assert (records[2].url, records[2].date) == ("about:blank", "2026-01-02T00:00:00Z")
 
@@ -53,7 +55,9 @@ def test_the_files_are_ordinary_gzip_and_hold_a_shared_payload_once(archive):
 
 
 def test_a_key_is_found_across_blocks_and_shards(spark, archive):
-    urls = ["HTTP://BUSY.test:80", "https://busy.test/#top", "http://www.example.org/b?x=1&y=2", "http://a.a", "zz", None]
+    urls = [
+        "HTTP://BUSY.test:80", "https://busy.test/#top", "http://www.example.org/b?x=1&y=2", "http://a.a", "zz", None
+    ]
     found = fetch_urls(table(spark, "url STRING", [(url,) for url in urls]), str(archive))
     assert ids_of(found) == [2, 3, 6, *range(10, 40)]
 
@@ -64,7 +68,9 @@ def test_a_domain_includes_its_subdomains_and_ports_but_not_longer_names(spark,
 
 
 def test_a_lookup_needs_no_other_warc_file(spark, archive, tmp_path):
-    lines = [line for file in archive.glob("index/*") for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
+    lines = [
+        line for file in archive.glob("index/*") for line in gzip.decompress(file.read_bytes()).decode().splitlines()
+    ]
     (entry,) = (json.loads(line.partition(" ")[2]) for line in lines if line.startswith("test,site55)/ "))
     sparse = shutil.copytree(archive, tmp_path / "sparse", ignore=shutil.ignore_patterns("*.warc.gz"))
     shutil.copy(archive / entry["record"]["file"], sparse / "warc")
