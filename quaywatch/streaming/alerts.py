@@ -21,9 +21,9 @@ from quaywatch.sources.inputs import PINGS_AS_OF
 from quaywatch.sources.merging import part_holding
 from quaywatch.sources.partitions import by_month_and_day, days_between, partitions_of
 from quaywatch.sources.schemas import TableSpec
-from quaywatch.sources.tables import Batch, Snapshot
+from quaywatch.sources.tables import Snapshot
 from quaywatch.sources.warehouse import Warehouse
-from quaywatch.streaming.ping_log import PING_LOG, log_entries, log_pings
+from quaywatch.streaming.ping_log import PING_LOG, following_vessels
 from quaywatch.streaming.runner import StreamJob
 
 VISIT_OVERSTAYS = TableSpec(
@@ -42,25 +42,20 @@ SIGNAL_LOSSES = TableSpec(
 
 def overstay_alerting() -> StreamJob:
     """The stream that raises one alert per visit, at the first ping that shows it to have overstayed."""
-
-    def update(warehouse: Warehouse, pings: DataFrame, batch: Batch) -> None:
-        state, table = warehouse.state_of(VISIT_OVERSTAYS), warehouse.table(VISIT_OVERSTAYS)
-        pieces, stored = log_pings(state, pings, batch), table.current()
-        log = state.table(PING_LOG).current()
-        derive = partial(_overstays, log=log, raised=stored, raised_at_revision=pieces.version_seen_by(stored))
-        redo_vessels(table, ["vessel_id", "arrival"], state, derive)
-
-    return StreamJob(VISIT_OVERSTAYS, log_entries, update)
+    return following_vessels(VISIT_OVERSTAYS, update_overstays)
 
 
 def signal_loss_alerting(clock: Callable[[], datetime] = utc_now) -> StreamJob:
     """The stream that reports vessels unheard for over a day by ``clock``, and their return."""
+    return following_vessels(SIGNAL_LOSSES, lambda warehouse, state: report_signal_losses(warehouse, clock()))
 
-    def update(warehouse: Warehouse, pings: DataFrame, batch: Batch) -> None:
-        log_pings(warehouse.state_of(SIGNAL_LOSSES), pings, batch)
-        report_signal_losses(warehouse, clock())
 
-    return StreamJob(SIGNAL_LOSSES, log_entries, update)
+def update_overstays(warehouse: Warehouse, state: Warehouse) -> None:
+    """Bring the warehouse's overstay alerts up to the log and the zone pieces in ``state``."""
+    raised, log = warehouse.table(VISIT_OVERSTAYS).current(), state.table(PING_LOG).current()
+    revision = state.zone_pieces.current().version_seen_by(raised)
+    derive = partial(_overstays, log=log, raised=raised, raised_at_revision=revision)
+    redo_vessels(raised.table, ["vessel_id", "arrival"], state, derive)
 
 
 def report_signal_losses(warehouse: Warehouse, now: datetime) -> None:

@@ -15,9 +15,9 @@ from quaywatch.rules import CYCLE
 from quaywatch.session import checkpointed
 from quaywatch.sources.partitions import by_month_and_day, partition_name
 from quaywatch.sources.schemas import TableSpec
-from quaywatch.sources.tables import Batch, Snapshot, Table
+from quaywatch.sources.tables import Snapshot
 from quaywatch.sources.warehouse import Warehouse
-from quaywatch.streaming.ping_log import log_entries, log_pings
+from quaywatch.streaming.ping_log import following_vessels
 from quaywatch.streaming.runner import StreamJob
 
 CALL_EVENTS = TableSpec(
@@ -35,49 +35,31 @@ _EVENT_KEY = ["vessel_id", "event_time", "event_kind"]
 
 def call_events() -> StreamJob:
     """The stream that publishes each visit's 'ARRIVED' and 'DEPARTED' and withdraws what late pings disprove."""
-
-    def update(warehouse: Warehouse, pings: DataFrame, batch: Batch) -> None:
-        state = warehouse.state_of(CALL_EVENTS)
-        log_pings(state, pings, batch)
-        redo_vessels(warehouse.table(CALL_EVENTS), _EVENT_KEY, state, _visit_events)
-
-    return StreamJob(CALL_EVENTS, log_entries, update)
+    return following_vessels(CALL_EVENTS, update_call_events)
 
 
 def terminal_occupancy() -> StreamJob:
     """The stream that keeps arrivals, departures and vessels in port per terminal and five-minute cycle."""
 
-    def update(warehouse: Warehouse, pings: DataFrame, batch: Batch) -> None:
-        state = warehouse.state_of(TERMINAL_OCCUPANCY)
-        events = state.table(CALL_EVENTS)
-        log_pings(state, pings, batch)
-        redo_vessels(events, _EVENT_KEY, state, _visit_events)
-        _recount_cycles(warehouse.table(TERMINAL_OCCUPANCY), events.current())
-
-    return StreamJob(TERMINAL_OCCUPANCY, log_entries, update)
-
-
-def stream_call_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the delivered pings and return the final arrivals and departures."""
-    return call_events().replay(spark, data_dir)
-
+    def count_own_events(warehouse: Warehouse, state: Warehouse) -> None:
+        update_occupancy(warehouse, update_call_events(state, state))
 
-def stream_terminal_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the delivered pings and return the figures of every cycle in which something happened."""
-    return terminal_occupancy().replay(spark, data_dir)
+    return following_vessels(TERMINAL_OCCUPANCY, count_own_events)
 
 
-def _visit_events(pieces: DataFrame) -> DataFrame:
-    ends = "stack(2, arrival, 'ARRIVED', NULL, departure, 'DEPARTED', stay) AS (event_time, event_kind, stay_hours)"
-    timed = visits(pieces).withColumn("stay", hours_between("arrival", "departure"))
-    return timed.selectExpr("vessel_id", "zone_code", ends).where("event_time IS NOT NULL")
+def update_call_events(warehouse: Warehouse, state: Warehouse) -> Snapshot:
+    """Bring the warehouse's events up to the zone pieces in ``state``, and return their newest version."""
+    events = warehouse.table(CALL_EVENTS)
+    redo_vessels(events, _EVENT_KEY, state, _visit_events)
+    return events.current()
 
 
-def _recount_cycles(table: Table, events: Snapshot) -> None:
+def update_occupancy(warehouse: Warehouse, events: Snapshot) -> None:
     """Add the changes of the events to their cycles, and redo the balances from the first day that changed.
 
     The table's marks hold each terminal's final balance. Counting back from it needs no earlier day.
     """
+    table = warehouse.table(TERMINAL_OCCUPANCY)
     stored = table.current()
     if stored.has_marks(events.mark):
         return
@@ -102,6 +84,22 @@ def _recount_cycles(table: Table, events: Snapshot) -> None:
     table.swap(old, balances, {**events.mark, "in_port": in_port})
 
 
+def stream_call_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered pings and return the final arrivals and departures."""
+    return call_events().replay(spark, data_dir)
+
+
+def stream_terminal_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered pings and return the figures of every cycle in which something happened."""
+    return terminal_occupancy().replay(spark, data_dir)
+
+
+def _visit_events(pieces: DataFrame) -> DataFrame:
+    ends = "stack(2, arrival, 'ARRIVED', NULL, departure, 'DEPARTED', stay) AS (event_time, event_kind, stay_hours)"
+    timed = visits(pieces).withColumn("stay", hours_between("arrival", "departure"))
+    return timed.selectExpr("vessel_id", "zone_code", ends).where("event_time IS NOT NULL")
+
+
 def _added_up(cycles: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("arrivals", "departures"))
     return cycles.groupBy("zone_code", "cycle_start").agg(*sums).where("arrivals != 0 OR departures != 0")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from quaywatch.operators.pings import complete, last_copies
 from quaywatch.plans.incremental import update_pieces
+from quaywatch.session import in_parallel
 from quaywatch.sources.housekeeping import compact
 from quaywatch.sources.partitions import by_month_and_day
 from quaywatch.sources.schemas import TableSpec
-from quaywatch.sources.tables import Batch, Snapshot
+from quaywatch.sources.tables import Batch
 from quaywatch.sources.warehouse import Warehouse
+from quaywatch.streaming.runner import StreamJob
 
 # Re-sent copies stay in the log, so that a batch is only ever appended to it.
 PING_LOG = TableSpec(
@@ -20,15 +25,18 @@ PING_LOG = TableSpec(
 )
 
 
-def log_entries(pings: DataFrame) -> DataFrame:
-    """The rows and columns of ``pings`` that the log keeps."""
-    return complete(pings).select(PING_LOG.columns)
+def following_vessels(result: TableSpec, *steps: Callable[[Warehouse, Warehouse], object]) -> StreamJob:
+    """A stream that logs each batch and updates the zone pieces, both in the working area of ``result``.
+
+    The ``steps`` then run side by side. Each gets the warehouse and that working area.
+    """
 
+    def update(warehouse: Warehouse, entries: DataFrame, batch: Batch) -> None:
+        state = warehouse.state_of(result)
+        log = state.table(PING_LOG)
+        log.append_once(entries, batch)
+        update_pieces(state, log.current(), last_copies)
+        compact(log)
+        in_parallel(warehouse.spark, *(partial(step, warehouse, state) for step in steps))
 
-def log_pings(state: Warehouse, entries: DataFrame, batch: Batch) -> Snapshot:
-    """Append a batch of :func:`log_entries`, bring the zone pieces up to date and return them."""
-    log = state.table(PING_LOG)
-    log.append_once(entries, batch)
-    pieces = update_pieces(state, log.current(), last_copies)
-    compact(log)
-    return pieces
+    return StreamJob(result, lambda pings: complete(pings).select(PING_LOG.columns), update)

@@ -15,6 +15,7 @@ from quaywatch.streaming.alerts import SIGNAL_LOSSES, overstay_alerting, report_
 from quaywatch.streaming.counts import hourly_zone_counts, rolling_ping_counts
 from quaywatch.streaming.events import call_events, terminal_occupancy
 from quaywatch.streaming.pings import live_fleet, ping_deduplication
+from quaywatch.streaming.tracking import vessel_tracking
 from tests.made_up import TERMINALS, at, awkward_pings, track, trickle
 from tests.streaming.faults import crashing_after_batch
 from tests.support import arrow_table, assert_same_rows, defined_result, frame, write_delivery
@@ -80,6 +81,14 @@ def test_a_restarted_stream_ends_with_the_rows_of_its_definition(outcomes, deliv
     assert_same_rows(outcomes[name].result(), defined_result(delivery, name))
 
 
+def test_one_log_serves_all_four_tables_that_follow_vessels(spark, warehouse, batches, delivery):
+    job = vessel_tracking(lambda: PINGS_AS_OF)
+    for number, pings in enumerate([batches[0] + batches[2], batches[1] + batches[3]]):
+        job.update(warehouse, job.prepare(frame(spark, PINGS.schema, pings)), Batch("test", number))
+    for name in ("stream_call_events", "stream_terminal_occupancy", "stream_overstay_alerts", "stream_signal_loss"):
+        assert_same_rows(warehouse.table(JOBS[name](delivery).result).read(), defined_result(delivery, name))
+
+
 def test_a_loss_is_reported_by_the_clock_alone_and_withdrawn_by_a_late_ping(spark, warehouse):
     losses = warehouse.table(SIGNAL_LOSSES)
 
