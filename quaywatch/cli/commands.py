@@ -26,10 +26,11 @@ from quaywatch.sources.recordings import read_recordings, stream_recordings
 from quaywatch.sources.schemas import CALL_IMPORTS, GEOFENCES, MESSAGES, PINGS, SERVICE_VESSELS, TableSpec
 from quaywatch.sources.sites import Site, ligurian_table, read_csv_table, read_site
 from quaywatch.sources.tables import stored_tables
-from quaywatch.sources.warehouse import Warehouse
+from quaywatch.sources.warehouse import STAGING, ZONE_PIECES, Warehouse
 from quaywatch.streaming import alerts, counts, events, pings
 from quaywatch.streaming.ingest import feed_ingestion, ping_stream
 from quaywatch.streaming.monitoring import Monitor
+from quaywatch.streaming.tracking import vessel_tracking
 
 # Each gets the data folder in which it looks up terminals.
 PING_STREAMS = {
@@ -39,6 +40,7 @@ PING_STREAMS = {
     "terminal-occupancy": lambda data_dir: events.terminal_occupancy(),
     "overstay-alerts": lambda data_dir: alerts.overstay_alerting(),
     "signal-losses": lambda data_dir: alerts.signal_loss_alerting(),
+    "vessel-tracking": lambda data_dir: vessel_tracking(),
     "hourly-zone-counts": counts.hourly_zone_counts,
     "rolling-ping-counts": lambda data_dir: counts.rolling_ping_counts(),
 }
@@ -210,10 +212,14 @@ def run_sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def run_retired(warehouse: Warehouse, args: Namespace) -> None:
     """Print the folders that only old versions use, for a retention job to delete."""
-    for table in stored_tables(warehouse.spark, warehouse.location).values():
+    tables = list(stored_tables(warehouse.spark, warehouse.location).values())
+    published = [table.current() for table in tables]
+    for table in tables:
         working_tables = stored_tables(warehouse.spark, warehouse.state_of(table.spec).location).values()
         for each in (table, *working_tables):
-            for folder in retired_folders(each, args.keep_versions):
+            # What follows the pings and their pieces reads only their newest version.
+            followers = [] if each.spec in (STAGING, ZONE_PIECES) else published
+            for folder in retired_folders(each, args.keep_versions, followers):
                 print(folder)
 
 

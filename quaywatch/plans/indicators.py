@@ -140,7 +140,7 @@ def _update_stays(warehouse: Warehouse, calls: Snapshot, totals: Snapshot, as_of
     vessels, terminals = warehouse.vessels.current(), warehouse.terminals.current()
     seen = calls.table.at(calls.version_seen_by(stored))
     outdated = stored.partitions
-    if seen.version:
+    if seen.version and calls.is_split:
         every_total = totals.read().union(_missing_totals(calls, totals))
         outdated = {
             OPEN_CALLS,

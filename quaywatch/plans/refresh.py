@@ -27,7 +27,7 @@ from quaywatch.plans.publishing import TERMINAL_FIGURES, publish_terminal_figure
 from quaywatch.plans.rollover import roll_over
 from quaywatch.plans.staging import clean_staging, condense_staging, split_by_landing
 from quaywatch.plans.views import register_views, summarise_views
-from quaywatch.session import in_parallel
+from quaywatch.session import in_parallel, sibling_session
 from quaywatch.sources.inputs import CALLS_AS_OF, MESSAGES_AS_OF, PINGS_AS_OF, read_table
 from quaywatch.sources.partitions import OPEN_MONTHS
 from quaywatch.sources.schemas import CALLS, MESSAGES, PINGS, TERMINALS
@@ -143,9 +143,13 @@ def publish_map_and_trend(
 def live_kpi_views(
     spark: SparkSession, data_dir: str, delivered_at: datetime = CALLS_AS_OF, as_of: datetime = PINGS_AS_OF
 ) -> DataFrame:
-    """Register the views of a trial warehouse once, and summarise them 'before' and 'after' a refresh."""
-    warehouse = trial_warehouse(spark, data_dir)
-    register_views(spark, warehouse.location, delivered_at)
-    before = summarise_views(spark).selectExpr("'before' AS phase", "*")
+    """Register the views of a trial warehouse once, and summarise them 'before' and 'after' a refresh.
+
+    Views belong to a session, so the trial takes one of its own and leaves the caller's views alone.
+    """
+    session = sibling_session(spark)
+    warehouse = Warehouse(session, trial_warehouse(spark, data_dir).location)
+    register_views(session, warehouse.location, delivered_at)
+    before = summarise_views(session).selectExpr("'before' AS phase", "*")
     refresh(warehouse, as_of)
-    return before.union(summarise_views(spark).selectExpr("'after' AS phase", "*"))
+    return before.union(summarise_views(session).selectExpr("'after' AS phase", "*"))

@@ -34,6 +34,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but with views of its own."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

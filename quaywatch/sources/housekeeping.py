@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 
 from quaywatch.sources.tables import Snapshot, Table
 
@@ -18,11 +19,16 @@ def compact(table: Table, max_writes: int = MAX_WRITES_PER_PARTITION) -> None:
         table.tidy(old, old.read())
 
 
-def retired_folders(table: Table, keep_versions: int) -> list[str]:
-    """The table's own folders that none of its newest ``keep_versions`` uses, for a retention job to delete."""
+def retired_folders(table: Table, keep_versions: int, followers: Iterable[Snapshot] = ()) -> list[str]:
+    """The table's own folders that none of its newest ``keep_versions`` uses, for a retention job to delete.
+
+    Versions are also kept from the one that any of the ``followers`` last saw, as it will compare with that.
+    """
     if keep_versions < 1:
         raise ValueError("at least the current version must be kept")
-    oldest_kept = max(table.current().version - keep_versions + 1, 0)
+    newest = table.current()
+    seen = filter(None, map(newest.version_seen_by, followers))
+    oldest_kept = min([max(newest.version - keep_versions + 1, 0), *seen])
     once_used = {folder for version in range(oldest_kept) for folder in _own_folders(table.at(version))}
     return sorted(map(table.data.path, once_used - _own_folders(table.at(oldest_kept))))
 

@@ -9,7 +9,7 @@ from quaywatch.sources.housekeeping import compact, retired_folders
 from quaywatch.sources.merging import delete_matching, fold_into, insert_missing, merge_into
 from quaywatch.sources.partitions import by_month
 from quaywatch.sources.schemas import TableSpec
-from quaywatch.sources.tables import Batch, ConcurrentUpdateError, stored_tables
+from quaywatch.sources.tables import Batch, ConcurrentUpdateError, Snapshot, stored_tables
 from tests.support import Outage, assert_same_rows, failing_publication, frame
 
 SPEC = TableSpec("tallies", "id INT, day DATE, amount BIGINT", by_month("day"))
@@ -129,6 +129,7 @@ def test_only_folders_that_no_kept_version_uses_are_retired(table, rows):
     table.append(rows(JANUARY, FEBRUARY))
     delete_matching(table.current(), rows(FEBRUARY).select("id"))
     assert retired_folders(table, keep_versions=2) == []
+    assert retired_folders(table, keep_versions=1, followers=[Snapshot(table, marks=table.at(1).mark)]) == []
     assert [Path(folder).name for folder in retired_folders(table, keep_versions=1)] == ["event_month=2026-02"]
 
 

@@ -47,7 +47,9 @@ def result_of(location, tmp_path_factory):
 
 
 def test_recorded_messages_become_published_stays(result_of):
-    stays = result_of("sql", "SELECT vessel_name, terminal, stay_hours FROM call_stays JOIN visits USING (arrival)")
+    stays = result_of(
+        "sql", "SELECT vessel_name, terminal, stay_hours FROM call_stays JOIN visits USING (arrival, stay_hours)"
+    )
     assert_same_rows(stays, [("ALBA", "PSA Genova Pra", 6.0)])
 
 
@@ -119,6 +121,8 @@ def test_a_backlog_is_loaded_and_maintained(spark, feed, tmp_path):
         ["purge"],
         ["clean", "--bounces"],
         ["relabel", "--fence-set", "live", "--dry-run"],
+        ["adopt-geofences", "--valid-from", "2026-01-30", "--as-of", NOW],
+        ["roll-over", "--as-of", NOW],
         ["report-losses"],
         ["archive", "--first-month", "2026-01-01"],
     ]:
