@@ -9,7 +9,15 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quaywatch.llm.bpe import DEFAULT_RANKS_FILE, MAX_MATRIX_WIDTH, SPLIT_PATTERN, Vocabulary, decode, encode, round_trip
+from quaywatch.llm.bpe import (
+    DEFAULT_RANKS_FILE,
+    MAX_MATRIX_WIDTH,
+    SPLIT_PATTERN,
+    Vocabulary,
+    decode,
+    encode,
+    round_trip,
+)
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table, with_clashes
 
 
