@@ -36,5 +36,9 @@ def test_page_rank_equals_the_repeated_passing_of_scores(spark):
 
     links = frame(spark, "source STRING, target STRING, weight BIGINT", edges)
     assert_same_rows(page_rank(frame(spark, "node STRING", nodes), links), scores.items())
+
+
+def test_scores_that_still_swing_are_an_error(spark):
+    links = frame(spark, "source STRING, target STRING, weight BIGINT", [("a", "b", 1), ("b", "a", 1), ("c", "a", 1)])
     with pytest.raises(RuntimeError, match="did not converge"):
-        page_rank(frame(spark, "node STRING", nodes), links, max_steps=10)
+        page_rank(frame(spark, "node STRING", "abc"), links, max_steps=10)
