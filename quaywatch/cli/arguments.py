@@ -68,6 +68,7 @@ def build_parser() -> ArgumentParser:
 
     refresh = add("refresh", commands.run_refresh, as_of)
     refresh.add_argument("--no-cleanup", action="store_true", help="leave staging to a separate 'clean'")
+    refresh.add_argument("--no-renames", action="store_true", help="leave the names on closed stays to a later run")
     refresh.add_argument("--visits", action="store_true", help="also keep the visits, which late pings correct")
 
     replay = add("replay-cycles", commands.run_replay_cycles)

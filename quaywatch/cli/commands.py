@@ -92,7 +92,7 @@ def run_replay_quarantine(warehouse: Warehouse, args: Namespace) -> None:
 
 def run_refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Bring dimensions, calls and indicators up to staging; schedule this every five minutes."""
-    refresh.refresh(warehouse, args.as_of, cleanup=not args.no_cleanup)
+    refresh.refresh(warehouse, args.as_of, cleanup=not args.no_cleanup, renames=not args.no_renames)
     if args.visits:
         update_visits(warehouse)
 

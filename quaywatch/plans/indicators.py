@@ -47,8 +47,11 @@ CALL_TOTALS = TableSpec(
 )
 
 
-def update_indicators(warehouse: Warehouse, as_of: datetime) -> None:
-    """Publish the stays, the terminal comparison, the arrivals chart and the vessel map, and move the views on."""
+def update_indicators(warehouse: Warehouse, as_of: datetime, renames: bool = True) -> None:
+    """Publish the stays, the terminal comparison, the arrivals chart and the vessel map, and move the views on.
+
+    Without ``renames``, closed stays keep the names they show until the next run that has it.
+    """
     calls = warehouse.calls.current()
 
     def compare_terminals() -> None:
@@ -61,7 +64,7 @@ def update_indicators(warehouse: Warehouse, as_of: datetime) -> None:
 
     in_parallel(
         warehouse.spark,
-        partial(_update_stays, warehouse, calls, warehouse.table(CALL_TOTALS).current(), as_of),
+        partial(_update_stays, warehouse, calls, warehouse.table(CALL_TOTALS).current(), as_of, renames),
         partial(_update_trend, warehouse.table(ARRIVALS_TREND).current(), calls, as_of),
         compare_terminals,
         draw_map,
@@ -134,23 +137,21 @@ def _update_trend(stored: Snapshot, calls: Snapshot, as_of: datetime) -> None:
     stored.table.swap(old, added_up(old.read().union(counts)), {**calls.mark, **as_of_mark(as_of)})
 
 
-def _update_stays(warehouse: Warehouse, calls: Snapshot, totals: Snapshot, as_of: datetime) -> None:
+def _update_stays(warehouse: Warehouse, calls: Snapshot, totals: Snapshot, as_of: datetime, renames: bool) -> None:
     """Redo the open stays and append the newly closed. A month is redone only if a call or a name in it changed."""
     stored = warehouse.table(CALL_STAYS).current()
     vessels, terminals = warehouse.vessels.current(), warehouse.terminals.current()
     seen = calls.table.at(calls.version_seen_by(stored))
-    outdated = stored.partitions
+    outdated, renamed = stored.partitions, set(stored.marks.get("renames_due", ()))
     if seen.version and calls.is_split:
         every_total = totals.read().union(_missing_totals(calls, totals))
-        outdated = {
-            OPEN_CALLS,
-            *seen.without(calls).partitions,
-            *_renamed_in(every_total, vessels, stored, "vessel_id", "vessel_name"),
-            *_renamed_in(every_total, terminals, stored, "zone_code", "description"),
-        }
+        renamed |= _renamed_in(every_total, vessels, stored, "vessel_id", "vessel_name")
+        renamed |= _renamed_in(every_total, terminals, stored, "zone_code", "description")
+        outdated = {OPEN_CALLS, *seen.without(calls).partitions, *(renamed if renames else ())}
     redone = calls.only(outdated)
     rows = redone.read().union(calls.without(seen).without(redone).read())
     marks = {**calls.mark, **vessels.mark, **terminals.mark, **as_of_mark(as_of)}
+    marks["renames_due"] = sorted(renamed - outdated)
     stored.table.swap(stored.only(outdated), named_stays(rows, vessels.read(), terminals.read(), as_of), marks)
     compact(stored.table)
 

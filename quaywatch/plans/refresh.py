@@ -39,17 +39,18 @@ DEFAULT_CUTOFFS = (datetime(2026, 2, 15), datetime(2026, 3, 1), datetime(2026, 3
 DEFAULT_REFRESHES = (datetime(2026, 3, 26, 12), PINGS_AS_OF)
 
 
-def refresh(warehouse: Warehouse, as_of: datetime, cleanup: bool = True) -> None:
+def refresh(warehouse: Warehouse, as_of: datetime, cleanup: bool = True, renames: bool = True) -> None:
     """Run the whole chain once. A scheduler calls this every five minutes.
 
-    The cleanup may be switched off here and scheduled less often; no other table depends on it.
+    Two steps rewrite old rows, and may be left to less frequent runs: the ``cleanup`` of staging, on which
+    no other table depends, and carrying ``renames`` of vessels and terminals into their closed stays.
     """
     if OPEN_MONTHS in warehouse.staging.current().marks:
         roll_over(warehouse, as_of)
 
     def update_and_publish() -> None:
         update_facts(warehouse, as_of)
-        update_indicators(warehouse, as_of)
+        update_indicators(warehouse, as_of, renames)
 
     if cleanup:
         in_parallel(warehouse.spark, update_and_publish, partial(clean_staging, warehouse))

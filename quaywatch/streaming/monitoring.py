@@ -29,7 +29,10 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Monitor:
-    """Keeps a warehouse and its dashboard about one ``cycle`` behind the streaming DataFrame ``feed``."""
+    """Keeps a warehouse and its dashboard about one ``cycle`` behind the streaming DataFrame ``feed``.
+
+    New names show at once on open stays. Closed ones get them in the first cycle and then ``rename_every``.
+    """
 
     warehouse: Warehouse
     feed: DataFrame
@@ -39,6 +42,8 @@ class Monitor:
     ingest_every: timedelta = timedelta(seconds=30)
     retry_after: timedelta = timedelta(seconds=10)
     max_failures_in_a_row: int = 10
+    rename_every: timedelta = timedelta(days=1)
+    _renamed_at: datetime | None = field(default=None, init=False)
     _stopping: threading.Event = field(default_factory=threading.Event, init=False)
     _query: StreamingQuery | None = field(default=None, init=False)
 
@@ -79,7 +84,10 @@ class Monitor:
 
     def _refresh(self) -> None:
         as_of, started = self.clock(), time.monotonic()
-        refresh(self.warehouse, as_of)
+        renames = self._renamed_at is None or as_of - self._renamed_at >= self.rename_every
+        refresh(self.warehouse, as_of, renames=renames)
+        if renames:
+            self._renamed_at = as_of
         update_dashboard(self.warehouse, as_of)
         took = timedelta(seconds=time.monotonic() - started)
         log.log(logging.WARNING if took > self.cycle else logging.INFO, "published figures for %s in %s", as_of, took)

@@ -45,6 +45,8 @@ def test_published_tables_and_views_follow_calls_names_purges_and_the_clock(spar
     stage(warehouse, [ping(10, 5, "C"), ping(11, 6, SEA), ping(12, 7, "A", "2", vessel_name="RENAMED")])
     with failing_publication(CALL_STAYS.name), pytest.raises(Outage):
         refresh(warehouse, at(8))
+    refresh(warehouse, at(8), renames=False)
+    assert warehouse.table(CALL_STAYS).read().where("vessel_id = '2' AND vessel_name = 'ALBA'").count() == 2
     refresh(warehouse, at(8))
     assert_published_as_if_from_scratch(warehouse, at(8))
 
