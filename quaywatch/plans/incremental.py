@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.zones import in_open_sea
 from quaywatch.operators.joins import balanced_join, broadcast_if_small, differences
 from quaywatch.operators.visits import zone_pieces
-from quaywatch.session import checkpointed
+from quaywatch.session import checkpointed, in_parallel
 from quaywatch.sources.merging import merge_into, part_holding
 from quaywatch.sources.partitions import partitions_of
 from quaywatch.sources.tables import Marks, Snapshot, Table
@@ -47,14 +48,20 @@ def redo_groups(table: Table, source: Snapshot, key: Mapping[str, Column], deriv
     table.swap(old, old.read().join(touched, list(key), "left_anti").unionByName(redone), source.mark)
 
 
-def update_pieces(state: Warehouse, pings: Snapshot, to_tracks: Transform) -> Snapshot:
-    """Bring the zone pieces, and the vessels' days, up to ``pings``. Returns the newest version of the pieces."""
+def update_pieces(
+    state: Warehouse, pings: Snapshot, to_tracks: Transform, *meanwhile: Callable[[Snapshot], object]
+) -> Snapshot:
+    """Bring the zone pieces, and then the vessels' days, up to ``pings``. Returns the newest version of the pieces.
+
+    Steps that need only that version can run ``meanwhile``, beside the update of the days.
+    """
     table = state.zone_pieces
     revision = F.lit(table.current().version + 1)
     vessel_day = {"vessel_id": F.col("vessel_id"), "day": F.to_date("event_time")}
     redo_groups(table, pings, vessel_day, lambda rows: zone_pieces(to_tracks(rows)).withColumn("revision", revision))
     pieces = table.current()
-    _update_vessel_days(state.vessel_days.current(), pieces)
+    steps = (partial(_update_vessel_days, state.vessel_days.current()), *meanwhile)
+    in_parallel(state.spark, *(partial(step, pieces) for step in steps))
     return pieces
 
 

@@ -71,7 +71,7 @@ def update_dimensions(warehouse: Warehouse, as_of: datetime) -> None:
     in_parallel(
         warehouse.spark,
         lambda: catch_up_vessels(warehouse, staged, as_of),
-        lambda: catch_up_terminals(warehouse, staged, condense_staging(warehouse, staged)),
+        lambda: condense_staging(warehouse, staged, partial(catch_up_terminals, warehouse, staged)),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -53,9 +53,9 @@ def clean_staging(warehouse: Warehouse, keep_anonymous: bool = False) -> None:
     compact(warehouse.staging)
 
 
-def condense_staging(warehouse: Warehouse, staged: Snapshot) -> Snapshot:
+def condense_staging(warehouse: Warehouse, staged: Snapshot, *meanwhile: Callable[[Snapshot], object]) -> Snapshot:
     """Bring the warehouse's zone pieces up to a version of its staging, cleaned or not, and return them."""
-    return update_pieces(warehouse, staged, tracks)
+    return update_pieces(warehouse, staged, tracks, *meanwhile)
 
 
 def split_by_landing(pings: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[DataFrame]:
