@@ -19,8 +19,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small write spans many day folders, whose cost is per file, so it should not end up in one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Every sort and aggregation takes at least one page, which by default has up to 64 MB.
     "spark.buffer.pageSize": "4m",
