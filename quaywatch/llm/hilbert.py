@@ -6,8 +6,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-AXES = 8
-BITS = 7
+from quaywatch.llm.arrays import run_bounds
+
+AXES = 12
+BITS = 5
 
 # The grid reaches this many standard deviations to either side; what lies beyond counts as on its edge.
 _GRID_DEVIATIONS = 4
@@ -32,10 +34,11 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Curves:
-    """Orderings in which vectors of large inner product tend to be close, cut into *cells* of about equal size.
+    """Orderings in which vectors of large inner product tend to be close, cut into *windows* of similar size.
 
     An extra coordinate lifts every vector onto a sphere, and a query is scaled onto its equator. The
-    largest inner product is then the smallest distance (Neyshabur and Srebro, 2015).
+    largest inner product is then the smallest distance (Neyshabur and Srebro, 2015). Windows are numbered
+    through all curves, in the order of their keys.
     """
 
     radius: float
@@ -44,8 +47,8 @@ class Curves:
     bounds: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, curves: int, cells: int, seed: int) -> Curves:
-        """Draw projections and shifts, and take the grids' scale and the cells' bounds from a sample."""
+    def fit(cls, sample: np.ndarray, curves: int, windows: int, seed: int) -> Curves:
+        """Draw projections and shifts, and take the grids' scale and the windows' bounds from a sample."""
         random = np.random.default_rng(seed)
         radius = float(np.linalg.norm(sample, axis=1).max())
         projections = random.standard_normal((sample.shape[1] + 1, curves * AXES))
@@ -57,24 +60,31 @@ class Curves:
         origins = projected.mean(axis=0) / spread + random.uniform(-0.5, 0.5, curves * AXES)
         uncut = cls(radius, projections / spread, origins, np.empty((0, curves), np.int64))
         keys = np.sort(uncut._keys(_lifted(sample, radius)), axis=0)
-        return replace(uncut, bounds=keys[np.arange(1, cells) * len(keys) // cells])
+        return replace(uncut, bounds=keys[np.arange(1, windows) * len(keys) // windows])
 
     @property
     def dimensions(self) -> int:
         """The length of the vectors."""
         return len(self.projections) - 1
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of each indexed vector on each curve."""
-        return self._cells(_lifted(vectors, self.radius))
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The number of curves, and of windows on each."""
+        return self.bounds.shape[1], len(self.bounds) + 1
+
+    def windows(self, vectors: np.ndarray) -> np.ndarray:
+        """The window of each indexed vector on each curve."""
+        return self._windows(_lifted(vectors, self.radius))
 
-    def query_cells(self, queries: np.ndarray) -> np.ndarray:
-        """The cell on each curve around which to search for each query."""
+    def query_windows(self, queries: np.ndarray) -> np.ndarray:
+        """The window on each curve around which to search for each query."""
         scaled = queries * (self.radius / np.linalg.norm(queries, axis=1, keepdims=True))
-        return self._cells(np.pad(scaled, ((0, 0), (0, 1))))
+        return self._windows(np.pad(scaled, ((0, 0), (0, 1))))
 
-    def _cells(self, points: np.ndarray) -> np.ndarray:
-        return np.column_stack(list(map(np.searchsorted, self.bounds.T, self._keys(points).T))).astype(np.int32)
+    def _windows(self, points: np.ndarray) -> np.ndarray:
+        curves, windows = self.shape
+        places = np.column_stack(list(map(np.searchsorted, self.bounds.T, self._keys(points).T)))
+        return (places + np.arange(curves) * windows).astype(np.int32)
 
     def _keys(self, points: np.ndarray) -> np.ndarray:
         unit = (points @ self.projections - self.origins) / (2 * _GRID_DEVIATIONS) + 0.5
@@ -82,5 +92,49 @@ class Curves:
         return hilbert_keys(grid.reshape(-1, AXES), BITS).reshape(len(points), -1)
 
 
+@dataclass(frozen=True)
+class WindowDirectory:
+    """The ``counts`` and the mean ``centres`` of the vectors in every window, from which a query picks its own."""
+
+    curves: Curves
+    counts: np.ndarray
+    centres: np.ndarray
+
+    @property
+    def size(self) -> int:
+        """The number of indexed vectors."""
+        return int(self.counts.sum()) // self.curves.shape[0]
+
+    def promise(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """Per query and window, the inner product with the centre.
+
+        It is infinite for the windows around the query's key, as far as it takes to have more than ``k`` vectors
+        on either side, and minus infinity for an empty window.
+        """
+        promise, width = queries @ self.centres.T, self.curves.shape[1]
+        own_windows = self.curves.query_windows(queries).T % width
+        for curve, (homes, starts, ends) in enumerate(zip(own_windows, *self._spans())):
+            around = (ends >= starts[homes, None] - k) & (starts <= ends[homes, None] + k)
+            promise[:, curve * width : (curve + 1) * width][around] = np.inf
+        promise[:, self.counts == 0] = -np.inf
+        return promise
+
+    def visited(self, queries: np.ndarray, k: int, probes: int) -> np.ndarray:
+        """Which windows each query visits: all around its keys, and then the most promising up to ``probes`` in all."""
+        promise = self.promise(queries, k)
+        return (promise >= np.partition(promise, -probes, axis=1)[:, [-probes]]) & (self.counts > 0)
+
+    def range_bounds(self, rows: int) -> np.ndarray:
+        """The offsets of runs of windows that lie on one curve and hold about ``rows`` vectors each."""
+        starts, _ = self._spans()
+        return run_bounds(np.arange(starts.size) // starts.shape[1], starts.ravel() // rows)
+
+    def _spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """By curve, the places in its order at which each window's vectors start and end."""
+        counts = self.counts.reshape(self.curves.shape)
+        ends = counts.cumsum(axis=1)
+        return ends - counts, ends
+
+
 def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
     return np.column_stack((vectors, np.sqrt(np.maximum(radius**2 - (vectors**2).sum(axis=1), 0))))

@@ -1,12 +1,12 @@
 """Approximate search for the largest inner products, along shifted Hilbert curves.
 
-Each curve orders all vectors, and its keys are range-partitioned into cells. A query visits a window
-of cells around its own key on every curve. The best of each cell, by the exact inner product, are then
-merged and ranked.
+Each curve orders all vectors. Its keys are cut into small *windows*, and runs of these form the key
+*ranges* by which Spark partitions the work. On every curve a query visits the windows around its own
+key. The best of each range, by the exact inner product, are then merged and ranked.
 
-How wide a window must be depends on the data, so it is measured: a bounded sample of the queries is
-answered exactly, and the windows are made just wide enough to hold the wanted share of those answers.
-Clustered vectors get narrow windows. Vectors without structure get wide ones, and little is saved.
+A curve also tears neighbours apart, so a query may probe further windows, those with the most promising
+centres first. How many it needs depends on the data and is measured: a bounded sample of the queries is
+answered exactly, and just enough windows are probed to hold the wanted share of those answers.
 """
 
 from __future__ import annotations
@@ -22,36 +22,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaywatch.llm.arrays import flat_lists, ranges, run_bounds, to_lists
+from quaywatch.llm.arrays import flat_bytes, flat_lists, run_bounds, to_lists
 from quaywatch.llm.batches import Columns, map_batches, map_groups
 from quaywatch.llm.corpus import bounded_sample, one_per_id
-from quaywatch.llm.hilbert import Curves
+from quaywatch.llm.hilbert import Curves, WindowDirectory
+from quaywatch.llm.reranking import SCORES_AT_ONCE, SHORTLISTS, best_pairs, first_copies, shortlists
 from quaywatch.llm.scratch import stored
 
-CURVES = 8
+CURVES = 3
 TARGET_RECALL = 0.95
 
-# The curves are fitted on at most this many vectors, and the windows on at most this many queries.
+# The curves are fitted on at most this many vectors, and the number of probes on at most this many queries.
 SAMPLE_VECTORS = 16_384
 SAMPLE_QUERIES = 256
 
-# Cells per curve. With the number of curves, it bounds the table of cell sizes that is collected and broadcast.
-MAX_CELLS = 4096
+# Windows per curve. With the number of curves, it bounds the directory that is collected and broadcast.
+MAX_WINDOWS = 4096
+MIN_WINDOW_ROWS = 16
 
-# A cell's vectors, and the queries that visit it, are dealt into tiles of about this many rows each.
-TILE_ROWS = 8192
-
-_SCORES_AT_ONCE = 1 << 20
-_SHORTLISTS = "query_id BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
+# A range's vectors, and the queries that visit it, are dealt into tiles of about this many components each.
+TILE_VALUES = 1 << 21
 
 
 @dataclass(frozen=True)
 class CurveIndex:
-    """The stored ``vectors`` (``vec_id``, ``embedding``, ``cells``), and their ``counts`` by curve and cell."""
+    """The stored ``vectors`` (``vec_id``, ``embedding``, ``windows``), and the ``directory`` of those windows."""
 
-    curves: Curves
     vectors: DataFrame
-    counts: np.ndarray
+    directory: WindowDirectory
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -66,15 +64,20 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 def build_index(rows: DataFrame, curves: int = CURVES, sample_size: int = SAMPLE_VECTORS, seed: int = 0) -> CurveIndex:
     """Place all :func:`usable_vectors` on the curves. Shorter vectors count as padded with zeros."""
     vectors = usable_vectors(rows)
-    count, dimensions = vectors.selectExpr("count(*)", "max(size(embedding))").first()
+    count, dimensions = vectors.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
     if count:
         drawn = bounded_sample(vectors, "vec_id", sample_size).toArrow()
         sample = _matrix(drawn["embedding"].combine_chunks(), dimensions)
     else:
         sample = np.ones((1, 1))
-    fitted = Curves.fit(sample, curves, min(MAX_CELLS, math.isqrt(count) // 4 + 1), seed)
-    placed = stored(_with_cells(vectors, fitted, as_queries=False))
-    return CurveIndex(fitted, placed, _cell_counts(placed, fitted))
+    fitted = Curves.fit(sample, curves, max(1, min(MAX_WINDOWS, 8 * math.isqrt(count), count // MIN_WINDOW_ROWS)), seed)
+
+    def place(batch: pa.RecordBatch) -> Iterator[Columns]:
+        windows = fitted.windows(_matrix(batch["embedding"], dimensions))
+        yield *batch.columns, to_lists(windows.ravel(), np.arange(len(windows) + 1) * curves)
+
+    placed = stored(map_batches(vectors, place, f"{_vector_columns(vectors)}, windows ARRAY<INT>"))
+    return CurveIndex(placed, _directory(placed, fitted))
 
 
 def search(
@@ -83,151 +86,151 @@ def search(
     k: int,
     target_recall: float = TARGET_RECALL,
     sample_size: int = SAMPLE_QUERIES,
-    tile_rows: int = TILE_ROWS,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` best vectors found for each of the :func:`usable_vectors` in ``queries``, or all if there are fewer.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision; ties go to
-    the smaller id. A vector with the query's own id is no candidate. ``window_cells`` is the width of the
-    windows, and ``sample_recall`` the recall measured at it. Without vectors or queries there are no rows.
+    the smaller id. A vector with the query's own id is no candidate. Without vectors or queries there are no rows.
+
+    Two figures describe the search, as measured on the sample: ``sample_recall``, and ``visited_share``, the vectors
+    that a query meets over all there are. ``tile_rows`` sizes the tasks and never changes the result.
     """
     if k < 1 or not 0 < target_recall <= 1:
         raise ValueError("k must be positive, and target_recall above 0 and at most 1")
-    asked = stored(_with_cells(usable_vectors(queries), index.curves, as_queries=True))
-    distances = _neighbour_distances(index, bounded_sample(asked, "vec_id", sample_size).toArrow(), k)
-    reach = int(np.quantile(distances, target_recall, method="higher"))
-    while _window_totals(index.counts, reach).min(axis=1).max() < min(k + 1, index.counts[0].sum()):
-        reach += 1
-
-    rank_tiles = partial(_rank_tiles, k=k, dimensions=index.curves.dimensions)
-    tiles = _tiles(index, asked, reach, tile_rows)
-    shortlists = map_groups(tiles, ["curve", "cell", "part", "lane"], rank_tiles, _SHORTLISTS)
-    return _merge(shortlists, k).withColumns(
-        {"window_cells": F.lit(2 * reach + 1), "sample_recall": F.lit(float(np.mean(distances <= reach)))}
+    dimensions = index.directory.curves.dimensions
+    tile_rows = tile_rows or max(1, TILE_VALUES // dimensions)
+    asked = usable_vectors(queries)
+    sample = bounded_sample(asked, "vec_id", sample_size).toArrow()
+    probes, recall, share = _calibrate(index, sample, k, target_recall)
+
+    range_bounds = index.directory.range_bounds(tile_rows)
+    visits = stored(_visits(asked, index.directory, range_bounds, k, probes))
+    tiles = _tiles(index, visits, range_bounds, tile_rows)
+    rank_tiles = partial(_rank_tiles, k=k, dimensions=dimensions)
+    found = _merge(map_groups(tiles, ["key_range", "part", "lane"], rank_tiles, SHORTLISTS), k)
+    return found.withColumns({"visited_share": F.lit(share), "sample_recall": F.lit(recall)})
+
+
+def _directory(placed: DataFrame, curves: Curves) -> WindowDirectory:
+    sums = ", ".join(f"sum(get(embedding, {axis}))" for axis in range(curves.dimensions))
+    totals = (
+        placed.selectExpr("explode(windows) AS window", "embedding")
+        .groupBy("window")
+        .agg(F.count("*").alias("vectors"), F.expr(f"array({sums}) AS sums"))
+        .selectExpr("window", "vectors", "transform(sums, total -> coalesce(total, 0) / vectors) AS centre")
+        .toArrow()
     )
-
-
-def _exact_search(index: CurveIndex, queries: pa.Table, k: int) -> DataFrame:
-    """A bounded table of queries against all vectors, block by block."""
-    dimensions = index.curves.dimensions
-    query_ids, matrix = queries["vec_id"].to_numpy(), _matrix(queries["embedding"].combine_chunks(), dimensions)
+    windows, n_windows = totals["window"].to_numpy(), math.prod(curves.shape)
+    counts, centres = np.zeros(n_windows, np.int64), np.zeros((n_windows, curves.dimensions))
+    counts[windows] = totals["vectors"].to_numpy()
+    centres[windows] = _matrix(totals["centre"].combine_chunks(), curves.dimensions)
+    return WindowDirectory(curves, counts, centres)
+
+
+def _calibrate(index: CurveIndex, sample: pa.Table, k: int, target_recall: float) -> tuple[int, float, float]:
+    """The fewest probes that reach the recall on the sample, with that recall and the share of vectors visited."""
+    directory = index.directory
+    query_ids = sample["vec_id"].to_numpy()
+    queries = _matrix(sample["embedding"].combine_chunks(), directory.curves.dimensions)
+    answers = F.broadcast(_exact_search(index.vectors, query_ids, queries, k))
+    neighbours = index.vectors.join(answers, "vec_id").select("query_id", "windows").collect()
+    if not neighbours:
+        return 1, 1.0, 1.0
+    promises = dict(zip(query_ids.tolist(), directory.promise(queries, k)))
+    needed = np.array([1 + (promises[query] > promises[query][windows].max()).sum() for query, windows in neighbours])
+    probes = int(np.quantile(needed, target_recall, method="higher"))
+    met = directory.visited(queries, k, probes) @ directory.counts
+    return probes, float(np.mean(needed <= probes)), float(met.mean() / directory.size)
+
+
+def _exact_search(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """A bounded set of queries against all vectors, block by block."""
 
     def rank_block(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return _shortlists(query_ids, matrix, batch["vec_id"].to_numpy(), _matrix(batch["embedding"], dimensions), k)
-
-    return _merge(map_batches(index.vectors.drop("cells"), rank_block, _SHORTLISTS), k)
-
-
-def _neighbour_distances(index: CurveIndex, queries: pa.Table, k: int) -> np.ndarray:
-    """For every true neighbour of the queries, how many cells away it lies on the curve where it is nearest."""
-    answers = F.broadcast(_exact_search(index, queries, k))
-    neighbours = index.vectors.join(answers, "vec_id").select("query_id", "cells").collect()
-    homes = dict(zip(queries["vec_id"].to_pylist(), queries["cells"].to_pylist()))
-    return np.array([np.abs(np.subtract(cells, homes[query_id])).min() for query_id, cells in neighbours] or [0])
-
-
-def _with_cells(vectors: DataFrame, curves: Curves, as_queries: bool) -> DataFrame:
-    locate = curves.query_cells if as_queries else curves.cells
+        ids, block = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], queries.shape[1])
+        return shortlists(query_ids, queries, ids, block, [(np.arange(len(queries)), 0, len(ids))], k)
 
-    def place(batch: pa.RecordBatch) -> Iterator[Columns]:
-        cells = locate(_matrix(batch["embedding"], curves.dimensions))
-        yield *batch.columns, to_lists(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
-
-    vector_type = vectors.schema["embedding"].dataType.simpleString()
-    return map_batches(vectors, place, f"vec_id BIGINT, embedding {vector_type}, cells ARRAY<INT>")
+    return _merge(map_batches(vectors.drop("windows"), rank_block, SHORTLISTS), k)
 
 
-def _cell_counts(placed: DataFrame, curves: Curves) -> np.ndarray:
-    counts = np.zeros((curves.bounds.shape[1], len(curves.bounds) + 1), np.int64)
-    for curve, cell, count in placed.select(F.posexplode("cells")).groupBy("pos", "col").count().collect():
-        counts[curve, cell] = count
-    return counts
+def _visits(asked: DataFrame, directory: WindowDirectory, range_bounds: np.ndarray, k: int, probes: int) -> DataFrame:
+    """Each query once per ``key_range`` that it visits, with a bit in ``wanted`` for every window of that range."""
+    shared = asked.sparkSession.sparkContext.broadcast(directory)
+    step, dimensions = max(1, SCORES_AT_ONCE // len(directory.counts)), directory.curves.dimensions
 
+    def route(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for some in (batch.slice(start, step) for start in range(0, batch.num_rows, step)):
+            visited = shared.value.visited(_matrix(some["embedding"], dimensions), k, probes)
+            for number in np.flatnonzero(np.logical_or.reduceat(visited.any(axis=0), range_bounds[:-1])):
+                first, end = range_bounds[number : number + 2]
+                rows = np.flatnonzero(visited[:, first:end].any(axis=1))
+                wanted = [bits.tobytes() for bits in np.packbits(visited[rows, first:end], axis=1, bitorder="little")]
+                yield *some.take(rows).columns, np.full(len(rows), first), wanted
 
-def _window_totals(counts: np.ndarray, reach: int) -> np.ndarray:
-    """For each curve and cell, the sum over the cells within ``reach``."""
-    running, cells = np.pad(counts.cumsum(axis=1), ((0, 0), (1, 0))), np.arange(counts.shape[1])
-    return running[:, np.minimum(cells + reach + 1, len(cells))] - running[:, np.maximum(cells - reach, 0)]
+    return map_batches(asked, route, f"{_vector_columns(asked)}, key_range BIGINT, wanted BINARY")
 
 
-def _tiles(index: CurveIndex, asked: DataFrame, reach: int, tile_rows: int) -> DataFrame:
-    """Vectors and queries by tile. A cell's vectors are dealt into parts and its visitors into lanes."""
-    visitors = _window_totals(_cell_counts(asked, index.curves), reach)
-    busy = np.nonzero((visitors > 0) & (index.counts > 0))
-    splits = (-(-counts[busy] // tile_rows) for counts in (index.counts, visitors))
-    busy_cells = pa.table([*busy, *splits], ["curve", "cell", "parts", "lanes"])
-    layout = F.broadcast(asked.sparkSession.createDataFrame(busy_cells))
+def _tiles(index: CurveIndex, visits: DataFrame, range_bounds: np.ndarray, tile_rows: int) -> DataFrame:
+    """Vectors and queries by tile. A range's vectors are dealt into parts and its visitors into lanes.
 
-    def dealt(rows: DataFrame, is_query: bool, own: str, other: str) -> DataFrame:
-        return rows.join(layout, ["curve", "cell"]).selectExpr(
-            "curve",
-            "cell",
+    A range is named by its first window. One that no query visits is not shuffled.
+    """
+    firsts, widths = range_bounds[:-1], np.diff(range_bounds)
+    visitors = dict(visits.groupBy("key_range").count().collect())
+    lanes = np.array([-(-visitors.get(first, 0) // tile_rows) for first in firsts.tolist()])
+    parts = np.maximum(np.rint(np.add.reduceat(index.directory.counts, firsts) / tile_rows), 1).astype(np.int64)
+    by_window = [np.arange(range_bounds[-1]), *(np.repeat(column, widths) for column in (firsts, parts, lanes))]
+    layout = visits.sparkSession.createDataFrame(pa.table(by_window, ["window", "key_range", "parts", "lanes"]))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(F.broadcast(layout.where("lanes > 0")), "window").selectExpr(
+            *rows.columns,
+            "key_range",
             f"pmod(xxhash64(vec_id), {own}s) AS {own}",
             f"explode(sequence(0, {other}s - 1)) AS {other}",
-            f"{is_query} AS is_query",
-            "vec_id",
-            "embedding",
         )
 
-    residents = index.vectors.selectExpr("vec_id", "embedding", "posexplode(cells) AS (curve, cell)")
-    window = f"sequence(greatest(home - {reach}, 0), least(home + {reach}, {visitors.shape[1] - 1}))"
-    homes = asked.selectExpr("vec_id", "embedding", "posexplode(cells) AS (curve, home)")
-    visits = homes.selectExpr("*", f"explode({window}) AS cell")
-    return dealt(residents, False, "part", "lane").unionByName(dealt(visits, True, "lane", "part"))
+    residents = index.vectors.selectExpr("vec_id", "embedding", "explode(windows) AS window")
+    guests = visits.withColumnRenamed("key_range", "window")
+    return dealt(residents, "part", "lane").unionByName(dealt(guests, "lane", "part"), allowMissingColumns=True)
+
+
+def _rank_tiles(batch: pa.RecordBatch, bounds: np.ndarray, k: int, dimensions: int) -> Iterator[Columns]:
+    for tile in (batch.slice(start, end - start) for start, end in pairwise(bounds)):
+        guests, residents = tile.filter(tile["wanted"].is_valid()), tile.filter(tile["wanted"].is_null())
+        if guests.num_rows and residents.num_rows:
+            yield from _rank_tile(guests, residents, k, dimensions)
+
+
+def _rank_tile(guests: pa.RecordBatch, residents: pa.RecordBatch, k: int, dimensions: int) -> Iterator[Columns]:
+    ids, vectors = residents["vec_id"].to_numpy(), _matrix(residents["embedding"], dimensions)
+    windows = residents["window"].to_numpy() - residents["key_range"].to_numpy()
+    order = first_copies(windows, ids, vectors, k + 1)
+    windows, wanted = windows[order], flat_bytes(guests["wanted"])[0].reshape(guests.num_rows, -1)
+    meetings = (
+        (np.flatnonzero(wanted[:, windows[start] // 8] >> windows[start] % 8 & 1), start, end)
+        for start, end in pairwise(run_bounds(windows))
+    )
+    queries = _matrix(guests["embedding"], dimensions)
+    return shortlists(guests["vec_id"].to_numpy(), queries, ids[order], vectors[order], meetings, k)
 
 
-def _merge(shortlists: DataFrame, k: int) -> DataFrame:
+def _merge(lists: DataFrame, k: int) -> DataFrame:
     """Merge each query's shortlists batch by batch, and rank the few rows that remain."""
 
     def merge_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
         (ids, offsets), (scores, _) = flat_lists(batch["ids"]), flat_lists(batch["scores"])
-        yield _best(np.repeat(batch["query_id"].to_numpy(), np.diff(offsets)), ids, scores, k)
+        yield best_pairs(np.repeat(batch["query_id"].to_numpy(), np.diff(offsets)), ids, scores, k)
 
-    gathered = shortlists.repartition("query_id").sortWithinPartitions("query_id")
+    gathered = lists.repartition("query_id").sortWithinPartitions("query_id")
     merged = map_batches(gathered, merge_batch, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
-def _rank_tiles(batch: pa.RecordBatch, bounds: np.ndarray, k: int, dimensions: int) -> Iterator[Columns]:
-    ids, matrix = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], dimensions)
-    is_query = batch["is_query"].to_numpy(zero_copy_only=False)
-    for start, end in pairwise(bounds):
-        asking, resident = (start + np.flatnonzero(is_query[start:end] == side) for side in (True, False))
-        if len(resident):
-            yield from _shortlists(ids[asking], matrix[asking], ids[resident], matrix[resident], k)
-
-
-def _shortlists(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[Columns]:
-    """The ``k`` best of a block for each query.
-
-    A matrix product rounds differently from place to place. It only picks the contenders, with a margin,
-    and these are scored again one by one, so that a pair has the same score wherever it meets.
-    """
-    margin = 1e-12 * np.linalg.norm(vectors, axis=1).max()
-    step, cut = max(1, _SCORES_AT_ONCE // len(ids)), max(len(ids) - k - 1, 0)
-    for start in range(0, len(queries), step):
-        some, some_ids = queries[start : start + step], query_ids[start : start + step]
-        rough = some @ vectors.T
-        bar = np.partition(rough, cut, axis=1)[:, cut] - margin * np.linalg.norm(some, axis=1)
-        rows, columns = np.nonzero((rough >= bar[:, None]) & (some_ids[:, None] != ids))
-        scores = np.zeros(len(rows))
-        for query_axis, vector_axis in zip(some.T.copy(), vectors.T.copy()):
-            scores += query_axis[rows] * vector_axis[columns]
-        owners, best, scores = _best(some_ids[rows], ids[columns], scores, k)
-        offsets = run_bounds(owners)
-        yield owners[offsets[:-1]], to_lists(best, offsets), to_lists(scores, offsets)
-
-
-def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The ``k`` best distinct pairs of each query, in order."""
-    order = np.lexsort((ids, -scores, query_ids))
-    order = order[run_bounds(query_ids[order], ids[order])[:-1]]
-    bounds = run_bounds(query_ids[order])
-    order = order[ranges(bounds[:-1], np.minimum(np.diff(bounds), k))[1]]
-    return query_ids[order], ids[order], scores[order]
+def _vector_columns(vectors: DataFrame) -> str:
+    return f"vec_id BIGINT, embedding {vectors.schema['embedding'].dataType.simpleString()}"
 
 
 def _matrix(embeddings: pa.ListArray, dimensions: int) -> np.ndarray:

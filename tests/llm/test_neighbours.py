@@ -5,6 +5,7 @@ import pytest
 
 from quaywatch.llm.hilbert import hilbert_keys
 from quaywatch.llm.neighbours import build_index, search
+from quaywatch.llm.reranking import SCORES_AT_ONCE, shortlists
 from tests.llm.made_up import table, with_clashes
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<FLOAT>"
@@ -37,7 +38,8 @@ def test_recall_holds_beyond_the_sample_and_clusters_narrow_the_windows(spark, c
     assert [row.score for row in found] == pytest.approx(
         [scores[row.query_id // 20, row.vec_id] for row in found], 1e-12
     )
-    assert (found[0].window_cells == 1) == clustered
+    assert found[0].visited_share < (0.05 if clustered else 0.75)
+    assert (found[0].visited_share < 0.05) == clustered
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -56,6 +58,30 @@ def test_copies_of_one_vector_are_split_over_tiles_and_still_ranked_by_id(spark)
     assert [row.vec_id for row in found.collect()] == [0, 2, 3, 0, 1, 2]
 
 
+def test_the_size_of_the_tiles_does_not_change_the_result(spark):
+    vectors = np.random.default_rng(3).standard_normal((1500, 16)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    rows = table(spark, SCHEMA, enumerate(vectors))
+    index, asked = build_index(rows), rows.where("vec_id % 10 = 0")
+    whole, tiled = (sorted(search(index, asked, 5, tile_rows=size).collect()) for size in (None, 40))
+    assert whole == tiled and len(whole) == 150 * 5
+
+
+def test_every_query_gets_k_vectors_even_if_k_spans_many_windows(spark):
+    rows = table(spark, SCHEMA, enumerate(np.random.default_rng(4).standard_normal((600, 8)).astype(np.float32)))
+    found = search(build_index(rows), rows.where("vec_id < 40"), 150, target_recall=0.01)
+    assert [count for _, count in found.groupBy("query_id").count().collect()] == [150] * 40
+
+
+def test_a_flood_of_ties_is_ranked_in_several_steps():
+    vectors = np.column_stack((np.zeros(2000), np.arange(1.0, 2001)))
+    queries = np.tile([1.0, 0.0], (3 * SCORES_AT_ONCE // 2000, 1))
+    numbers = np.arange(len(queries))
+    steps = list(shortlists(numbers + 5000, queries, np.arange(2000), vectors, [(numbers, 0, 2000)], 2))
+    assert len(steps) > 1
+    assert [ids for _, lists, _ in steps for ids in lists.to_pylist()] == [[0, 1]] * len(queries)
+
+
 def test_no_vectors_give_no_rows(spark):
     rows = table(spark, SCHEMA, [])
     assert search(build_index(rows), rows, 5).collect() == []
