@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.times import hours, longer_than, seconds_between
 from quaywatch.functions.zones import at_terminal, code_spelling
-from quaywatch.operators.pings import complete, tracks
+from quaywatch.operators.pings import complete, is_usable, tracks
 from quaywatch.operators.running import cumulated, median
-from quaywatch.operators.timeline import counted_pieces, stitch_runs, with_even_slices, with_neighbours
+from quaywatch.operators.timeline import counted_pieces, stitch_runs, with_even_slices
 from quaywatch.rules import CYCLE, LATENESS, SILENCE, UNKNOWN_VESSEL_NAME
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.schemas import PINGS, TERMINALS
@@ -35,35 +35,19 @@ def zone_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, the pings that came late, from the future, incomplete, twice or out of order."""
-    pings = read_table(spark, data_dir, PINGS).withColumn("landing_day", F.to_date("landed_at"))
-    landed = pings.groupBy("landing_day").agg(
-        F.count("*").alias("pings"),
-        F.count_if(longer_than("event_time", "landed_at", CYCLE)).alias("late_5m"),
-        F.count_if(longer_than("event_time", "landed_at", LATENESS)).alias("late_1h"),
-        F.count_if(longer_than("landed_at", "event_time", timedelta(0))).alias("from_future"),
-        F.expr("count(*) - count(vessel_id, lat, lon, event_time) AS incomplete"),
-    )
+    pings = read_table(spark, data_dir, PINGS)
     originals = (
         complete(pings)
         .groupBy("event_time", "vessel_id")
-        .agg(F.min_by("landing_day", "ingest_seq").alias("landing_day"))
+        .agg(F.min_by(F.to_date("landed_at"), "ingest_seq").alias("landing_day"))
         .groupBy("landing_day")
         .agg(F.count("*").alias("originals"))
     )
-    overtaken = with_neighbours(
-        complete(with_even_slices(pings, "ingest_seq", "stretch")),
-        ["vessel_id"],
-        ["ingest_seq"],
-        F.col("stretch"),
-        previous=["event_time"],
-        where=F.expr("event_time < previous.event_time"),
-    )
-    out_of_order = overtaken.groupBy("landing_day").agg(F.count("*").alias("out_of_order"))
     return (
-        landed.join(originals, "landing_day", "left")
-        .join(out_of_order, "landing_day", "left")
-        .fillna(0, ["originals", "out_of_order"])
-        .selectExpr(*landed.columns, "pings - incomplete - originals AS resent", "out_of_order")
+        _landing_counts(pings)
+        .join(originals, "landing_day", "left")
+        .withColumn("resent", F.expr("pings - incomplete - coalesce(originals, 0)"))
+        .select("landing_day", "pings", "late_5m", "late_1h", "from_future", "incomplete", "resent", "out_of_order")
     )
 
 
@@ -101,6 +85,40 @@ def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _landing_counts(pings: DataFrame) -> DataFrame:
+    """Per landing day, all counts that follow from a ping itself and from its vessel's previous one to land.
+
+    The landing order is cut into stretches. Only a vessel's first and last complete ping of each keep a row of
+    their own, and meet in one lane to be compared across stretches.
+    """
+    in_stretch = Window.partitionBy("sender", "stretch").orderBy("ingest_seq")
+    in_lane = Window.partitionBy("edge.sender").orderBy("edge.ingest_seq")
+    at_edge = F.expr(
+        "CASE WHEN sender IS NOT NULL AND (earlier IS NULL OR later IS NULL)"
+        " THEN struct(sender, ingest_seq, event_time, earlier IS NULL AS opens) END"
+    )
+    counted = {
+        "pings": F.lit(True),
+        "late_5m": longer_than("event_time", "landed_at", CYCLE),
+        "late_1h": longer_than("event_time", "landed_at", LATENESS),
+        "from_future": longer_than("landed_at", "event_time", timedelta(0)),
+        "incomplete": F.isnull("sender"),
+        "out_of_order": F.expr("sender IS NOT NULL AND event_time < earlier"),
+    }
+    sender = F.when(is_usable() & F.isnotnull("event_time"), F.col("vessel_id"))
+    return (
+        with_even_slices(pings, "ingest_seq", "stretch")
+        .select(sender.alias("sender"), "stretch", "ingest_seq", "event_time", "landed_at")
+        .withColumns({"earlier": F.lag("event_time").over(in_stretch), "later": F.lead("event_time").over(in_stretch)})
+        .groupBy(F.to_date("landed_at").alias("landing_day"), at_edge.alias("edge"))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+        .withColumn("previous", F.lag("edge.event_time").over(in_lane))
+        .withColumn("out_of_order", F.expr("out_of_order + if(edge.opens AND edge.event_time < previous, 1, 0)"))
+        .groupBy("landing_day")
+        .agg(*(F.sum(name).alias(name) for name in counted))
+    )
+
+
 def _gap_counts(track_pings: DataFrame) -> DataFrame:
     """The ``occurrences`` of each ``gap``, the seconds before a ping, per vessel. A vessel's first gap is null.
 

@@ -82,9 +82,9 @@ def test_no_task_receives_a_hot_key_whole(finished, name):
     assert large and max(max(sizes) / sum(sizes) for sizes in large) < 0.15
 
 
-@pytest.mark.parametrize("name", sorted(set(ORDERING_REPORTS) - {"landing_quality_profile"}))
-def test_the_large_table_is_scanned_once(finished, name):
-    assert finished[name][0].count("FileScan") == 1
+@pytest.mark.parametrize("name", ORDERING_REPORTS)
+def test_the_large_table_is_scanned_once_per_order_that_it_is_needed_in(finished, name):
+    assert finished[name][0].count("FileScan") == (2 if name == "landing_quality_profile" else 1)
 
 
 def test_numbering_the_visits_takes_one_shuffle_more_than_finding_arrivals(finished):
