@@ -16,6 +16,7 @@ MESSAGE_SCHEMA = (
     " MetaData STRUCT<MMSI VARIANT, ShipName VARIANT, latitude VARIANT, longitude VARIANT, time_utc VARIANT>"
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def decode(messages: DataFrame, *fields: str) -> DataFrame:
@@ -23,7 +24,11 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
 
     The fields are ``well_formed``, ``message_type``, ``vessel_id``, ``vessel_name``, ``lat``,
     ``lon`` and ``event_time``, or only those named. A field of the wrong JSON type is null.
+
+    JSON allows an object to repeat a key, so the session is told to accept that in variants. Otherwise one
+    such value would cost a message all its other fields.
     """
+    messages.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     # A message whose MetaData is no object fails the full schema but is still well formed.
     parsed = (
         _spread(messages)

@@ -29,6 +29,8 @@ NEARLY_JSON = [
     '{"MetaData": {"MMSI": 1e2}}',
     '{"MetaData": {"MMSI": 99999999999999999999}}',
     '{"MetaData": {"MMSI": 1, "MMSI": 2}}',
+    '{"MetaData": {"MMSI": 1, "ShipName": {"a": 1, "a": 2}, "latitude": 44.4}}',
+    '{"MessageType": [{"b": {"a": 1, "a": 2}}], "MetaData": {"MMSI": 1}}',
     '{"MetaData": {"\\u004dMSI": 3, "ShipName": "\\ud83d\\udea2"}}',
     '{"MetaData": "", "MessageType": "PositionReport"}',
     '{"MetaData": null}',
