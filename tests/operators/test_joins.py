@@ -2,8 +2,8 @@ import re
 
 import pytest
 
-from quaywatch.operators.joins import balanced_join, broadcast_if_small, differences
-from tests.support import assert_same_rows, executed_plan, frame
+from quaywatch.operators.joins import balanced_join, broadcast_if_small, differences, with_vessel_name
+from tests.support import assert_same_rows, executed_plan, frame, skew_splitting_session
 
 
 @pytest.mark.parametrize("max_bytes, join", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
@@ -16,10 +16,7 @@ def test_a_summary_is_broadcast_only_if_it_fits(spark, max_bytes, join):
 
 
 def test_a_hot_key_is_split_in_the_join_and_does_not_reach_the_next_window_whole(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session = skew_splitting_session(spark)
     rows = session.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, id % 1000, 0) AS key", "id % 50 AS day")
     joined = balanced_join(rows, rows.groupBy("key").count(), "key")
     plan = executed_plan(joined.selectExpr("count", "lag(id) OVER (PARTITION BY key, day ORDER BY id)"))
@@ -27,6 +24,16 @@ def test_a_hot_key_is_split_in_the_join_and_does_not_reach_the_next_window_whole
     assert re.search(r"Exchange hashpartitioning\(key#\w+, day#", plan)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_restless_vessel_is_split_when_the_fleet_is_too_large_to_broadcast(spark, how):
+    session = skew_splitting_session(spark)
+    calls = session.range(0, 30_000, 1, 8).selectExpr("id", "string(if(id % 3 = 0, id % 1000, 0)) AS vessel_id")
+    vessels = session.range(1000).selectExpr("string(id) AS vessel_id", "concat('SHIP ', id) AS vessel_name")
+    named = with_vessel_name(calls, vessels, how)
+    assert "SortMergeJoin(skew=true)" in executed_plan(named)
+    assert named.where("vessel_name = concat('SHIP ', vessel_id)").count() == 30_000
+
+
 def test_differences_treat_null_as_a_value(spark):
     old = frame(spark, "id INT, name STRING", [(1, None), (2, None), (3, "same"), (4, None)])
     new = frame(spark, "id INT, name STRING", [(1, None), (2, "named"), (3, "same"), (5, None)])

@@ -88,6 +88,15 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def skew_splitting_session(spark: SparkSession) -> SparkSession:
+    """A session that never broadcasts, and that takes a few kilobytes under one key for skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    return session
+
+
 def executed_plan(result: DataFrame) -> str:
     """The plan as it finally ran, without the initial one that adaptive execution replaced."""
     result.collect()
