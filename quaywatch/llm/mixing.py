@@ -24,7 +24,7 @@ from quaywatch.operators.joins import broadcast_if_small
 BLOCK_SIZE = 4096
 MAX_EPOCHS = 4
 
-# The greatest sum of weights. It bounds the number of sources and the tables that are broadcast.
+# The greatest sum of weights. It bounds the number of streams and the tables that are broadcast.
 MAX_PERIOD = 20_000
 
 # Without given weights, sources share about this many parts by the square roots of their sizes.
@@ -94,8 +94,11 @@ def mix(
     that the mixture does not reach, or whose source has no weight, gets one row with the first three only.
     A source that is short of its share starts over; after ``max_epochs`` passes its slots stay empty.
 
-    ``size`` defaults to the characters of the text, and ``weights`` to the square roots of the sources'
-    sizes. Null and empty texts have size 1, and a long text runs on through its source's next blocks. Of
+    ``size`` defaults to the characters of the text, and ``weights`` to the square roots of the sources' sizes.
+    Sources that would then get under half a part are scheduled as one, with their joint weight, so there may be
+    any number of them. The last column, ``stream``, has the least of their names, and otherwise the source.
+
+    Null and empty texts have size 1, and a long text runs on through its source's next blocks. Of
     equal deadlines, the lesser source goes first. A null source is a source like any other. Rows without an
     id are left out, rows that share one count once, and other columns are ignored. No documents give no rows.
     """
@@ -108,9 +111,11 @@ def mix(
     extent, documents, tempered = sources.selectExpr(
         "coalesce(sum(extent), 0)", "coalesce(sum(documents), 1)", f"sum(pow(extent, {1 / TEMPERATURE}D))"
     ).first()
+    sized = sized.withColumn("own_source", F.col("source"))
     if weights is None:
-        parts = F.round(F.pow("extent", 1 / TEMPERATURE) / F.lit(tempered) * TEMPERED_PARTS)
-        weights = sources.select("source", F.greatest(parts, F.lit(1)).alias("weight"))
+        parts = F.pow("extent", 1 / TEMPERATURE) / F.lit(tempered) * TEMPERED_PARTS
+        sized, sources = _pool_small_sources(sized, sources.withColumn("parts", parts))
+        weights = sources.selectExpr("source", "greatest(round(parts), 1) AS weight")
 
     slots = math.ceil(volume * extent / block_size)
     turns = stored(timetable(weights))
@@ -130,7 +135,7 @@ def mix(
     )
     return _join_on_source(uses, F.broadcast(turns.select("source", "turn", "beat")), "turn").selectExpr(
         "doc_id",
-        "source",
+        "own_source AS source",
         "size",
         "epoch",
         "position - origin AS start",
@@ -140,6 +145,7 @@ def mix(
         "block * period DIV weight AS release",
         "((block + 1) * period - 1) DIV weight + 1 AS deadline",
         "block DIV weight * period + beat AS slot",
+        "if(epoch IS NULL, NULL, source) AS stream",
     )
 
 
@@ -153,6 +159,17 @@ def in_mixed_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.join(uses, "doc_id").orderBy("slot", "offset").select("document.*")
 
 
+def _pool_small_sources(sized: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give all sources of under half a part one name in both tables. That leaves at most two names per part."""
+    small = F.col("parts") < 0.5
+    pool = F.lit(sources.where(small).selectExpr("min(source)").first()[0]).cast("string")
+    pooled = sources.groupBy(F.when(small, pool).otherwise(F.col("source")).alias("source")).agg(
+        *(F.sum(name).alias(name) for name in ("extent", "documents", "parts"))
+    )
+    marked = _join_on_source(sized, F.broadcast(sources.where(~small).selectExpr("source", "true AS large")))
+    return marked.withColumn("source", F.when(F.col("large"), F.col("source")).otherwise(pool)).drop("large"), pooled
+
+
 def _with_origin(sized: DataFrame, seed: int) -> DataFrame:
     """Add the ``origin`` of each document in its source's stream, summing within slices and then over them."""
     dealt = sized.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 32))

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from quaywatch.llm.mixing import in_mixed_order, mix, timetable, weight_table
+from quaywatch.llm.mixing import MAX_PERIOD, in_mixed_order, mix, timetable, weight_table
 from tests.llm.made_up import table, with_clashes
 from tests.support import executed_plan
 
@@ -58,6 +58,17 @@ def test_documents_of_any_size_lie_end_to_end(spark):
     assert all(length == len(rows[doc_id][1] or "x") for (doc_id, _), length in used.items())
 
 
+def test_more_sources_than_a_period_has_slots_share_one_stream(spark):
+    sites = [None, *(f"site {number:05}" for number in range(MAX_PERIOD + 4999))]
+    rows = [*((number, 1, site) for number, site in enumerate(sites)), (-1, len(sites) ** 2 // 16, "web")]
+    docs = table(spark, "doc_id BIGINT, tokens BIGINT, source STRING", rows).selectExpr("*", "'' AS text")
+    volume = 31_000 / sum(size for _, size, _ in rows)
+    plan = mix(docs, volume=volume, block_size=100, size=docs.tokens).collect()
+    assert {(row.doc_id, row.source) for row in plan} == {(doc_id, source) for doc_id, _, source in rows}
+    streams = {row.slot: row.stream for row in plan if row.slot is not None and row.slot < 300}
+    assert Counter(streams.values()) == {"site 00000": 240, "web": 60}
+
+
 def test_no_documents_give_no_rows(spark):
     assert mix(table(spark, SCHEMA, [])).collect() == []
 
