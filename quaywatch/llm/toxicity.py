@@ -44,6 +44,7 @@ MIN_EVIDENCE = 6.0
 TOXIC_WEIGHT = 3.0
 
 _SPARSITY = 3.0
+_DOUBTFUL_EVIDENCE = 15.0
 _DISCOUNT_COST = 0.3
 _STEPS = 500
 _LEARNING_RATE = 0.25
@@ -87,11 +88,11 @@ def train(
         labelled = with_texts(chosen, one_per_id(docs.select("doc_id", "text")))
         sample = scratch.store(_without_copies(labelled.withColumn("text", whole_text())))
         cues = _choose_cues(sample, max_cues)
-        if not len(cues):
+        if not cues:
             return ToxicityModel({})
         schema = "toxic BOOLEAN, length DOUBLE, hits ARRAY<STRUCT<sentence: BIGINT, cue: BIGINT>>"
-        bags = map_batches(sample, partial(_bags, cues=cues), schema).toArrow()
-    return _fit(bags, cues.to_pylist())
+        bags = map_batches(sample, partial(_bags, cues=pa.array(list(cues))), schema).toArrow()
+    return _fit(bags, cues)
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
@@ -123,11 +124,14 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     return first_per_group(keyed, ["least_hash", "toxic"], F.asc("doc_id")).select("toxic", "text")
 
 
-def _choose_cues(sample: DataFrame, max_cues: int) -> pa.Array:
-    """By chance, a rare word would be in toxic documents in proportion to their share of the text."""
+def _choose_cues(sample: DataFrame, max_cues: int) -> dict[str, float]:
+    """Candidate cues with their evidence, the strongest and then the longest first.
+
+    By chance, a rare word would be in toxic documents in proportion to their share of the text.
+    """
     (share,) = sample.selectExpr("try_divide(sum(if(toxic, octet_length(text), 0)), sum(octet_length(text)))").first()
     if not share or share == 1:
-        return pa.array([], pa.string())
+        return {}
     evidence = (
         f"2 * (toxic * ln(toxic / (toxic + clean) / {share}D)"
         f" + coalesce(clean * ln(clean / (toxic + clean) / {1 - share}D), 0))"
@@ -137,10 +141,11 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> pa.Array:
         .groupBy("form")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(f"toxic > 1 AND toxic / {share}D >= {MIN_LIFT} * clean / {1 - share}D AND {evidence} >= {MIN_EVIDENCE}")
-        .orderBy(F.expr(evidence).desc(), "form")
+        .selectExpr("form", f"{evidence} AS evidence")
+        .orderBy(F.desc("evidence"), F.length("form").desc(), "form")
         .limit(max_cues)
     )
-    return pa.array([row.form for row in cues.collect()], pa.string())
+    return dict(cues.collect())
 
 
 def _forms(vocabulary: pa.Array) -> list[pa.Array]:
@@ -182,7 +187,7 @@ def _bags(batch: pa.RecordBatch, cues: pa.Array) -> Iterator[Columns]:
     yield batch["toxic"], _log_lengths(sentences), hits
 
 
-def _fit(bags: pa.Table, cues: list[str]) -> ToxicityModel:
+def _fit(bags: pa.Table, cues: dict[str, float]) -> ToxicityModel:
     """Maximise the noisy-or likelihood by Adam.
 
     A document's *hazard*, minus the logarithm of its chance to be clean, is the sum of its sentences'. Weights
@@ -192,9 +197,12 @@ def _fit(bags: pa.Table, cues: list[str]) -> ToxicityModel:
     hit_bags, hit_cues = hits.value_parent_indices().to_numpy(), hits.flatten().field("cue").to_numpy()
     bounds = run_bounds(hit_bags, hits.flatten().field("sentence").to_numpy())
     hit_sentences, sentence_bags = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), hit_bags[bounds[:-1]]
+    original = _first_of_twins(hit_cues, hit_sentences, len(cues))
+    hit_bags, hit_sentences, hit_cues = (values[original[hit_cues]] for values in (hit_bags, hit_sentences, hit_cues))
     hit_lengths = bags["length"].to_numpy()[hit_bags]
 
-    parameters = np.repeat([2.0, 0.0, -3.0], [len(cues), len(cues), 1])
+    penalties = np.array([_penalty(cue, cues) for cue in cues])
+    parameters = np.concatenate((2.0 * original, np.zeros(len(cues)), [-3.0]))
     weights, discounts, leak = np.split(parameters, [len(cues), -1])
     momentum, energy = np.zeros((2, len(parameters)))
     for step in range(1, _STEPS + 1):
@@ -204,7 +212,7 @@ def _fit(bags: pa.Table, cues: list[str]) -> ToxicityModel:
         by_hit = (by_hazard[sentence_bags] * _sigmoid(logits))[hit_sentences]
         gradient = np.concatenate(
             (
-                _SPARSITY / (1 + weights) + np.bincount(hit_cues, by_hit, len(cues)),
+                penalties / (1 + weights) + np.bincount(hit_cues, by_hit, len(cues)),
                 _DISCOUNT_COST - np.bincount(hit_cues, by_hit * hit_lengths, len(cues)),
                 (by_hazard.sum() + 1) * _sigmoid(leak) - 1,
             )
@@ -218,6 +226,20 @@ def _fit(bags: pa.Table, cues: list[str]) -> ToxicityModel:
     return ToxicityModel({cue: (weight, discount) for cue, weight, discount in learnt if weight > 0}, leak.item())
 
 
+def _penalty(cue: str, evidence: dict[str, float]) -> float:
+    """The penalty guards against chance, so it fades with a cue's evidence, unless that is owed to a stronger stem."""
+    if any(evidence.get(f"{cue[:length]}*", 0) > evidence[cue] for length in STEM_LENGTHS):
+        return _SPARSITY
+    return _SPARSITY * min(_DOUBTFUL_EVIDENCE / evidence[cue], 1) ** 2
+
+
+def _first_of_twins(hit_cues: np.ndarray, hit_sentences: np.ndarray, n_cues: int) -> np.ndarray:
+    """Mark one of the cues that occur in exactly the same sentences, or a word would be penalised for each stem."""
+    signatures = np.zeros(n_cues, np.uint64)
+    np.add.at(signatures, hit_cues, scatter(scatter(hit_sentences.astype(np.uint64) + np.uint64(1))))
+    return np.isin(np.arange(n_cues), np.unique(signatures, return_index=True)[1])
+
+
 def _judge(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
     sentences = split_sentences(texts)
     numbers, found = _hits(sentences, pa.array(list(model.cues), pa.string()))

@@ -38,6 +38,11 @@ def test_document_labels_teach_it_to_find_the_sentence_in_unseen_texts(spark, co
         assert all(text.encode()[found.start : found.end].decode() == offence for found in row.offending)
 
 
+def test_a_word_is_learnt_once_and_by_its_longest_stem(spark, model):
+    assert set(model.cues) == {"grobble*", "snarfis*", "blixt*"}
+    assert score(documents(spark, ["Grocers blink at snacks."]), model).first().predicted == 0
+
+
 def test_length_neither_hides_an_offence_nor_makes_one(spark, model):
     long_text = prose(Random(12), 20_000)
     rows = score(documents(spark, [long_text, f"{long_text} “SNARFISH”"]), model).orderBy("doc_id").collect()
