@@ -31,6 +31,9 @@ MAX_PERIOD = 20_000
 TEMPERED_PARTS = 1000
 TEMPERATURE = 2.0
 
+# Running totals over a source's slices are taken within bands of this many, and then over the bands.
+_BAND_SLICES = 32
+
 _EARLIEST_DEADLINE_FIRST = """
     aggregate(
         sequence(0, period - 1),
@@ -175,18 +178,27 @@ def _with_origin(sized: DataFrame, seed: int) -> DataFrame:
     dealt = sized.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 32))
     dealt = dealt.withColumn("slice", F.expr("shiftright(lot * slices, 32)"))
     weighted = dealt.where("slices IS NOT NULL")
-    earlier_slices = (
-        weighted.groupBy("source", "slice")
-        .agg(F.sum("size").alias("size"))
-        .selectExpr("source", "slice", "sum(size) OVER (PARTITION BY source ORDER BY slice) - size AS before")
-    )
     in_slice = F.sum("size").over(Window.partitionBy("source", "slice").orderBy("lot", "doc_id")) - F.col("size")
-    placed = _join_on_source(weighted.withColumn("origin", in_slice), earlier_slices, "slice")
+    placed = _join_on_source(weighted.withColumn("origin", in_slice), _earlier_slices(weighted), "slice")
     return placed.withColumn("origin", F.expr("origin + before")).unionByName(
         dealt.where("slices IS NULL"), allowMissingColumns=True
     )
 
 
+def _earlier_slices(dealt: DataFrame) -> DataFrame:
+    """Per source and slice, the size of all ``before`` it. Only one row per band of a source meets in one task."""
+    earlier_in_band = "aggregate(filter(members, other -> other.slice < slice), 0L, (sum, other) -> sum + other.size)"
+    return (
+        dealt.groupBy("source", "slice")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("source", F.expr(f"slice DIV {_BAND_SLICES}").alias("band"))
+        .agg(F.sum("size").alias("total"), F.expr("collect_list(struct(slice, size)) AS members"))
+        .selectExpr("source", "members", "sum(total) OVER (PARTITION BY source ORDER BY band) - total AS before")
+        .selectExpr("*", "inline(members)")
+        .selectExpr("source", "slice", f"before + {earlier_in_band} AS before")
+    )
+
+
 def _join_on_source(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """A left join in which a null source matches a null source."""
     left, right = (side.withColumn("_source", F.struct("source")) for side in (rows, other))
