@@ -15,7 +15,7 @@ from quaywatch.sources.schemas import CALLS
 from quaywatch.sources.warehouse import Warehouse
 from tests.brute_force import area_under_roc
 from tests.made_up import at, awkward_calls, awkward_tables
-from tests.support import frame, rows_of, run_sql, write_delivery
+from tests.support import executed_plan, frame, rows_of, run_sql, skew_splitting_session, write_delivery
 
 
 def error_against_median(predictions, training_hours):
@@ -24,6 +24,19 @@ def error_against_median(predictions, training_hours):
     return fmean(abs(actual - guess) for actual, guess in pairs) / fmean(abs(actual - usual) for actual, _ in pairs)
 
 
+def test_a_restless_vessel_is_split_when_its_effect_is_looked_up(spark, tmp_path):
+    session = skew_splitting_session(spark)
+    periods = session.range(0, 30_000, 1, 8).selectExpr(
+        "string(if(id % 3 = 0, id % 1000, 0)) AS vessel_id",
+        "string(id % 97) AS zone_code",
+        "timestampadd(MINUTE, int(id), TIMESTAMP_NTZ '2025-01-01') AS start",
+        "timestampadd(MINUTE, int(id + 60 + id % 500), TIMESTAMP_NTZ '2025-01-01') AS end",
+    )
+    model = Warehouse(session, str(tmp_path)).table(durations.STAY_MODEL)
+    durations.train_duration(model, periods, datetime(2025, 1, 3))
+    assert "SortMergeJoin(skew=true) [vessel_id" in executed_plan(durations.with_predicted_hours(model, periods))
+
+
 def test_predicted_stays_beat_the_median_stay(spark, medium):
     training = run_sql(
         medium,
