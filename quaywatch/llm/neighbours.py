@@ -156,12 +156,11 @@ def _exact_search(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray
 
 def _visits(asked: DataFrame, directory: WindowDirectory, range_bounds: np.ndarray, k: int, probes: int) -> DataFrame:
     """Each query once per ``key_range`` that it visits, with a bit in ``wanted`` for every window of that range."""
-    shared = asked.sparkSession.sparkContext.broadcast(directory)
     step, dimensions = max(1, SCORES_AT_ONCE // len(directory.counts)), directory.curves.dimensions
 
     def route(batch: pa.RecordBatch) -> Iterator[Columns]:
         for some in (batch.slice(start, step) for start in range(0, batch.num_rows, step)):
-            visited = shared.value.visited(_matrix(some["embedding"], dimensions), k, probes)
+            visited = directory.visited(_matrix(some["embedding"], dimensions), k, probes)
             for number in np.flatnonzero(np.logical_or.reduceat(visited.any(axis=0), range_bounds[:-1])):
                 first, end = range_bounds[number : number + 2]
                 rows = np.flatnonzero(visited[:, first:end].any(axis=1))
