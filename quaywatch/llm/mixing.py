@@ -22,7 +22,6 @@ from quaywatch.llm.scratch import stored
 from quaywatch.operators.joins import broadcast_if_small
 
 BLOCK_SIZE = 4096
-MAX_EPOCHS = 4
 
 # The greatest sum of weights. It bounds the number of streams and the tables that are broadcast.
 MAX_PERIOD = 20_000
@@ -86,7 +85,7 @@ def mix(
     weights: DataFrame | None = None,
     volume: float = 1.0,
     block_size: int = BLOCK_SIZE,
-    max_epochs: int = MAX_EPOCHS,
+    max_epochs: int | None = None,
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
@@ -95,7 +94,8 @@ def mix(
     Gives ``doc_id``, ``source``, ``size`` and ``epoch``; the part's ``start`` in the document and its ``length``; the
     ``block`` of its source and its ``offset`` there; and the block's ``release``, ``deadline`` and ``slot``. A document
     that the mixture does not reach, or whose source has no weight, gets one row with the first three only.
-    A source that is short of its share starts over; after ``max_epochs`` passes its slots stay empty.
+    A source starts over as often as its share takes, so every slot is full. Only if ``max_epochs`` is given does it
+    stop after so many passes and leave its later slots empty.
 
     ``size`` defaults to the characters of the text, and ``weights`` to the square roots of the sources' sizes.
     Sources that would then get under half a part are scheduled as one, with their joint weight, so there may be
@@ -105,7 +105,7 @@ def mix(
     equal deadlines, the lesser source goes first. A null source is a source like any other. Rows without an
     id are left out, rows that share one count once, and other columns are ignored. No documents give no rows.
     """
-    if min(block_size, max_epochs) < 1 or volume < 0:
+    if block_size < 1 or volume < 0 or (max_epochs is not None and max_epochs < 1):
         raise ValueError("block_size and max_epochs must be positive, and volume not negative")
     measure = F.greatest(F.length("text") if size is None else size, F.lit(1)).cast("bigint")
     measured = one_per_id(docs.select("doc_id", "text", "source", measure.alias("size")))
@@ -128,7 +128,8 @@ def mix(
     rows_per_slice = math.ceil(documents / (16 * shuffle_partitions(docs.sparkSession)))
     streams = _join_on_source(quotas, sources).withColumn("slices", F.ceil(F.col("documents") / rows_per_slice))
     laid_out = _with_origin(_join_on_source(sized, F.broadcast(streams)), seed)
-    epochs = f"if(origin < quota, sequence(0, int(least((quota - origin - 1) DIV extent, {max_epochs - 1}))), NULL)"
+    supply = "quota" if max_epochs is None else f"least(quota, extent * {max_epochs})"
+    epochs = f"if(origin < quota, sequence(0, int(({supply} - origin - 1) DIV extent)), NULL)"
     blocks = f"sequence(origin DIV {block_size}, (least(origin + size, quota) - 1) DIV {block_size})"
     uses = (
         laid_out.selectExpr("*", f"explode_outer({epochs}) AS epoch")

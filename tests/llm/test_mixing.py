@@ -42,6 +42,17 @@ def test_a_dominant_source_is_thinned_and_a_small_one_repeats(spark):
     assert [(row.doc_id, row.slot) for row in ordered] == [(row.doc_id, "clash") for row in used]
 
 
+def test_a_small_source_repeats_until_its_share_is_full(spark):
+    docs = table(spark, SCHEMA, [(number, "x" * 10, "web" if number % 100 else "books") for number in range(1000)])
+    used = mix(docs, block_size=10).where("slot IS NOT NULL").orderBy("slot").collect()
+    assert len(used) == 1000
+    share, given = 1 / (1 + 99**0.5), 0
+    for slot, row in enumerate(used):
+        given += row.source == "books"
+        assert (row.slot, row.length) == (slot, 10)
+        assert abs(given - round(share, 3) * (slot + 1)) < 1
+
+
 def test_documents_of_any_size_lie_end_to_end(spark):
     random = Random(7)
     rows = [(number, "x" * random.randrange(90), random.choice("aab")) for number in range(300)]
