@@ -6,7 +6,8 @@ Each source's documents are laid end to end in a seeded order and cut into block
 number of slots, each source is then less than one block away from its share (Baruah et al., 1996).
 
 With whole-number weights the schedule repeats after their sum. One such period is worked out, and
-every block finds its slot by arithmetic and a join with it.
+every block finds its slot by arithmetic and a join with it. Sources that are too small for a place
+in the period share one stream, in which they take turns by releases and deadlines of their own.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywatch.llm.corpus import BROADCAST_BYTES, one_per_id, shuffle_partitions
@@ -30,25 +31,36 @@ MAX_PERIOD = 20_000
 TEMPERED_PARTS = 1000
 TEMPERATURE = 2.0
 
+# Sources of fewer parts share a stream. That leaves at most two streams per part.
+_LEAST_PARTS = 0.5
+
+# Rounding moves a weight of this size by at most a hundredth.
+_FINE_WEIGHT = 50
+
 # Running totals over a source's slices are taken within bands of this many, and then over the bands.
 _BAND_SLICES = 32
 
+# Appending copies an array, so the turns are gathered in stretches of 128 slots.
 _EARLIEST_DEADLINE_FIRST = """
     aggregate(
-        sequence(0, period - 1),
+        sequence(0, period - 1, 128),
         named_struct(
             'given', array_repeat(0, size(lanes)),
-            'turns', CAST(array() AS array<struct<lane: int, turn: int>>)),
-        (state, slot) -> transform(
-            array(array_min(transform(lanes, (each, lane) -> if(
-                state.given[lane] * period DIV each.weight <= slot,
-                named_struct('deadline', ((state.given[lane] + 1) * period - 1) DIV each.weight + 1, 'lane', lane),
-                NULL))).lane),
-            winner -> named_struct(
-                'given', transform(state.given, (blocks, lane) -> blocks + int(lane = winner)),
-                'turns', concat(state.turns, array(named_struct('lane', winner, 'turn', state.given[winner]))))
-        )[0],
-        state -> state.turns)
+            'stretches', CAST(array() AS array<array<struct<lane: int, turn: int>>>)),
+        (done, opening) -> aggregate(
+            sequence(opening, least(opening + 128, period) - 1),
+            named_struct('given', done.given, 'turns', CAST(array() AS array<struct<lane: int, turn: int>>)),
+            (state, slot) -> transform(
+                array(array_min(transform(lanes, (each, lane) -> if(
+                    state.given[lane] * period DIV each.weight <= slot,
+                    named_struct('deadline', ((state.given[lane] + 1) * period - 1) DIV each.weight + 1, 'lane', lane),
+                    NULL))).lane),
+                winner -> named_struct(
+                    'given', transform(state.given, (blocks, lane) -> blocks + int(lane = winner)),
+                    'turns', concat(state.turns, array(named_struct('lane', winner, 'turn', state.given[winner]))))
+            )[0],
+            state -> named_struct('given', state.given, 'stretches', concat(done.stretches, array(state.turns)))),
+        done -> flatten(done.stretches))
 """
 
 
@@ -98,8 +110,9 @@ def mix(
     stop after so many passes and leave its later slots empty.
 
     ``size`` defaults to the characters of the text, and ``weights`` to the square roots of the sources' sizes.
-    Sources that would then get under half a part are scheduled as one, with their joint weight, so there may be
-    any number of them. The last column, ``stream``, has the least of their names, and otherwise the source.
+    Sources that would then get under half a part share the blocks of one stream, each by its own weight, so there
+    may be any number of them. If even together they are under half a part, the next larger source joins them.
+    The last column, ``stream``, has the least of their names, and otherwise the source.
 
     Null and empty texts have size 1, and a long text runs on through its source's next blocks. Of
     equal deadlines, the lesser source goes first. A null source is a source like any other. Rows without an
@@ -114,11 +127,11 @@ def mix(
     extent, documents, tempered = sources.selectExpr(
         "coalesce(sum(extent), 0)", "coalesce(sum(documents), 1)", f"sum(pow(extent, {1 / TEMPERATURE}D))"
     ).first()
-    sized = sized.withColumn("own_source", F.col("source"))
+    sized, members = sized.withColumn("own_source", F.col("source")), None
     if weights is None:
         parts = F.pow("extent", 1 / TEMPERATURE) / F.lit(tempered) * TEMPERED_PARTS
-        sized, sources = _pool_small_sources(sized, sources.withColumn("parts", parts))
-        weights = sources.selectExpr("source", "greatest(round(parts), 1) AS weight")
+        sources, members = _pool_small_sources(sources.withColumn("parts", parts))
+        weights = _whole_weights(sources)
 
     slots = math.ceil(volume * extent / block_size)
     turns = stored(timetable(weights))
@@ -126,24 +139,30 @@ def mix(
         F.expr(f"({slots} DIV period * weight + count_if(beat < {slots} % period)) * {block_size} AS quota")
     )
     rows_per_slice = math.ceil(documents / (16 * shuffle_partitions(docs.sparkSession)))
-    streams = _join_on_source(quotas, sources).withColumn("slices", F.ceil(F.col("documents") / rows_per_slice))
-    laid_out = _with_origin(_join_on_source(sized, F.broadcast(streams)), seed)
-    supply = "quota" if max_epochs is None else f"least(quota, extent * {max_epochs})"
-    epochs = f"if(origin < quota, sequence(0, int(({supply} - origin - 1) DIV extent)), NULL)"
-    blocks = f"sequence(origin DIV {block_size}, (least(origin + size, quota) - 1) DIV {block_size})"
-    uses = (
-        laid_out.selectExpr("*", f"explode_outer({epochs}) AS epoch")
-        .withColumn("origin", F.expr("epoch * extent + origin"))
-        .selectExpr("*", f"explode_outer({blocks}) AS block")
-        .selectExpr("*", f"greatest(origin, block * {block_size}) AS position", "int(block % weight) AS turn")
+    slices = F.ceil(F.col("documents") / rows_per_slice)
+    streams = _join_on_source(quotas, sources).withColumn("slices", slices)
+    if members is None:
+        pieces = _passes(_join_on_source(sized, F.broadcast(streams)), max_epochs, seed)
+    else:
+        marked = _join_on_source(sized, F.broadcast(streams.where("NOT pooled")))
+        pool = streams.where("pooled").first()
+        share = F.col("parts") / pool.parts * pool.quota
+        members = members.withColumns({"slices": slices, "share": share, "quota": F.ceil(share)})
+        offered = _passes(_join_on_source(marked.where("pooled IS NULL")[sized.columns], members), max_epochs, seed)
+        pieces = _passes(marked.where("NOT pooled"), max_epochs, seed).unionByName(
+            _interleaved(offered, pool, block_size, seed), allowMissingColumns=True
+        )
+    blocks = f"sequence(origin DIV {block_size}, (least(origin + span, quota) - 1) DIV {block_size})"
+    uses = pieces.selectExpr("*", f"explode_outer({blocks}) AS block").selectExpr(
+        "*", f"greatest(origin, block * {block_size}) AS position", "int(block % weight) AS turn"
     )
     return _join_on_source(uses, F.broadcast(turns.select("source", "turn", "beat")), "turn").selectExpr(
         "doc_id",
         "own_source AS source",
         "size",
         "epoch",
-        "position - origin AS start",
-        f"least(origin + size, (block + 1) * {block_size}) - position AS length",
+        "skipped + position - origin AS start",
+        f"least(origin + span, (block + 1) * {block_size}) - position AS length",
         "block",
         f"position % {block_size} AS offset",
         "block * period DIV weight AS release",
@@ -163,26 +182,91 @@ def in_mixed_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.join(uses, "doc_id").orderBy("slot", "offset").select("document.*")
 
 
-def _pool_small_sources(sized: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give all sources of under half a part one name in both tables. That leaves at most two names per part."""
-    small = F.col("parts") < 0.5
-    pool = F.lit(sources.where(small).selectExpr("min(source)").first()[0]).cast("string")
-    pooled = sources.groupBy(F.when(small, pool).otherwise(F.col("source")).alias("source")).agg(
-        *(F.sum(name).alias(name) for name in ("extent", "documents", "parts"))
+def _pool_small_sources(sources: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The streams, of which one is ``pooled`` if there are small sources, and the members of that one."""
+    small = F.col("parts") < _LEAST_PARTS
+    joint, next_larger = sources.select(
+        F.sum(F.when(small, F.col("parts"))), F.min(F.when(~small, F.struct("parts", "source")))
+    ).first()
+    if joint is None:
+        return sources, None
+    if joint < _LEAST_PARTS:
+        small |= F.col("source").eqNullSafe(next_larger.source)
+    members = sources.where(small)
+    pool = members.selectExpr(
+        "min(source) AS source", *(f"sum({name}) AS {name}" for name in ("extent", "documents", "parts"))
+    )
+    alone = sources.where(~small).selectExpr("*", "false AS pooled")
+    return stored(alone.unionByName(pool.selectExpr("*", "true AS pooled"))), members
+
+
+def _whole_weights(streams: DataFrame) -> DataFrame:
+    """Round the streams' parts, after dividing them as finely as the least one needs and the period allows."""
+    least, count = streams.selectExpr("min(parts)", "count(*)").first()
+    scale = min(math.ceil(_FINE_WEIGHT / (least or TEMPERED_PARTS)), (MAX_PERIOD - count // 2) // TEMPERED_PARTS)
+    return streams.selectExpr("source", f"round(parts * {scale}) AS weight")
+
+
+def _passes(sized: DataFrame, max_epochs: int | None, seed: int) -> DataFrame:
+    """A piece for every ``epoch`` in which a document begins within its source's quota, or one without an epoch.
+
+    A piece is the ``span`` of a document after what is ``skipped``, here all of it, at an ``origin`` in its stream.
+    """
+    dealt = sized.withColumn("lot", _lot("doc_id", seed)).selectExpr(
+        "*", "shiftright(lot * slices, 32) AS slice", "0L AS skipped", "size AS span"
+    )
+    supply = "quota" if max_epochs is None else f"least(quota, extent * {max_epochs})"
+    epochs = f"if(origin < quota, sequence(0, int(({supply} - origin - 1) DIV extent)), NULL)"
+    return (
+        _with_origin(dealt)
+        .selectExpr("*", f"explode_outer({epochs}) AS epoch")
+        .withColumn("origin", F.expr("epoch * extent + origin"))
+    )
+
+
+def _interleaved(offered: DataFrame, pool: Row, block_size: int, seed: int) -> DataFrame:
+    """Lay the passes of the pool's members into its stream, in pieces of at most a block.
+
+    A piece is released at ``origin / share`` and due at ``(origin + span) / share``. It takes its turn at a point
+    between the two that is drawn once per member. By deadlines alone, thousands of like members would all lag at once.
+    """
+    cuts = f"if(epoch IS NULL, NULL, sequence(0L, least(size, quota - origin) - 1, {block_size}L))"
+    moment = F.try_divide(F.col("origin") + _lot("source", seed) / 2**32 * F.col("span"), F.col("share"))
+    slices = 32 * shuffle_partitions(offered.sparkSession)
+    dealt = stored(
+        offered.withColumn("skipped", F.explode_outer(F.expr(cuts)))
+        .withColumns({"origin": F.expr("origin + skipped"), "span": F.expr(f"least(size - skipped, {block_size})")})
+        .select(
+            *("doc_id", "own_source", "size", "epoch", "skipped", "span"),
+            *(F.lit(pool[name]).cast("bigint").alias(name) for name in ("weight", "period", "quota")),
+            F.lit(pool.source).alias("source"),
+            F.struct(moment.alias("moment"), "origin").alias("lot"),
+            # A member's last piece may be due long after the end, at 1. This keeps the order and bounds the slices.
+            F.floor(slices - slices / (1 + moment)).alias("slice"),
+        )
+    )
+    reached = F.col("origin") < F.col("quota")
+    return (
+        _with_origin(dealt)
+        .where(reached | F.expr("epoch IS NULL OR epoch = 0 AND skipped = 0"))
+        .withColumns({name: F.when(reached, F.col(name)) for name in ("epoch", "origin")})
     )
-    marked = _join_on_source(sized, F.broadcast(sources.where(~small).selectExpr("source", "true AS large")))
-    return marked.withColumn("source", F.when(F.col("large"), F.col("source")).otherwise(pool)).drop("large"), pooled
 
 
-def _with_origin(sized: DataFrame, seed: int) -> DataFrame:
-    """Add the ``origin`` of each document in its source's stream, summing within slices and then over them."""
-    dealt = sized.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 32))
-    dealt = dealt.withColumn("slice", F.expr("shiftright(lot * slices, 32)"))
-    weighted = dealt.where("slices IS NOT NULL")
-    in_slice = F.sum("size").over(Window.partitionBy("source", "slice").orderBy("lot", "doc_id")) - F.col("size")
+def _lot(column: str, seed: int) -> Column:
+    """A seeded hash from 0 to under 2^32."""
+    return F.shiftrightunsigned(F.xxhash64(column, F.lit(seed)), 32)
+
+
+def _with_origin(dealt: DataFrame) -> DataFrame:
+    """Add the ``origin`` of each piece in its stream, in order of ``lot``, summing within slices and then over them."""
+    weighted = dealt.where("slice IS NOT NULL")
+    in_slice = F.sum("span").over(Window.partitionBy("source", "slice").orderBy("lot", "doc_id")) - F.col("span")
     placed = _join_on_source(weighted.withColumn("origin", in_slice), _earlier_slices(weighted), "slice")
-    return placed.withColumn("origin", F.expr("origin + before")).unionByName(
-        dealt.where("slices IS NULL"), allowMissingColumns=True
+    return (
+        placed.withColumn("origin", F.expr("origin + before"))
+        .unionByName(dealt.where("slice IS NULL"), allowMissingColumns=True)
+        .drop("lot", "slice", "before")
     )
 
 
@@ -191,7 +275,7 @@ def _earlier_slices(dealt: DataFrame) -> DataFrame:
     earlier_in_band = "aggregate(filter(members, other -> other.slice < slice), 0L, (sum, other) -> sum + other.size)"
     return (
         dealt.groupBy("source", "slice")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum("span").alias("size"))
         .groupBy("source", F.expr(f"slice DIV {_BAND_SLICES}").alias("band"))
         .agg(F.sum("size").alias("total"), F.expr("collect_list(struct(slice, size)) AS members"))
         .selectExpr("source", "members", "sum(total) OVER (PARTITION BY source ORDER BY band) - total AS before")

@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from fractions import Fraction
 from random import Random
@@ -80,6 +81,46 @@ def test_more_sources_than_a_period_has_slots_share_one_stream(spark):
     assert Counter(streams.values()) == {"site 00000": 240, "web": 60}
 
 
+def mix_by_tokens(spark, sizes, **options):
+    """The plan's used rows in order, for documents given as (size, source). They must leave no gap."""
+    rows = [(number, *entry) for number, entry in enumerate(sizes)]
+    docs = table(spark, "doc_id BIGINT, tokens BIGINT, source STRING", rows).selectExpr("*", "'' AS text")
+    plan = mix(docs, size=docs.tokens, **options).collect()
+    used = sorted((row for row in plan if row.slot is not None), key=lambda row: (row.slot, row.offset))
+    unused = [row.doc_id for row in plan if row.slot is None]
+    assert sorted([*unused, *{row.doc_id for row in used}]) == list(range(len(rows)))
+    reached, taken, block_size = 0, Counter(), options["block_size"]
+    for row in used:
+        assert (row.slot * block_size + row.offset, row.start) == (reached, taken[row.doc_id, row.epoch])
+        assert 0 < row.length <= row.size - row.start
+        reached += row.length
+        taken[row.doc_id, row.epoch] += row.length
+    assert reached == math.ceil(sum(size for size, _ in sizes) / block_size) * block_size
+    return used
+
+
+def test_sources_that_share_a_stream_keep_their_own_weights(spark):
+    sites = [(size, f"site {size} {number}") for size in (100, 1) for number in range(2500)]
+    used = mix_by_tokens(spark, [*sites, (126_250, "web")], block_size=100)
+    for prefix in (used[: len(used) // 4], used[: len(used) // 2], used):
+        planned, begun = Counter(), Counter()
+        for row in prefix:
+            planned[row.size] += row.length
+            begun[row.size] += row.size * (row.start == 0)
+        assert planned[100] / planned[1] == pytest.approx(10, rel=0.1)
+        assert begun[100] / begun[1] == pytest.approx(10, rel=0.1)
+    assert set(Counter(row.source for row in used if row.size == 1).values()) == {13, 14}
+
+
+@pytest.mark.parametrize("roots", [[3400, 2, 5], [3000, 1000, 1]])
+def test_rounding_does_not_move_the_share_of_a_small_source(spark, roots):
+    given = Counter()
+    for row in mix_by_tokens(spark, [(root**2, str(root)) for root in roots], block_size=200):
+        given[row.source] += row.length
+    shares = [given[str(root)] / given.total() / (root / sum(roots)) for root in roots]
+    assert shares == pytest.approx([1, 1, 1], rel=0.06)
+
+
 def test_no_documents_give_no_rows(spark):
     assert mix(table(spark, SCHEMA, [])).collect() == []
 
