@@ -4,6 +4,10 @@ Texts are normalised to lower-case words with one spelling, so that punctuation,
 line wrapping do not matter. Every run of consecutive sentences is a *passage*, from a single line to
 the whole text. Dice can reach a threshold ``t`` only if two sets' sizes are within a factor of
 ``(2 - t) / t``, so a passage is compared with the templates of about its own size alone.
+
+A notice may also begin or end inside a sentence. So the words that no passage accounts for are
+searched again in *windows*, runs of consecutive words. A window could stop just short of the word that
+names another licence or version, so it must also hold the share ``t`` of the template's bigrams.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from quaywatch.llm.arrays import distinct, ranges, run_bounds
+from quaywatch.llm.arrays import distinct, flat_bytes, ranges, run_bounds
 from quaywatch.llm.batches import with_computed
 from quaywatch.llm.corpus import whole_text
 from quaywatch.llm.words import Sentences, Words, split_sentences
@@ -72,9 +76,10 @@ def scan_licences(
     """Add the ``matches`` in each whole text, and the ``licence``, ``category`` and ``dice`` of the first.
 
     A match has those three fields and the passage's byte offsets ``start`` and ``end``. Matches do not overlap.
-    The higher coefficient comes first and wins an overlap; then the larger template, the earlier passage
-    and the template listed first. A text without any, as a null or empty one, gets no matches and three
-    nulls. Every row stays, also a repeated one; columns with the new names are replaced. Nothing is shuffled.
+    Whole sentences come first and win an overlap; then the higher coefficient, the larger template, the earlier
+    passage and the template listed first. Sentences that hold a further notice are narrowed to their matching words.
+    A text without a notice, as a null or empty one, gets no matches and three nulls.
+    Every row stays, also a repeated one; columns with the new names are replaced. Nothing is shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -97,6 +102,7 @@ class _Matcher:
             raise ValueError("a template needs at least two words")
         by_size = sorted(range(len(sets)), key=lambda number: len(sets[number]))
         self._templates, self._sets = ([items[number] for number in by_size] for items in (templates, sets))
+        self._lengths = (np.diff(words.offsets)[by_size] - 1).tolist()
         postings = sorted((bigram, number) for number, own in enumerate(self._sets) for bigram in own)
         self._listed, self._owners = np.array(postings, np.int64).reshape(-1, 2).T
         self._threshold = threshold
@@ -105,16 +111,42 @@ class _Matcher:
     def scan(self, texts: pa.Array) -> pa.Array:
         sentences = split_sentences(texts)
         bigrams = self._bigrams(sentences.words)
+        data, offsets = flat_bytes(texts)
         found = [[] for _ in range(len(texts))]
-        taken = np.zeros(len(sentences.rows), bool)
         for row, candidates in self._candidates(sentences.words, bigrams):
-            for negated_dice, _, first, number, last in sorted(self._passages(sentences, bigrams, row, candidates)):
-                if not taken[first : last + 1].any():
-                    taken[first : last + 1] = True
-                    licence, category, _ = self._templates[number]
-                    found[row].append((licence, category, -negated_dice, sentences.starts[first], sentences.ends[last]))
+            for number, first, last, end in self._matches(sentences, bigrams, row, candidates):
+                licence, category, _ = self._templates[number]
+                passage, template = set(bigrams[first + 1 : last + 1].tolist()), self._sets[number]
+                dice = 2 * len(passage & template) / (len(passage) + len(template))
+                if end is None:
+                    end = _word_end(data, sentences.words, last) - offsets[row]
+                found[row].append((licence, category, dice, sentences.words.starts[first] - offsets[row], end))
         return pa.array(found, _MATCHES)
 
+    def _matches(self, sentences: Sentences, bigrams: np.ndarray, row: int, candidates: list[int]) -> Iterator[tuple]:
+        """A text's matches by precedence: the template, the first and last word and, of whole sentences, their end."""
+        base, stop = sentences.words.offsets[row : row + 2]
+        own = bigrams[base:stop].tolist()
+        taken, matched = np.zeros((2, len(own)), bool)
+        passages, windows = [], []
+        for _, _, opening, number, closing in sorted(self._passages(sentences, bigrams, row, candidates)):
+            begin, end = sentences.offsets[opening] - base, sentences.offsets[closing + 1] - base
+            if not taken[begin:end].any():
+                shared = [place for place in range(begin + 1, end) if own[place] in self._sets[number]]
+                first, last = shared[0] - 1, shared[-1]
+                taken[begin:end] = matched[first : last + 1] = True
+                passages.append((number, begin, end, first, last, closing))
+        for _, _, first, number, _, last in sorted(self._windows(own, matched.tolist(), candidates)):
+            if not matched[first : last + 1].any():
+                matched[first : last + 1] = True
+                windows.append((number, base + first, base + last, None))
+        for number, begin, end, first, last, closing in passages:
+            if matched[begin:first].any() or matched[last + 1 : end].any():
+                yield number, base + first, base + last, None
+            else:
+                yield number, base + begin, base + end - 1, sentences.ends[closing]
+        yield from windows
+
     def _bigrams(self, words: Words) -> np.ndarray:
         """For each word, the bigram that ends in it. Words that no template has get numbers beyond the known."""
         spelled = _respelled(words.vocabulary).dictionary_encode()
@@ -161,6 +193,36 @@ class _Matcher:
                     if shared * self._threshold.denominator >= total * self._threshold.numerator:
                         yield -shared / total, -len(template), begin + first, number, begin + last
 
+    def _windows(self, own: list[int], matched: list[bool], candidates: list[int]) -> Iterator[tuple]:
+        """Like :meth:`_passages` for runs of words not ``matched`` yet, that begin and end with a shared bigram."""
+        numerator, denominator = self._threshold.as_integer_ratio()
+        for number in candidates:
+            template = self._sets[number]
+            needed = self._threshold * len(template)
+            hits = [place for place in range(1, len(own)) if own[place] in template and not matched[place - 1]]
+            for index, start in enumerate(hits):
+                # The size bound counts repeated bigrams here, so a window that only repeats itself ends too.
+                stop = min(start + int(self._lengths[number] / self._least_ratio), len(own))
+                if len({own[place] for place in hits[index : bisect_left(hits, stop)]}) < needed:
+                    continue
+                window, shared = set(), 0
+                for last in range(start, stop):
+                    if matched[last]:
+                        break
+                    is_hit = own[last] in template
+                    shared += is_hit and own[last] not in window
+                    window.add(own[last])
+                    total = len(window) + len(template)
+                    if is_hit and 2 * shared * denominator >= max(total, 2 * len(template)) * numerator:
+                        misfit = abs(last + 1 - start - self._lengths[number])
+                        yield -2 * shared / total, -len(template), start - 1, number, misfit, last
+
+
+def _word_end(data: np.ndarray, words: Words, word: int) -> int:
+    """The byte after a word. Lower-casing keeps the number of its characters, but not always that of its bytes."""
+    start, characters = words.starts[word], len(words.vocabulary[words.codes[word]].as_py())
+    return start + len(data[start : start + 4 * characters].tobytes().decode(errors="ignore")[:characters].encode())
+
 
 def _respelled(vocabulary: pa.Array) -> pa.Array:
     words = vocabulary.cast(pa.string())

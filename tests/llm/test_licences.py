@@ -28,6 +28,37 @@ def test_several_notices_are_located_even_at_the_end_of_a_long_text(spark):
     assert row.matches[1].dice == pytest.approx(16 / 19)
 
 
+def located(row):
+    return [(match.licence, match.dice, row.text.encode()[match.start : match.end].decode()) for match in row.matches]
+
+
+def test_notices_are_found_inside_longer_sentences(spark):
+    # The notices and the company are made up for the test.
+    reserved = ("LicenseRef-All-Rights-Reserved", 1.0, "all rights reserved")
+    general = "Licensed under the GNU General Public License, version 3"
+    expected = {
+        "This project is licensed under the MIT License.": [("MIT", 1.0, "licensed under the MIT License")],
+        "This work is licensed under CC BY 4.0.": [("CC-BY-4.0", 1.0, "licensed under CC BY 4.0")],
+        "Copyright 2024 Acme Ltd, all rights reserved.": [reserved],
+        "Our café is licensed under\nthe ISC LİCENSE as of now": [("ISC", 1.0, "licensed under\nthe ISC LİCENSE")],
+        f"{general}, all rights reserved.": [("GPL-3.0", 1.0, general), reserved],
+    }
+    assert {row.text: located(row) for row in scan(spark, expected)} == expected
+
+
+def test_every_template_is_located_in_a_text_without_sentence_ends(spark):
+    templates, filler = load_templates(), prose(Random(11), 40).replace(".", "")
+    wordings = [" ".join(re.findall(r"\w+", template.text)) for template in templates]
+    rows = scan(spark, [f"{filler} {wording} {filler}" for wording in wordings])
+    assert [located(row) for row in rows] == [[(own.licence, 1.0, text)] for own, text in zip(templates, wordings)]
+
+
+def test_the_opening_words_of_a_notice_do_not_name_its_licence(spark):
+    # Notices of licences without a template, made up for the test.
+    texts = ["SPDX-License-Identifier: Zlib", "This tool is licensed under the Apache License, Version 1.1."]
+    assert [row.matches for row in scan(spark, texts)] == [[], []]
+
+
 def test_pruning_keeps_the_best_coefficient_of_all_passages_and_templates(spark):
     random = Random(10)
 
@@ -38,11 +69,19 @@ def test_pruning_keeps_the_best_coefficient_of_all_passages_and_templates(spark)
         a, b = (set(pairwise(re.findall(r"\w+", text))) for text in (one, other))
         return 2 * len(a & b) / (len(a) + len(b))
 
+    def windows(text, template):
+        words, wanted = text.split(), set(pairwise(template.split()))
+        runs = (words[start:end] for start, end in combinations(range(len(words) + 1), 2))
+        return [" ".join(run) for run in runs if len(wanted.intersection(pairwise(run))) / len(wanted) >= 0.6]
+
     templates = [Template(str(number), "made up", line(16)) for number in range(12)]
     for row in scan(spark, ["\n".join(line(5) for _ in range(6)) for _ in range(80)], templates, 0.6):
         lines = row.text.split("\n")
         passages = [" ".join(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2)]
         best = max(dice(passage, template.text) for passage in passages for template in templates)
+        if best < 0.6:
+            scores = (dice(window, own.text) for own in templates for window in windows(row.text, own.text))
+            best = max(scores, default=0)
         assert row.dice == (best if best >= 0.6 else None)
 
 
