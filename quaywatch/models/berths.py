@@ -1,7 +1,8 @@
 """Where vessels really moor inside each terminal.
 
 This is k-means on the exact positions, written as aggregations: every step is one pass that serves all
-terminals and all restarts. Sums are decimal and lots are drawn by hash, so the same pings give the same centres.
+terminals and all restarts. Sums are exact and lots are drawn by hash, so the same pings give the same centres.
+A pass handles only longs and doubles: decimals or structs would cost an object per position, or a sort of them all.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.zones import at_terminal
 from quaywatch.operators.joins import balanced_join, broadcast_if_small
 from quaywatch.operators.pings import first_per_group, tracks
-from quaywatch.session import checkpointed
+from quaywatch.session import cached, checkpointed
 from quaywatch.sources.inputs import read_tables
 from quaywatch.sources.schemas import PINGS, TERMINALS
 
@@ -25,59 +26,77 @@ MAX_STEPS = 25
 
 _FIT = ["zone_code", "restart"]
 
+# Positions have six decimals, so they are whole numbers ``x`` and ``y`` of millionths of a degree.
+_PER_DEGREE = 10**6
+
 
 def berth_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to four k-means centres per registered terminal, with the pings nearest to each and their error."""
     pings, terminals = read_tables(spark, data_dir, PINGS, TERMINALS)
     moored = tracks(pings).join(terminals.where(at_terminal()), "zone_code", "left_semi")
-    positions = checkpointed(moored.groupBy("zone_code", "lat", "lon").count())
-    best = first_per_group(_refined(positions, _seeded(positions)), ["zone_code"], F.asc("error"), F.asc("restart"))
-    return (
-        _with_nearest(positions, best)
-        .groupBy("zone_code", "nearest.centre_lat", "nearest.centre_lon")
-        .agg(F.sum("count").alias("pings"), F.expr("sum(count * nearest.distance) AS squared_error"))
-        .selectExpr(
-            "zone_code",
-            "row_number() OVER (PARTITION BY zone_code ORDER BY centre_lon, centre_lat) AS cluster_no",
-            "centre_lat",
-            "centre_lon",
-            "pings",
-            "squared_error",
-            "sum(pings) OVER (PARTITION BY zone_code) AS terminal_pings",
+    spots = moored.selectExpr("zone_code", f"bigint(lon * {_PER_DEGREE}) AS x", f"bigint(lat * {_PER_DEGREE}) AS y")
+    with cached(spots.groupBy("zone_code", "x", "y").count()) as positions:
+        fits = _refined(positions, _seeded(positions))
+        best = first_per_group(fits, ["zone_code"], F.asc("error"), F.asc("restart"))
+        berths = checkpointed(
+            _with_nearest(positions, best)
+            .groupBy("fit", "nearest")
+            .agg(F.sum("count").alias("pings"), F.expr("sum(count * distance) AS squared_error"))
+            .join(best, "fit")
         )
+    return berths.selectExpr(
+        "zone_code",
+        "row_number() OVER (PARTITION BY zone_code ORDER BY nearest) AS cluster_no",
+        "centres[nearest].lat AS centre_lat",
+        "centres[nearest].lon AS centre_lon",
+        "pings",
+        "squared_error",
+        "sum(pings) OVER (PARTITION BY zone_code) AS terminal_pings",
     )
 
 
 def _seeded(positions: DataFrame) -> DataFrame:
     """The k-means++ ``centres`` of each terminal and restart. The least of the exponential lots wins each draw."""
 
-    def drawn(number: int, chance: str) -> str:
-        uniform = f"(shiftrightunsigned(xxhash64(lat, lon, restart, {number}), 11) + 1) / pow(2, 53)"
-        lot = f"struct(-ln({uniform}) / ({chance}), struct(double(lon) AS lon, double(lat) AS lat) AS centre)"
-        return f"array_compact(array(min({lot}) FILTER (WHERE {chance} > 0).centre))"
+    def drawn(candidates: DataFrame, keys: list[str], number: int, chance: str) -> DataFrame:
+        uniform = f"(shiftrightunsigned(xxhash64(y, x, restart, {number}), 11) + 1) / pow(2, 53)"
+        winner = f"struct(min_by(x, lot) / {_PER_DEGREE} AS lon, min_by(y, lot) / {_PER_DEGREE} AS lat)"
+        return (
+            candidates.withColumn("lot", F.expr(f"try_divide(-ln({uniform}), {chance})"))
+            .groupBy(keys)
+            .agg(F.expr(f"if(min(lot) IS NULL, array(), array({winner})) AS drawn"))
+        )
 
     restarts = positions.withColumn("restart", F.explode(F.sequence(F.lit(1), F.lit(RESTARTS))))
-    fits = checkpointed(restarts.groupBy(_FIT).agg(F.expr(drawn(0, "count")).alias("centres")))
+    fits = _numbered(drawn(restarts, _FIT, 0, "count").withColumnRenamed("drawn", "centres"))
     for number in range(1, MAX_BERTHS):
-        centres = F.expr(f"first(centres) || {drawn(number, 'count * nearest.distance')} AS centres")
-        fits = checkpointed(_with_nearest(positions, fits).groupBy(_FIT).agg(centres))
+        draws = drawn(_with_nearest(positions, fits), ["fit"], number, "count * distance")
+        fits = _numbered(draws.join(fits, "fit").selectExpr(*_FIT, "centres || drawn AS centres"))
     return fits
 
 
 def _refined(positions: DataFrame, fits: DataFrame) -> DataFrame:
-    """Lloyd's steps. Each fit's ``error`` is that of the centres before its last step."""
+    """Lloyd's steps. Each fit's ``error`` is that of the centres before its last step.
+
+    Errors are added up in three whole numbers: their units, their first nine decimals and the next nine.
+    """
     fits = fits.withColumn("error", F.lit(None).cast("decimal(38,18)"))
     for _ in range(MAX_STEPS):
-        fits = checkpointed(
+        fits = _numbered(
             _with_nearest(positions, fits)
-            .groupBy(*_FIT, F.col("error").alias("before"), "nearest.centre_lon", "nearest.centre_lat")
+            .withColumn("error", F.expr("count * distance"))
+            .withColumn("nanos", F.expr("(error - floor(error)) * 1e9"))
+            .groupBy("fit", "nearest")
             .agg(
-                F.expr("double(sum(lon * count)) / sum(count) AS lon"),
-                F.expr("double(sum(lat * count)) / sum(count) AS lat"),
-                F.expr("sum(CAST(count * nearest.distance AS DECIMAL(38,18))) AS error"),
+                F.expr(f"double(sum(x * count) / {_PER_DEGREE}BD) / sum(count) AS lon"),
+                F.expr(f"double(sum(y * count) / {_PER_DEGREE}BD) / sum(count) AS lat"),
+                F.expr("CAST(sum(floor(error)) AS DECIMAL(18,0)) AS units"),
+                F.expr("CAST(sum(floor(nanos)) * 1e-9BD AS DECIMAL(19,9)) AS nanos"),
+                F.expr("CAST(sum(floor((nanos - floor(nanos)) * 1e9 + 0.5D)) * 1e-18BD AS DECIMAL(19,18)) AS attos"),
             )
-            .groupBy(*_FIT, "before")
-            .agg(F.expr("collect_list(struct(lon, lat)) AS centres"), F.sum("error").alias("error"))
+            .join(fits.selectExpr("fit", *_FIT, "error AS before"), "fit")
+            .groupBy("fit", *_FIT, "before")
+            .agg(F.expr("collect_list(struct(lon, lat)) AS centres"), F.expr("sum(units + nanos + attos) AS error"))
         )
         gains = fits.groupBy("zone_code").agg(F.expr(f"min(error) >= {1 - MIN_GAIN}D * min(before) AS settled"))
         if gains.where("settled IS NOT TRUE").isEmpty():
@@ -85,13 +104,20 @@ def _refined(positions: DataFrame, fits: DataFrame) -> DataFrame:
     return fits
 
 
+def _numbered(fits: DataFrame) -> DataFrame:
+    """Compute the fits, each with a number ``fit`` to group by and with its centres in the order that breaks ties."""
+    return checkpointed(fits.withColumns({"fit": F.monotonically_increasing_id(), "centres": F.sort_array("centres")}))
+
+
 def _with_nearest(positions: DataFrame, fits: DataFrame) -> DataFrame:
-    """Each position once for every fit of its terminal, with the ``nearest`` centre and its squared distance."""
-    centres = (f"centres[least({number}, size(centres) - 1)]" for number in range(MAX_BERTHS))
-    choices = (
-        f"struct(pow(lon - {c}.lon, 2) + pow(lat - {c}.lat, 2) AS distance,"
-        f" {c}.lon AS centre_lon, {c}.lat AS centre_lat)"
-        for c in centres
+    """Each position once per fit of its terminal, with the ``nearest`` centre's index and its squared ``distance``."""
+    numbers = range(MAX_BERTHS)
+    centres = (f"get(centres, {n}).{axis} AS {axis}_{n}" for n in numbers for axis in ("lon", "lat"))
+    distances = (f"(lon - lon_{n}) * (lon - lon_{n}) + (lat - lat_{n}) * (lat - lat_{n}) AS to_{n}" for n in numbers)
+    degrees = positions.selectExpr("*", f"x / {_PER_DEGREE} AS lon", f"y / {_PER_DEGREE} AS lat")
+    return (
+        balanced_join(degrees, broadcast_if_small(fits.selectExpr("fit", *_FIT, *centres)), "zone_code", "inner")
+        .selectExpr("*", *distances)
+        .withColumn("distance", F.least(*(f"to_{n}" for n in numbers)))
+        .withColumn("nearest", F.expr(f"CASE distance {' '.join(f'WHEN to_{n} THEN {n}' for n in numbers)} END"))
     )
-    joined = balanced_join(positions, broadcast_if_small(fits.drop("before")), "zone_code", "inner")
-    return joined.withColumn("nearest", F.least(*map(F.expr, choices)))

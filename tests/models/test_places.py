@@ -1,15 +1,17 @@
 from decimal import Decimal
 from itertools import pairwise
 from random import Random
+from unittest import mock
 
 import pytest
 
 from quaywatch import models
 from quaywatch.operators.graphs import DAMPING
 from quaywatch.rules import OPEN_SEA
+from quaywatch.session import checkpointed
 from tests import brute_force
 from tests.made_up import TERMINALS, awkward_tables, box, ping
-from tests.support import assert_same_rows, write_delivery
+from tests.support import assert_same_rows, executed_plan, write_delivery
 
 
 def lying_at(vessel, lat, lon, days=4):
@@ -37,6 +39,30 @@ def test_one_stray_ping_takes_only_one_centre_from_the_quay(spark, tmp_path):
     assert_same_rows(centres.select("centre_lat"), [(0.0,), (44.42,), (44.42,), (44.42,)])
 
 
+def test_no_pass_sorts_the_positions_or_adds_them_up_as_decimals(spark, awkward):
+    plans = []
+
+    def recorded(result):
+        plans.append(executed_plan(result))
+        return checkpointed(result)
+
+    with mock.patch("quaywatch.models.berths.checkpointed", recorded):
+        models.berth_clusters(spark, awkward)
+    weighted = [line for plan in plans for line in plan.splitlines() if "partial_sum" in line and "count#" in line]
+    assert weighted and not any("decimal" in line for line in weighted)
+    assert not any("SortAggregate" in plan for plan in plans)
+
+
+def test_berth_centres_do_not_depend_on_the_partitioning(spark, awkward):
+    def centres(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        return sorted(models.berth_clusters(session, awkward).drop("squared_error").collect())
+
+    assert centres(1) == centres(7)
+
+
 def test_every_ping_is_counted_and_measured_at_its_nearest_centre(spark, awkward):
     centres = sorted(models.berth_clusters(spark, awkward).collect())
     pings = [row for track in brute_force.tracks(awkward_tables()["ais_pings"]).values() for row in track]
