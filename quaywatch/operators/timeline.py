@@ -122,7 +122,7 @@ def stitch_runs(
     ``following`` with the label and nearest time of the adjacent runs, and ``measures``. Those
     aggregate a run's pieces and may use each piece's ``previous`` and its ``run_start``.
     """
-    return _stitch(pieces, key, label, max_gap, **measures).drop("_lane")
+    return _with_following(_stitch(pieces, key, label, max_gap, **measures), label).drop("_lane")
 
 
 def numbered_runs(pieces: DataFrame, key: str, label: str, wanted: Column, name: str, **measures: Column) -> DataFrame:
@@ -145,11 +145,16 @@ def numbered_runs(pieces: DataFrame, key: str, label: str, wanted: Column, name:
         runs.withColumn("_earlier", F.sum(own + F.col("_inner")).over(in_lane) - own - F.col("_inner"))
         .withColumn(name, F.first("_earlier").over(ending_that_day) + F.sum(own).over(ending_that_day))
         .where(wanted)
+        .transform(_with_following, label)
         .drop("_lane", "_inner", "_earlier")
     )
 
 
 def _stitch(pieces: DataFrame, key: str, label: str, max_gap: timedelta | None, **measures: Column) -> DataFrame:
+    """The runs, with the start of the next run as ``following`` and its label as ``_next_label``.
+
+    A struct would make Spark aggregate by sorting. Kept apart, the label is left out wherever no caller reads it.
+    """
     linked = _link(pieces, [key], ["first_time"], "day", [label, "last_time"], [label], where=None)
     in_lane = Window.partitionBy(key, "_lane").orderBy("first_time")
     return (
@@ -158,13 +163,19 @@ def _stitch(pieces: DataFrame, key: str, label: str, max_gap: timedelta | None,
         .agg(
             F.max("last_time").alias("last_time"),
             F.min_by("previous", "first_time").dropFields("first_time").alias("previous"),
-            F.max_by("following", "first_time").alias("following"),
+            F.max_by("following.first_time", "first_time").alias("following"),
+            F.max_by(f"following.{label}", "first_time").alias("_next_label"),
             *(value.alias(name) for name, value in measures.items()),
         )
         .withColumnRenamed("run_start", "first_time")
     )
 
 
+def _with_following(runs: DataFrame, label: str) -> DataFrame:
+    following = F.struct(F.col("following").alias("first_time"), F.col("_next_label").alias(label))
+    return runs.withColumn("following", F.when(F.isnotnull("following"), following)).drop("_next_label")
+
+
 def _link(
     rows: DataFrame,
     keys: Sequence[str],

@@ -37,14 +37,16 @@ def redo_groups(table: Table, source: Snapshot, key: Mapping[str, Column], deriv
     fresh = source.unseen_by(stored)
     if not fresh.writes:
         return
-    days = source.only(fresh.partitions)
-    rows = days.read().withColumns(key)
-    if not stored.writes and days == fresh:
+    earlier = source.only(fresh.partitions).without(fresh)
+    rows = fresh.read().withColumns(key)
+    if not stored.writes and not earlier.writes:
         table.swap(stored, derive(rows), source.mark)
         return
-    groups = checkpointed(fresh.read().withColumns(key).select(*key).distinct())
+    groups = checkpointed(rows.select(*key).distinct())
     old, touched = part_holding(stored, groups), broadcast_if_small(groups)
-    redone = derive(balanced_join(rows, touched, list(key), "left_semi")).select(table.spec.columns)
+    # Every fresh row with a key lies in a touched group, so only the earlier rows are looked up.
+    reopened = balanced_join(earlier.read().withColumns(key), touched, list(key), "left_semi")
+    redone = derive(rows.dropna(subset=list(key)).unionByName(reopened)).select(table.spec.columns)
     table.swap(old, old.read().join(touched, list(key), "left_anti").unionByName(redone), source.mark)
 
 
@@ -65,6 +67,11 @@ def update_pieces(
     return pieces
 
 
+def pieces_behind(state: Warehouse, vessel_days: Snapshot) -> Snapshot:
+    """The version of the zone pieces that a version of the vessels' days reflects."""
+    return state.zone_pieces.at(vessel_days.marks.get(ZONE_PIECES.name, 0))
+
+
 @dataclass(frozen=True)
 class Tails:
     """The ends of vessels' histories that have to be looked at again, in one version of the ``pieces``.
@@ -78,14 +85,17 @@ class Tails:
     days: Collection[str] = ()
 
     @classmethod
-    def changed_after(cls, state: Warehouse, revision: int, also: DataFrame | None = None) -> Tails:
+    def changed_after(
+        cls, state: Warehouse, revision: int, also: DataFrame | None = None, vessel_days: Snapshot | None = None
+    ) -> Tails:
         """The tails that hold the pieces recomputed after ``revision``, and the pieces in ``also``.
 
         A tail starts at a piece in open sea before the vessel's first change, because no visit
-        reaches across that. Without such a piece it is the whole history.
+        reaches across that. Without such a piece it is the whole history. The pieces are those behind
+        the given version of the ``vessel_days``, by default the newest.
         """
-        vessel_days = state.vessel_days.current()
-        pieces = state.zone_pieces.at(vessel_days.marks.get(ZONE_PIECES.name, 0))
+        vessel_days = vessel_days or state.vessel_days.current()
+        pieces = pieces_behind(state, vessel_days)
         if revision == 0:
             return cls(pieces)
         changed = _revised_after(pieces, revision)

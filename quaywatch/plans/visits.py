@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 from quaywatch.operators.calls import CALL_KEY
 from quaywatch.operators.joins import balanced_join, differences
 from quaywatch.operators.visits import numbered_visits
-from quaywatch.plans.incremental import Tails, apply_changes, signed_changes
+from quaywatch.plans.incremental import Tails, apply_changes, pieces_behind, signed_changes
 from quaywatch.plans.staging import condense_staging, split_by_landing
-from quaywatch.session import checkpointed
+from quaywatch.session import checkpointed, in_parallel
 from quaywatch.sources.inputs import read_table
 from quaywatch.sources.partitions import by_month_and_day
 from quaywatch.sources.schemas import PINGS, TableSpec
@@ -37,17 +39,21 @@ RETRACTED_VISITS = TableSpec("retracted_visits", f"{VISITS.schema}, last_run INT
 VISIT_COUNTS = TableSpec("visit_counts", "vessel_id STRING, visits BIGINT")
 
 
-def update_visits(warehouse: Warehouse, marks: Marks | None = None) -> None:
+def update_visits(warehouse: Warehouse, marks: Marks | None = None, condensed: Snapshot | None = None) -> None:
     """One run: bring the visits up to staging, redoing only the recent history of vessels with new pings.
 
     The stored visits are the same however often this runs, and a run without anything new does nothing.
+    Given a version of staging that is ``condensed`` already, the run goes up to that one instead of the newest.
     """
-    pieces = condense_staging(warehouse, warehouse.staging.current())
+    if condensed is None:
+        condense_staging(warehouse, warehouse.staging.current())
     stored, marks = warehouse.table(VISITS).current(), marks or {}
+    days = warehouse.vessel_days.current() if condensed is None else _days_as_of(warehouse, condensed, stored)
+    pieces = pieces_behind(warehouse, days)
     if stored.has_marks({**pieces.mark, **marks}):
         return
     run = stored.marks.get("run", 0) + 1
-    tails = Tails.changed_after(warehouse, pieces.version_seen_by(stored))
+    tails = Tails.changed_after(warehouse, pieces.version_seen_by(stored), vessel_days=days)
     found, progress = numbered_visits(tails.history()), {**tails.pieces.mark, **marks, "run": run}
     if stored.writes:
         old = checkpointed(tails.read(stored, "arrival"))
@@ -70,12 +76,25 @@ def update_visits(warehouse: Warehouse, marks: Marks | None = None) -> None:
 
 
 def replay_visits(warehouse: Warehouse, pings: DataFrame, cutoffs: Sequence[datetime]) -> None:
-    """Stage saved pings and update the visits, once per landing cutoff and once for the rest. Resumes if stopped."""
-    for number, landed in enumerate(split_by_landing(pings, cutoffs), start=1):
-        run = Batch(f"visits replayed at {', '.join(map(str, sorted(cutoffs)))}", number)
-        if not run.is_in(warehouse.table(VISITS).current()):
-            warehouse.staging.append_once(landed, run)
-            update_visits(warehouse, run.mark)
+    """Stage saved pings and update the visits, once per landing cutoff and once for the rest. Resumes if stopped.
+
+    No step of a run keeps all cores busy, so the next run is condensed and the one after it staged while the
+    visits are updated. Each step reads the table versions of its own run, and so sees no later ping.
+    """
+    source = f"visits replayed at {', '.join(map(str, sorted(cutoffs)))}"
+    landed = {Batch(source, number): rows for number, rows in enumerate(split_by_landing(pings, cutoffs), start=1)}
+    unfinished = [run for run in landed if not run.is_in(warehouse.table(VISITS).current())]
+    steps = (
+        lambda run: warehouse.staging.append_once(landed[run], run),
+        lambda run: condense_staging(warehouse, _staged_by(warehouse, run)),
+        lambda run: update_visits(warehouse, run.mark, _staged_by(warehouse, run)),
+    )
+    turns = defaultdict(list)
+    for first_turn, run in enumerate(unfinished):
+        for turn, step in enumerate(steps, start=first_turn):
+            turns[turn].append(partial(step, run))
+    for together in turns.values():
+        in_parallel(warehouse.spark, *together)
 
 
 def visit_history(warehouse: Warehouse) -> DataFrame:
@@ -104,6 +123,26 @@ def refresh_visits(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetim
     return visit_history(warehouse)
 
 
+def _staged_by(warehouse: Warehouse, run: Batch) -> Snapshot:
+    """The version of staging that took in the pings of ``run``."""
+    staged = warehouse.staging.current()
+    while run.is_in(earlier := warehouse.staging.at(staged.version - 1)):
+        staged = earlier
+    return staged
+
+
+def _days_as_of(warehouse: Warehouse, staged: Snapshot, visits: Snapshot) -> Snapshot:
+    """The vessels' days when they first covered ``staged``, but none older than those that ``visits`` reflect."""
+    days = warehouse.vessel_days.current()
+    while staged.version_seen_by(pieces_behind(warehouse, days)) > staged.version:
+        earlier = days.table.at(days.version - 1)
+        pieces = pieces_behind(warehouse, earlier)
+        if staged.unseen_by(pieces).writes or pieces.version < pieces.version_seen_by(visits):
+            break
+        days = earlier
+    return days
+
+
 def _count_visits(warehouse: Warehouse, visits: Snapshot) -> DataFrame:
     """Bring the counts per vessel up to a version of the visits and return them."""
     counts = warehouse.table(VISIT_COUNTS).current()

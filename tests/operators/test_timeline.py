@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.operators.timeline import counted_pieces, daily_pieces, stitch_runs, with_even_slices, with_neighbours
 from tests.made_up import at
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, executed_plan, frame
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,14 @@ def test_pieces_are_stitched_into_maximal_runs(rows, events):
     assert_same_rows(runs.select("key", "first_time", "label", "last_time", "size"), expected)
 
 
+def test_the_start_of_the_next_run_is_found_without_aggregating_by_sort(rows):
+    runs = stitch_runs(counted_pieces(rows, "key", ["label"], "time", "size"), "key", "label")
+    next_start = F.lead("first_time").over(Window.partitionBy("key").orderBy("first_time"))
+    found = runs.select("key", "last_time", "following.first_time")
+    assert_same_rows(found, runs.select("key", "last_time", next_start))
+    assert "SortAggregate" not in executed_plan(found)
+
+
 def test_a_pause_ends_a_run_within_and_across_days(rows, events):
     gap = timedelta(hours=2)
     runs = stitch_runs(daily_pieces(rows, "key", "label", "time", "time", gap), "key", "label", gap)

@@ -1,5 +1,6 @@
 from datetime import datetime
 from decimal import Decimal
+from threading import Event
 from unittest import mock
 
 import pytest
@@ -12,8 +13,9 @@ from quaywatch.plans.purge import purge_vessels
 from quaywatch.plans.refresh import refresh
 from quaywatch.plans.restatement import adopt_geofences
 from quaywatch.plans.rollover import roll_over
+from quaywatch.plans.staging import condense_staging
 from quaywatch.plans.views import register_views
-from quaywatch.plans.visits import RETRACTED_VISITS, VISITS, replay_visits, visit_history
+from quaywatch.plans.visits import RETRACTED_VISITS, VISITS, replay_visits, update_visits, visit_history
 from quaywatch.reports.dashboard import dashboard_figures
 from quaywatch.reports.stays import call_stays
 from quaywatch.rules import OPEN_SEA as SEA
@@ -104,3 +106,27 @@ def test_a_visit_is_retracted_once_although_the_run_stopped(spark, warehouse):
         visit_history(warehouse).select("arrival", "visit_no", "first_run", "last_run", "retracted"),
         [(at(-99), 1, 1, 2, False), (at(8), 2, 2, 2, False), (at(10), 2, 1, 1, True)],
     )
+
+
+def test_later_runs_are_prepared_beside_an_update_that_never_sees_their_pings(spark, warehouse):
+    late = [ping(4, 8, landed_at=at(50)), ping(5, 6, landed_at=at(60))]
+    pings = frame(spark, PINGS.schema, [*track((-99, "B"), (-50, SEA), (10, "A")), *late])
+    second_run_condensed = Event()
+
+    def condense(warehouse, staged):
+        if condense_staging(warehouse, staged).version == 2:
+            second_run_condensed.set()
+
+    def stop(*_):
+        assert second_run_condensed.wait(120)
+        raise Outage(VISITS.name)
+
+    with mock.patch.multiple("quaywatch.plans.visits", condense_staging=condense, update_visits=stop):
+        with pytest.raises(Outage):
+            replay_visits(warehouse, pings, [at(50), at(60), at(70)])
+    assert warehouse.staging.read().count() == 5
+    replay_visits(warehouse, pings, [at(50), at(60), at(70)])
+    assert_same_rows(
+        visit_history(warehouse).select("arrival", "pings", "first_run", "last_run", "retracted"),
+        [(at(-99), 1, 1, 4, False), (at(10), 1, 1, 1, True), (at(8), 2, 2, 2, True), (at(6), 3, 3, 4, False)],
+    )
